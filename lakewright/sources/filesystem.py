@@ -1,0 +1,73 @@
+"""Small files and folder listings on whatever storage Spark can reach."""
+
+import io
+import json
+from collections.abc import Mapping
+from typing import Any
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    storage, target = resolve(spark, path)
+    return storage.exists(target)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it does not exist or is a file."""
+    storage, path = resolve(spark, folder)
+    if not storage.isDirectory(path):
+        return []
+    return sorted(status.getPath().getName() for status in storage.listStatus(path))
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    storage, path = resolve(spark, source)
+    if not storage.rename(path, resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file. One that exists is never overwritten."""
+    storage, target = resolve(spark, path)
+    stream = storage.create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    storage, source = resolve(spark, path)
+    stream = storage.open(source)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def save_json(spark: SparkSession, path: str, value: object) -> None:
+    """Save fitted constants or a short report."""
+    write_bytes(spark, path, json.dumps(value, indent=1).encode())
+
+
+def load_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
+
+
+def save_arrays(spark: SparkSession, path: str, arrays: Mapping[str, np.ndarray]) -> None:
+    """Save the weights of a model."""
+    buffer = io.BytesIO()
+    np.savez(buffer, **arrays)
+    write_bytes(spark, path, buffer.getvalue())
+
+
+def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    return dict(np.load(io.BytesIO(read_bytes(spark, path))))

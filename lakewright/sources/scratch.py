@@ -1,0 +1,42 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a single-machine session without that setting falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lakewright-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage with a reliable checkpoint."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute a frame once into a Parquet table.
+
+    Unlike a checkpoint, the table has a measured size. Spark therefore broadcasts it when
+    it is small, without first shuffling the other side, and uses a shuffle join when it is not.
+    """
+    folder = scratch_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,0 +1,31 @@
+"""File sinks. They write into new folders and never remove what is there."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakewright.functions.json_text import dump_json
+from lakewright.sources import filesystem
+
+
+def write_parquet(
+    df: DataFrame, folder: str, partition_by: Sequence[str] = (), rows_per_file: int = 0, append: bool = False
+) -> None:
+    """Write Parquet with one subfolder per partition value and at most ``rows_per_file`` rows a file."""
+    writer = df.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by)
+    writer.parquet(folder, mode="append" if append else "errorifexists")
+
+
+def evenly_sized(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Regroup rows for writing: small partitions are merged and hot ones are split, by measured size."""
+    return df.hint("rebalance", *partition_by)
+
+
+def write_jsonl(df: DataFrame, folder: str) -> None:
+    """Write each row as one JSON object, null keys included, in one ``.jsonl`` file per partition."""
+    spark = df.sparkSession
+    df.select(dump_json(F.struct("*"))).write.text(folder)
+    parts = [name for name in filesystem.child_names(spark, folder) if name.startswith("part-")]
+    for number, name in enumerate(parts):
+        filesystem.rename(spark, f"{folder}/{name}", f"{folder}/part-{number:05d}.jsonl")

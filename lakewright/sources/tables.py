@@ -1,0 +1,118 @@
+"""Outputs that are replaced in one step.
+
+Spark's overwrite mode deletes a folder before it writes, so a job that stops halfway leaves
+nothing to read. Here every write goes to a new numbered subfolder and counts once a marker
+file stands beside it. Readers follow the newest marker. That needs no rename, which suits
+object stores. An output has one writer at a time.
+"""
+
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lakewright.operators.checks import require
+from lakewright.session import concurrently
+from lakewright.sources import filesystem
+from lakewright.sources.sinks import write_parquet
+
+_MARKER = re.compile(r"(v(\d+)-\w+)\.done")
+_SCHEMA_FILE = "_schema.json"
+
+
+def save_schema(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Record a table's schema, which keeps the types of partition columns and makes empty tables readable."""
+    filesystem.save_json(spark, f"{folder}/{_SCHEMA_FILE}", schema.jsonValue())
+
+
+def write_folder(df: DataFrame, folder: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:
+    """Write Parquet files and their schema into a new folder, and return the rows as read back."""
+    write_parquet(df, folder, partition_by, rows_per_file)
+    save_schema(df.sparkSession, folder, df.schema)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def read_folder(spark: SparkSession, folder: str, merge_schemas: bool = False) -> DataFrame:
+    """Read Parquet files by their recorded schema; without one, by that of one file or of all."""
+    schema_file = f"{folder}/{_SCHEMA_FILE}"
+    if not filesystem.exists(spark, schema_file):
+        return spark.read.parquet(folder, mergeSchema=merge_schemas)
+    return spark.read.schema(StructType.fromJson(filesystem.load_json(spark, schema_file))).parquet(folder)
+
+
+class VersionedFolder:
+    """A table, export or saved model whose newest complete version is its content."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._made: list[str] = []
+
+    def versions(self) -> dict[int, str]:
+        """The folders of the complete versions by number, oldest first."""
+        markers = filter(None, map(_MARKER.fullmatch, filesystem.child_names(self.spark, self.path)))
+        return dict(sorted((int(marker[2]), f"{self.path}/{marker[1]}") for marker in markers))
+
+    def latest(self) -> str:
+        """The newest version, or the path itself if another tool wrote plain files there."""
+        return next(reversed(self.versions().values()), self.path)
+
+    def read(self) -> DataFrame:
+        return read_folder(self.spark, self.latest())
+
+    @contextmanager
+    def new_version(self, number: int | None = None) -> Iterator[str]:
+        """Yield a fresh folder, and make it the newest version if the block ends without error."""
+        number = max(self.versions(), default=0) + 1 if number is None else number
+        folder = f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:12]}"
+        yield folder
+        filesystem.write_bytes(self.spark, f"{folder}.done", b"")
+        self._made.append(folder)
+
+    def publish(self, df: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:
+        """Replace the rows and schema with those of ``df``, and return them as read back."""
+        with self.new_version() as folder:
+            return write_folder(df, folder, partition_by, rows_per_file)
+
+    def superseded(self) -> list[str]:
+        """The versions that a retention rule may remove."""
+        return list(self.versions().values())[:-1]
+
+    def prune(self) -> None:
+        """Remove the superseded versions that this object wrote. Those of other runs stay."""
+        while len(self._made) > 1:
+            folder = self._made.pop(0)
+            for path in (f"{folder}.done", folder):
+                storage, made = filesystem.resolve(self.spark, path)
+                storage.delete(made, True)
+
+
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:
+    """Replace the table at ``path`` in one step, and return its rows as read back."""
+    return VersionedFolder(df.sparkSession, path).publish(df, partition_by, rows_per_file)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a published table, or a plain Parquet file or folder."""
+    return VersionedFolder(spark, path).read()
+
+
+def latest_folder(spark: SparkSession, path: str) -> str:
+    return VersionedFolder(spark, path).latest()
+
+
+def clone_table(table: DataFrame, targets: Sequence[str]) -> None:
+    """Copy a stored table to each target. A copy counts only if its schema and row count agree."""
+    spark = table.sparkSession
+    rows = table.count() if targets else 0
+
+    def copy_to(target: str) -> None:
+        with VersionedFolder(spark, target).new_version() as folder:
+            write_parquet(table, folder)
+            copy = spark.read.parquet(folder)
+            require(copy.dtypes == table.dtypes and copy.count() == rows, f"the copy in {target} differs")
+
+    concurrently(spark, copy_to, targets)
