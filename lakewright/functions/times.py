@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.columns import ColumnOrName, as_column
 
-_ISO_8601 = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
-_OFFSET = r":[\d.]+([+-][\d:]+)\z"
-_WITHOUT_SECONDS = r"\A(.{11}\d\d:\d\d)(?!:)"
+# The first group is the time on the clock, without its zone.
+_ISO_8601 = r"\A(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?))(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
 
 
 def parse_iso(text: ColumnOrName) -> Column:
-    """Read ISO 8601 text as UTC. No zone means UTC; anything unreadable gives null."""
+    """Read ISO 8601 text as UTC. No zone means UTC; anything unreadable gives null.
+
+    The offset is subtracted as a number, which is several times faster than looking up a zone per row.
+    """
     text = as_column(text)
-    wall_clock = F.regexp_replace(text, _WITHOUT_SECONDS, "$1:00").try_cast("timestamp_ntz")
-    zone = F.concat(F.lit("UTC"), F.regexp_extract(text, _OFFSET, 1))
-    return F.when(text.rlike(_ISO_8601), F.convert_timezone(zone, F.lit("UTC"), wall_clock))
+    clock = F.regexp_extract(text, _ISO_8601, 1).try_cast("timestamp_ntz")
+    offset = F.regexp_extract(F.substr(text, F.lit(len("yyyy-MM-ddTHH:mm"))), "[+-].*", 0)
+    hhmm = F.rpad(F.replace(offset, F.lit(":")), 5, "0").try_cast("int")
+    return clock - F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
 
 
 def utc_time(moment: datetime | Column) -> Column:

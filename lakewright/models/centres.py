@@ -3,21 +3,26 @@
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # How many point-to-centre distances a task holds at once.
 _DISTANCES_PER_STEP = 4_000_000
 
 
 def fit_centres(
-    df: DataFrame, vector: Column, count: int, seed: int, iterations: int = 10, spread_start: bool = False
+    df: DataFrame, vector: str, count: int, seed: int, iterations: int = 10, spread_start: bool = False
 ) -> np.ndarray:
-    """At most ``count`` centres, as the rows of a matrix. ``spread_start`` seeds them apart, at the cost of more passes."""
-    start = "k-means||" if spread_start else "random"
-    model = KMeans(k=max(count, 2), seed=seed, maxIter=iterations, initMode=start).fit(
-        df.select(array_to_vector(vector).alias("features"))
-    )
-    return np.unique(model.clusterCenters(), axis=0)
+    """At most ``count`` centres, as the rows of a matrix.
+
+    They start at random rows, which should be distinct. ``spread_start`` takes more passes to seed them apart.
+    """
+    least, greatest = df.agg(F.min(vector), F.max(vector)).first()
+    if least == greatest:
+        # Spark's k-means fails unless it has two different points.
+        return np.array([least])
+    kmeans = KMeans(k=max(count, 2), seed=seed, maxIter=iterations, initMode="k-means||" if spread_start else "random")
+    return np.unique(kmeans.fit(df.select(array_to_vector(F.col(vector)).alias("features"))).clusterCenters(), axis=0)
 
 
 def in_steps(points: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:

@@ -73,7 +73,7 @@ class Clusters:
     @classmethod
     def _trial(cls, units: DataFrame, count: int, min_size: int, seed: int) -> tuple[int, "Clusters"]:
         """How many vectors are no noise under ``count`` centres, and the model."""
-        centres = _unit_rows(fit_centres(units, F.col("unit"), count, seed, spread_start=True))
+        centres = _unit_rows(fit_centres(units, "unit", count, seed, spread_start=True))
         placed = materialize(units.withColumn("place", _placed(F.col("unit"), centres)).select("unit", "place.*"))
         max_distance = placed.agg(F.avg("distance") + NOISE_DEVIATIONS * F.stddev_pop("distance") + 1e-9).first()[0]
         close = placed.where(F.col("distance") <= max_distance)

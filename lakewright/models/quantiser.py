@@ -30,14 +30,14 @@ class ProductQuantiser:
         if size % pieces:
             raise ValueError(f"vectors of {size} numbers cannot be cut into {pieces} equal pieces")
         width = size // pieces
-        distinct = materialize(df.select(vector).distinct())
+        cut = F.array(*[F.slice(vector, start + 1, width) for start in range(0, size, width)])
+        distinct = materialize(df.select(F.posexplode(cut).alias("position", "piece")).distinct())
         if distinct.isEmpty():
             return cls([np.zeros((1, width), np.float32)] * pieces)
 
-        def codebook(piece: int) -> np.ndarray:
-            return fit_centres(
-                distinct, F.slice(vector, piece * width + 1, width), entries, seed, iterations=6
-            ).astype(np.float32)
+        def codebook(position: int) -> np.ndarray:
+            at_position = distinct.where(F.col("position") == position)
+            return fit_centres(at_position, "piece", entries, seed, iterations=6).astype(np.float32)
 
         return cls(concurrently(df.sparkSession, codebook, range(pieces)))
 

@@ -36,6 +36,14 @@ def hashed_word_encoder(max_tokens: int | None = None) -> Encoder:
     return encode
 
 
+def _vectors(texts: pa.Array, encode: Encoder, batch_size: int) -> tuple[np.ndarray, pa.Array]:
+    """The vectors of the distinct texts, and each text's row among them."""
+    distinct = texts.dictionary_encode()
+    known = distinct.dictionary.to_pylist()
+    parts = [encode(known[start : start + batch_size]) for start in range(0, len(known), batch_size)]
+    return np.concatenate(parts or [np.zeros((1, 1))], dtype=np.float32), distinct.indices
+
+
 def embed_text(
     text: ColumnOrName, load_encoder: Callable[[], Encoder] = hashed_word_encoder, batch_size: int = 2_048
 ) -> Column:
@@ -45,9 +53,28 @@ def embed_text(
     def embed(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = load_encoder()
         for chunk in chunks:
-            distinct = chunk.dictionary_encode()
-            texts = distinct.dictionary.to_pylist()
-            parts = [encode(texts[start : start + batch_size]) for start in range(0, len(texts), batch_size)]
-            yield to_lists(np.concatenate(parts or [np.empty((0, 0))], dtype=np.float32)).take(distinct.indices)
+            vectors, rows = _vectors(chunk, encode, batch_size)
+            yield to_lists(vectors).take(rows)
 
     return embed(as_column(text))
+
+
+def text_cosine(
+    left: ColumnOrName,
+    right: ColumnOrName,
+    load_encoder: Callable[[], Encoder] = hashed_word_encoder,
+    batch_size: int = 2_048,
+) -> Column:
+    """The cosine of two texts' vectors, which never leave the task; null if either text is null."""
+
+    @F.arrow_udf("double")
+    def compare(chunks: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        encode = load_encoder()
+        for pair in chunks:
+            vectors, rows = _vectors(pa.concat_arrays(pair), encode, batch_size)
+            a, b = np.split(vectors.astype(np.float64)[rows.fill_null(0).to_numpy()], 2)
+            lengths = np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
+            cosines = np.clip((a * b).sum(axis=1) / np.where(lengths > 0, lengths, 1), -1, 1)
+            yield pc.if_else(pc.and_(*map(pc.is_valid, pair)), cosines, None)
+
+    return compare(as_column(left), as_column(right))

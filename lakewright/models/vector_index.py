@@ -65,9 +65,9 @@ class VectorIndex:
         is_first = F.col("copy_number") == 1
         rows, distinct = numbered.agg(F.count("*"), F.count_if(is_first)).first()
         cells = min(math.isqrt(distinct), MAX_CELLS)
-        centres = fit_centres(
-            numbered.where(is_first), F.col("vector"), cells, seed, iterations=6
-        ) if rows else np.empty((0, 0))
+        centres = np.empty((0, 0))
+        if rows:
+            centres = fit_centres(numbered.where(is_first), "vector", cells, seed, iterations=6)
         shared = spark.sparkContext.broadcast(centres)
 
         @F.arrow_udf("int")

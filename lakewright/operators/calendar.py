@@ -35,7 +35,7 @@ FLOATING_HOLIDAYS = {
     "Thanksgiving": (11, 22, 3),
 }
 
-_DATE_KEY_NAME = re.compile(r"(.*(?:date|Date|DATE))_?(?:key|Key|KEY)")
+_DATE_KEY_NAME = re.compile(r"(.*(?:(?<![A-Za-z])(?:date|DATE)|Date))_?(?:key|Key|KEY)")
 
 
 def monday_of(day: Column) -> Column:

@@ -31,7 +31,7 @@ def rounded_place(share: float) -> Place:
 
 def order_statistics(df: DataFrame, keys: Sequence[str], value: str, places: Mapping[str, Place]) -> DataFrame:
     """Per group: ``n``, the number of non-null values, and the value at each place (the last at most)."""
-    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows")))
+    counts = materialize(df.groupBy(*keys, value).agg(F.count("*").alias("_rows"))).where(F.col(value).isNotNull())
     ranked = ordered_scan(counts, keys, [value], {"_through": running_sum("_rows"), "n": group_sum("_rows")})
     size = F.col("n")
     picks = [

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.columns import all_of, all_present
 from lakewright.functions.times import utc_time
-from lakewright.functions.vectors import cosine
-from lakewright.models.text_encoder import Encoder, embed_text, hashed_word_encoder
+from lakewright.models.text_encoder import Encoder, hashed_word_encoder, text_cosine
 from lakewright.operators.aggregates import worker_profile
 from lakewright.operators.quantiles import join_with_median_default
 from lakewright.plans.repairs.tickets import dated, load_tickets
@@ -51,9 +50,7 @@ def text_pair_similarity(
 ) -> DataFrame:
     """Write and return how closely what the technician looked at matches the faulty component."""
     texts = ["fault_component", "technician_focus"]
-    tickets = load_tickets(spark, data_dir).withColumns(
-        {f"{name}_vector": embed_text(name, load_encoder) for name in texts}
-    )
     have_words = all_of(F.col(name).rlike(r"[\p{L}\p{N}]") for name in texts)
-    similarity = F.when(have_words, cosine(*[f"{name}_vector" for name in texts])).alias("similarity")
-    return publish(tickets.select("ticket_id", *texts, similarity), output or scratch_folder(spark, "similarity"))
+    similarity = F.when(have_words, text_cosine(*texts, load_encoder)).alias("similarity")
+    scores = load_tickets(spark, data_dir).select("ticket_id", *texts, similarity)
+    return publish(scores, output or scratch_folder(spark, "similarity"))

@@ -54,9 +54,12 @@ class BatchLog:
         self._folder = VersionedFolder(spark, path)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        if batch not in self._folder.versions():
-            with self._folder.new_version(batch) as folder:
-                write_folder(rows.withColumn("_batch", F.lit(batch).cast("long")), folder)
+        if batch in self._folder.versions():
+            # A stateful stream saves its state only as the rows pass through.
+            rows.write.save(format="noop", mode="append")
+            return
+        with self._folder.new_version(batch) as folder:
+            write_folder(rows.withColumn("_batch", F.lit(batch).cast("long")), folder)
 
     def schema(self) -> StructType | None:
         """The columns of the newest batch; None before the first."""

@@ -2,12 +2,13 @@
 
 import io
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,10 +47,14 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted(rows, key=_sort_key)
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or just some of their columns, as sorted tuples."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(zip(*[table[name].to_pylist() for name in columns or table.column_names]), key=_sort_key)
+    return in_order(zip(*[table[name].to_pylist() for name in columns or table.column_names]))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -62,6 +67,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not wrong, f"{len(wrong)} rows of {columns} differ, for example {str(wrong[0])[:1000]}"
 
 
+def assert_shares(draws: pd.Series, shares: Mapping[object, float]) -> None:
+    """Every value was drawn about as often as its share says."""
+    assert set(draws) <= set(shares)
+    for value, share in shares.items():
+        assert abs((draws == value).sum() - share * len(draws)) <= 2 * math.sqrt(len(draws))
+
+
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")
