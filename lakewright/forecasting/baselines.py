@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lakewright.forecasting.backtest import forecast_rows, with_absolute_error, with_origins
 from lakewright.functions.hashing import bucket
+from lakewright.operators.partitioning import deal_out
 from lakewright.operators.sequences import cross_spine
 from lakewright.operators.series import DAY, Grain
-from lakewright.session import task_count
 
 
 def seasonal_naive(packed: DataFrame, keys: Sequence[str], season: int, horizon: int, grain: Grain = DAY) -> DataFrame:
@@ -36,18 +36,14 @@ def last_before_block(keys: Sequence[str], block: int) -> Column:
 
 def bootstrap_paths(packed: DataFrame, keys: Sequence[str], paths: int, horizon: int, seed: int) -> DataFrame:
     """Random walks from each series' last value, by its own past changes: a ``value`` per ``path`` and ``step``."""
-    series = packed.where(F.size("values") > 1).repartition(task_count(packed.sparkSession), *keys)
-    walks = cross_spine(series, "path", F.lit(1), F.lit(paths)).withColumn(
-        "_value_0", F.element_at("values", -1).cast("double")
-    )
+    walks = cross_spine(deal_out(packed.where(F.size("values") > 1), keys), "path", F.lit(1), F.lit(paths))
+    value, walk = F.element_at("values", -1).cast("double"), []
     for step in range(1, horizon + 1):
         drawn = bucket(F.size("values") - 1, seed, *keys, "path", F.lit(step)).cast("int")
-        walks = walks.withColumn(
-            f"_value_{step}", F.col(f"_value_{step - 1}") + F.get("values", drawn + 1) - F.get("values", drawn)
-        )
-    walk = F.array(*[f"_value_{step}" for step in range(1, horizon + 1)])
-    steps = walks.select(*keys, "last_ds", "path", F.posexplode(walk).alias("step", "value"))
-    return steps.withColumn("step", F.col("step") + 1)
+        walks = walks.withColumn(f"_value_{step}", value + F.get("values", drawn + 1) - F.get("values", drawn))
+        value = F.col(f"_value_{step}")
+        walk.append(F.struct(F.lit(step).alias("step"), value.alias("value")))
+    return walks.select(*keys, "last_ds", "path", F.inline(F.array(*walk)))
 
 
 def sample_quantiles(samples: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:

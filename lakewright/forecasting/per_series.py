@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lakewright.forecasting.backtest import forecast_rows, with_origins
 from lakewright.forecasting.solvers import SOLVERS, Solver
+from lakewright.operators.partitioning import deal_out
 from lakewright.operators.series import DAY, Grain
-from lakewright.session import task_count
 
 SEASON_LENGTHS = (7, 15, 20, 30, 40, 60)
 
@@ -53,11 +53,6 @@ def _fold_errors(solver: Solver, values: np.ndarray, season: int, folds: int, le
     return np.concatenate([values[at : at + length] - _attempt(solver, values[:at], season, length) for at in starts])
 
 
-def _dealt_out(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Series are few bytes but much work, so adaptive execution must not merge their partitions."""
-    return packed.repartition(task_count(packed.sparkSession), *keys)
-
-
 def _with_trials(packed: DataFrame, keys: Sequence[str], grid: ModelGrid) -> DataFrame:
     """Add ``trials``: every model and season with its errors, best first."""
 
@@ -76,7 +71,7 @@ def _with_trials(packed: DataFrame, keys: Sequence[str], grid: ModelGrid) -> Dat
     def all_trials(series: pd.Series) -> pd.Series:
         return series.map(trials_of)
 
-    return _dealt_out(packed, keys).withColumn("trials", all_trials("values"))
+    return deal_out(packed, keys).withColumn("trials", all_trials("values"))
 
 
 def cv_grid(packed: DataFrame, keys: Sequence[str], grid: ModelGrid) -> DataFrame:
@@ -133,7 +128,7 @@ def forecast_by_series(
     def fit(values: pd.Series, model: pd.Series, season: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(both_origins, values, model, season), columns=["model", "origins"])
 
-    fitted = _dealt_out(chosen, keys).withColumn("_fit", fit("values", "model", "season_length"))
+    fitted = deal_out(chosen, keys).withColumn("_fit", fit("values", "model", "season_length"))
     steps = F.element_at("_fit.origins", F.when(F.size("actuals") > 0, 1).otherwise(-1))
     forecast = F.transform(
         steps, lambda step: F.struct(step[0].alias("low"), step[1].alias("prediction"), step[2].alias("high"))

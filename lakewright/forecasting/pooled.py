@@ -19,7 +19,7 @@ from lakewright.forecasting.backtest import forecast_rows, with_absolute_error,
 from lakewright.forecasting.per_series import SEASON_LENGTHS
 from lakewright.forecasting.solvers import seasonal_median
 from lakewright.functions.columns import sum_of
-from lakewright.session import task_count
+from lakewright.operators.partitioning import deal_out
 from lakewright.sources.filesystem import load_json, save_json
 from lakewright.sources.scratch import materialize
 
@@ -86,16 +86,11 @@ class PooledModel:
     def fit(cls, packed: DataFrame, keys: Sequence[str], horizon: int, passes: int = 3) -> "PooledModel":
         """Fit by least squares, reweighted in later ``passes`` towards the least absolute error."""
         size, cut = F.size("values"), F.col("_cut")
-        series = packed.where(size >= MIN_HISTORY + horizon).repartition(task_count(packed.sparkSession), *keys)
-        origins = series.withColumn(
-            "_cut", F.explode(F.sequence(size - horizon, F.lit(MIN_HISTORY), F.lit(-ORIGIN_STRIDE)))
-        )
-        origins = origins.withColumns(
-            {"values": F.slice("values", 1, cut), "actuals": F.slice("values", cut + 1, horizon)}
-        )
-        rows = materialize(
-            _feature_rows(origins, [], horizon).select("features", (F.col("actual") / F.col("scale")).alias("label"))
-        )
+        cuts = F.explode(F.sequence(size - horizon, F.lit(MIN_HISTORY), F.lit(-ORIGIN_STRIDE)))
+        origins = deal_out(packed.where(size >= MIN_HISTORY + horizon), keys).withColumn("_cut", cuts)
+        parts = {"values": F.slice("values", 1, cut), "actuals": F.slice("values", cut + 1, horizon)}
+        label = (F.col("actual") / F.col("scale")).alias("label")
+        rows = materialize(_feature_rows(origins.withColumns(parts), [], horizon).select("features", label))
         if rows.isEmpty():
             # With nothing to learn from, the first feature alone is a sound forecast.
             return cls([1.0], horizon)
@@ -117,6 +112,6 @@ class PooledModel:
 
     def forecast(self, packed: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Backtest and forecast every series: ``ds``, ``prediction``, ``actual`` and ``absolute_error``."""
-        rows = _feature_rows(with_origins(packed, self.horizon), keys, self.horizon)
+        rows = _feature_rows(with_origins(deal_out(packed, keys), self.horizon), keys, self.horizon)
         prediction = F.greatest(_weighted_sum(self.coefficients) * F.col("scale"), F.lit(0.0))
         return with_absolute_error(rows.select(*keys, "ds", prediction.alias("prediction"), "actual"))

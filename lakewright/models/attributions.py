@@ -63,7 +63,7 @@ class AdditiveModel:
         )
 
     def explain(self, df: DataFrame, kept: Sequence[str]) -> DataFrame:
-        """One row per input row and ``feature``: its ``contribution``, the ``base_value`` and the log-odds ``margin``."""
+        """Per input row and ``feature``: its ``contribution``, the ``base_value`` and the log-odds ``margin``."""
         features = list(self.scaler.means)
 
         def contribution(name: str) -> Mapping[str, Column]:

@@ -24,6 +24,9 @@ CLUSTER_COUNTS = (6, 16, 40, 100)
 # By Cantelli's inequality that is a fifth of them at the very most.
 NOISE_DEVIATIONS = 2
 
+# A trial that leaves more noise than this loses to any that does not.
+MAX_NOISE_SHARE = 0.3
+
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
@@ -60,15 +63,16 @@ class Clusters:
         """Try each number of clusters and keep the one with the best cosine silhouette."""
         units = materialize(df.where(is_nonzero(vector)).select(l2_normalise(vector).alias("unit")))
         rows = units.count()
-        feasible = [count for count in counts if count * min_size <= rows] or [2] * (rows >= min_size)
+        if rows < min_size:
+            return cls(np.empty((0, 0)), np.empty(0, np.int32), 0, 0.0, float("nan"))
+
+        def merit(trial: tuple[int, "Clusters"]) -> tuple[bool, float]:
+            members, model = trial
+            return rows - members <= MAX_NOISE_SHARE * rows, np.nan_to_num(model.silhouette, nan=-1)
+
+        feasible = [count for count in counts if count * min_size <= rows] or [2]
         trials = concurrently(df.sparkSession, lambda count: cls._trial(units, count, min_size, seed), feasible)
-        no_clusters = (0, cls(np.empty((0, 0)), np.empty(0, np.int32), 0, 0.0, float("nan")))
-        # A trial that leaves over 30% of the vectors as noise loses to any that does not.
-        return max(
-            trials,
-            key=lambda trial: (trial[0] >= 0.7 * rows, np.nan_to_num(trial[1].silhouette, nan=-1)),
-            default=no_clusters,
-        )[1]
+        return max(trials, key=merit)[1]
 
     @classmethod
     def _trial(cls, units: DataFrame, count: int, min_size: int, seed: int) -> tuple[int, "Clusters"]:

@@ -13,9 +13,12 @@ Model = Callable[[pd.DataFrame], Sequence[object]]
 
 
 def batch_infer(
-    df: DataFrame, load_model: Callable[
-        [], Model
-    ], inputs: Sequence[str], output: str, output_type: str, batch_size: int = 1_024
+    df: DataFrame,
+    load_model: Callable[[], Model],
+    inputs: Sequence[str],
+    output: str,
+    output_type: str,
+    batch_size: int = 1_024,
 ) -> DataFrame:
     """Add the model's result as ``output``. Each task loads the model once and feeds it ``batch_size`` rows at most."""
 

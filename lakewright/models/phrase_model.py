@@ -13,16 +13,14 @@ from lakewright.operators.aggregates import first_per_key
 from lakewright.operators.joins import join_on
 from lakewright.sources.scratch import materialize
 
-MAX_PHRASE_WORDS = 2
 # Bounds the table that every task holds.
 MAX_ENTRIES = 20_000
 
 
 def _phrases(words: Column) -> Column:
-    def of_length(length: int) -> Column:
-        return F.transform(words, lambda _, start: F.array_join(F.slice(words, start + 1, length), " "))
-
-    return F.array_distinct(F.concat(*[of_length(length) for length in range(1, MAX_PHRASE_WORDS + 1)]))
+    """The distinct words and pairs of neighbouring words."""
+    pairs = F.transform(words, lambda word, index: F.concat_ws(" ", word, F.get(words, index + 1)))
+    return F.array_union(words, pairs)
 
 
 @dataclass(frozen=True)
@@ -54,14 +52,14 @@ class PhraseModel:
         """Read the longest known phrases from left to right; a key that comes again opens the next object."""
         words = re.findall("[a-z0-9]+", notes.lower())
         objects: list[dict[str, str]] = []
-        at = 0
-        while at < len(words):
-            candidates = (" ".join(words[at : at + length]) for length in range(MAX_PHRASE_WORDS, 0, -1))
-            phrase = next((candidate for candidate in candidates if candidate in self.table), "")
-            if phrase:
-                key, value = self.table[phrase]
+        is_taken = False
+        for word, following in zip(words, [*words[1:], ""]):
+            pair = f"{word} {following}"
+            entry = None if is_taken else self.table.get(pair) or self.table.get(word)
+            is_taken = not is_taken and pair in self.table
+            if entry:
+                key, value = entry
                 if not objects or key in objects[-1]:
                     objects.append({})
                 objects[-1][key] = value
-            at += phrase.count(" ") + 1
         return json.dumps(objects, separators=(",", ":"), ensure_ascii=False)

@@ -56,9 +56,8 @@ class FeaturePacker:
 
     def pack(self, df: DataFrame) -> DataFrame:
         coded = {name: f"_code_{index}" for index, name in enumerate(self.texts)}
-        return assemble_arrays(
-            self.codes.transform(df, coded), list(coded.values()), self.numbers
-        ).drop(*coded.values())
+        packed = assemble_arrays(self.codes.transform(df, coded), list(coded.values()), self.numbers)
+        return packed.drop(*coded.values())
 
     def for_trees(self, df: DataFrame) -> DataFrame:
         """Add ``features``: both lists as one vector, in which the codes are marked as categories."""
@@ -68,10 +67,8 @@ class FeaturePacker:
             "numeric": [{"idx": len(self.texts) + index} for index in range(len(self.numbers))],
         }
         metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.texts) + len(self.numbers)}}
-        vector = array_to_vector(
-            F.concat(categories.cast("array<float>"), "x_cont")
-        ).alias("features", metadata=metadata)
-        return self.pack(df).select("*", vector).drop("x_cat", "x_cont")
+        vector = array_to_vector(F.concat(categories.cast("array<float>"), "x_cont"))
+        return self.pack(df).select("*", vector.alias("features", metadata=metadata)).drop("x_cat", "x_cont")
 
 
 def _training_rows(rows: DataFrame) -> DataFrame:
@@ -80,9 +77,13 @@ def _training_rows(rows: DataFrame) -> DataFrame:
 
 
 def rank_features(
-    train: DataFrame, features: Sequence[
-        str
-    ], label: str, trees: int = 50, depth: int = 5, seed: int = 42, best: int = 50
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    trees: int = 50,
+    depth: int = 5,
+    seed: int = 42,
+    best: int = 50,
 ) -> DataFrame:
     """The ``best`` numeric features by their share of a class-weighted forest's impurity decrease."""
     vector = array_to_vector(F.array(*[finite_or(name, 0.0) for name in features])).alias("features")
@@ -91,9 +92,8 @@ def rank_features(
     shares = []
     if last_class:
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, weightCol="class_weight")
-        shares = forest.fit(
-            rows.select("*", _nominal(F.col("label_index"), "label", last_class + 1))
-        ).featureImportances.toArray()
+        labelled = rows.select("*", _nominal(F.col("label_index"), "label", last_class + 1))
+        shares = forest.fit(labelled).featureImportances.toArray()
     ranked = sorted((-share, name) for name, share in zip(features, shares) if share > 0)[:best]
     report = [(name, -share, rank) for rank, (share, name) in enumerate(ranked, 1)]
     return small_frame(train.sparkSession, report, "feature string, importance double, feature_rank int")
@@ -196,16 +196,14 @@ class BoostedClassifier:
         rows = _training_rows(
             packer.for_trees(both).select("features", _nominal(F.col(label), "label", 2), weights, "is_valid")
         )
-        common = {"maxIter": max_trees, "seed": seed, "minInstancesPerNode": 20, "validationTol": 0.005}
+        columns = {"weightCol": "weight", "validationIndicatorCol": "is_valid"}
+        defaults = {"maxIter": max_trees, "seed": seed, "minInstancesPerNode": 20, "validationTol": 0.005}
 
         def trial(setting: Mapping[str, object]) -> tuple[GBTClassificationModel, int, float | None]:
-            model = GBTClassifier(
-                **{**common, **setting}, weightCol="weight", validationIndicatorCol="is_valid"
-            ).fit(rows)
+            model = GBTClassifier(**{**defaults, **setting, **columns}).fit(rows)
             staged = _with_stage_probabilities(rows.where("is_valid"), model).select("label", F.posexplode("stages"))
-            best = curve_areas(staged, ["pos"], "label", "col").dropna(subset="pr_area").orderBy(
-                F.desc("pr_area"), "pos"
-            ).first()
+            areas = curve_areas(staged, ["pos"], "label", "col").dropna(subset="pr_area")
+            best = areas.orderBy(F.desc("pr_area"), "pos").first()
             return (model, best.pos + 1, best.pr_area) if best else (model, model.getNumTrees, None)
 
         trials = concurrently(spark, trial, settings)

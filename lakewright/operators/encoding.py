@@ -57,12 +57,9 @@ class CategoryCodes:
 
         ranked = counts.withColumn("_rarity", -F.col("train_rows"))
         order = ["_rarity", "value"] if by_frequency else ["value"]
-        numbered = OrderedGroups.of(
-            ranked, ["column_name"], order, sum(sizes.values())
-        ).scan(ranked, {"code": position()})
-        mapping = write_folder(
-            numbered.withColumn("code", F.col("code").cast("int")).drop("_rarity"), f"{folder}/mapping"
-        )
+        groups = OrderedGroups.of(ranked, ["column_name"], order, sum(sizes.values()))
+        numbered = groups.scan(ranked, {"code": position()}).withColumn("code", F.col("code").cast("int"))
+        mapping = write_folder(numbered.drop("_rarity"), f"{folder}/mapping")
         save_json(spark, f"{folder}/codes.json", {"sizes": sizes, "null_label": null_label})
         return cls(mapping, sizes, null_label)
 
@@ -156,9 +153,13 @@ def count_target_encode(
 
 
 def out_of_fold_target_encode(
-    train: DataFrame, column: str, label: str, identity: Sequence[
-        str
-    ], folds: int = 10, seed: int = 42, smoothing: float = 10
+    train: DataFrame,
+    column: str,
+    label: str,
+    identity: Sequence[str],
+    folds: int = 10,
+    seed: int = 42,
+    smoothing: float = 10,
 ) -> DataFrame:
     """Add a ``fold``, and ``<column>_te`` from the ``other_rows`` with the same value in the other folds.
 
@@ -171,9 +172,8 @@ def out_of_fold_target_encode(
     all_folds = Window.partitionBy(column)
     others = cells.withColumns({name: F.sum(name).over(all_folds) - F.col(name) for name in ("other_rows", "_total")})
     encoded = _smoothed(F.col("_total"), F.col("other_rows"), _label_mean(train, label), smoothing)
-    return lookup(
-        rows, others, [column, "fold"], {"other_rows": 0, "_total": 0}
-    ).withColumn(f"{column}_te", encoded).drop("_total")
+    rows = lookup(rows, others, [column, "fold"], {"other_rows": 0, "_total": 0})
+    return rows.withColumn(f"{column}_te", encoded).drop("_total")
 
 
 def index_and_weigh_classes(df: DataFrame, train: DataFrame, label: str) -> DataFrame:
@@ -187,9 +187,8 @@ def index_and_weigh_classes(df: DataFrame, train: DataFrame, label: str) -> Data
     table = counts.select(
         F.col("value").alias("_value"), (F.col("code") - 1).alias("label_index"), weight.alias("class_weight")
     )
-    return lookup(
-        df.withColumn("_value", F.col(label).cast("string")), table, ["_value"], {"label_index": classes}
-    ).drop("_value")
+    rows = df.withColumn("_value", F.col(label).cast("string"))
+    return lookup(rows, table, ["_value"], {"label_index": classes}).drop("_value")
 
 
 def prepare_label(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import as_column, as_columns, or_else
 from lakewright.functions.times import date_key
 from lakewright.operators.checks import assert_unique
-from lakewright.operators.joins import exclude, lookup
+from lakewright.operators.joins import lookup
 from lakewright.operators.numbering import assign_surrogate_keys
 from lakewright.operators.ordered import OrderedGroups, differs_from_previous, following, ordered_scan
 from lakewright.operators.reshape import apply_drift, union_all
@@ -51,15 +51,20 @@ def versions_of_snapshots(
 
 
 def pending_changes(
-    present: DataFrame, changes: DataFrame, keys: Sequence[str], attributes: Sequence[str]
+    present: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    attributes: Sequence[str],
+    may_change: Column | bool = True,
 ) -> DataFrame:
     """Add to each change its ``change_kind`` (insert, update or unchanged) and ``changed_columns``.
 
-    ``present`` has one row per key. In keys and attributes alike, null equals only null.
+    ``present`` has one row per key; those outside ``may_change`` count as unchanged. In keys
+    and attributes alike, null equals only null.
     """
-    states = present.select(*as_columns(keys), F.struct(F.lit(True), *as_columns(attributes)).alias("_present"))
-    state = F.col("_present")
-    differing = [F.when(state.isNotNull() & ~state[name].eqNullSafe(as_column(name)), name) for name in attributes]
+    stored = F.struct(F.lit(may_change).alias("_may_change"), *as_columns(attributes))
+    states, state = present.select(*as_columns(keys), stored.alias("_present")), F.col("_present")
+    differing = [F.when(state["_may_change"] & ~state[name].eqNullSafe(as_column(name)), name) for name in attributes]
     kind = F.when(state.isNull(), "insert").when(F.size("changed_columns") > 0, "update").otherwise("unchanged")
     return (
         lookup(changes, states, keys, nulls_match=True)
@@ -96,8 +101,8 @@ def scd2_merge(
     """The table after one change set: new keys inserted, changed ones expired and replaced.
 
     A change set that holds a key twice is refused. Columns that are new in it are added to the
-    target. Current rows outside ``only_where``, or newer than ``effective``, are read by key
-    alone and stay as they are, so replaying an old load does no harm.
+    target. Current rows outside ``only_where`` stay as they are. So do those that are newer
+    than ``effective``, which makes replaying an old load harmless.
     """
     keys, day = columns.keys, date_key(F.lit(effective))
     if target is None:
@@ -107,8 +112,7 @@ def scd2_merge(
     target = apply_drift(target, changes.schema)
     current = target.where(F.col("current_version") == 1)
     is_open = (F.col("effective_date") <= day) & (F.lit(True) if only_where is None else only_where)
-    allowed = exclude(changes, current.where(~or_else(is_open, False)), keys, nulls_match=True)
-    classified = pending_changes(current.where(is_open), allowed, keys, columns.attributes(changes))
+    classified = pending_changes(current, changes, keys, columns.attributes(changes), may_change=is_open)
     changed, last_key, _ = side_by_side(
         changes.sparkSession,
         lambda: materialize(classified.where(F.col("change_kind") != "unchanged").drop("changed_columns")),

@@ -42,9 +42,13 @@ def _discordant(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     shifts = F.sequence(F.lit(0), F.length(F.bin("top_rank")) - 1, F.lit(_DIGIT_BITS))
     shifted = F.call_function("shiftright", F.col("rank"), F.col("shift"))
     digits = cells.withColumn("shift", F.explode(shifts)).select(
-        *keys, "shift", F.shiftright(
-            shifted, _DIGIT_BITS
-        ).alias("above"), "y", (shifted % _BASE).alias("digit"), "rank", "rows"
+        *keys,
+        "shift",
+        F.shiftright(shifted, _DIGIT_BITS).alias("above"),
+        "y",
+        (shifted % _BASE).alias("digit"),
+        "rank",
+        "rows",
     )
     greater = {
         f"over_{digit}": running_sum(F.when(F.col("digit") > digit, F.col("rows"))) for digit in range(_BASE - 1)

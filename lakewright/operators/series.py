@@ -97,9 +97,8 @@ def series_history(days: DataFrame, keys: Sequence[str], until: Column) -> DataF
         F.min("ds").alias("first_date"), F.max("ds").alias("last_date"), F.count_if(F.col("y") != 0).alias("_busy")
     )
     spans = spans.withColumn("series_days", F.datediff(until, "first_date") + 1)
-    return spans.withColumn(
-        "zero_percent", 100.0 * (F.col("series_days") - F.col("_busy")) / F.col("series_days")
-    ).drop("_busy")
+    idle_percent = 100.0 * (F.col("series_days") - F.col("_busy")) / F.col("series_days")
+    return spans.withColumn("zero_percent", idle_percent).drop("_busy")
 
 
 def scale_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:

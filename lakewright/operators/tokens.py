@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import or_else
 from lakewright.functions.text import split_tokens
 from lakewright.operators.ordered import group_sum, ordered_scan, running_sum
+from lakewright.operators.partitioning import spread
 from lakewright.operators.profiling import per_column
 from lakewright.operators.quantiles import Place, order_statistics, rounded_place
 from lakewright.operators.sequences import collect_in_order
 from lakewright.session import side_by_side
-from lakewright.sources.scratch import materialize
+from lakewright.sources.scratch import materialize, stage
 
 # Turns a text column into a list of tokens. It may be a built-in expression or a pandas UDF.
 Tokeniser = Callable[[Column], Column]
@@ -117,25 +118,26 @@ def pack_tokens(
     """Concatenate each shard's tokens in ``order`` and cut them into equal blocks, dropping the remainder.
 
     A running token count tells every document which blocks it feeds. It is computed on the
-    counts alone, and no group is ever larger than one block. ``order`` must be unique.
+    counts alone, and no group is ever larger than one block. ``order`` must be unique. Tokens
+    must not hold spaces, because they are shuffled as text, at a third of the size of a list.
     Returns the shard, ``block_number`` from 0, ``first_<order>`` and ``tokens``.
     """
-    sizes = materialize(df.select(shard, order, F.size(tokenise(F.col(text))).alias("_size")).where(F.col("_size") > 0))
+    documents = spread(df.select(shard, order, text))
+    sizes = materialize(documents.select(shard, order, F.size(tokenise(F.col(text))).alias("_size")))
     placed = ordered_scan(sizes, [shard], [order], {"_end": running_sum("_size"), "_shard_size": group_sum("_size")})
     start, end = F.col("_end") - F.col("_size"), F.col("_end")
     first_block = F.floor(start / block_size)
     last_block = F.least(F.ceil(end / block_size), F.floor(F.col("_shard_size") / block_size)) - 1
+    feeding = stage(placed.where((start < end) & (first_block <= last_block)), "offsets")
 
     def piece(block: Column) -> Column:
         low, high = F.greatest(block * block_size, start), F.least((block + 1) * block_size, end)
         tokens = F.slice("_tokens", (low - start + 1).cast("int"), (high - low).cast("int"))
-        return F.struct(block.alias("block_number"), tokens.alias("piece"))
+        return F.struct(block.alias("block_number"), F.concat_ws(" ", tokens).alias("piece"))
 
-    documents = df.select(order, text).join(placed.where(first_block <= last_block), order)
-    pieces = documents.withColumn("_tokens", tokenise(F.col(text))).select(
-        shard, order, F.inline(F.transform(F.sequence(first_block, last_block), piece))
-    )
-    blocks = pieces.groupBy(shard, "block_number")
-    return blocks.agg(
-        F.min(order).alias(f"first_{order}"), F.flatten(collect_in_order("piece", [order])).alias("tokens")
+    tokenised = documents.drop(shard).join(feeding, order).withColumn("_tokens", tokenise(F.col(text)))
+    pieces = tokenised.select(shard, order, F.inline(F.transform(F.sequence(first_block, last_block), piece)))
+    return pieces.groupBy(shard, "block_number").agg(
+        F.min(order).alias(f"first_{order}"),
+        F.split(F.concat_ws(" ", collect_in_order("piece", [order])), " ").alias("tokens"),
     )

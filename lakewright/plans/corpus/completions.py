@@ -14,6 +14,7 @@ from lakewright.functions.scores import exact_match, shared_items
 from lakewright.models.inference import Model, batch_infer
 from lakewright.models.phrase_model import PhraseModel
 from lakewright.operators.metrics import rouge1
+from lakewright.operators.partitioning import deal_out
 from lakewright.plans.corpus.ticket_notes import (
     ACCURACY,
     ANSWER_HEADINGS,
@@ -72,8 +73,8 @@ def ticket_json_generation(
     revisions = load_revisions(spark, data_dir)
     if load_model is None:
         load_model = partial(phrase_generator, PhraseModel.fit(top_scored_pairs(revisions), "notes", "answer"))
-    predictions = generate_answers(ticket_prompts(revisions), load_model).drop("prompt")
-    return publish(predictions, output or scratch_folder(spark, "predictions"))
+    predictions = generate_answers(deal_out(ticket_prompts(revisions), ["ticket_id", "task"]), load_model)
+    return publish(predictions.drop("prompt"), output or scratch_folder(spark, "predictions"))
 
 
 def model_answers(revisions: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def model_answers(revisions: DataFrame) -> DataFrame:
 def completion_rouge(
     spark: SparkSession, data_dir: str, output: str | None = None, experiment: str = "baseline"
 ) -> DataFrame:
-    """Unigram precision and recall of each model answer. The rows and their means are saved under the experiment's name."""
+    """Unigram precision and recall of each model answer. Saves the rows and their means per experiment."""
     scores = ["rouge_precision", "rouge_recall"]
     scored = rouge1(model_answers(load_revisions(spark, data_dir)), "y_pred", "resolutions_json")
     with VersionedFolder(spark, f"{output or scratch_folder(spark, 'rouge')}/{experiment}").new_version() as folder:

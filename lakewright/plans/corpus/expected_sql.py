@@ -6,7 +6,8 @@ _WITHOUT_SERIALS = r"regexp_replace(resolution_details, '\w*(\d\w|\w\d)\w*', '',
 
 TOKEN_LENGTH_STATS_SQL = f"""
 WITH counts AS (
-    SELECT task_source, text_column, count(*) AS n, list_sort(list(len(regexp_extract_all(body, {_TOKEN}))::INT)) AS sizes
+    SELECT task_source, text_column, count(*) AS n,
+           list_sort(list(len(regexp_extract_all(body, {_TOKEN}))::INT)) AS sizes
     FROM (UNPIVOT instruction_examples ON inputs, targets INTO NAME text_column VALUE body) GROUP BY ALL)
 SELECT task_source, text_column, n AS texts, sizes[1] AS min_tokens, sizes[n // 2 + 1] AS median_tokens,
        sizes[least(round_even(99 * n / 100, 0)::BIGINT + 1, n)] AS p99_tokens,
@@ -22,11 +23,13 @@ vocabulary AS (
     SELECT token, row_number() OVER (ORDER BY count(*) DESC, token) + 1 AS id
     FROM (SELECT unnest(tokens) AS token FROM texts) GROUP BY token QUALIFY id <= 5001),
 widths AS (
-    SELECT side, least(list_sort(list(len(tokens)))[least(round_even(99 * count(*) / 100, 0)::BIGINT + 1, count(*))], 512)
+    SELECT side, least(list_sort(list(len(tokens)))[least(round_even(99 * count(*) / 100, 0)::BIGINT + 1, count(*))],
+           512)
                      AS width
     FROM texts GROUP BY side),
 slots AS (
-    SELECT example_id, side, unnest(range(width)) AS slot, unnest(tokens[:width]) AS token FROM texts JOIN widths USING (side)),
+    SELECT example_id, side, unnest(range(width)) AS slot, unnest(tokens[:width]) AS token
+    FROM texts JOIN widths USING (side)),
 coded AS (SELECT *, if(token IS NULL, NULL, coalesce(id, 1))::INT AS code FROM slots LEFT JOIN vocabulary USING (token))
 SELECT example_id, list(coalesce(code, 0) ORDER BY slot) FILTER (side = 'inputs') AS input_ids,
        list((code IS NOT NULL)::INT ORDER BY slot) FILTER (side = 'inputs') AS attention_mask,
@@ -70,7 +73,8 @@ FROM ticket_revisions WHERE review_score = 5 AND resolution_details IS NOT NULL
 # Without the shuffle position, which SQL cannot foretell.
 RENDERED_CHATS_SQL = r"""
 WITH scored AS (
-    SELECT DISTINCT ticket_id, rev, E'Ticket Notes:\n' || resolution_details AS notes, resolutions_json AS j, review_score
+    SELECT DISTINCT ticket_id, rev, E'Ticket Notes:\n' || resolution_details AS notes, resolutions_json AS j,
+           review_score
     FROM ticket_revisions WHERE notes IS NOT NULL AND j IS NOT NULL AND review_score IS NOT NULL),
 turns AS (
     SELECT ticket_id, rev, 'JSON Prediction' AS task, 'Describe the repair as JSON.' AS s, notes AS u,
@@ -116,6 +120,7 @@ WITH {_ANSWERS}
 SELECT prompt_style, count(*) AS examples,
        count(*) FILTER (trim(y_pred, {_WHITE_SPACE}) = trim(y_true, {_WHITE_SPACE})) AS exact_matches,
        sum(len(list_intersect([trim(item, {_WHITE_SPACE}) FOR item IN string_split(y_pred, ',')],
-                              [trim(item, {_WHITE_SPACE}) FOR item IN string_split(y_true, ',')])))::BIGINT AS shared_items
+                              [trim(item, {_WHITE_SPACE}) FOR item IN string_split(y_true, ',')])))::BIGINT
+                                  AS shared_items
 FROM answers GROUP BY prompt_style
 """

@@ -10,6 +10,7 @@ from lakewright.functions.prompts import PLAIN_STYLE
 from lakewright.functions.text import split_tokens
 from lakewright.operators import sampling
 from lakewright.operators.numbering import number_shuffled
+from lakewright.operators.partitioning import spread
 from lakewright.operators.reshape import union_all
 from lakewright.operators.tokens import Seq2SeqEncoding, Tokeniser, length_stats, pack_tokens
 from lakewright.sources.compaction import TARGET_FILE_BYTES
@@ -60,9 +61,8 @@ def mix_folders(spark: SparkSession, folders: Mapping[str, Sequence[str]], outpu
     """:func:`write_mixture` for sources that each lie in one or more Parquet folders and need no id column."""
     place = F.struct("_metadata.file_path", "_metadata.row_index")
     sources = [
-        spark.read.parquet(*paths).withColumns(
-            {"task_source": F.lit(name), "_place": place}
-        ) for name, paths in folders.items()
+        spark.read.parquet(*paths).withColumns({"task_source": F.lit(name), "_place": place})
+        for name, paths in folders.items()
     ]
     return write_mixture(union_all(sources, allow_missing=True), ["_place"], output, **options)
 
@@ -100,7 +100,7 @@ def seq2seq_tokenise(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenise: Tokeniser = split_tokens
 ) -> DataFrame:
     """Fixed-width token ids, masks and labels, written with their vocabulary so that training need not tokenise."""
-    examples = load_examples(spark, data_dir).select("example_id", "inputs", "targets")
+    examples = spread(load_examples(spark, data_dir).select("example_id", "inputs", "targets"))
     encoding = Seq2SeqEncoding.fit(examples, "inputs", "targets", tokenise)
     encoded = encoding.transform(examples, "inputs", "targets", tokenise)
     with VersionedFolder(spark, output or scratch_folder(spark, "tokenised")).new_version() as folder:

@@ -40,9 +40,8 @@ def load_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_scored_pairs(revisions: DataFrame) -> DataFrame:
     """The distinct ``notes``, without serial numbers, and ``answer`` of the revisions where both agree best."""
     best = keep_rows(revisions, not_null=["resolution_details", "resolutions_json"], equals={"review_score": TOP_SCORE})
-    return best.select(
-        redact_serials("resolution_details").alias("notes"), F.col("resolutions_json").alias("answer")
-    ).distinct()
+    notes = redact_serials("resolution_details").alias("notes")
+    return best.select(notes, F.col("resolutions_json").alias("answer")).distinct()
 
 
 def stack_tasks(
@@ -75,7 +74,7 @@ def ticket_prompts(revisions: DataFrame, style: ChatStyle = ChatStyle()) -> Data
 
 
 def write_daily_prompts(revisions: DataFrame, output: str, experiment: str, now: datetime, days: int = 14) -> DataFrame:
-    """Write and return the prompts for work that ended in the last ``days``, as a table named by experiment and time."""
+    """The prompts for work that ended in the last ``days``, written to a table named by experiment and time."""
     recent = revisions.where(F.col("work_end_at") > utc_time(now - timedelta(days=days)))
     return publish(ticket_prompts(recent), f"{output}/{experiment}_{now:%Y%m%dT%H%M%S}")
 
@@ -88,9 +87,11 @@ def daily_ticket_prompts(spark: SparkSession, data_dir: str, output: str | None
 
 
 def scored_notes_corpus(
-    spark: SparkSession, data_dir: str, output: str | None = None, system_message: str = SYSTEM_MESSAGES[
-        PREDICTION
-    ], seed: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    system_message: str = SYSTEM_MESSAGES[PREDICTION],
+    seed: int = 4,
 ) -> DataFrame:
     """A fine-tuning corpus of the best-scored notes, written as JSON Lines per prompt style and split."""
     styles = {"tag": TAG_STYLE, "instruct": instruct_style(system_message)}

@@ -52,9 +52,12 @@ def error_reports(archives: DataFrame) -> Extraction:
         "file_path", F.col("document.serial").alias("serial_number"), F.posexplode_outer("document.errors")
     )
     rows = errors.where(F.col("pos").isNotNull()).select(
-        "file_path", (F.col("pos") + 1).alias(
-            "error_number"
-        ), "serial_number", "col.code", "col.severity", "col.location.*"
+        "file_path",
+        (F.col("pos") + 1).alias("error_number"),
+        "serial_number",
+        "col.code",
+        "col.severity",
+        "col.location.*",
     )
     return Extraction(rows, failures)
 

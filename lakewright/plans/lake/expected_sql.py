@@ -51,7 +51,8 @@ named AS (
     SELECT *, split_part(parse_filename(file_path), '_', 1)::BIGINT AS item_id,
            split_part(parse_filename(file_path), '_', 2)::BIGINT AS page_start
     FROM item_pages WHERE regexp_matches(file_path, '/\d+_\d+_\d+\.json$'))
-SELECT item_id, (page_start + 200)::INT AS next_skip, count(DISTINCT page_start) OVER (PARTITION BY item_id) AS pages_held
+SELECT item_id, (page_start + 200)::INT AS next_skip,
+       count(DISTINCT page_start) OVER (PARTITION BY item_id) AS pages_held
 FROM named
 QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY page_start DESC, last_modified DESC, file_path DESC) = 1
     AND json_array_length(doc, '$.value') = 200
@@ -78,6 +79,7 @@ GROUP BY ALL
 
 METRIC_POINTS_SQL = f"""
 WITH {_POINTS}
-SELECT *, (row_number() OVER (PARTITION BY file_path, metric_name ORDER BY measured_at DESC, total DESC))::INT AS recency
+SELECT *, (row_number() OVER (PARTITION BY file_path, metric_name ORDER BY measured_at DESC, total DESC))::INT
+       AS recency
 FROM data_points
 """

@@ -21,18 +21,19 @@ _METRIC = ["file_path", "metric_name", "resource_name"]
 def _unnest(files: DataFrame) -> DataFrame:
     """One row per data point. A metric without any keeps one row, whose ``is_point`` is false."""
     metrics = parse_documents(files, _DOCUMENT).select(
-        "file_path", F.col(
-            "document.resource"
-        ).alias("resource_name"), F.explode_outer("document.metrics").alias("metric")
+        "file_path",
+        F.col("document.resource").alias("resource_name"),
+        F.explode_outer("document.metrics").alias("metric"),
     )
     data = F.flatten(F.array_compact("metric.timeseries.data"))
     points = metrics.where(all_present("metric")).select(
         "*", F.col("metric.name").alias("metric_name"), F.posexplode_outer(data)
     )
     return points.select(
-        *_METRIC, all_present("pos").alias("is_point"), parse_iso(
-            F.col("col.timestamp")
-        ).alias("measured_at"), "col.total"
+        *_METRIC,
+        all_present("pos").alias("is_point"),
+        parse_iso(F.col("col.timestamp")).alias("measured_at"),
+        "col.total",
     )
 
 

@@ -9,7 +9,9 @@ zoned AS (
 dated AS (SELECT * FROM zoned WHERE created_at IS NOT NULL)
 """
 
-_HAS_VECTOR = "coalesce(len(action_embedding) = 24 AND len(list_filter(action_embedding, lambda x: isfinite(x))) = 24, false)"
+_HAS_VECTOR = """
+coalesce(len(action_embedding) = 24 AND len(list_filter(action_embedding, lambda x: isfinite(x))) = 24, false)
+"""
 
 _SERVERS = """
 servers AS (
@@ -41,7 +43,8 @@ FROM paths
 
 BOM_CYCLE_EDGES_SQL = f"""
 WITH {_PATHS}
-SELECT edge_id, source_id, related_id, count(*) AS paths_cut FROM walks WHERE list_contains(above, related_id) GROUP BY ALL
+SELECT edge_id, source_id, related_id, count(*) AS paths_cut FROM walks WHERE list_contains(above, related_id)
+GROUP BY ALL
 """
 
 BOM_SKU_ROLLUP_SQL = f"""
@@ -63,10 +66,12 @@ gaps AS (
     SELECT *, coalesce(created_at > lag(created_at) OVER w + INTERVAL 24 HOUR, true)::INT AS starts
     FROM repairs WINDOW w AS (PARTITION BY node_id ORDER BY created_at, ticket_id)),
 numbered AS (
-    SELECT *, (sum(starts) OVER (PARTITION BY node_id ORDER BY created_at, ticket_id))::BIGINT AS chain_number FROM gaps),
+    SELECT *, (sum(starts) OVER (PARTITION BY node_id ORDER BY created_at, ticket_id))::BIGINT AS chain_number
+    FROM gaps),
 chains AS (
     SELECT last(ticket_id ORDER BY created_at, ticket_id) AS ticket_id, count(*) AS chain_size,
-           '[' || string_agg((json(repair_actions)::VARCHAR)[2:-2], ',' ORDER BY created_at, ticket_id) || ']' AS actions
+           '[' || string_agg((json(repair_actions)::VARCHAR)[2:-2], ',' ORDER BY created_at, ticket_id) || ']'
+               AS actions
     FROM numbered GROUP BY node_id, chain_number)
 SELECT ticket_id, node_id, chain_number, chain_size, created_at, actions, coalesce(minutes_in_production, 0) AS minutes,
        regexp_matches(actions, 'Motherboard|CPU|GPU|FPGA')::INT AS severe,
@@ -92,7 +97,8 @@ SELECT node_id || sequence_type AS sequence_id, * FROM elements
 REPAIR_SEQUENCES_SQL = f"""
 WITH {_DATED},
 steps AS (
-    SELECT *, [coalesce(ticket_agility, 0)::FLOAT] || if({_HAS_VECTOR}, action_embedding, repeat([0::FLOAT], 24)) AS vector
+    SELECT *, [coalesce(ticket_agility, 0)::FLOAT] || if({_HAS_VECTOR}, action_embedding, repeat([0::FLOAT], 24))
+           AS vector
     FROM dated)
 SELECT node_id, count(*)::INT AS sequence_length, list(ticket_id ORDER BY created_at, ticket_id) AS ticket_ids,
        list(coalesce(fault_code, 0) ORDER BY created_at, ticket_id) AS fault_codes,
@@ -184,6 +190,7 @@ WITH points AS (
     WHERE sku_id IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL)
 SELECT a.sku_id, count(*) FILTER (a.ticket_id = b.ticket_id) AS tickets,
        count(*) FILTER (a.x < b.x AND a.y < b.y) AS concordant, count(*) FILTER (a.x < b.x AND a.y > b.y) AS discordant,
-       (concordant - discordant) / nullif(sqrt(count(*) FILTER (a.x < b.x)) * sqrt(count(*) FILTER (a.y < b.y)), 0) AS tau_b
+       (concordant - discordant) / nullif(sqrt(count(*) FILTER (a.x < b.x)) * sqrt(count(*) FILTER (a.y < b.y)), 0)
+           AS tau_b
 FROM points a JOIN points b USING (sku_id) GROUP BY a.sku_id
 """

@@ -11,6 +11,7 @@ from lakewright.functions.json_text import parse_json_array
 from lakewright.operators.checks import require
 from lakewright.operators.kendall import kendall_tau_b
 from lakewright.operators.metrics import regression_errors
+from lakewright.operators.partitioning import spread
 from lakewright.operators.sampling import group_split
 from lakewright.plans.repairs.tickets import load_tickets
 from lakewright.session import side_by_side
@@ -59,11 +60,13 @@ def _test_report(test: DataFrame) -> dict[str, float | None]:
 
 def repair_outcome_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict how long each repair holds. Saves the model, the scores, and a report on held-out machines."""
-    labelled = load_tickets(spark, data_dir).where(F.col("minutes_in_production") >= 0)
+    labelled = spread(load_tickets(spark, data_dir).where(F.col("minutes_in_production") >= 0))
     rows = group_split(labelled, "node_id", {"train": 0.85, "test": 0.15}, seed=42).select(
-        "ticket_id", "node_id", "split", log1p_label(
-            "minutes_in_production"
-        ).alias("label"), repair_terms().alias("terms")
+        "ticket_id",
+        "node_id",
+        "split",
+        log1p_label("minutes_in_production").alias("label"),
+        repair_terms().alias("terms"),
     )
     rows = materialize(rows)
     model = fit_outcome_model(rows.where(F.col("split") == "train"))
@@ -81,6 +84,5 @@ def repair_outcome_regression(spark: SparkSession, data_dir: str, output: str |
 def rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server model, Kendall's tau-b between the time spent on a repair and how long it held."""
     tickets = load_tickets(spark, data_dir).where(all_present("sku_id"))
-    return kendall_tau_b(
-        tickets, ["sku_id"], "ticket_agility", "minutes_in_production"
-    ).withColumnRenamed("rows", "tickets")
+    agreement = kendall_tau_b(tickets, ["sku_id"], "ticket_agility", "minutes_in_production")
+    return agreement.withColumnRenamed("rows", "tickets")

@@ -75,7 +75,16 @@ def split_by_machine(tickets: DataFrame, seed: int = 42) -> DataFrame:
 def repair_chain_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repairs that follow each other within 24 hours as one row, since only the last shows whether they held."""
     return merge_repairs(load_tickets(spark, data_dir)).select(
-        "ticket_id", "node_id", "chain_number", "chain_size", "created_at", "actions", "minutes", "severe", "root_caused", "device_age_hours"
+        "ticket_id",
+        "node_id",
+        "chain_number",
+        "chain_size",
+        "created_at",
+        "actions",
+        "minutes",
+        "severe",
+        "root_caused",
+        "device_age_hours",
     )
 
 

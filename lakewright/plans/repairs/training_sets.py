@@ -134,5 +134,14 @@ def repair_training_sets(spark: SparkSession, data_dir: str, output: str | None
     """Build the train, valid and test sets for a repair recommender, and return their main columns."""
     tables = [load_table(spark, data_dir, name) for name in ("repair_tickets", "components", "bom_edges")]
     return build_training_sets(*tables, output or scratch_folder(spark, "training-sets")).select(
-        "ticket_id", "node_id", "split", "repair_number", "label", "fault_index", "sku_index", "sku_entropy", "age_z", "bom_rows_z"
+        "ticket_id",
+        "node_id",
+        "split",
+        "repair_number",
+        "label",
+        "fault_index",
+        "sku_index",
+        "sku_entropy",
+        "age_z",
+        "bom_rows_z",
     )

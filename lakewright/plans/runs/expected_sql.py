@@ -33,9 +33,11 @@ FROM readings GROUP BY column_name
 
 COLUMN_ROLES_SQL = f"""
 WITH {_CELLS}
-SELECT column_name, count(DISTINCT if(is_double AND cell = '-0.0', '0.0', nullif(cell, '<missing>'))) AS distinct_values,
+SELECT column_name, count(DISTINCT if(is_double AND cell = '-0.0', '0.0', nullif(cell, '<missing>')))
+       AS distinct_values,
        CASE WHEN distinct_values = 2 THEN 'binary' WHEN distinct_values = 101 THEN 'continuous'
-            WHEN distinct_values > 2 AND distinct_values < 0.05 * count(*) THEN 'categorical' ELSE 'other' END AS column_role
+            WHEN distinct_values > 2 AND distinct_values < 0.05 * count(*) THEN 'categorical' ELSE 'other' END
+                AS column_role
 FROM cells WHERE test_split = 'train' AND starts_with(column_name, 'input_') GROUP BY column_name
 """
 
@@ -70,7 +72,8 @@ _ONE_HOT_LISTS = ", ".join(
     f"""
     list_transform(
         (SELECT coalesce(list({name} ORDER BY n DESC, {name})[:-2], [])
-         FROM (SELECT {name}, count(*) AS n FROM test_runs WHERE test_split = 'train' AND {name} IS NOT NULL GROUP BY 1)),
+         FROM (SELECT {name}, count(*) AS n FROM test_runs WHERE test_split = 'train' AND {name} IS NOT NULL
+             GROUP BY 1)),
         lambda known: (known IS NOT DISTINCT FROM {name})::TINYINT) AS {name}_hot
     """
     for name in ("ci_repo", "job_type", "project", "ci_name")
@@ -91,9 +94,11 @@ _ORDINAL_CODES = ", ".join(
 ORDINAL_ENCODING_SQL = f"SELECT run_id, {_ORDINAL_CODES} FROM test_runs"
 
 LABEL_CLASSES_SQL = """
-WITH labelled AS (SELECT run_id, syndrome, (test_split = 'train')::INT AS is_train FROM test_runs WHERE syndrome IS NOT NULL),
+WITH labelled AS (SELECT run_id, syndrome, (test_split = 'train')::INT AS is_train FROM test_runs
+    WHERE syndrome IS NOT NULL),
 folded AS (
-    SELECT *, if(100 * sum(is_train) OVER (PARTITION BY syndrome) >= greatest(sum(is_train) OVER (), 1), syndrome, 'other')
+    SELECT *, if(100 * sum(is_train) OVER (PARTITION BY syndrome) >= greatest(sum(is_train) OVER (), 1), syndrome,
+           'other')
                   AS label
     FROM labelled),
 classes AS (

@@ -62,9 +62,8 @@ def _contrastive_examples(pairs: DataFrame, states: DataFrame) -> DataFrame:
     members = member_records(pairs, spell_records(states, _record_tokens())).where(F.size("records") > 0)
     lists = {"kinds": "kind", "members": F.col("records.tokens")}
     examples = collect_sequences(members, ["pair_id", "test_split"], ["member_number"], lists)
-    return examples.where(
-        (F.col("kinds")[0] == "query") & (F.col("sequence_length") > 2)
-    ).select("pair_id", "test_split", "members")
+    is_complete = (F.col("kinds")[0] == "query") & (F.size("members") > 2)
+    return examples.where(is_complete).select("pair_id", "test_split", "members")
 
 
 def contrastive_spell_encoder(

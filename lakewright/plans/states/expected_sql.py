@@ -15,7 +15,8 @@ FROM node_states
 
 RARE_FAULT_LISTS_SQL = """
 SELECT record_id,
-       if(codes IS NULL OR 10000 * count(*) OVER (PARTITION BY codes) >= count(codes) OVER (), codes, 'Other') AS fault_list
+       if(codes IS NULL OR 10000 * count(*) OVER (PARTITION BY codes) >= count(codes) OVER (), codes, 'Other')
+           AS fault_list
 FROM (SELECT DISTINCT record_id, list_aggregate(repeated_fault_codes, 'string_agg', ',') AS codes FROM node_states)
 """
 

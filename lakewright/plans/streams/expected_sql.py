@@ -29,7 +29,8 @@ GROUP BY node_id, chain
 STREAM_DEDUPE_SQL = "SELECT DISTINCT record_id, node_id, from_ts, from_state, to_state, fault_code FROM node_states"
 
 STREAM_USAGE_PEAKS_SQL = """
-SELECT feature_name, window_days, usage_date - back::INT AS window_start, max(feature_peak) AS peak, count(*) AS row_count
+SELECT feature_name, window_days, usage_date - back::INT AS window_start, max(feature_peak) AS peak,
+       count(*) AS row_count
 FROM license_usage, (VALUES (1), (7)) sizes(window_days), range(7) offsets(back)
 WHERE feature_peak IS NOT NULL AND back < window_days GROUP BY ALL
 """

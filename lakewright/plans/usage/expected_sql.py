@@ -9,14 +9,16 @@ spine AS (
            unnest(generate_series(min(ds), (SELECT max(usage_date) FROM license_usage), INTERVAL 1 DAY))::DATE AS ds
     FROM peaks GROUP BY feature_name),
 daily AS (
-    SELECT feature_name, ds, coalesce(y, 0) AS y, y IS NOT NULL AS has_peak, count(*) OVER w AS n, max(ds) OVER w AS last_ds
+    SELECT feature_name, ds, coalesce(y, 0) AS y, y IS NOT NULL AS has_peak, count(*) OVER w AS n,
+           max(ds) OVER w AS last_ds
     FROM spine LEFT JOIN peaks USING (feature_name, ds) WINDOW w AS (PARTITION BY feature_name))
 """
 
 _MONTHLY = f"""{_DAILY},
 monthly AS (
     SELECT *, count(*) OVER w AS n, row_number() OVER (w ORDER BY month_end DESC) AS back
-    FROM (SELECT feature_name, last_day(ds) AS month_end, coalesce(max(y) FILTER (has_peak), 0) AS y FROM daily GROUP BY ALL)
+    FROM (SELECT feature_name, last_day(ds) AS month_end, coalesce(max(y) FILTER (has_peak), 0) AS y FROM daily
+        GROUP BY ALL)
     WINDOW w AS (PARTITION BY feature_name))
 """
 
@@ -54,7 +56,8 @@ FROM monthly WHERE n >= 12
 SERIES_SPARSITY_REPORT_SQL = f"""
 WITH {_DAILY}
 SELECT feature_name, min(ds) AS first_date, max(ds) FILTER (has_peak) AS last_date, count(*)::INT AS series_days,
-       100 * count(*) FILTER (y = 0) / count(*) AS zero_percent, series_days >= 365 AND zero_percent < 70 AS forecastable
+       100 * count(*) FILTER (y = 0) / count(*) AS zero_percent,
+       series_days >= 365 AND zero_percent < 70 AS forecastable
 FROM daily GROUP BY feature_name
 """
 
@@ -66,7 +69,8 @@ pairs AS (
     FROM kept WHERE back > 6 GROUP BY feature_name, (back - 7) // 2 HAVING count(*) = 2),
 criteria AS (
     SELECT feature_name, tried, stddev_samp(s / pow(m, 1 - tried)) / nullif(avg(s / pow(m, 1 - tried)), 0) AS criterion
-    FROM pairs GROUP BY feature_name, tried QUALIFY criterion <= min(criterion) OVER (PARTITION BY feature_name) + 1e-9),
+    FROM pairs GROUP BY feature_name, tried
+    QUALIFY criterion <= min(criterion) OVER (PARTITION BY feature_name) + 1e-9),
 powers AS (SELECT feature_name, min(tried) AS best FROM criteria GROUP BY ALL)
 SELECT feature_name, month_end, coalesce(best, 1) AS boxcox_lambda,
        if(boxcox_lambda = 0, ln(y + 1), (pow(y + 1, boxcox_lambda) - 1) / boxcox_lambda) AS transformed

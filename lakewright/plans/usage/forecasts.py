@@ -54,11 +54,16 @@ def select_models(
 
 
 def publish_forecast(
-    usage: DataFrame, output: str, project: str = ALL_PROJECTS, choices: str | None = None, solvers: Mapping[
-        str, Solver
-    ] = SOLVERS
+    usage: DataFrame,
+    output: str,
+    project: str = ALL_PROJECTS,
+    choices: str | None = None,
+    solvers: Mapping[str, Solver] = SOLVERS,
 ) -> DataFrame:
-    """Write and return a project's backtest and forecast, by the models that :func:`select_models` saved in ``choices``."""
+    """Write and return a project's backtest and forecast.
+
+    ``choices`` is an output of :func:`select_models`. Without it, models are chosen on the spot.
+    """
     packed = forecastable_series(usage, project)
     if choices is None:
         chosen = with_best_model(packed, FEATURE, HORIZON_GRID, unseen_tail=HORIZON_DAYS)

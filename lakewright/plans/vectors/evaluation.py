@@ -77,7 +77,7 @@ def contrastive_metrics(spark: SparkSession, data_dir: str, temperature: float =
 def contrastive_split_means(spark: SparkSession, data_dir: str, temperature: float = 1.0) -> DataFrame:
     """The mean reciprocal rank and loss of each split, to compare encoders and spot overfitting."""
     return contrastive_metrics(spark, data_dir, temperature).groupBy("test_split").agg(
-        F.count("*").alias("pairs"), F.avg("reciprocal_rank").alias(
-            "mean_reciprocal_rank"
-        ), F.avg("loss").alias("mean_loss")
+        F.count("*").alias("pairs"),
+        F.avg("reciprocal_rank").alias("mean_reciprocal_rank"),
+        F.avg("loss").alias("mean_loss"),
     )

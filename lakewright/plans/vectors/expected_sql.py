@@ -24,7 +24,8 @@ axes AS (
     FROM (SELECT fault_class, unnest(v) AS x, generate_subscripts(v, 1) AS axis FROM candidates)
     WHERE fault_class IS NOT NULL GROUP BY ALL),
 means AS (SELECT fault_class AS query_class, list(x ORDER BY axis) AS q FROM axes GROUP BY ALL HAVING bool_or(x <> 0))
-SELECT query_class, (row_number() OVER (PARTITION BY query_class ORDER BY cosine DESC, vector_id))::INT AS neighbour_rank,
+SELECT query_class, (row_number() OVER (PARTITION BY query_class ORDER BY cosine DESC, vector_id))::INT
+       AS neighbour_rank,
        vector_id, cosine
 FROM (SELECT query_class, vector_id, list_cosine_similarity(q, v) AS cosine FROM means, candidates)
 QUALIFY neighbour_rank <= 10
@@ -32,7 +33,8 @@ QUALIFY neighbour_rank <= 10
 
 SPELL_VECTOR_POOLING_SQL = f"""
 WITH {_NEWEST},
-firsts AS (SELECT * FROM newest QUALIFY row_number() OVER (PARTITION BY node_id, spell_number ORDER BY sequence_length) <= 5),
+firsts AS (SELECT * FROM newest
+    QUALIFY row_number() OVER (PARTITION BY node_id, spell_number ORDER BY sequence_length) <= 5),
 axes AS (
     SELECT node_id, spell_number, axis, count(*)::INT AS steps, avg(x) AS mean,
            sqrt(sum(mean * mean) OVER (PARTITION BY node_id, spell_number)) AS norm
@@ -66,7 +68,8 @@ WITH chances AS (
     SELECT eval_split, class_scores[fault_class + 1]::DOUBLE AS p FROM spell_vectors
     WHERE fault_class >= 0 AND p BETWEEN 0 AND 1),
 banded AS (
-    SELECT *, unnest([CASE WHEN p >= 0.7 THEN 'high' WHEN p >= 0.4 THEN 'medium' WHEN p >= 0.1 THEN 'low' ELSE 'none' END,
+    SELECT *, unnest([CASE WHEN p >= 0.7 THEN 'high' WHEN p >= 0.4 THEN 'medium' WHEN p >= 0.1 THEN 'low'
+           ELSE 'none' END,
                       'all']) AS confidence_band
     FROM chances)
 SELECT eval_split, confidence_band, count(*) AS row_count,
@@ -79,7 +82,8 @@ WITH {_SCORED},
 ranked AS (
     SELECT vector_id, eval_split, fault_class, c, row_number() OVER w AS k,
            sum(score) OVER w + 0.0001 * greatest(0, k - 3) AS mass
-    FROM (SELECT *, unnest(class_scores)::DOUBLE AS score, (generate_subscripts(class_scores, 1) - 1)::INT AS c FROM scored)
+    FROM (SELECT *, unnest(class_scores)::DOUBLE AS score, (generate_subscripts(class_scores, 1) - 1)::INT AS c
+        FROM scored)
     WINDOW w AS (PARTITION BY vector_id ORDER BY score DESC, c)),
 threshold AS (
     SELECT list(mass ORDER BY mass)[least(count(*), ceil(0.9 * (count(*) + 1)))::BIGINT] AS qhat
@@ -104,7 +108,8 @@ scores AS (
            coalesce(list_dot_product(q.v, n.v) / (q.norm * n.norm), 0) AS other
     FROM named x
     JOIN sized q USING (node_id, spell_number, sequence_length)
-    JOIN sized p ON p.node_id = x.node_id AND p.spell_number = x.spell_number AND p.sequence_length - 1 = x.sequence_length
+    JOIN sized p ON p.node_id = x.node_id AND p.spell_number = x.spell_number
+        AND p.sequence_length - 1 = x.sequence_length
     JOIN sized n ON n.node_id = (negative ->> 'NodeId') AND n.spell_number = (negative ->> 'SpellNumber')::INT
                 AND n.sequence_length = p.sequence_length)
 SELECT pair_id, test_split, count(*)::INT AS negatives, 1 / (1 + count(*) FILTER (other >= own)) AS reciprocal_rank,

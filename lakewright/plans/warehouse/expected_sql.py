@@ -31,7 +31,8 @@ MERGED_VERSIONS_SQL = f"""
 WITH {_CHANGE_SETS},
 starts AS (
     SELECT *, strftime(load_date, '%Y%m%d')::INT AS effective_date FROM change_sets
-    QUALIFY attributes IS DISTINCT FROM lag(attributes) OVER (PARTITION BY node_id, node_name, tenant ORDER BY load_date))
+    QUALIFY attributes IS DISTINCT
+    FROM lag(attributes) OVER (PARTITION BY node_id, node_name, tenant ORDER BY load_date))
 SELECT snapshot_id, node_id, node_name, tenant, sku_id, lifecycle, bios_version, memory_gb, effective_date,
        lead(effective_date, 1, 20991231) OVER w AS expiration_date,
        (lead(effective_date) OVER w IS NULL)::TINYINT AS current_version

@@ -7,13 +7,17 @@ reorder columns, values have to go by each file's header instead.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.columns import MISSING
+from lakewright.functions.columns import MISSING, or_else
 from lakewright.functions.text import matches, trim_white_space
+from lakewright.operators.partitioning import spread
 from lakewright.sources.files import file_text
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
 _LINE = rf"{_FIELD}(?:,{_FIELD})*+"
 
+# The types that a column can have, narrowest first, with the values that fit each.
+_VALUE_TYPES = {"bigint": r"\A-?\d{1,18}\z", "double": r"\A-?\d{1,18}\.\d+\z", "string": ""}
+
 
 def _split_fields(line: Column) -> Column:
     def unquoted(field: Column) -> Column:
@@ -38,47 +42,54 @@ def csv_header() -> Column:
     return _split_fields(F.regexp_extract(file_text(), rf"\A(?:[^\S\r\n]*+[\r\n])*+({_LINE})", 1))
 
 
-def csv_lines(files: DataFrame) -> DataFrame:
-    """One row per non-blank line: ``header``, ``fields`` and ``line_number``, which is 0 for the header."""
+def csv_records(files: DataFrame) -> DataFrame:
+    """One row per non-blank data line, with its ``line_number`` from 1. Read its values with :func:`csv_field`."""
     return (
         files.withColumn("_lines", _non_blank_lines())
         .withColumn("header", _split_fields(F.get("_lines", 0)))
         .select("*", F.posexplode_outer("_lines").alias("line_number", "_line"))
-        .where(F.col("_line").isNotNull())
+        .where(F.col("line_number") > 0)
         .withColumn("fields", _split_fields(F.col("_line")))
         .drop("file_bytes", "_lines", "_line")
     )
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """The data lines of the files, repeats kept. Read their values with :func:`csv_field`."""
-    return csv_lines(files).where(F.col("line_number") > 0)
-
-
 def csv_field(name: str | Column) -> Column:
     """The text under a header name; null if it is empty, or absent from the file or the line."""
     place = F.array_position("header", F.lit(name)).cast("int")
     return F.nullif(F.get("fields", place - 1), F.lit(""))
 
 
+def _widest_type(values: Column) -> Column:
+    """The place in ``_VALUE_TYPES`` of the first type that fits all real values; null if there are none."""
+
+    def narrowest(value: Column) -> Column:
+        return F.coalesce(*[F.when(value.rlike(pattern), place) for place, pattern in enumerate(_VALUE_TYPES.values())])
+
+    return F.array_max(F.transform(F.array_except(values, F.lit(["", MISSING])), narrowest))
+
+
 def header_drift(files: DataFrame) -> DataFrame:
-    """Per header name: the type of its values, its first file, and whether the oldest file lacks it."""
+    """Per header name: the type of its values, its first file, and whether the oldest file lacks it.
+
+    Each file is first reduced to one row per column, so only those are shuffled.
+    """
     files = files.where(F.col("size_bytes") > 0).withColumn("arrival", F.struct("last_modified", "file_path"))
-    cells = csv_lines(files).withColumn("column_name", F.explode(F.array_distinct("header")))
-    value = F.when(F.col("line_number") > 0, F.nullif(csv_field(F.col("column_name")), F.lit(MISSING)))
-    columns = (
-        cells.withColumn("value", value)
-        .groupBy("column_name")
-        .agg(
-            F.bool_and(F.col("value").rlike(r"\A-?\d{1,18}\z")).alias("whole"),
-            F.bool_and(F.col("value").rlike(r"\A-?\d{1,18}(\.\d+)?\z")).alias("numeric"),
-            F.min("arrival").alias("first"),
-            F.count_if(F.col("line_number") == 0).alias("file_count"),
-        )
+    header = F.get("_table", 0)
+
+    def profile(name: Column) -> Column:
+        place = F.array_position(header, name).cast("int") - 1
+        values = F.transform("_table", lambda fields, line: F.when(line > 0, F.get(fields, place)))
+        return F.struct(name.alias("column_name"), _widest_type(values).alias("type"))
+
+    tables = spread(files).withColumn("_table", F.transform(_non_blank_lines(), _split_fields))
+    per_file = tables.select("arrival", F.inline(F.transform(F.array_distinct(header), profile)))
+    columns = per_file.groupBy("column_name").agg(
+        F.max("type").alias("type"), F.min("arrival").alias("first"), F.count("*").alias("file_count")
     )
     return columns.select(
         "column_name",
-        F.when(F.col("whole"), "bigint").when(F.col("numeric"), "double").otherwise("string").alias("column_type"),
+        or_else(F.get(F.lit(list(_VALUE_TYPES)), "type"), "string").alias("column_type"),
         (F.col("first") != files.agg(F.min("arrival")).scalar()).alias("is_new"),
         F.col("first.file_path").alias("first_file"),
         "file_count",

@@ -1 +1 @@
-"""Structured Streaming jobs. Each keeps its checkpoint inside its table, so a restart neither loses nor repeats rows."""
+"""Structured Streaming jobs. Each keeps its checkpoint inside its table, so the two cannot drift apart."""

@@ -11,7 +11,12 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 
 
 def stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: StructType | str, max_bytes: int = MAX_BATCH_BYTES, **options: object
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: StructType | str,
+    max_bytes: int = MAX_BATCH_BYTES,
+    **options: object,
 ) -> DataFrame:
     """The rows of files as they arrive, about ``max_bytes`` per batch and at least one file."""
     return spark.readStream.load(

@@ -63,6 +63,5 @@ def test_clusters_label_unseen_vectors_and_noise(frame):
 
 def test_too_few_vectors_are_all_noise(frame):
     vectors = frame([(0, [1, 0]), (1, [1, 0])], SCHEMA)
-    assert rows_of(
-        Clusters.fit(vectors, "vector").assign(vectors, "vector"), "cluster_label", "is_noise"
-    ) == [(0, True)] * 2
+    found = rows_of(Clusters.fit(vectors, "vector").assign(vectors, "vector"), "cluster_label", "is_noise")
+    assert found == [(0, True)] * 2

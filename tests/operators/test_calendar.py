@@ -47,9 +47,8 @@ def test_holidays_are_observed_on_workdays(dimension):
 
 
 def test_office_week_one_holds_new_years_day(dimension):
-    assert list(
-        dimension.loc[[20211226, 20211227, 20220102, 20220103, 20231231, 20240101], "office_week"]
-    ) == [52, 1, 1, 2, 53, 1]
+    found = list(dimension.loc[[20211226, 20211227, 20220102, 20220103, 20231231, 20240101], "office_week"])
+    assert found == [52, 1, 1, 2, 53, 1]
 
 
 def test_sentinel_keys_sort_last(dimension):

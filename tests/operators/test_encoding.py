@@ -19,9 +19,8 @@ def test_codes_follow_code_points_and_survive_reloading(spark, values, tmp_path,
     known = ["B", None, "a", "\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}"]
     CategoryCodes.fit(values(*reversed(known), "a"), ["x"], str(tmp_path))
     codes = CategoryCodes.load(spark, str(tmp_path))
-    assert rows_of(
-        codes.transform(values(*known, "new"), {"x": "code"}), "code", "x"
-    ) == list(enumerate([*known, "new"], 1))
+    found = rows_of(codes.transform(values(*known, "new"), {"x": "code"}), "code", "x")
+    assert found == list(enumerate([*known, "new"], 1))
     assert codes.embedding_shapes() == {"x": (7, 4)}
 
 
@@ -66,6 +65,5 @@ def test_fill_values_come_from_known_values(frame):
 def test_constant_and_empty_columns_standardise_to_zero(frame):
     train = frame([(0.1, None)] * 30, "constant double, empty double").repartition(7)
     scaler = Standardiser.fit(train, train.columns, sample_deviation=True)
-    assert rows_of(
-        scaler.transform(frame([(5.0, 5.0), (math.nan, None)], "constant double, empty double"))
-    ) == [(None, None), (0, 0)]
+    found = rows_of(scaler.transform(frame([(5.0, 5.0), (math.nan, None)], "constant double, empty double")))
+    assert found == [(None, None), (0, 0)]

@@ -55,7 +55,6 @@ def test_prediction_sets_break_ties_by_class_and_need_calibration(frame):
     schema, method = "scores array<float>, label int", AdaptiveSets("scores", "label")
     threshold = method.calibrate(frame([([0.5, 0.5], 0), ([0.5, 0.5], 7), ([0.5, 0.5], None)], schema))
     test = frame([([0.25, 0.5, 0.25], 2), ([0.0, 1.0], None)], schema)
-    assert rows_of(
-        method.predict(test, threshold), "prediction_set", "covered", "qhat"
-    ) == [([1], None, 0.5), ([1, 0], False, 0.5)]
+    found = rows_of(method.predict(test, threshold), "prediction_set", "covered", "qhat")
+    assert found == [([1], None, 0.5), ([1, 0], False, 0.5)]
     assert method.predict(test, method.calibrate(frame([], schema))).count() == 0

@@ -93,9 +93,8 @@ def test_shuffled_numbers_depend_on_the_seed_alone(spark, events):
     first = rows_of(numbering.number_shuffled(events, ["id"], "number", seed=1), "number", "id")
     assert [number for number, _ in first] == list(range(1, 601))
     with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
-        assert rows_of(
-            numbering.number_shuffled(events.repartition(5), ["id"], "number", seed=1), "number", "id"
-        ) == first
+        found = rows_of(numbering.number_shuffled(events.repartition(5), ["id"], "number", seed=1), "number", "id")
+        assert found == first
     assert rows_of(numbering.number_shuffled(events, ["id"], "number", seed=2), "number", "id") != first
 
 

@@ -11,9 +11,9 @@ from tests.support import assert_same_rows, rows_of
 
 def test_running_total_when_a_third_of_the_rows_tie(spark, tiny_slices):
     rows = spark.range(900).select(
-        "id", F.lit(None).cast("int").alias("key"), F.when(
-            F.col("id") % 3 == 0, 20
-        ).otherwise(F.col("id") % 50).alias("at")
+        "id",
+        F.lit(None).cast("int").alias("key"),
+        F.when(F.col("id") % 3 == 0, 20).otherwise(F.col("id") % 50).alias("at"),
     )
     expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key").orderBy("at")))
     assert_same_rows(running.salted_cumsum(rows, ["key"], ["at"], "id", "total"), expected)
@@ -30,9 +30,8 @@ def test_mean_skips_gaps_and_the_current_row(frame):
         [(0, at, value) for at, value in enumerate([None, 2.0, math.nan, 4.0, 100.0])], "key int, at int, x double"
     )
     means = running.running_mean_before(rows, ["key"], ["at"], "x")
-    assert [
-        row[1:] for row in rows_of(means, "at", "earlier_values", "mean_before")
-    ] == [(0, None), (0, None), (1, 2), (1, 2), (2, 3)]
+    found = [row[1:] for row in rows_of(means, "at", "earlier_values", "mean_before")]
+    assert found == [(0, None), (0, None), (1, 2), (1, 2), (2, 3)]
 
 
 def test_most_recent_of_equally_frequent_values_wins(frame, tiny_slices):

@@ -56,6 +56,5 @@ def test_heads_are_as_long_as_each_request_asks(frame, steps):
     requests = frame([("a", -1), ("a", 2), ("a", 2**40), ("unknown", 1), (None, 1)], "key string, head_length long")
     records = steps(a=[7, None, 9])
     heads = sequences.sequence_heads(requests, records.union(records), ["key"], ["step"])
-    assert [
-        row[-1] for row in rows_of(heads.select("key", "head_length", "records.flag"))
-    ] == [[], [], [7, None], [7, None, 9], []]
+    found = [row[-1] for row in rows_of(heads.select("key", "head_length", "records.flag"))]
+    assert found == [[], [], [7, None], [7, None, 9], []]

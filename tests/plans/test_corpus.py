@@ -92,7 +92,8 @@ def test_default_model_writes_the_json_of_unseen_notes(spark, data_dir):
 
     sql = """
         SELECT ticket_id, json(repair_actions)::VARCHAR AS truth FROM repair_tickets
-        WHERE json_valid(repair_actions) AND ticket_id NOT IN (SELECT ticket_id FROM ticket_revisions WHERE review_score = 5)
+        WHERE json_valid(repair_actions)
+          AND ticket_id NOT IN (SELECT ticket_id FROM ticket_revisions WHERE review_score = 5)
     """
     held_out = rows[rows["task"] == "JSON Prediction"].merge(query(data_dir, sql).to_pandas())
     assert len(held_out) > 100 and (held_out["prediction"] == held_out["truth"]).mean() > 0.8

@@ -67,9 +67,8 @@ def test_boosted_trees_tell_failing_runs_apart(spark, data_dir, tmp_path):
     assert roc_area(scores["failed"], scores["probability"]) >= 0.78
 
     folder = latest_folder(spark, str(tmp_path))
-    assert [
-        is_best for _, is_best in rows_of(read_folder(spark, f"{folder}/trials"), "pr_area", "is_best")
-    ] == [False, True]
+    found = [is_best for _, is_best in rows_of(read_folder(spark, f"{folder}/trials"), "pr_area", "is_best")]
+    assert found == [False, True]
     assert rows_of(read_folder(spark, f"{folder}/test_report"), "failed") == [(0,), (1,)]
 
 

@@ -8,8 +8,8 @@ from tests.support import query, rows_of
 
 
 def stored_vectors(data_dir: str, condition: str = "true") -> tuple[np.ndarray, np.ndarray]:
-    sql = f"FROM spell_vectors WHERE list_count(embedding) = 32 AND {condition} ORDER BY vector_id"
-    table = query(data_dir, sql)
+    is_vector = "len(embedding) = 32 AND len([x FOR x IN embedding IF isfinite(x)]) = 32"
+    table = query(data_dir, f"FROM spell_vectors WHERE {is_vector} AND {condition} ORDER BY vector_id")
     return table["vector_id"].to_numpy(), np.array(table["embedding"].to_pylist())
 
 

@@ -78,9 +78,8 @@ def test_chains_close_once_their_lateness_has_passed(spark, frame, tmp_path):
 def test_a_batch_writes_only_the_windows_that_it_corrects(spark, frame, tmp_path):
     arrivals, peaks = str(tmp_path / "usage"), StreamedPeaks(str(tmp_path / "peaks"), "key", "day", "value")
     for day, value in [(20, 1), (20, 2), (18, 9), (1, 5)]:
-        frame(
-            [("a", date(2023, 1, day), value)], "key string, day date, value int"
-        ).write.parquet(arrivals, mode="append")
+        batch = frame([("a", date(2023, 1, day), value)], "key string, day date, value int")
+        batch.write.parquet(arrivals, mode="append")
         peaks.follow(stream_table(spark, arrivals), lateness="2 days").awaitTermination()
     daily = peaks.read(spark).where("window_days = 1")
     assert rows_of(daily, "window_start", "peak", "row_count") == [(date(2023, 1, 18), 9, 1), (date(2023, 1, 20), 2, 2)]
