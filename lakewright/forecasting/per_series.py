@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakewright.forecasting.backtest import forecast_rows, with_origins
 from lakewright.forecasting.solvers import SOLVERS, Solver
+from lakewright.functions.columns import finite_or
 from lakewright.operators.partitioning import deal_out
 from lakewright.operators.series import DAY, Grain
 
@@ -92,6 +93,22 @@ def with_best_model(packed: DataFrame, keys: Sequence[str], grid: ModelGrid, uns
     return tried.withColumns(chosen).drop("_whole", "trials")
 
 
+def forecast_with_each(
+    packed: DataFrame, keys: Sequence[str], solvers: Mapping[str, Solver], season: int, horizon: int, grain: Grain = DAY
+) -> DataFrame:
+    """Every ``model``'s ``prediction`` of each series' next periods, null if its fit fails, to compare or blend."""
+
+    @F.pandas_udf("array<double>")
+    def fit(series: pd.Series, models: pd.Series) -> pd.Series:
+        pairs = zip(series, models)
+        return pd.Series([_attempt(solvers[model], values.astype(float), season, horizon) for values, model in pairs])
+
+    trials = deal_out(packed, keys).withColumn("model", F.explode(F.lit(list(solvers))))
+    steps = trials.select(*keys, "model", "last_ds", F.posexplode(fit("values", "model")))
+    day = grain.shift("last_ds", F.col("pos") + 1)
+    return steps.select(*keys, "model", day.alias("ds"), finite_or("col", None).alias("prediction"))
+
+
 def forecast_by_series(
     chosen: DataFrame,
     keys: Sequence[str],

@@ -71,6 +71,15 @@ def theta(history: np.ndarray, season: int, horizon: int) -> np.ndarray:
     return level + slope / 2 * (np.arange(horizon) + (1 - (1 - rate) ** len(history)) / rate) + profile[-horizon:]
 
 
+def croston(history: np.ndarray, season: int, horizon: int) -> np.ndarray:
+    """For intermittent demand: the smoothed size of the busy periods over the smoothed wait between them."""
+    busy = np.flatnonzero(history)
+    if not len(busy):
+        return np.zeros(horizon)
+    weights = 0.9 ** np.arange(len(busy))[::-1]
+    return np.full(horizon, weights @ history[busy] / (weights @ np.diff(busy, prepend=-1)))
+
+
 def arima(history: np.ndarray, season: int, horizon: int) -> np.ndarray:
     """Seasonal autoregression by least squares, on the changes if the level wanders."""
     differenced = np.diff(history).var() < 0.1 * history.var()
@@ -89,6 +98,7 @@ def arima(history: np.ndarray, season: int, horizon: int) -> np.ndarray:
 
 SOLVERS: dict[str, Solver] = {
     "arima": arima,
+    "croston": croston,
     "drift": drift,
     "ets": ets,
     "naive": naive,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import all_present, ratio
 from lakewright.functions.scores import token_overlap
 from lakewright.functions.text import ascii_words
+from lakewright.operators.joins import lookup
 from lakewright.operators.profiling import per_column
 from lakewright.operators.quantiles import interpolated_quantile
 from lakewright.sources.scratch import materialize
@@ -92,15 +93,16 @@ def forecast_errors(series: DataFrame, keys: Sequence[str], forecast: str, quant
     return scores.select(*keys, *FORECAST_METRICS)
 
 
-def summarise_metrics(scores: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per ``metric``: its mean and exact median over the rows, and in how many it is defined and undefined."""
-    cells = materialize(scores.select(F.inline(per_column(metrics, lambda name: {"value": F.col(name)}))))
-    totals = cells.groupBy("column_name").agg(
+def summarise_metrics(scores: DataFrame, metrics: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Per key and ``metric``: its mean and exact median over the rows, and in how many it is defined and undefined."""
+    cells = materialize(scores.select(*keys, F.inline(per_column(metrics, lambda name: {"value": F.col(name)}))))
+    groups = [*keys, "column_name"]
+    totals = cells.groupBy(*groups).agg(
         F.avg("value").alias("mean_value"),
         F.count("value").alias("defined"),
         F.count_if(F.col("value").isNull()).alias("undefined"),
     )
-    summary = totals.join(interpolated_quantile(cells, ["column_name"], "value", 0.5), "column_name", "left")
+    summary = lookup(totals, interpolated_quantile(cells, groups, "value", 0.5), groups, nulls_match=True)
     return summary.withColumnsRenamed({"column_name": "metric", "quantile": "median_value"})
 
 

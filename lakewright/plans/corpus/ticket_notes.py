@@ -1,6 +1,7 @@
 """Training sets and prompts for a language model that writes ticket notes as JSON."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import product
 
@@ -8,7 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import all_present, or_else
-from lakewright.functions.prompts import TAG_STYLE, ChatStyle, chat_messages, instruct_style
+from lakewright.functions.prompts import (
+    INSTRUCT_MARKERS,
+    TAG_MARKERS,
+    TAG_STYLE,
+    ChatStyle,
+    chat_messages,
+    instruct_style,
+)
 from lakewright.functions.text import clean_notes, clip_text, redact_serials
 from lakewright.functions.times import utc_time
 from lakewright.operators.aggregates import latest_per_key
@@ -23,6 +31,8 @@ from lakewright.sources.tables import VersionedFolder, publish
 
 TOP_SCORE = 5
 ANSWER_CHARACTERS = 256
+PROMPT_STYLES = ("tag", "instruct")
+CORPUS_SHARES = {"train": 0.8, "test": 0.2}
 
 # The two tasks with their system messages, and the headings within their messages.
 PREDICTION, ACCURACY = "JSON Prediction", "JSON Accuracy"
@@ -86,6 +96,12 @@ def daily_ticket_prompts(spark: SparkSession, data_dir: str, output: str | None
     return write_daily_prompts(revisions, output or scratch_folder(spark, "prompts"), "daily", now)
 
 
+def _rendered(pairs: DataFrame, system_message: str, seed: int) -> DataFrame:
+    styles = dict(zip(PROMPT_STYLES, (TAG_STYLE, instruct_style(system_message))))
+    texts = {f"{name}_text": style.render("notes", "answer") for name, style in styles.items()}
+    return pairs.withColumns({"split": random_split(CORPUS_SHARES, seed, "notes", "answer"), **texts})
+
+
 def scored_notes_corpus(
     spark: SparkSession,
     data_dir: str,
@@ -94,11 +110,7 @@ def scored_notes_corpus(
     seed: int = 4,
 ) -> DataFrame:
     """A fine-tuning corpus of the best-scored notes, written as JSON Lines per prompt style and split."""
-    styles = {"tag": TAG_STYLE, "instruct": instruct_style(system_message)}
-    shares = {"train": 0.8, "test": 0.2}
-    pairs = materialize(top_scored_pairs(load_revisions(spark, data_dir)))
-    texts = {f"{name}_text": style.render("notes", "answer") for name, style in styles.items()}
-    corpus = pairs.withColumns({"split": random_split(shares, seed, "notes", "answer"), **texts})
+    corpus = _rendered(materialize(top_scored_pairs(load_revisions(spark, data_dir))), system_message, seed)
     with VersionedFolder(spark, output or scratch_folder(spark, "notes-corpus")).new_version() as folder:
 
         def export(part: tuple[str, str]) -> None:
@@ -106,10 +118,27 @@ def scored_notes_corpus(
             rows = corpus.where(F.col("split") == split).select(F.col(f"{style}_text").alias("input"))
             write_jsonl(rows, f"{folder}/{style}/{split}")
 
-        concurrently(spark, export, product(styles, shares))
+        concurrently(spark, export, product(PROMPT_STYLES, CORPUS_SHARES))
     return corpus
 
 
+def held_out_prompts(
+    spark: SparkSession, data_dir: str, system_message: str = SYSTEM_MESSAGES[PREDICTION], seed: int = 4
+) -> DataFrame:
+    """The test texts of :func:`scored_notes_corpus`, cut into the prompt for a model and the answer to expect."""
+    markers = dict(zip(PROMPT_STYLES, (TAG_MARKERS, replace(INSTRUCT_MARKERS, end="</s>"))))
+    halves = [
+        F.struct(
+            F.lit(style).alias("prompt_style"),
+            cut.prompt(f"{style}_text").alias("prompt"),
+            cut.answer(f"{style}_text").alias("expected"),
+        )
+        for style, cut in markers.items()
+    ]
+    corpus = _rendered(top_scored_pairs(load_revisions(spark, data_dir)), system_message, seed)
+    return corpus.where(F.col("split") == "test").select(F.inline(F.array(*halves)))
+
+
 def chat_task_corpus(
     spark: SparkSession,
     data_dir: str,

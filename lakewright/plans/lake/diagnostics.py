@@ -72,12 +72,18 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_server_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parts lists of all diagnostic archives as one table, stamped with the archive's path."""
+    """The parts lists of all diagnostic archives as one table, stamped with the archive's path.
+
+    :func:`archive_failures` lists the archives that gave no rows.
+    """
     return server_info(_stored_archives(spark, data_dir)).rows
 
 
 def archive_error_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors that all diagnostic archives report, as flat rows."""
+    """The errors that all diagnostic archives report, as flat rows.
+
+    :func:`archive_failures` lists the archives whose report could not be read.
+    """
     return error_reports(_stored_archives(spark, data_dir)).rows
 
 

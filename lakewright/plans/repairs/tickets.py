@@ -101,8 +101,11 @@ def sequence_augmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.select("sequence_id", "slice_number", "step", "node_id", "sequence_type", "ticket_id")
 
 
-def repair_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per machine with aligned lists of its tickets' ids, faults, features and labels."""
+def repair_sequences(spark: SparkSession, data_dir: str, tickets_per_row: int | None = None) -> DataFrame:
+    """One row per machine with aligned lists of its tickets' ids, faults, features and labels.
+
+    If a machine has more tickets than one row can hold, set ``tickets_per_row`` to get numbered parts.
+    """
     no_action = F.array_repeat(F.lit(0).cast("float"), ACTION_VECTOR_SIZE)
     action = or_else(vector_or_null("action_embedding", ACTION_VECTOR_SIZE), no_action)
     lists = {
@@ -111,7 +114,7 @@ def repair_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "features": F.array_prepend(action, or_else("ticket_agility", 0).cast("float")),
         "labels": log1p_label("minutes_in_production"),
     }
-    return collect_sequences(dated(load_tickets(spark, data_dir)), ["node_id"], TICKET_ORDER, lists)
+    return collect_sequences(dated(load_tickets(spark, data_dir)), ["node_id"], TICKET_ORDER, lists, tickets_per_row)
 
 
 def sku_fault_entropy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,10 @@ def contrastive_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curriculum_sample(spark: SparkSession, data_dir: str, epochs: int = 10, seed: int = 42) -> DataFrame:
-    """The train pairs of each epoch, drawn so that easy examples fade and hard ones grow."""
+    """The train pairs of each epoch, drawn so that easy examples fade and hard ones grow.
+
+    :func:`curriculum_draw_counts` reports how many each level gets.
+    """
     train = load_table(spark, data_dir, "contrastive_pairs").where(F.col("test_split") == "train")
     return sampling.curriculum_sample(train, "curriculum", "pair_id", epochs, seed)
 

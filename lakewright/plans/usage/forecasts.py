@@ -9,25 +9,37 @@ from pyspark.sql import functions as F
 from lakewright.forecasting import baselines
 from lakewright.forecasting.backtest import finish_forecast, without_tail
 from lakewright.forecasting.ensemble import ensemble
-from lakewright.forecasting.per_series import ModelGrid, cv_grid, forecast_by_series, solvers_named, with_best_model
+from lakewright.forecasting.per_series import (
+    ModelGrid,
+    cv_grid,
+    forecast_by_series,
+    forecast_with_each,
+    solvers_named,
+    with_best_model,
+)
 from lakewright.forecasting.pooled import PooledModel
 from lakewright.forecasting.solvers import SOLVERS, Solver
+from lakewright.functions.columns import finite_or
 from lakewright.operators.joins import lookup
 from lakewright.operators.metrics import FORECAST_METRICS, forecast_errors, summarise_metrics
-from lakewright.operators.series import DAY, MONTH, pack_series
+from lakewright.operators.series import DAY, MONTH, inverse_boxcox, pack_series
 from lakewright.plans.usage.series import (
     ALL_PROJECTS,
     FEATURE,
     HOLDOUT_MONTHS,
+    PROJECT_FEATURE,
+    forecastable_project_series,
     forecastable_series,
     load_usage,
     monthly_series,
     peak_series,
+    stabilised_months,
 )
 from lakewright.sources.scratch import materialize, scratch_folder
 from lakewright.sources.tables import VersionedFolder, publish, read_table, write_folder
 
 HORIZON_DAYS = 90
+FORECAST_COLUMNS = ("ds", "prediction", "low_80", "high_80", "actual", "absolute_error", "month_end", "model")
 
 # Added to a series during model selection, so that models which need positive values can take part.
 SELECTION_SHIFT = 10
@@ -53,6 +65,11 @@ def select_models(
     return trials
 
 
+def _with_bounds(chosen: DataFrame, keys: tuple[str, ...], solvers: Mapping[str, Solver]) -> DataFrame:
+    rows = forecast_by_series(chosen, keys, HORIZON_DAYS, level=0.8, solvers=solvers)
+    return finish_forecast(rows, ["low", "prediction", "high"]).withColumnsRenamed({"low": "low_80", "high": "high_80"})
+
+
 def publish_forecast(
     usage: DataFrame,
     output: str,
@@ -69,10 +86,7 @@ def publish_forecast(
         chosen = with_best_model(packed, FEATURE, HORIZON_GRID, unseen_tail=HORIZON_DAYS)
     else:
         chosen = lookup(packed, read_table(usage.sparkSession, project_table(choices, project)), FEATURE)
-    rows = finish_forecast(
-        forecast_by_series(chosen, FEATURE, HORIZON_DAYS, 0.8, solvers), ["low", "prediction", "high"]
-    )
-    labelled = rows.withColumnsRenamed({"low": "low_80", "high": "high_80"}).withColumn("project", F.lit(project))
+    labelled = _with_bounds(chosen, FEATURE, solvers).withColumn("project", F.lit(project))
     return publish(labelled, project_table(output, project))
 
 
@@ -85,9 +99,15 @@ def forecast_model_selection(spark: SparkSession, data_dir: str, output: str | N
 def usage_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A 90-day backtest and forecast of every daily series by its own model, with 80% bounds."""
     forecast = publish_forecast(load_usage(spark, data_dir), output or scratch_folder(spark, "forecasts"))
-    return forecast.select(
-        *FEATURE, "ds", "prediction", "low_80", "high_80", "actual", "absolute_error", "month_end", "model"
-    )
+    return forecast.select(*FEATURE, *FORECAST_COLUMNS)
+
+
+def project_usage_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A 90-day backtest and forecast of every project's daily series, in one job and one table."""
+    packed = forecastable_project_series(load_usage(spark, data_dir))
+    chosen = with_best_model(packed, PROJECT_FEATURE, HORIZON_GRID, unseen_tail=HORIZON_DAYS)
+    forecast = _with_bounds(chosen, PROJECT_FEATURE, SOLVERS).select(*PROJECT_FEATURE, *FORECAST_COLUMNS)
+    return publish(forecast.sortWithinPartitions("project"), output or scratch_folder(spark, "project-forecasts"))
 
 
 def global_usage_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -130,6 +150,21 @@ def forecast_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_metrics(forecast_error_metrics(spark, data_dir), FORECAST_METRICS)
 
 
+def monthly_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's median and mean sMAPE on the held-out months, fitted with and without a Box-Cox transform."""
+    scales = F.stack(F.lit(2), F.lit(False), F.col("y").cast("double"), F.lit(True), "transformed")
+    months = stabilised_months(load_usage(spark, data_dir), min_months=18).select("*", scales.alias("boxcox", "fitted"))
+    months, keys = materialize(months), [*FEATURE, "boxcox"]
+    packed = pack_series(months.where(~F.col("is_holdout")).withColumn("y", F.col("fitted")), keys)
+    solvers = solvers_named("arima", "croston", "drift", "ets", "naive", "theta")
+    forecasts = forecast_with_each(packed, keys, solvers, season=2, horizon=HOLDOUT_MONTHS, grain=MONTH)
+    restored = F.when(F.col("boxcox"), inverse_boxcox("prediction")).otherwise(F.col("prediction"))
+    scored = forecasts.join(months, [*keys, "ds"]).withColumn("prediction", finite_or(restored, None))
+    errors = forecast_errors(scored, [*keys, "model"], "prediction")
+    names = {"mean_value": "mean_smape", "median_value": "median_smape", "defined": "series", "undefined": "failed"}
+    return summarise_metrics(errors, ["smape"], ["model", "boxcox"]).drop("metric").withColumnsRenamed(names)
+
+
 def forecast_quantiles(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Quantiles of each feature's peak in the next six months, from 1,000 sampled paths, to plan capacity."""
     packed = pack_series(peak_series(load_usage(spark, data_dir), MONTH, min_length=12), FEATURE)

@@ -13,6 +13,7 @@ from lakewright.sources.scans import load_table
 from lakewright.sources.scratch import materialize
 
 FEATURE = ("feature_name",)
+PROJECT_FEATURE = ("project", *FEATURE)
 
 # The dataset that holds every project together.
 ALL_PROJECTS = "All"
@@ -52,10 +53,19 @@ def peak_series(usage: DataFrame, grain: Grain, min_length: int, project: str =
     return _filled(usage, peaks, FEATURE, grain, min_length)
 
 
+def _busy_enough(days: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return series.pack_series(days, keys).where(series.zero_percent("values") < MAX_ZERO_PERCENT)
+
+
 def forecastable_series(usage: DataFrame, project: str = ALL_PROJECTS) -> DataFrame:
-    """The packed daily series that are long and busy enough to forecast."""
-    packed = series.pack_series(peak_series(usage, DAY, MIN_FORECAST_DAYS, project), FEATURE)
-    return packed.where(series.zero_percent("values") < MAX_ZERO_PERCENT)
+    """The packed daily series, overall or of one project, that are long and busy enough to forecast."""
+    return _busy_enough(peak_series(usage, DAY, MIN_FORECAST_DAYS, project), FEATURE)
+
+
+def forecastable_project_series(usage: DataFrame) -> DataFrame:
+    """The :func:`forecastable_series` of all projects at once."""
+    days = _filled(usage, usage.withColumn("y", _project_peak()), PROJECT_FEATURE, DAY, MIN_FORECAST_DAYS)
+    return _busy_enough(days, PROJECT_FEATURE)
 
 
 def monthly_series(usage: DataFrame, min_months: int, shift: int = 0) -> DataFrame:
@@ -64,6 +74,14 @@ def monthly_series(usage: DataFrame, min_months: int, shift: int = 0) -> DataFra
     return months.withColumns({"y": F.col("y") + shift, "month_end": F.col("ds")})
 
 
+def stabilised_months(usage: DataFrame, min_months: int) -> DataFrame:
+    """The monthly series without a negative peak, plus 1, with their ``boxcox_lambda`` and ``transformed`` values."""
+    months = monthly_series(usage, min_months, shift=1)
+    positive = months.withColumn("_least", F.min("y").over(Window.partitionBy(*FEATURE))).where(F.col("_least") > 0)
+    powers = series.guerrero_powers(positive.where(~F.col("is_holdout")), FEATURE)
+    return positive.join(powers, list(FEATURE)).withColumn("transformed", series.boxcox("y")).drop("_least")
+
+
 def daily_usage_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily peaks per feature, overall and in each project, with idle days as 0."""
     usage = load_usage(spark, data_dir)
@@ -96,11 +114,8 @@ def monthly_scaled_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxcox_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly peaks under each series' own Box-Cox power, which evens out swings that grow with the level."""
-    months = monthly_series(load_usage(spark, data_dir), min_months=12, shift=1)
-    positive = months.withColumn("_least", F.min("y").over(Window.partitionBy(*FEATURE))).where(F.col("_least") > 0)
-    powers = series.guerrero_powers(positive.where(~F.col("is_holdout")), FEATURE)
-    transformed = series.boxcox("y").alias("transformed")
-    return positive.join(powers, list(FEATURE)).select(*FEATURE, "month_end", "boxcox_lambda", transformed)
+    months = stabilised_months(load_usage(spark, data_dir), min_months=12)
+    return months.select(*FEATURE, "month_end", "boxcox_lambda", "transformed")
 
 
 def series_sparsity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,10 @@ def confidence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conformal_sets(spark: SparkSession, data_dir: str, coverage: float = 0.9) -> DataFrame:
-    """For each test spell, the fault classes that cannot be ruled out at the given coverage."""
+    """For each test spell, the fault classes that cannot be ruled out at the given coverage.
+
+    :func:`conformal_coverage` reports the coverage that they reach.
+    """
     scored, method = _scored(spark, data_dir), AdaptiveSets("class_scores", "fault_class", coverage)
     threshold = method.calibrate(scored.where(F.col("eval_split") == "calibration"))
     sets = method.predict(scored.where(F.col("eval_split") == "test"), threshold)
@@ -52,7 +55,10 @@ def conformal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contrastive_metrics(spark: SparkSession, data_dir: str, temperature: float = 1.0) -> DataFrame:
-    """Per training pair, how well a spell's vector picks out its own next step among the negatives."""
+    """Per training pair, how well a spell's vector picks out its own next step among the negatives.
+
+    :func:`contrastive_split_means` reports the means per split.
+    """
     members = pair_members(load_table(spark, data_dir, "contrastive_pairs"))
     wanted = members.withColumn("sequence_length", F.try_add("sequence_length", (F.col("kind") != "query").cast("int")))
     found = join_on(wanted, load_newest_vectors(spark, data_dir), PREFIX)

@@ -9,14 +9,14 @@ from lakewright.operators.history import MergeColumns, scd2_merge
 from lakewright.sources import filesystem
 from lakewright.sources.tables import VersionedFolder, read_folder
 
-_EXPIRED = "current_version=0"
+_EXPIRED, _CURRENT = "current_version=0", "current_version=1"
 
 
 class HistoryTable:
     """Each merge writes the current rows and the rows that it expires, as one new version.
 
     Rows that expired earlier stay where they were written, so the cost of a merge does not
-    grow with the length of the history. For the same reason, no version may be removed.
+    grow with the length of the history.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: MergeColumns):
@@ -38,3 +38,7 @@ class HistoryTable:
             return rows
         history = self.spark.read.schema(rows.drop("current_version").schema).parquet(*expired)
         return rows.unionByName(history.withColumn("current_version", F.lit(0).cast("tinyint")))
+
+    def superseded(self) -> list[str]:
+        """The folders that a retention rule may remove: the rows that were current in earlier versions."""
+        return [f"{folder}/{_CURRENT}" for folder in self._folder.superseded()]

@@ -10,8 +10,15 @@ from pyspark.sql.types import StructType
 from lakewright.operators.aggregates import latest_per_key
 from lakewright.sources.tables import VersionedFolder, write_folder
 
-_LOCAL_SESSION_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+STREAM_SETTINGS = {
+    # State is kept on disk and saved as a log of changes, so it may outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Sessions are merged before the shuffle, which shrinks a hot key to its number of sessions.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 def checkpoint_of(table: str) -> str:
@@ -19,19 +26,21 @@ def checkpoint_of(table: str) -> str:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, table: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` interval, or, without one, work off what has arrived and stop."""
+    """Run a batch ``every`` interval, or, without one, work off what has arrived and stop.
+
+    A stream copies the session's settings when it starts, so those that the caller has left
+    open are set for just that moment.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # Sessions are merged before the shuffle, which shrinks a hot key to its number of sessions.
-    # A stream copies the settings when it starts, so the caller's session gets its own back.
-    settings = {_LOCAL_SESSION_MERGE: True, _EMPTY_BATCHES: every is not None}
-    before = {name: spark.conf.get(name) for name in settings}
+    wanted = STREAM_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": every is not None}
+    added = [name for name in wanted if spark.conf.get(name, None) is None]
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in added:
+            spark.conf.set(name, wanted[name])
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint_of(table))
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in added:
+            spark.conf.unset(name)
 
 
 def stream_append(stream: DataFrame, table: str, every: str | None = None) -> StreamingQuery:

@@ -1,9 +1,11 @@
 """Streaming forms of deduplication, event chains, window peaks and running features."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,21 @@ def _event_clock(time: Column) -> Column:
     return F.timestamp_seconds(seconds_between(utc_time(datetime.min), time.cast("timestamp_ntz")))
 
 
+def _without_nearby_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key within each Arrow batch.
+
+    Streaming deduplication shuffles every row, so a flood of copies would all land in one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def stream_dedupe(
     stream: DataFrame, keys: Sequence[str], table: str, remember: str, every: str | None = None
 ) -> StreamingQuery:
@@ -32,8 +49,9 @@ def stream_dedupe(
 
     The memory runs on arrival time, so no record is ever too late to be kept.
     """
-    arrivals = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remember)
-    return stream_append(arrivals.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived"), table, every)
+    arrivals = _without_nearby_copies(stream, list(keys)).withColumn("_arrived", F.current_timestamp())
+    firsts = arrivals.withWatermark("_arrived", remember).dropDuplicatesWithinWatermark(list(keys))
+    return stream_append(firsts.drop("_arrived"), table, every)
 
 
 @dataclass(frozen=True)

@@ -67,6 +67,8 @@ def test_new_source_columns_are_null_in_old_rows(table, frame):
     table.merge(frame([("a", 2, "y")], SCHEMA), date(2023, 1, 2))
     table.merge(frame([("a", 2, "z", 0.5)], f"{SCHEMA}, `net.load` double"), date(2023, 1, 3))
     assert [row[-1] for row in versions(table, "net.load")] == [None, None, None, 0.5, None]
+    assert len(table.superseded()) == 2
+    assert not any(folder in path for folder in table.superseded() for path in table.read().inputFiles())
 
 
 def test_rows_outside_the_skip_condition_stay(table, frame):

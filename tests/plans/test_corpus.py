@@ -104,3 +104,11 @@ def test_own_model_may_echo_its_prompt(frame):
     prompts = frame([(f"<|user|>\nnotes</s>\n{ChatStyle().openers['assistant']}",)], "prompt string")
     answers = completions.generate_answers(prompts, lambda: lambda batch: batch["prompt"] + "JSON Structure:\n[1]</s>")
     assert rows_of(answers, "prediction") == [("[1]",)]
+
+
+def test_held_out_texts_split_back_into_their_answers(spark, data_dir):
+    test = ticket_notes.scored_notes_corpus(spark, data_dir).where("split = 'test'").collect()
+    prompts = ticket_notes.held_out_prompts(spark, data_dir).toArrow()
+    answers = sorted((style, row.answer.strip(" ")) for row in test for style in ("tag", "instruct"))
+    assert rows_of(prompts, "prompt_style", "expected") == answers
+    assert all(prompt.endswith(("<START_A>", "[/INST]")) for prompt in prompts["prompt"].to_pylist())

@@ -108,3 +108,25 @@ def test_fiscal_quarters_hold_every_used_day(spark, data_dir):
     """
     peaks = series.fiscal_usage_peaks(spark, data_dir).withColumn("peak", F.greatest("workday_peak", "day_off_peak"))
     assert_same_rows(peaks.select("feature_name", "fiscal_year_quarter", "days_used", "peak"), query(data_dir, sql))
+
+
+def test_all_projects_at_once_equal_one_at_a_time(spark, data_dir, tmp_path):
+    together = forecasts.project_usage_forecast(spark, data_dir)
+    alone = forecasts.publish_forecast(series.load_usage(spark, data_dir), str(tmp_path), "Ombrel")
+    assert alone.count() > 0
+    assert_same_rows(together.where(F.col("project") == "Ombrel"), alone)
+
+
+def test_model_comparison_scores_the_naive_model_exactly(spark, data_dir):
+    report = forecasts.monthly_model_comparison(spark, data_dir)
+    sql = f"""
+        WITH months AS (
+            SELECT *, arg_max(y, month_end) FILTER (NOT is_holdout) OVER w AS naive FROM ({MONTHLY_SCALED_SERIES_SQL})
+            WINDOW w AS (PARTITION BY feature_name) QUALIFY count(*) OVER w >= 18 AND min(y) OVER w >= 0)
+        SELECT unnest([false, true]) AS boxcox, avg(smape) AS mean_smape, median(smape) AS median_smape,
+               count(*) AS series, 0 AS failed
+        FROM (SELECT avg(200 * abs(y - naive) / (y + naive + 2)) AS smape FROM months WHERE is_holdout
+              GROUP BY feature_name)
+    """
+    assert report.count() == 12
+    assert_same_rows(report.where(F.col("model") == "naive").drop("model"), query(data_dir, sql))
