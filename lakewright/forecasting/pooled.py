@@ -20,8 +20,8 @@ from lakewright.forecasting.per_series import SEASON_LENGTHS
 from lakewright.forecasting.solvers import seasonal_median
 from lakewright.functions.columns import sum_of
 from lakewright.operators.partitioning import deal_out
-from lakewright.sources.filesystem import load_json, save_json
-from lakewright.sources.scratch import materialize
+from lakewright.storage.filesystem import load_json, save_json
+from lakewright.storage.scratch import materialize
 
 MIN_HISTORY = 126
 ORIGIN_STRIDE = 45

@@ -20,7 +20,7 @@ from lakewright.operators.aggregates import top_rows
 from lakewright.operators.checks import assert_empty, require
 from lakewright.operators.profiling import per_column
 from lakewright.operators.scaling import Standardiser
-from lakewright.sources.scratch import materialize
+from lakewright.storage.scratch import materialize
 
 # Where the curves may bend, in standard deviations. They are flat outside the first and last.
 KNOTS = (-6.0, -1.0, 0.0, 1.0, 6.0)

@@ -15,8 +15,8 @@ from lakewright.functions.vectors import is_nonzero, l2_normalise
 from lakewright.models.arrays import to_matrix
 from lakewright.models.centres import fit_centres, nearest_centre
 from lakewright.session import concurrently
-from lakewright.sources.filesystem import load_arrays, save_arrays
-from lakewright.sources.scratch import materialize
+from lakewright.storage.filesystem import load_arrays, save_arrays
+from lakewright.storage.scratch import materialize
 
 CLUSTER_COUNTS = (6, 16, 40, 100)
 

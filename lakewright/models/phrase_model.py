@@ -11,7 +11,7 @@ from lakewright.functions.json_text import parse_json_array
 from lakewright.functions.text import ascii_words
 from lakewright.operators.aggregates import first_per_key
 from lakewright.operators.joins import join_on
-from lakewright.sources.scratch import materialize
+from lakewright.storage.scratch import materialize
 
 # Bounds the table that every task holds.
 MAX_ENTRIES = 20_000

@@ -12,8 +12,8 @@ from lakewright.models.arrays import to_lists, to_matrix
 from lakewright.models.centres import fit_centres, nearest_centre
 from lakewright.models.search import topk_exact
 from lakewright.session import concurrently
-from lakewright.sources.filesystem import load_arrays, save_arrays
-from lakewright.sources.scratch import materialize
+from lakewright.storage.filesystem import load_arrays, save_arrays
+from lakewright.storage.scratch import materialize
 
 
 @dataclass(frozen=True)

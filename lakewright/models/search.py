@@ -17,7 +17,7 @@ from lakewright.functions.vectors import l2_normalise
 from lakewright.models.arrays import to_matrix
 from lakewright.operators.aggregates import top_rows
 from lakewright.session import task_count
-from lakewright.sources.scratch import materialize
+from lakewright.storage.scratch import materialize
 
 # Query sets of up to this many numbers (32 MB) are broadcast; larger ones are shuffled in blocks.
 MAX_BROADCAST_NUMBERS = 4_000_000

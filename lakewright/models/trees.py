@@ -20,9 +20,9 @@ from lakewright.operators.joins import lookup
 from lakewright.operators.metrics import curve_areas
 from lakewright.operators.profiling import text_columns
 from lakewright.session import concurrently, task_count
-from lakewright.sources.filesystem import load_json, save_json
 from lakewright.sources.scans import small_frame
-from lakewright.sources.scratch import materialize, shared_folder
+from lakewright.storage.filesystem import load_json, save_json
+from lakewright.storage.scratch import materialize, shared_folder
 
 # Trees tell this many categories of a column apart; the rarer ones share the last.
 TREE_CATEGORIES = 8

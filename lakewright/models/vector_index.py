@@ -18,9 +18,9 @@ from lakewright.models import search
 from lakewright.models.arrays import to_lists, to_matrix
 from lakewright.models.centres import fit_centres, in_steps, nearest_centre
 from lakewright.operators.ordered import ordered_scan, position
-from lakewright.sources.filesystem import load_arrays, save_arrays
-from lakewright.sources.scratch import materialize
-from lakewright.sources.tables import read_folder, write_folder
+from lakewright.storage.filesystem import load_arrays, save_arrays
+from lakewright.storage.scratch import materialize
+from lakewright.storage.tables import read_folder, write_folder
 
 # Bounds the centres and the per-cell counts, which are broadcast.
 MAX_CELLS = 65_536

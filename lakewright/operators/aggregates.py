@@ -10,6 +10,8 @@ from lakewright.operators.joins import join_on, lookup
 from lakewright.operators.numbering import number_in_order
 from lakewright.operators.quantiles import exact
 
+MAX_BROADCAST_VALUES = 100_000
+
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each group, or of the table if there are no keys, ranked from 1.
@@ -33,10 +35,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_key(df, keys, [column.desc() for column in as_columns(order)])
 
 
-def flag_singletons(df: DataFrame, keys: Sequence[str], name: str = "singleton") -> DataFrame:
-    """Flag the rows that share their keys with no other row, nulls counting as equal."""
-    alone = df.groupBy(*keys).count().where(F.col("count") == 1).select(*keys, F.lit(True).alias(name))
-    return lookup(df, alone, keys, {name: False}, nulls_match=True)
+def flag_singletons(df: DataFrame, keys: Sequence[str], row_id: str, name: str = "singleton") -> DataFrame:
+    """Flag the rows that share their keys with no other row, nulls counting as equal.
+
+    The flags are joined back by the unique ``row_id``, so a hot key plays no part.
+    """
+    groups = df.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min(row_id).alias(row_id))
+    alone = groups.where(F.col("_rows") == 1).select(row_id, F.lit(True).alias(name))
+    return lookup(df, alone, [row_id], {name: False})
 
 
 def entropy_by(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -76,6 +82,9 @@ def collapse_rare(
 ) -> DataFrame:
     """Replace the values that are rare in ``fit_on`` (by default in ``df`` itself). Null stays null."""
     frequent = frequent_values(df if fit_on is None else fit_on, column, minimum).withColumn("_frequent", F.lit(True))
+    if 1 / MAX_BROADCAST_VALUES <= minimum < 1:
+        # No more than 1 / minimum values can reach that share.
+        frequent = F.broadcast(frequent)
     value = as_column(column)
     folded = F.when(F.col("_frequent") | value.isNull(), value).otherwise(other)
     return lookup(df, frequent, [column]).withColumn(column, folded).drop("_frequent")

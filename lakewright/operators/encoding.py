@@ -17,9 +17,9 @@ from lakewright.operators.checks import assert_empty, require
 from lakewright.operators.joins import lookup
 from lakewright.operators.ordered import OrderedGroups, position
 from lakewright.operators.profiling import per_column
-from lakewright.sources.filesystem import load_json, save_json
-from lakewright.sources.scratch import materialize, scratch_folder, stage
-from lakewright.sources.tables import read_folder, write_folder
+from lakewright.storage.filesystem import load_json, save_json
+from lakewright.storage.scratch import materialize, scratch_folder, stage
+from lakewright.storage.tables import read_folder, write_folder
 
 # The category that a null belongs to.
 NULL_LABEL = "NAN_NULL"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import or_else
 from lakewright.operators.joins import join_on
 from lakewright.operators.reshape import union_all
-from lakewright.sources.scratch import stage
+from lakewright.storage.scratch import stage
 
 
 class Expansion(NamedTuple):

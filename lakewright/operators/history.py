@@ -15,7 +15,7 @@ from lakewright.operators.numbering import assign_surrogate_keys
 from lakewright.operators.ordered import OrderedGroups, differs_from_previous, following, ordered_scan
 from lakewright.operators.reshape import apply_drift, union_all
 from lakewright.session import side_by_side
-from lakewright.sources.scratch import materialize
+from lakewright.storage.scratch import materialize
 
 VERSION_COLUMNS = ("effective_date", "expiration_date", "current_version")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import all_present, number, or_else
 from lakewright.operators.ordered import OrderedGroups, differs_from_previous, group_sum, ordered_scan, running_sum
 from lakewright.operators.reshape import union_all
-from lakewright.sources.scratch import materialize
+from lakewright.storage.scratch import materialize
 
 _DIGIT_BITS = 3
 _BASE = 2**_DIGIT_BITS

@@ -11,7 +11,7 @@ from lakewright.functions.text import ascii_words
 from lakewright.operators.joins import lookup
 from lakewright.operators.profiling import per_column
 from lakewright.operators.quantiles import interpolated_quantile
-from lakewright.sources.scratch import materialize
+from lakewright.storage.scratch import materialize
 
 FORECAST_METRICS = ("mae", "rmse", "mape", "smape", "pinball", "mase")
 

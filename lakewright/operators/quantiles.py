@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import or_else
 from lakewright.operators.joins import lookup
 from lakewright.operators.ordered import group_sum, ordered_scan, running_sum
-from lakewright.sources.scratch import materialize
+from lakewright.storage.scratch import materialize
 
 # Turns a group's number of values into a zero-based place among the sorted values.
 Place = Callable[[Column], Column]

@@ -21,7 +21,7 @@ from lakewright.operators.ordered import (
 )
 from lakewright.operators.reshape import union_all
 from lakewright.operators.sequences import collect_in_order
-from lakewright.sources.scratch import materialize
+from lakewright.storage.scratch import materialize
 
 
 def salted_cumsum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import as_column, number, or_else
 from lakewright.operators.profiling import per_column
 from lakewright.operators.quantiles import interpolated_quantile
-from lakewright.sources.filesystem import load_json, save_json
+from lakewright.storage.filesystem import load_json, save_json
 
 
 class _SavedAsJson:

@@ -16,7 +16,7 @@ from lakewright.operators.profiling import per_column
 from lakewright.operators.quantiles import Place, order_statistics, rounded_place
 from lakewright.operators.sequences import collect_in_order
 from lakewright.session import side_by_side
-from lakewright.sources.scratch import materialize, stage
+from lakewright.storage.scratch import materialize, stage
 
 # Turns a text column into a list of tokens. It may be a built-in expression or a pandas UDF.
 Tokeniser = Callable[[Column], Column]

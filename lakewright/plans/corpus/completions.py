@@ -25,9 +25,9 @@ from lakewright.plans.corpus.ticket_notes import (
     ticket_prompts,
     top_scored_pairs,
 )
-from lakewright.sources.filesystem import save_json
-from lakewright.sources.scratch import scratch_folder
-from lakewright.sources.tables import VersionedFolder, publish, write_folder
+from lakewright.storage.filesystem import save_json
+from lakewright.storage.scratch import scratch_folder
+from lakewright.storage.tables import VersionedFolder, publish, write_folder
 
 
 def phrase_generator(model: PhraseModel, style: ChatStyle = ChatStyle()) -> Model:

@@ -14,11 +14,11 @@ from lakewright.operators.partitioning import spread
 from lakewright.operators.reshape import union_all
 from lakewright.operators.tokens import Seq2SeqEncoding, Tokeniser, length_stats, pack_tokens
 from lakewright.sources.compaction import TARGET_FILE_BYTES
-from lakewright.sources.filesystem import save_json
 from lakewright.sources.scans import load_table, scan_json
-from lakewright.sources.scratch import scratch_folder
-from lakewright.sources.sinks import write_jsonl
-from lakewright.sources.tables import VersionedFolder, write_folder
+from lakewright.storage.filesystem import save_json
+from lakewright.storage.scratch import scratch_folder
+from lakewright.storage.sinks import write_jsonl
+from lakewright.storage.tables import VersionedFolder, write_folder
 
 # Each source's share of the mixture, and the share of its rows that the optional thinning keeps.
 PROPORTIONS = {"general": 0.4, "prompted": 0.32, "crowd": 0.2, "reasoning": 0.05, "dialog": 0.03}

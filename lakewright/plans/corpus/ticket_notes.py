@@ -25,9 +25,9 @@ from lakewright.operators.reshape import keep_rows
 from lakewright.operators.sampling import random_split
 from lakewright.session import concurrently
 from lakewright.sources.scans import load_table
-from lakewright.sources.scratch import materialize, scratch_folder
-from lakewright.sources.sinks import write_jsonl
-from lakewright.sources.tables import VersionedFolder, publish
+from lakewright.storage.scratch import materialize, scratch_folder
+from lakewright.storage.sinks import write_jsonl
+from lakewright.storage.tables import VersionedFolder, publish
 
 TOP_SCORE = 5
 ANSWER_CHARACTERS = 256

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.columns import as_columns
 from lakewright.sources.scans import scan_parquet, table_path
-from lakewright.sources.scratch import scratch_folder
-from lakewright.sources.sinks import evenly_sized
-from lakewright.sources.tables import latest_folder, publish
+from lakewright.storage.scratch import scratch_folder
+from lakewright.storage.sinks import evenly_sized
+from lakewright.storage.tables import latest_folder, publish
 
 HISTORY_COLUMNS = ("record_id", "node_id", "from_ts", "from_state", "to_state", "fault_code")
 

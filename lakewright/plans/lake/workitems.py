@@ -13,8 +13,8 @@ from lakewright.operators.reshape import flatten_json, strip_html, tidy_columns
 from lakewright.sources.files import read_files, stored_files
 from lakewright.sources.json_files import discover_json_schema, parse_documents
 from lakewright.sources.scans import load_table
-from lakewright.sources.scratch import materialize, scratch_folder
-from lakewright.sources.tables import publish
+from lakewright.storage.scratch import materialize, scratch_folder
+from lakewright.storage.tables import publish
 
 PAGE_SIZE = 200
 

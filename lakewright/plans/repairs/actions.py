@@ -8,9 +8,9 @@ from lakewright.functions.vectors import truncate_vector, vector_or_null
 from lakewright.models.clustering import Clusters
 from lakewright.operators.vectors import fill_vector, impute_vectors
 from lakewright.plans.repairs.tickets import ACTION_VECTOR_SIZE, load_tickets
-from lakewright.sources.filesystem import save_json
-from lakewright.sources.scratch import materialize, scratch_folder
-from lakewright.sources.tables import VersionedFolder, write_folder
+from lakewright.storage.filesystem import save_json
+from lakewright.storage.scratch import materialize, scratch_folder
+from lakewright.storage.tables import VersionedFolder, write_folder
 
 
 def _with_vector(tickets: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from lakewright.operators.joins import join_on, lookup, restrict_to
 from lakewright.operators.profiling import null_sentinels
 from lakewright.operators.reshape import keep_rows
 from lakewright.sources.scans import load_table
-from lakewright.sources.scratch import scratch_folder
-from lakewright.sources.tables import publish
+from lakewright.storage.scratch import scratch_folder
+from lakewright.storage.tables import publish
 
 SKU_PATTERN = "SKU-[0-9]{6}"
 SERVER_TRAITS = ("business_group", "target_workload", "air_flow", "weight_kg")

@@ -12,8 +12,8 @@ from lakewright.functions.times import hours_between, parse_iso
 from lakewright.operators import running
 from lakewright.operators.ordered import OrderedGroups, position, previous
 from lakewright.plans.repairs.tickets import TICKET_ORDER, dated, load_tickets
-from lakewright.sources.scratch import scratch_folder
-from lakewright.sources.tables import publish, read_table
+from lakewright.storage.scratch import scratch_folder
+from lakewright.storage.tables import publish, read_table
 
 MACHINE_FAULT = ("node_id", "fault_code")
 

@@ -15,9 +15,9 @@ from lakewright.operators.partitioning import spread
 from lakewright.operators.sampling import group_split
 from lakewright.plans.repairs.tickets import load_tickets
 from lakewright.session import side_by_side
-from lakewright.sources.filesystem import save_json
-from lakewright.sources.scratch import materialize, scratch_folder
-from lakewright.sources.tables import VersionedFolder, write_folder
+from lakewright.storage.filesystem import save_json
+from lakewright.storage.scratch import materialize, scratch_folder
+from lakewright.storage.tables import VersionedFolder, write_folder
 
 # Terms are hashed into this many weights, so the model's size does not depend on the data.
 HASHED_TERMS = 2**15

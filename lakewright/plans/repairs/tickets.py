@@ -19,8 +19,8 @@ from lakewright.operators.running import chain_events, merge_chains
 from lakewright.operators.sampling import group_split
 from lakewright.operators.sequences import augment_sequences, collect_sequences
 from lakewright.sources.scans import load_table
-from lakewright.sources.scratch import materialize, scratch_folder
-from lakewright.sources.tables import publish
+from lakewright.storage.scratch import materialize, scratch_folder
+from lakewright.storage.tables import publish
 
 TICKET_ORDER = ("created_at", "ticket_id")
 ACTION_VECTOR_SIZE = 24
@@ -66,7 +66,7 @@ def split_by_machine(tickets: DataFrame, seed: int = 42) -> DataFrame:
 
     A fault that a server model had only once must be seen in training, so its machine goes there.
     """
-    flagged = flag_singletons(tickets, ["fault_code", "sku_id"])
+    flagged = flag_singletons(tickets, ["fault_code", "sku_id"], "ticket_id")
     split = materialize(group_split(flagged, "node_id", SPLIT_SHARES, seed, always_train=F.col("singleton")))
     assert_disjoint(split, "node_id", "split", expected_rows=tickets.count())
     return split

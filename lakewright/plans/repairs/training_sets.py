@@ -17,10 +17,10 @@ from lakewright.plans.repairs.history import device_history, device_state
 from lakewright.plans.repairs.technicians import profile_technicians
 from lakewright.plans.repairs.tickets import TICKET_ORDER, merge_repairs, split_by_machine
 from lakewright.session import side_by_side
-from lakewright.sources.filesystem import load_json, save_json
 from lakewright.sources.scans import load_table
-from lakewright.sources.scratch import materialize, scratch_folder
-from lakewright.sources.tables import VersionedFolder, latest_folder, read_folder, write_folder
+from lakewright.storage.filesystem import load_json, save_json
+from lakewright.storage.scratch import materialize, scratch_folder
+from lakewright.storage.tables import VersionedFolder, latest_folder, read_folder, write_folder
 
 CODED = {"fault_code": "fault_index", "sku_id": "sku_index", "target_workload": "workload_index"}
 SCALED = {"age_z": "device_age_hours", "bom_rows_z": "bom_rows", "hours_since_repair_z": "hours_since_repair"}

@@ -13,8 +13,8 @@ from lakewright.operators.metrics import classification_report
 from lakewright.operators.profiling import numeric_columns
 from lakewright.plans.runs.table import features_among, in_split, load_runs
 from lakewright.session import side_by_side
-from lakewright.sources.scratch import scratch_folder
-from lakewright.sources.tables import VersionedFolder, latest_folder, write_folder
+from lakewright.storage.scratch import scratch_folder
+from lakewright.storage.tables import VersionedFolder, latest_folder, write_folder
 
 
 def _labelled(runs: DataFrame, split: str, label: str) -> DataFrame:

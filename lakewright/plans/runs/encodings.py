@@ -11,10 +11,10 @@ from lakewright.operators.profiling import numeric_columns
 from lakewright.operators.reshape import union_all
 from lakewright.operators.scaling import Imputer, Standardiser
 from lakewright.plans.runs.table import FEATURE_PREFIX, features_among, in_split, load_runs
-from lakewright.sources.filesystem import save_json
-from lakewright.sources.scratch import scratch_folder
-from lakewright.sources.sinks import evenly_sized
-from lakewright.sources.tables import VersionedFolder, write_folder
+from lakewright.storage.filesystem import save_json
+from lakewright.storage.scratch import scratch_folder
+from lakewright.storage.sinks import evenly_sized
+from lakewright.storage.tables import VersionedFolder, write_folder
 
 
 def count_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

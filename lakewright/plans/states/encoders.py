@@ -12,10 +12,10 @@ from lakewright.plans.states.records import load_states
 from lakewright.plans.states.sequences import STATE_CODES, write_padded_sequences
 from lakewright.plans.states.spells import SPELL, member_records, offender_prefixes, spell_records
 from lakewright.session import side_by_side, task_count
-from lakewright.sources.filesystem import save_arrays, save_json
 from lakewright.sources.scans import load_table
-from lakewright.sources.scratch import materialize, scratch_folder, stage
-from lakewright.sources.tables import VersionedFolder, write_folder
+from lakewright.storage.filesystem import save_arrays, save_json
+from lakewright.storage.scratch import materialize, scratch_folder, stage
+from lakewright.storage.tables import VersionedFolder, write_folder
 
 
 def _save_model(spark: SparkSession, folder: str, weights: Weights, report: dict) -> None:

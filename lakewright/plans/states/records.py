@@ -11,7 +11,7 @@ from lakewright.operators.aggregates import collapse_rare
 from lakewright.operators.profiling import estimate_cardinalities
 from lakewright.operators.running import salted_cumsum
 from lakewright.sources.scans import load_table
-from lakewright.sources.scratch import materialize
+from lakewright.storage.scratch import materialize
 
 RECORD_ORDER = ("from_ts", "record_id")
 

@@ -11,8 +11,8 @@ from lakewright.operators.sampling import group_split
 from lakewright.operators.sequences import assert_padded, pad_sequences
 from lakewright.plans.states.records import RECORD_ORDER, load_states
 from lakewright.session import side_by_side
-from lakewright.sources.scratch import scratch_folder
-from lakewright.sources.tables import VersionedFolder, write_folder
+from lakewright.storage.scratch import scratch_folder
+from lakewright.storage.tables import VersionedFolder, write_folder
 
 STATE_CODES = {"from_state": "from_code", "to_state": "to_code", "sku_id": "sku_code", "cluster_type": "cluster_code"}
 

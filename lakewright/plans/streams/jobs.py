@@ -13,7 +13,7 @@ from lakewright.plans.lake.inventory import csv_drops
 from lakewright.plans.repairs.tickets import dated
 from lakewright.plans.warehouse.history import MACHINE_ATTRIBUTES, MACHINE_KEY, MACHINE_VERSION
 from lakewright.sources.scans import table_path
-from lakewright.sources.scratch import scratch_folder
+from lakewright.storage.scratch import scratch_folder
 from lakewright.streaming import stateful
 from lakewright.streaming.bronze import read_bronze, stream_bronze
 from lakewright.streaming.history import StreamedHistory

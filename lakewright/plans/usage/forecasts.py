@@ -35,8 +35,8 @@ from lakewright.plans.usage.series import (
     peak_series,
     stabilised_months,
 )
-from lakewright.sources.scratch import materialize, scratch_folder
-from lakewright.sources.tables import VersionedFolder, publish, read_table, write_folder
+from lakewright.storage.scratch import materialize, scratch_folder
+from lakewright.storage.tables import VersionedFolder, publish, read_table, write_folder
 
 HORIZON_DAYS = 90
 FORECAST_COLUMNS = ("ds", "prediction", "low_80", "high_80", "actual", "absolute_error", "month_end", "model")

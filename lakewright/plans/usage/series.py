@@ -10,7 +10,7 @@ from lakewright.operators.calendar import dim_date
 from lakewright.operators.checks import assert_unique
 from lakewright.operators.series import DAY, MONTH, WEEK, Grain
 from lakewright.sources.scans import load_table
-from lakewright.sources.scratch import materialize
+from lakewright.storage.scratch import materialize
 
 FEATURE = ("feature_name",)
 PROJECT_FEATURE = ("project", *FEATURE)

@@ -12,9 +12,9 @@ from lakewright.operators.aggregates import latest_per_key
 from lakewright.operators.vectors import pool_sequence_embeddings, vector_mean
 from lakewright.plans.states.spells import SPELL
 from lakewright.sources.scans import load_table
-from lakewright.sources.scratch import scratch_folder
-from lakewright.sources.tables import VersionedFolder, write_folder
 from lakewright.sources.vector_export import export_vector_documents
+from lakewright.storage.scratch import scratch_folder
+from lakewright.storage.tables import VersionedFolder, write_folder
 
 SPELL_VECTOR_SIZE = 32
 PREFIX = (*SPELL, "sequence_length")

@@ -11,8 +11,8 @@ from lakewright.operators.history import VERSION_COLUMNS, MergeColumns
 from lakewright.sources.history_table import HistoryTable
 from lakewright.sources.layers import Source, land_layers
 from lakewright.sources.scans import load_table, table_path
-from lakewright.sources.scratch import scratch_folder
-from lakewright.sources.tables import write_folder
+from lakewright.storage.scratch import scratch_folder
+from lakewright.storage.tables import write_folder
 
 MACHINE_KEY = ("node_id", "node_name", "tenant")
 MACHINE_ATTRIBUTES = ("sku_id", "lifecycle", "bios_version", "memory_gb")

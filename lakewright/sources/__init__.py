@@ -1 +1 @@
-"""Readers and writers: folders, raw files, archives, published tables and SQL warehouses."""
+"""Outside data and whole-table jobs: scans, raw files, archives, layers, compaction and SQL warehouses."""

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from lakewright.operators.checks import require
 from lakewright.session import concurrently
-from lakewright.sources import filesystem
 from lakewright.sources.scans import small_frame
-from lakewright.sources.tables import VersionedFolder, read_folder, save_schema
+from lakewright.storage import filesystem
+from lakewright.storage.tables import VersionedFolder, read_folder, save_schema
 
 TARGET_FILE_BYTES = 128 * 2**20
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.operators.history import MergeColumns, scd2_merge
-from lakewright.sources import filesystem
-from lakewright.sources.tables import VersionedFolder, read_folder
+from lakewright.storage import filesystem
+from lakewright.storage.tables import VersionedFolder, read_folder
 
 _EXPIRED, _CURRENT = "current_version=0", "current_version=1"
 

@@ -13,7 +13,7 @@ from lakewright.functions.columns import as_column, quoted
 from lakewright.operators.checks import DataCheckError, require
 from lakewright.operators.profiling import MAX_SIZED_WIDTH, TEXT_LIMIT, WIDTH_MARGIN, text_columns, trim_long_strings
 from lakewright.session import concurrently
-from lakewright.sources.tables import read_table
+from lakewright.storage.tables import read_table
 
 # Session setting: the JDBC address that jobs publish to unless they are given one.
 WAREHOUSE_URL_SETTING = "spark.lakewright.warehouse.url"

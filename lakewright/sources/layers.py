@@ -5,11 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewright.operators.checks import require
 from lakewright.operators.history import VERSION_COLUMNS, scd2_history
 from lakewright.operators.numbering import assign_surrogate_keys
 from lakewright.session import concurrently
 from lakewright.sources.scans import SCANS, with_source_file
-from lakewright.sources.tables import clone_table, publish
+from lakewright.storage.sinks import write_parquet
+from lakewright.storage.tables import VersionedFolder, publish
 
 AUDIT_COLUMNS = ("created_date", "updated_date")
 ENVIRONMENTS = ("dev", "test", "prod")
@@ -35,6 +37,20 @@ class Source:
         return f"{lake}/{environment}/{layer}/{self.origin}/{self.table}"
 
 
+def clone_table(table: DataFrame, targets: Sequence[str]) -> None:
+    """Copy a stored table to each target. A copy counts only if its schema and row count agree."""
+    spark = table.sparkSession
+    rows = table.count() if targets else 0
+
+    def copy_to(target: str) -> None:
+        with VersionedFolder(spark, target).new_version() as folder:
+            write_parquet(table, folder)
+            copy = spark.read.parquet(folder)
+            require(copy.dtypes == table.dtypes and copy.count() == rows, f"the copy in {target} differs")
+
+    concurrently(spark, copy_to, targets)
+
+
 def land_layers(
     spark: SparkSession,
     source: Source,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakewright.session import task_count
 from lakewright.sources.files import DATA_EXTENSIONS, changed_within
 from lakewright.sources.scans import small_frame
-from lakewright.sources.scratch import materialize
+from lakewright.storage.scratch import materialize
 
 _ENTRY_SCHEMA = "file_path string, last_modified timestamp_ntz, size_bytes long, is_folder boolean"
 

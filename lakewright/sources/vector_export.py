@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.numbering import number_in_order
 from lakewright.sources.scans import scan_json
-from lakewright.sources.tables import VersionedFolder
+from lakewright.storage.tables import VersionedFolder
 
 
 def export_vector_documents(df: DataFrame, row_id: str, path: str, batch_size: int = 1_500) -> DataFrame:

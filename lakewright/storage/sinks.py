@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.json_text import dump_json
-from lakewright.sources import filesystem
+from lakewright.storage import filesystem
 
 
 def write_parquet(

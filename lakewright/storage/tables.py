@@ -14,10 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakewright.operators.checks import require
-from lakewright.session import concurrently
-from lakewright.sources import filesystem
-from lakewright.sources.sinks import write_parquet
+from lakewright.storage import filesystem
+from lakewright.storage.sinks import write_parquet
 
 _MARKER = re.compile(r"(v(\d+)-\w+)\.done")
 _SCHEMA_FILE = "_schema.json"
@@ -102,17 +100,3 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_folder(spark: SparkSession, path: str) -> str:
     return VersionedFolder(spark, path).latest()
-
-
-def clone_table(table: DataFrame, targets: Sequence[str]) -> None:
-    """Copy a stored table to each target. A copy counts only if its schema and row count agree."""
-    spark = table.sparkSession
-    rows = table.count() if targets else 0
-
-    def copy_to(target: str) -> None:
-        with VersionedFolder(spark, target).new_version() as folder:
-            write_parquet(table, folder)
-            copy = spark.read.parquet(folder)
-            require(copy.dtypes == table.dtypes and copy.count() == rows, f"the copy in {target} differs")
-
-    concurrently(spark, copy_to, targets)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakewright.operators.aggregates import latest_per_key
-from lakewright.sources.tables import VersionedFolder, write_folder
+from lakewright.storage.tables import VersionedFolder, write_folder
 
 STREAM_SETTINGS = {
     # State is kept on disk and saved as a log of changes, so it may outgrow the executors' memory.

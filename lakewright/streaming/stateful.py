@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.functions.columns import all_present, or_else
 from lakewright.functions.times import seconds_between, utc_time
-from lakewright.sources.tables import publish
+from lakewright.storage.tables import publish
 from lakewright.streaming.sinks import BatchLog, checkpoint_of, stream_append, stream_batches
 
 # A lateness that no row can exceed.

@@ -16,7 +16,7 @@ def rows(frame):
 def test_row_picks(rows):
     assert rows_of(aggregates.latest_per_key(rows, ["key"], ["id"])) == [(2, None), (4, "b"), (5, "a"), (6, "c")]
     assert rows_of(aggregates.top_rows(rows, [], [F.desc("id")], 2, "rank")) == [(5, "a", 2), (6, "c", 1)]
-    assert rows_of(aggregates.flag_singletons(rows, ["key"]).where("singleton"), "key") == [(None,), ("c",)]
+    assert rows_of(aggregates.flag_singletons(rows, ["key"], "id").where("singleton"), "key") == [(None,), ("c",)]
 
 
 def test_values_are_numbered_by_first_appearance(rows):

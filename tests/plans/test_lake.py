@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakewright.plans.lake import diagnostics, extracts, inventory, monitoring, workitems
 from lakewright.plans.streams.jobs import RESULT_HEADERS, bronze_csv_stream
-from lakewright.sources.tables import read_table
+from lakewright.storage.tables import read_table
 from tests.support import in_order, query, rows_of
 
 

@@ -10,7 +10,7 @@ from lakewright.models.clustering import Clusters
 from lakewright.plans.repairs import actions, history, outcomes, technicians, tickets, training_sets
 from lakewright.plans.repairs.expected_sql import BOM_SKU_ROLLUP_SQL, REPAIR_CHAIN_MERGE_SQL
 from lakewright.sources.scans import load_table
-from lakewright.sources.tables import latest_folder, read_folder
+from lakewright.storage.tables import latest_folder, read_folder
 from tests.support import assert_same_rows, assert_shares, query
 
 

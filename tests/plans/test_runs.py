@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakewright.operators.scaling import Standardiser
 from lakewright.plans.runs import classifiers, encodings, profiles
 from lakewright.plans.runs.table import load_runs
-from lakewright.sources.tables import VersionedFolder, latest_folder, read_folder, read_table
+from lakewright.storage.tables import VersionedFolder, latest_folder, read_folder, read_table
 from tests.support import assert_shares, query, rows_of
 
 

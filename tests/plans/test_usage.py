@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakewright.forecasting.per_series import ModelGrid
 from lakewright.plans.usage import forecasts, series
 from lakewright.plans.usage.expected_sql import DAILY_USAGE_SERIES_SQL, MONTHLY_SCALED_SERIES_SQL
-from lakewright.sources.tables import read_table
+from lakewright.storage.tables import read_table
 from tests.support import assert_same_rows, query, rows_of
 
 

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from lakewright.models.quantiser import ProductQuantiser
 from lakewright.plans.vectors import search
-from lakewright.sources.tables import latest_folder, read_folder
+from lakewright.storage.tables import latest_folder, read_folder
 from tests.support import query, rows_of
 
 

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from lakewright.sources.jdbc import Warehouse, jdbc_read, jdbc_write, publish_tables
-from lakewright.sources.tables import publish
+from lakewright.storage.tables import publish
 from tests.support import rows_of
 
 

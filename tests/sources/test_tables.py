@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from lakewright.sources import scans
 from lakewright.sources.compaction import compact, compact_files
 from lakewright.sources.layers import ENVIRONMENTS, Source, land_layers
-from lakewright.sources.tables import VersionedFolder, publish, read_table
 from lakewright.sources.vector_export import export_vector_documents
+from lakewright.storage.tables import VersionedFolder, publish, read_table
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
