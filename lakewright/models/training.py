@@ -8,14 +8,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.session import task_count
+
 Weights = dict[str, np.ndarray]
 
 # (weights, a batch of examples) -> the batch's mean loss and its gradient for each weight.
 Objective = Callable[[Weights, pa.RecordBatch], tuple[float, Weights]]
 
+# A copy of the model learns next to nothing from fewer examples than this.
+MIN_EXAMPLES_PER_COPY = 64
+
+
+def copies_for(spark: SparkSession, examples: int) -> int:
+    """Over how many partitions to deal an epoch's examples."""
+    return max(1, min(task_count(spark), examples // MIN_EXAMPLES_PER_COPY))
+
 
 def _flat(weights: Weights) -> np.ndarray:
     return np.concatenate([weights[name].ravel() for name in sorted(weights)])

@@ -19,6 +19,7 @@ from lakewright.operators.encoding import CategoryCodes, assemble_arrays, index_
 from lakewright.operators.joins import lookup
 from lakewright.operators.metrics import curve_areas
 from lakewright.operators.profiling import text_columns
+from lakewright.operators.sampling import shuffle_rows
 from lakewright.session import concurrently, task_count
 from lakewright.sources.scans import small_frame
 from lakewright.storage.filesystem import load_json, save_json
@@ -71,9 +72,9 @@ class FeaturePacker:
         return self.pack(df).select("*", vector.alias("features", metadata=metadata)).drop("x_cat", "x_cont")
 
 
-def _training_rows(rows: DataFrame) -> DataFrame:
-    """Trees read their input many times, so it is spread over the cluster and computed once."""
-    return materialize(rows.repartition(task_count(rows.sparkSession)))
+def _training_rows(rows: DataFrame, seed: int) -> DataFrame:
+    """Fix the rows' order, on which the trees' samples depend, and compute them once for the many passes."""
+    return materialize(shuffle_rows(rows, rows.columns, seed, task_count(rows.sparkSession)))
 
 
 def rank_features(
@@ -85,13 +86,19 @@ def rank_features(
     seed: int = 42,
     best: int = 50,
 ) -> DataFrame:
-    """The ``best`` numeric features by their share of a class-weighted forest's impurity decrease."""
+    """The ``best`` numeric features by their share of a class-weighted forest's impurity decrease.
+
+    That share flatters noise with many distinct values, the more so when rare classes weigh
+    much. Coarse bins and leaves of at least a sixtieth of the rows hold it back.
+    """
     vector = array_to_vector(F.array(*[finite_or(name, 0.0) for name in features])).alias("features")
-    rows = _training_rows(index_and_weigh_classes(train, train, label).select(vector, "label_index", "class_weight"))
-    last_class = rows.agg(F.max("label_index")).first()[0]
+    weighted = index_and_weigh_classes(train, train, label)
+    rows = _training_rows(weighted.select(vector, "label_index", "class_weight"), seed)
+    count, last_class = rows.agg(F.count("*"), F.max("label_index")).first()
     shares = []
     if last_class:
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, weightCol="class_weight")
+        coarse = {"maxBins": 12, "minInstancesPerNode": count // 60 + 1}
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, weightCol="class_weight", **coarse)
         labelled = rows.select("*", _nominal(F.col("label_index"), "label", last_class + 1))
         shares = forest.fit(labelled).featureImportances.toArray()
     ranked = sorted((-share, name) for name, share in zip(features, shares) if share > 0)[:best]
@@ -121,9 +128,8 @@ class ForestClassifier:
         packer = FeaturePacker.fit(train, features, label, folder)
         require(packer.codes.sizes[label] > 0, "there are no labelled rows to train on")
         coded = packer.codes.transform(packer.for_trees(train), {label: "_class"})
-        rows = _training_rows(
-            coded.select("features", _nominal(F.col("_class") - 1, "label", packer.codes.sizes[label]))
-        )
+        target = _nominal(F.col("_class") - 1, "label", packer.codes.sizes[label])
+        rows = _training_rows(coded.select("features", target), seed)
         forest = RandomForestClassifier(
             numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="0.6", minInstancesPerNode=10
         )
@@ -134,15 +140,9 @@ class ForestClassifier:
         return cls(FeaturePacker.load(spark, folder), RandomForestClassificationModel.load(f"{folder}/forest"), label)
 
     def predict(self, df: DataFrame, output: str) -> DataFrame:
-        scored = self.forest.transform(self.packer.for_trees(df)).withColumn(
-            "_class", F.col("prediction").cast("int") + 1
-        )
-        classes = self.packer.codes.of_column(self.label).select(
-            F.col("code").alias("_class"), F.col("value").alias(output)
-        )
-        return lookup(scored, classes, ["_class"]).drop(
-            "features", "rawPrediction", "probability", "prediction", "_class"
-        )
+        scored = self.forest.transform(self.packer.for_trees(df)).drop("features", "rawPrediction", "probability")
+        names = [(F.col("code") - 1).cast("double").alias("prediction"), F.col("value").alias(output)]
+        return lookup(scored, self.packer.codes.of_column(self.label).select(*names), ["prediction"]).drop("prediction")
 
 
 def _with_stage_probabilities(rows: DataFrame, model: GBTClassificationModel) -> DataFrame:
@@ -193,9 +193,8 @@ class BoostedClassifier:
         require(packer.codes.sizes[label] > 0, "there are no labelled rows to train on")
         both = train.withColumn("is_valid", F.lit(False)).unionByName(valid.withColumn("is_valid", F.lit(True)), True)
         weights = (finite_or(weight, 1.0) if weight else F.lit(1.0)).alias("weight")
-        rows = _training_rows(
-            packer.for_trees(both).select("features", _nominal(F.col(label), "label", 2), weights, "is_valid")
-        )
+        target = _nominal(F.col(label), "label", 2)
+        rows = _training_rows(packer.for_trees(both).select("features", target, weights, "is_valid"), seed)
         columns = {"weightCol": "weight", "validationIndicatorCol": "is_valid"}
         defaults = {"maxIter": max_trees, "seed": seed, "minInstancesPerNode": 20, "validationTol": 0.005}
 

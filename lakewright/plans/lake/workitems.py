@@ -9,7 +9,9 @@ from lakewright.functions.columns import all_present, as_column
 from lakewright.functions.text import file_name
 from lakewright.functions.times import parse_iso
 from lakewright.operators.aggregates import latest_per_key
+from lakewright.operators.partitioning import spread
 from lakewright.operators.reshape import flatten_json, strip_html, tidy_columns
+from lakewright.session import side_by_side
 from lakewright.sources.files import read_files, stored_files
 from lakewright.sources.json_files import discover_json_schema, parse_documents
 from lakewright.sources.scans import load_table
@@ -48,10 +50,13 @@ def flatten_pages(
     Every field that any page holds becomes a column with a dotted name; ``keep`` and ``drop``
     choose among them. Pages that cannot be read are listed in ``unreadable_pages``.
     """
-    pages = materialize(_pages(files))
-    publish(pages.where(F.col("entries").isNull()).drop("entries"), f"{output}/unreadable_pages")
+    pages = materialize(_pages(spread(files)))
     entries = pages.select("file_path", "last_modified", F.explode("entries").alias("entry"))
-    schema = discover_json_schema(entries, "entry", _KNOWN_FIELDS)
+    schema, _ = side_by_side(
+        files.sparkSession,
+        lambda: discover_json_schema(entries, "entry", _KNOWN_FIELDS),
+        lambda: publish(pages.where(F.col("entries").isNull()).drop("entries"), f"{output}/unreadable_pages"),
+    )
     parsed = entries.withColumn("entry", F.from_json("entry", schema)).select("*", "entry.id", "entry.rev")
     newest = latest_per_key(parsed.where(all_present("id", "rev")), ["id", "rev"], ["last_modified", "file_path"])
     flat = tidy_columns(flatten_json(newest.select("entry.*")), "fields.", TECHNICAL_COLUMNS, keep, drop)

@@ -4,6 +4,9 @@ The ``continue_*`` functions take tickets that have a ``created_at``, save the t
 they reach under ``state``, and with ``resume`` start from the totals saved there before.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +15,15 @@ from lakewright.functions.times import hours_between, parse_iso
 from lakewright.operators import running
 from lakewright.operators.ordered import OrderedGroups, position, previous
 from lakewright.plans.repairs.tickets import TICKET_ORDER, dated, load_tickets
+from lakewright.session import side_by_side
 from lakewright.storage.scratch import scratch_folder
 from lakewright.storage.tables import publish, read_table
 
 MACHINE_FAULT = ("node_id", "fault_code")
 
+# A function of tickets and of the ``saved`` state, if there is one.
+Step = Callable[..., DataFrame]
+
 
 def device_history(tickets: DataFrame, saved: DataFrame | None = None) -> DataFrame:
     """Add ``repair_number``, ``fault_number``, ``previous_end`` and ``hours_since_repair``.
@@ -46,27 +53,35 @@ def device_state(tickets: DataFrame, saved: DataFrame | None = None) -> DataFram
     )
 
 
-def _saved(tickets: DataFrame, state: str, resume: bool) -> DataFrame | None:
-    return read_table(tickets.sparkSession, state) if resume else None
+def _continue(tickets: DataFrame, state: str, resume: bool, features: Step, next_state: Step) -> DataFrame:
+    spark = tickets.sparkSession
+    saved = read_table(spark, state) if resume else None
+    rows, _ = side_by_side(
+        spark, lambda: features(tickets, saved=saved), lambda: publish(next_state(tickets, saved=saved), state)
+    )
+    return rows
 
 
 def continue_device_history(tickets: DataFrame, state: str, resume: bool = False) -> DataFrame:
-    saved = _saved(tickets, state, resume)
-    publish(device_state(tickets, saved), state)
-    return device_history(tickets, saved)
+    """Add the :func:`device_history` columns."""
+    return _continue(tickets, state, resume, device_history, device_state)
 
 
 def continue_agility(tickets: DataFrame, state: str, resume: bool = False) -> DataFrame:
-    tickets, saved = tickets.where(all_present("technician")), _saved(tickets, state, resume)
-    publish(running.mean_state(tickets, ["technician"], "ticket_agility", saved), state)
-    return running.running_mean_before(tickets, ["technician"], TICKET_ORDER, "ticket_agility", saved)
+    """Add the number and mean of the technician's earlier working times."""
+    columns = {"keys": ["technician"], "value": "ticket_agility"}
+    features = partial(running.running_mean_before, order=TICKET_ORDER, **columns)
+    assigned = tickets.where(all_present("technician"))
+    return _continue(assigned, state, resume, features, partial(running.mean_state, **columns))
 
 
 def continue_usual_repairs(tickets: DataFrame, state: str, resume: bool = False) -> DataFrame:
-    keys, saved = ["sku_id", "fault_code"], _saved(tickets, state, resume)
-    tickets = tickets.where(all_present(*keys)).select(*keys, *TICKET_ORDER, "repair_actions")
-    publish(running.mode_state(tickets, keys, TICKET_ORDER, "repair_actions", saved), state)
-    usual = running.running_mode_before(tickets, keys, TICKET_ORDER, "repair_actions", saved)
+    """Per ticket, the ``usual_actions`` for its SKU and fault so far, and their ``times_used``."""
+    keys = ["sku_id", "fault_code"]
+    columns = {"keys": keys, "order": TICKET_ORDER, "value": "repair_actions"}
+    known = tickets.where(all_present(*keys)).select(*keys, *TICKET_ORDER, "repair_actions")
+    steps = partial(running.running_mode_before, **columns), partial(running.mode_state, **columns)
+    usual = _continue(known, state, resume, *steps)
     return usual.select("ticket_id", F.col("usual_value").alias("usual_actions"), "times_used")
 
 

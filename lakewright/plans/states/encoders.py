@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.vectors import l2_normalise
 from lakewright.models import sequence_encoder as network
-from lakewright.models.training import Weights, mean_loss, train_epoch
+from lakewright.models.training import Weights, copies_for, mean_loss, train_epoch
 from lakewright.operators.sampling import curriculum_sample, shuffle_rows
 from lakewright.operators.sequences import collect_sequences
 from lakewright.plans.states.records import load_states
 from lakewright.plans.states.sequences import STATE_CODES, write_padded_sequences
 from lakewright.plans.states.spells import SPELL, member_records, offender_prefixes, spell_records
-from lakewright.session import side_by_side, task_count
+from lakewright.session import side_by_side
 from lakewright.sources.scans import load_table
 from lakewright.storage.filesystem import save_arrays, save_json
 from lakewright.storage.scratch import materialize, scratch_folder, stage
@@ -34,7 +34,8 @@ def state_sequence_autoencoder(
         real_steps = write_padded_sequences(load_states(spark, data_dir), folder, seed=seed).where("mask")
         steps = {"steps": network.code_tokens(list(STATE_CODES.values()))}
         machines = collect_sequences(real_steps, ["node_id", "split"], ["step"], steps)
-        machines = materialize(shuffle_rows(machines, ["node_id"], seed, task_count(spark)))
+        copies = copies_for(spark, real_steps.where(F.col("step") == 1).count())
+        machines = materialize(shuffle_rows(machines, ["node_id"], seed, copies))
         is_train = F.col("split") == "train"
 
         weights, losses = network.initial_weights(seed, decoded_fields=len(STATE_CODES)), []
@@ -82,9 +83,10 @@ def contrastive_spell_encoder(
         lambda: stage(curriculum_sample(pairs.where(is_train), "curriculum", "pair_id", epochs, seed), "draws"),
     )
     weights, losses = network.initial_weights(seed), []
+    copies = copies_for(spark, draws.count() // epochs)
     for epoch in range(1, epochs + 1):
         drawn = draws.where(F.col("epoch") == epoch).join(examples, "pair_id")
-        shuffled = shuffle_rows(drawn, ["epoch", "curriculum", "draw_number"], seed, task_count(spark))
+        shuffled = shuffle_rows(drawn, ["epoch", "curriculum", "draw_number"], seed, copies)
         weights, loss = train_epoch(shuffled.select("members"), weights, network.contrastive_loss)
         losses.append(loss)
 

@@ -51,7 +51,7 @@ HORIZON_GRID = ModelGrid(
 
 
 def project_table(output: str, project: str) -> str:
-    return f"{output}/{quote(project, safe='')}"
+    return f"{output}/project-{quote(project, safe='')}"
 
 
 def select_models(

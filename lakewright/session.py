@@ -32,8 +32,8 @@ def build_session(
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage has: the shuffle partitions, but at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks to deal work over: the shuffle partitions if the user has set them, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
 def concurrently(

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state returns exactly that result."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -17,7 +18,14 @@ def expected_sql(job: Job) -> str | None:
 JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> dict[str, Future]:
+    """The selected jobs, run side by side, with slices so small that even these tables have hot keys."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "20"}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "20"}):
-        assert_same_rows(JOBS[name](spark, data_dir), query(data_dir, expected_sql(JOBS[name])))
+def test_job_matches_its_sql(results, data_dir, name):
+    assert_same_rows(results[name].result(), query(data_dir, expected_sql(JOBS[name])))
