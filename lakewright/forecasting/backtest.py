@@ -36,6 +36,7 @@ def forecast_rows(origins: DataFrame, kept: Sequence[str], grain: Grain = DAY) -
 
 
 def with_absolute_error(rows: DataFrame) -> DataFrame:
+    """Add ``absolute_error``, which is null for future periods."""
     return rows.withColumn("absolute_error", F.abs(F.col("actual") - F.col("prediction")))
 
 

@@ -21,6 +21,7 @@ FALLBACK_MODEL, FALLBACK_SEASON = "seasonal_naive", 7
 
 
 def solvers_named(*names: str) -> dict[str, Solver]:
+    """Some of the built-in solvers, by name."""
     return {name: SOLVERS[name] for name in names}
 
 

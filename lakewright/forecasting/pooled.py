@@ -60,15 +60,10 @@ def _feature_rows(origins: DataFrame, keys: Sequence[str], horizon: int) -> Data
 
     table = F.col("_described.table")
     width = (F.size(table) / horizon).cast("int")
-    steps = F.transform(
-        F.sequence(F.lit(0), F.lit(horizon - 1)), lambda step: F.struct(
-            F.slice(table, step * width + 1, width).alias("features")
-        )
-    )
-    described = origins.withColumn("_described", describe("values"))
-    return forecast_rows(
-        described.withColumns({"scale": F.col("_described.scale"), "forecast": steps}), [*keys, "scale"]
-    )
+    starts = F.sequence(F.lit(1), F.size(table), width)
+    steps = F.transform(starts, lambda start: F.struct(F.slice(table, start, width).alias("features")))
+    described = origins.withColumn("_described", describe("values")).withColumn("scale", F.col("_described.scale"))
+    return forecast_rows(described.withColumn("forecast", steps), [*keys, "scale"])
 
 
 def _weighted_sum(coefficients: Sequence[float]) -> Column:

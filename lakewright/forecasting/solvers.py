@@ -13,14 +13,17 @@ _SEASON_RATES = (0.0, 0.1, 0.3)
 
 
 def naive(history: np.ndarray, season: int, horizon: int) -> np.ndarray:
+    """Repeat the last value."""
     return np.full(horizon, history[-1])
 
 
 def drift(history: np.ndarray, season: int, horizon: int) -> np.ndarray:
+    """Continue the line from the first value to the last."""
     return history[-1] + np.diff(history).mean() * np.arange(1, horizon + 1)
 
 
 def seasonal_naive(history: np.ndarray, season: int, horizon: int) -> np.ndarray:
+    """Repeat the last season."""
     return np.resize(history[-season:], horizon)
 
 

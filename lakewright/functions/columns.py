@@ -40,6 +40,7 @@ def sum_of(terms: Iterable[Column]) -> Column:
 
 
 def all_present(*values: ColumnOrName) -> Column:
+    """Whether none of the values is null."""
     return all_of(column.isNotNull() for column in as_columns(values))
 
 

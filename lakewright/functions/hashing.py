@@ -11,6 +11,7 @@ from lakewright.functions.columns import ColumnOrName, as_columns
 
 
 def seeded_hash(seed: int | str, *identity: ColumnOrName) -> Column:
+    """64 bits that only the seed and the identity decide."""
     return F.xxhash64(F.lit(seed), *as_columns(identity))
 
 

@@ -28,6 +28,7 @@ TAG_STYLE = PairStyle("<START_Q>", "<END_Q><START_A>", "<END_A>")
 
 
 def instruct_style(system_message: str) -> PairStyle:
+    """The layout for instruction-tuned models, which opens with a system message."""
     return PairStyle(f"<s>[INST] <<SYS>>\n{system_message}<</SYS>>\nText: ", " [/INST]\nOutput: ", " </s>")
 
 

@@ -34,6 +34,7 @@ def strip_tags(text: ColumnOrName) -> Column:
 
 
 def trim_white_space(text: ColumnOrName) -> Column:
+    """Remove ASCII white space from both ends."""
     return F.btrim(as_column(text), F.lit(ASCII_WHITE_SPACE))
 
 

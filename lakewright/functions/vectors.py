@@ -14,10 +14,12 @@ def is_vector(values: ColumnOrName, size: int | None = None) -> Column:
 
 
 def vector_or_null(values: ColumnOrName, size: int | None = None) -> Column:
+    """The list if it passes :func:`is_vector`, else null."""
     return F.when(is_vector(values, size), as_column(values))
 
 
 def is_nonzero(vector: ColumnOrName) -> Column:
+    """Whether any element differs from 0."""
     vector = as_column(vector)
     return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
 
@@ -62,6 +64,7 @@ def mean_pool(vectors: ColumnOrName, mask: ColumnOrName | None = None) -> Column
 
 
 def truncate_vector(vector: ColumnOrName, size: int) -> Column:
+    """The first ``size`` elements, not normalised again."""
     return F.slice(as_column(vector), 1, size)
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.columns import finite_or, sum_of
 from lakewright.functions.vectors import dot
-from lakewright.operators.aggregates import top_rows
 from lakewright.operators.checks import assert_empty, require
 from lakewright.operators.profiling import per_column
 from lakewright.operators.scaling import Standardiser
@@ -40,6 +39,8 @@ def _with_terms(df: DataFrame, scaler: Standardiser) -> DataFrame:
 
 @dataclass(frozen=True)
 class AdditiveModel:
+    """The slope of every piece of every feature's curve, and the pieces' means over train."""
+
     scaler: Standardiser
     weights: np.ndarray
     intercept: float
@@ -87,8 +88,9 @@ def assert_additive(contributions: DataFrame, row_id: str, tolerance: float = 0.
     assert_empty(gaps.where(F.abs("gap") > tolerance), "contributions do not add up to the margin")
 
 
-def attribution_summary(contributions: DataFrame, top: int = 5, max_features: int = 1_000) -> DataFrame:
-    """The features by falling ``mean_absolute`` contribution, with the first few marked ``is_top``."""
+def attribution_summary(contributions: DataFrame, top: int = 5) -> DataFrame:
+    """Every feature's ``mean_absolute`` contribution and ``feature_rank``, with the first few marked ``is_top``."""
     means = contributions.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_absolute"))
-    ranked = top_rows(means, [], [F.desc("mean_absolute"), "feature"], max_features, "feature_rank")
+    ranking = means.agg(F.sort_array(F.collect_list(F.struct("mean_absolute", "feature")), asc=False).alias("features"))
+    ranked = ranking.select(F.posexplode("features")).select("col.*", (F.col("pos") + 1).alias("feature_rank"))
     return ranked.withColumn("is_top", F.col("feature_rank") <= top)

@@ -67,7 +67,8 @@ class FeaturePacker:
             "nominal": [{"idx": index, "num_vals": TREE_CATEGORIES} for index in range(len(self.texts))],
             "numeric": [{"idx": len(self.texts) + index} for index in range(len(self.numbers))],
         }
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.texts) + len(self.numbers)}}
+        present = {kind: entries for kind, entries in attributes.items() if entries}
+        metadata = {"ml_attr": {"attrs": present, "num_attrs": len(self.texts) + len(self.numbers)}}
         vector = array_to_vector(F.concat(categories.cast("array<float>"), "x_cont"))
         return self.pack(df).select("*", vector.alias("features", metadata=metadata)).drop("x_cat", "x_cont")
 

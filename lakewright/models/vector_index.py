@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.hashing import uniform
 from lakewright.models import search
 from lakewright.models.arrays import to_lists, to_matrix
-from lakewright.models.centres import fit_centres, in_steps, nearest_centre
+from lakewright.models.centres import fit_centres, in_steps
 from lakewright.operators.ordered import ordered_scan, position
 from lakewright.storage.filesystem import load_arrays, save_arrays
 from lakewright.storage.scratch import materialize
@@ -24,28 +25,35 @@ from lakewright.storage.tables import read_folder, write_folder
 
 # Bounds the centres and the per-cell counts, which are broadcast.
 MAX_CELLS = 65_536
+
+# About how many vectors are searched exactly to choose the number of probes.
 TRIAL_QUERIES = 400
 
 
-def _best_cells(points: np.ndarray, centres: np.ndarray, probes: int) -> np.ndarray:
+def _home_cells(points: np.ndarray, centres: np.ndarray) -> pa.Array:
+    halves = (centres**2).sum(axis=1) / 2
+    runs = [(run @ centres.T - halves).argmax(axis=1) for run in in_steps(points, centres)]
+    return pa.array(np.concatenate(runs), pa.int32())
+
+
+def _best_cells(points: np.ndarray, centres: np.ndarray, probes: int) -> pa.Array:
     runs = [np.argpartition(-run @ centres.T, probes - 1, axis=1)[:, :probes] for run in in_steps(points, centres)]
-    return np.concatenate(runs).astype(np.int32)
+    return to_lists(np.concatenate(runs).astype(np.int32))
+
+
+def _probes_needed(entries: DataFrame, trial: DataFrame, centres: Broadcast, k: int, recall: float) -> int:
+    """How many cells the ``trial`` queries must search to meet the share ``recall`` of their true neighbours."""
 
+    @F.arrow_udf("long")
+    def cell_rank(vectors: pa.Array, cells: pa.Array) -> pa.Array:
+        all_scores = (centres.value @ query for query in to_matrix(vectors))
+        return pa.array([(scores >= scores[cell]).sum() for scores, cell in zip(all_scores, cells.to_numpy())])
 
-def _probes_needed(entries: DataFrame, rows: int, centres: np.ndarray, k: int, recall: float, seed: int) -> int:
-    """How many cells a query must search to meet the share ``recall`` of its true neighbours."""
-    trial = entries.where(uniform(seed, "id") < TRIAL_QUERIES / rows)
     truth = search.topk_exact(trial, entries.where(F.col("copy_number") <= k + 1), k, "inner_product", skip_self=True)
-    located = entries.select(F.col("id").alias("neighbour_id"), "cell").join(F.broadcast(truth), "neighbour_id")
-    found = located.join(F.broadcast(trial.select("id", "vector")), "id").select("vector", "cell").toArrow()
-    if not found.num_rows:
-        return len(centres)
-    runs = in_steps(np.column_stack([to_matrix(found["vector"]), found["cell"].to_numpy()]), centres)
-    ranks = []
-    for run in runs:
-        scores = run[:, :-1] @ centres.T
-        ranks.append((scores >= np.take_along_axis(scores, run[:, -1:].astype(int), axis=1)).sum(axis=1))
-    return int(np.quantile(np.concatenate(ranks), recall, method="higher"))
+    wanted = F.broadcast(truth.join(F.broadcast(trial.select("id", "vector")), "id"))
+    located = entries.select(F.col("id").alias("neighbour_id"), "cell").join(wanted, "neighbour_id")
+    ranks = located.select(cell_rank("vector", "cell").alias("rank"))
+    return ranks.agg(F.ceil(F.percentile("rank", recall))).first()[0] or len(centres.value)
 
 
 @dataclass(frozen=True)
@@ -72,12 +80,12 @@ class VectorIndex:
 
         @F.arrow_udf("int")
         def cell_of(batch: pa.Array) -> pa.Array:
-            return pa.array(nearest_centre(to_matrix(batch), shared.value))
+            return _home_cells(to_matrix(batch), shared.value)
 
-        entries = write_folder(
-            numbered.withColumn("cell", cell_of("vector")).sortWithinPartitions("cell"), f"{folder}/entries"
-        )
-        probes = _probes_needed(entries, rows, centres, k, recall, seed) if rows else 0
+        filed = numbered.withColumn("cell", cell_of("vector")).sortWithinPartitions("cell")
+        entries = write_folder(filed, f"{folder}/entries")
+        trial = entries.where(uniform(seed, "id") * rows < TRIAL_QUERIES)
+        probes = _probes_needed(entries, trial, shared, k, recall)
         save_arrays(spark, f"{folder}/centres.npz", {"centres": centres, "probes": np.array(probes)})
 
     @classmethod
@@ -90,16 +98,15 @@ class VectorIndex:
 
         @F.arrow_udf("array<int>")
         def best_cells(batch: pa.Array) -> pa.Array:
-            return to_lists(_best_cells(to_matrix(batch), shared.value, probes))
+            return _best_cells(to_matrix(batch), shared.value, probes)
 
         return best_cells("vector") if probes else F.array().cast("array<int>")
 
     def search(self, queries: DataFrame, k: int = 10, skip_self: bool = False, probes: int | None = None) -> DataFrame:
         """Each query's ``k`` best neighbours, with their true inner product as ``score``."""
         probes = min(probes or self.probes, len(self.centres))
-        routed = materialize(
-            queries.select(F.col("id").cast("long"), "vector", self._cells_to_probe(probes).alias("cell"))
-        )
+        cells = self._cells_to_probe(probes).alias("cell")
+        routed = materialize(queries.select(F.col("id").cast("long"), "vector", cells))
         asking = routed.withColumn("cell", F.explode("cell"))
         offered = self.entries.where(F.col("copy_number") <= k + skip_self).withColumn("id", F.col("id").cast("long"))
 

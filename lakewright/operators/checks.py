@@ -13,6 +13,7 @@ class DataCheckError(ValueError):
 
 
 def require(condition: bool, message: str) -> None:
+    """Fail with a :class:`DataCheckError` unless the condition holds."""
     if not condition:
         raise DataCheckError(message)
 
@@ -24,6 +25,7 @@ def assert_empty(offenders: DataFrame, message: str) -> None:
 
 
 def assert_unique(df: DataFrame, keys: Sequence[str]) -> None:
+    """Fail if two rows are equal in ``keys``, nulls counting as equal."""
     repeated = df.groupBy(*as_columns(keys)).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
     assert_empty(repeated, f"a value of ({', '.join(keys)}) occurs more than once")
 

@@ -85,6 +85,7 @@ class CategoryCodes:
 
 
 def assert_no_padding_code(df: DataFrame, code_columns: Sequence[str]) -> None:
+    """Fail if a real category has the code that models read as padding."""
     is_padding = any_of(or_else(name, 0) == 0 for name in code_columns)
     assert_empty(df.where(is_padding).select(*code_columns), "a category has the padding code 0")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import as_column, as_columns, or_else
 from lakewright.functions.times import date_key
 from lakewright.operators.checks import assert_unique
-from lakewright.operators.joins import lookup
+from lakewright.operators.joins import join_on, lookup
 from lakewright.operators.numbering import assign_surrogate_keys
 from lakewright.operators.ordered import OrderedGroups, differs_from_previous, following, ordered_scan
 from lakewright.operators.reshape import apply_drift, union_all
@@ -45,7 +45,7 @@ def versions_of_snapshots(
     """Keep the snapshots whose attributes differ from the one before; each expires on the next one's day."""
     groups = OrderedGroups.of(snapshots, keys, [seen_at, tiebreak])
     changed = differs_from_previous(F.struct(*as_columns(attributes)), first=True)
-    starts = groups.scan(snapshots, {"_starts": changed}, drop_copies=True).where("_starts")
+    starts = groups.scan(snapshots, {"_starts": changed}, drop_copies=True, scan_follows=True).where("_starts")
     versions = groups.scan(starts, {"_next": following(seen_at)})
     return versions.withColumns(version_columns(date_key(seen_at), date_key("_next"))).drop("_starts", "_next")
 
@@ -112,7 +112,9 @@ def scd2_merge(
     target = apply_drift(target, changes.schema)
     current = target.where(F.col("current_version") == 1)
     is_open = (F.col("effective_date") <= day) & (F.lit(True) if only_where is None else only_where)
-    classified = pending_changes(current, changes, keys, columns.attributes(changes), may_change=is_open)
+    # A small change set is broadcast here, and the rest of the table is never shuffled.
+    touched = join_on(current, changes.select(*as_columns(keys)), keys, "left_semi")
+    classified = pending_changes(touched, changes, keys, columns.attributes(changes), may_change=is_open)
     changed, last_key, _ = side_by_side(
         changes.sparkSession,
         lambda: materialize(classified.where(F.col("change_kind") != "unchanged").drop("changed_columns")),

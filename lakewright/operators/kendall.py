@@ -29,11 +29,9 @@ def _ranked_cells(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFra
     points = df.where(all_present(number(x), number(y))).select(*keys, F.col(x).alias("x"), F.col(y).alias("y"))
     cells = materialize(points.groupBy(*keys, "x", "y").agg(F.count("*").alias("rows")))
     groups = OrderedGroups.of(cells, keys, ["x", "y"])
+    marked = groups.scan(cells, {"rises": differs_from_previous("x")}, scan_follows=True)
     rises = F.col("rises").cast("long")
-    ranked = groups.scan(
-        groups.scan(cells, {"rises": differs_from_previous("x")}),
-        {"rank": running_sum(rises), "top_rank": group_sum(rises)},
-    )
+    ranked = groups.scan(marked, {"rank": running_sum(rises), "top_rank": group_sum(rises)})
     return materialize(ranked.drop("x", "rises"))
 
 

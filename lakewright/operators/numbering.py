@@ -12,32 +12,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import as_columns
-from lakewright.functions.hashing import bucket, seeded_hash
+from lakewright.functions.hashing import bucket
 from lakewright.operators.ordered import MAX_SLICES, SLICES_PER_TASK, OrderedGroups
 from lakewright.session import task_count
 
 
-def _number_by_bucket(df: DataFrame, buckets: Column, order: Sequence[Column], name: str, first: int) -> DataFrame:
-    df = df.withColumn("_bucket", buckets.cast("int"))
+def _number_by_bucket(df: DataFrame, order: Sequence[Column], name: str, first: int, ordered_output: bool) -> DataFrame:
     sizes = dict(df.groupBy("_bucket").count().collect())
     counts = [sizes.get(index, 0) for index in range(max(sizes, default=0))]
-    offsets = F.lit(np.array(list(accumulate(counts, initial=first - 1)), dtype=np.int64))
+    offsets = np.array(list(accumulate(counts, initial=first - 1)), dtype=np.int64)
+    df = df.repartitionById(len(offsets), "_bucket") if ordered_output else df
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return df.withColumn(name, F.get(offsets, "_bucket") + place).drop("_bucket")
+    return df.withColumn(name, F.get(F.lit(offsets), "_bucket") + place).drop("_bucket")
 
 
 def number_in_order(df: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number the rows in ascending ``order``, which must tell them apart."""
-    return _number_by_bucket(df, OrderedGroups.of(df, [], order).slice_number(), as_columns(order), name, first)
+    bucketed = df.withColumn("_bucket", OrderedGroups.of(df, [], order).slice_number())
+    return _number_by_bucket(bucketed, as_columns(order), name, first, ordered_output=False)
 
 
-def number_shuffled(df: DataFrame, identity: Sequence[str], name: str, seed: int, first: int = 1) -> DataFrame:
-    """Number the rows in a pseudo-random order that only ``identity`` and ``seed`` decide."""
-    buckets = min(SLICES_PER_TASK * task_count(df.sparkSession), MAX_SLICES)
+def number_shuffled(
+    df: DataFrame, identity: Sequence[str], name: str, seed: int, first: int = 1, ordered_output: bool = False
+) -> DataFrame:
+    """Number the rows in a pseudo-random order that only ``identity`` and ``seed`` decide.
+
+    With ``ordered_output`` the partitions come in that order too, so they can be written without a sort.
+    """
+    buckets = min(task_count(df.sparkSession) * (1 if ordered_output else SLICES_PER_TASK), MAX_SLICES)
     # Buckets are ranges of the draw, so the order does not depend on how many there are.
     draw = bucket(2**40, seed, *identity)
-    order = [draw, seeded_hash(seed, *identity), *as_columns(identity)]
-    return _number_by_bucket(df, F.shiftright(draw * buckets, 40), order, name, first)
+    bucketed = df.withColumn("_bucket", F.shiftright(draw * buckets, 40).cast("int"))
+    return _number_by_bucket(bucketed, [draw, *as_columns(identity)], name, first, ordered_output)
 
 
 def assign_surrogate_keys(df: DataFrame, identity: Sequence[str], name: str, existing_max: int = 0) -> DataFrame:

@@ -129,6 +129,7 @@ def group_sum(value: ColumnOrName) -> Measure:
 
 
 def group_size() -> Measure:
+    """The number of rows in the whole group."""
     return group_sum(F.lit(1))
 
 
@@ -234,11 +235,16 @@ class OrderedGroups:
 
         return F.aggregate(strides, F.lit(0), advance)
 
-    def scan(self, df: DataFrame, measures: dict[str, Measure], drop_copies: bool = False) -> DataFrame:
-        """Add a column per measure. ``drop_copies`` keeps one of the rows equal in keys and order."""
+    def scan(
+        self, df: DataFrame, measures: dict[str, Measure], drop_copies: bool = False, scan_follows: bool = False
+    ) -> DataFrame:
+        """Add a column per measure. ``drop_copies`` keeps one of the rows equal in keys and order.
+
+        With ``scan_follows`` the rows keep their slices, so the next scan of these groups needs no shuffle.
+        """
         sliced = bool(self.cuts) or not self.keys
         partition = [*self.keys, _SLICE] if sliced else list(self.keys)
-        if sliced:
+        if sliced and _SLICE not in df.columns:
             df = df.withColumn(_SLICE, F.when(self._is_hot(), self.slice_number()).otherwise(0))
         if drop_copies:
             # Unless copies are so many that they must shrink first, one shuffle serves both steps.
@@ -255,7 +261,8 @@ class OrderedGroups:
             result = join_on(result, F.broadcast(carries), partition, "left")
             values = {name: measures[name].combine(value, F.col(carried[name])) for name, value in values.items()}
         result = result.withColumns({name: measures[name].finish(value) for name, value in values.items()})
-        return result.drop(_SLICE, *inside.values(), *carried.values())
+        result = result.drop(*inside.values(), *carried.values())
+        return result if scan_follows else result.drop(_SLICE)
 
     def _carries(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each hot slice takes over from the rest of its key: at most two rows per cut."""

@@ -58,6 +58,7 @@ def trim_long_strings(df: DataFrame, limit: int = TEXT_LIMIT) -> DataFrame:
 
 
 def null_sentinels(df: DataFrame, columns: Sequence[str], sentinel: str = MISSING) -> DataFrame:
+    """Turn the text that stands for a missing value into null."""
     texts = [name for name in text_columns(df) if name in columns]
     return df.withColumns({name: F.nullif(as_column(name), F.lit(sentinel)) for name in texts})
 

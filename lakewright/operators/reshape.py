@@ -90,6 +90,7 @@ class Drift(NamedTuple):
 
 
 def schema_drift(source: StructType, target: StructType) -> Drift:
+    """Compare two schemas by column name, ignoring case as Spark does."""
     known = {field.name.lower(): field.dataType.simpleString() for field in target}
     shared = [field for field in source if field.name.lower() in known]
     return Drift(

@@ -120,7 +120,7 @@ def chain_events(df: DataFrame, groups: OrderedGroups, gap: timedelta) -> DataFr
     The first order column of ``groups`` is the time of the event.
     """
     time = F.col(groups.order[0])
-    linked = groups.scan(df, {"_before": previous(time), "_after": following(time)})
+    linked = groups.scan(df, {"_before": previous(time), "_after": following(time)}, scan_follows=True)
     joins_previous = or_else(time - F.col("_before") <= F.lit(gap), False)
     joins_next = or_else(F.col("_after") - time <= F.lit(gap), False)
     numbered = groups.scan(linked, {"chain_number": running_sum((~joins_previous).cast("int"))})

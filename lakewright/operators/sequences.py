@@ -99,6 +99,7 @@ def pad_sequences(steps: DataFrame, length: int, carried: Sequence[str], fills:
 
 
 def assert_padded(padded: DataFrame, keys: Sequence[str], length: int) -> None:
+    """Fail unless every sequence has ``length`` rows and at least one real one."""
     sizes = padded.groupBy(*keys).agg(F.count("*").alias("steps"), F.count_if("mask").alias("real_steps"))
     is_wrong = (F.col("steps") != length) | (F.col("real_steps") == 0)
     assert_empty(sizes.where(is_wrong), f"a sequence is all padding or does not have {length} steps")

@@ -133,10 +133,12 @@ def guerrero_powers(series: DataFrame, keys: Sequence[str], block: int = 2) -> D
 
 
 def boxcox(value: ColumnOrName, power: ColumnOrName = "boxcox_lambda") -> Column:
+    """(value ** power - 1) / power, or the logarithm for a power of 0."""
     value, power = as_column(value), as_column(power)
     return F.when(power == 0, F.log(value)).otherwise((F.pow(value, power) - 1) / power)
 
 
 def inverse_boxcox(transformed: ColumnOrName, power: ColumnOrName = "boxcox_lambda") -> Column:
+    """Bring a :func:`boxcox` value, or a forecast of one, back to the series' own scale."""
     transformed, power = as_column(transformed), as_column(power)
     return F.when(power == 0, F.exp(transformed)).otherwise(F.pow(transformed * power + 1, 1 / power))

@@ -155,8 +155,6 @@ def chat_task_corpus(
         materialize(once), (F.col("review_score") == TOP_SCORE).cast("int").cast("string"), system_messages
     )
     identity = ["ticket_id", "rev", "task"]
-    numbered = number_shuffled(chats.select(*identity, "messages"), identity, "shuffle_position", seed)
-    corpus = numbered.orderBy("shuffle_position").select(
-        *identity, "messages", style.render("messages").alias("chat_text"), "shuffle_position"
-    )
+    numbered = number_shuffled(chats, identity, "shuffle_position", seed, ordered_output=True)
+    corpus = numbered.select(*identity, "messages", style.render("messages").alias("chat_text"), "shuffle_position")
     return publish(corpus, output or scratch_folder(spark, "chat-corpus"))

@@ -21,6 +21,7 @@ PHRASE_TOKENS = 55
 
 
 def profile_technicians(tickets: DataFrame) -> DataFrame:
+    """One row per technician, over the given tickets."""
     means = {"mean_agility": "ticket_agility", "mean_minutes": "minutes_in_production"}
     return worker_profile(tickets, "technician", means, topic="fault_code", action="repair_actions")
 

@@ -58,7 +58,7 @@ def _record_tokens() -> Column:
     return network.hashed_tokens(fields).alias("tokens")
 
 
-def _contrastive_examples(pairs: DataFrame, states: DataFrame) -> DataFrame:
+def tokenised_pairs(pairs: DataFrame, states: DataFrame) -> DataFrame:
     """Per pair with a query, a positive and a negative that are not empty: the token sequences of its ``members``."""
     members = member_records(pairs, spell_records(states, _record_tokens())).where(F.size("records") > 0)
     lists = {"kinds": "kind", "members": F.col("records.tokens")}
@@ -79,7 +79,7 @@ def contrastive_spell_encoder(
     is_train = F.col("test_split") == "train"
     examples, draws = side_by_side(
         spark,
-        lambda: stage(_contrastive_examples(pairs, states), "examples"),
+        lambda: stage(tokenised_pairs(pairs, states), "examples"),
         lambda: stage(curriculum_sample(pairs.where(is_train), "curriculum", "pair_id", epochs, seed), "draws"),
     )
     weights, losses = network.initial_weights(seed), []

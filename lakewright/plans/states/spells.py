@@ -19,6 +19,7 @@ MAX_OFFENDER_SPELL = 23
 
 
 def spell_records(states: DataFrame, *columns: str | Column) -> DataFrame:
+    """The records that belong to a spell, copies included, with their order and the given columns."""
     return states.where(all_present(*SPELL)).select(*SPELL, *RECORD_ORDER, *columns)
 
 

@@ -51,6 +51,7 @@ HORIZON_GRID = ModelGrid(
 
 
 def project_table(output: str, project: str) -> str:
+    """The path of a project's own table under ``output``."""
     return f"{output}/project-{quote(project, safe='')}"
 
 

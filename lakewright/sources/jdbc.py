@@ -105,6 +105,8 @@ def replace_table(df: DataFrame, warehouse: Warehouse, table: str) -> int:
 
 
 class LoadResult(NamedTuple):
+    """How many rows a table received, or the error of its last attempt."""
+
     table: str
     attempts: int
     rows: int | None = None

@@ -12,6 +12,7 @@ from lakewright.functions.columns import as_columns
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

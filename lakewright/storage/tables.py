@@ -99,4 +99,5 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def latest_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds the newest version of a saved model or export."""
     return VersionedFolder(spark, path).latest()

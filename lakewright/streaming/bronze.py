@@ -55,4 +55,5 @@ def stream_bronze(
 
 
 def read_bronze(spark: SparkSession, table: str) -> DataFrame:
+    """All lines that :func:`stream_bronze` has appended to the table."""
     return BatchLog(spark, table).read().drop("_batch")

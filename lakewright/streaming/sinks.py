@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakewright.operators.aggregates import latest_per_key
-from lakewright.storage.tables import VersionedFolder, write_folder
+from lakewright.storage.sinks import evenly_sized
+from lakewright.storage.tables import VersionedFolder, read_folder, write_folder
 
 STREAM_SETTINGS = {
     # State is kept on disk and saved as a log of changes, so it may outgrow the executors' memory.
@@ -60,24 +61,51 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = VersionedFolder(spark, path)
+        self._batches = VersionedFolder(spark, path)
+        self._folded = VersionedFolder(spark, f"{path}/folded")
+
+    def _parts(self) -> dict[int, str]:
+        """The folders that make up the table, each under the number of its last batch."""
+        parts = dict(list(self._folded.versions().items())[-1:])
+        through = max(parts, default=-1)
+        return parts | {batch: folder for batch, folder in self._batches.versions().items() if batch > through}
+
+    def _read(self, parts: dict[int, str]) -> DataFrame:
+        if not parts:
+            raise FileNotFoundError(f"no batch has reached {self._batches.path} yet")
+        return self.spark.read.schema(read_folder(self.spark, parts[max(parts)]).schema).parquet(*parts.values())
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        if batch in self._folder.versions():
+        if batch <= max(self._parts(), default=-1):
             # A stateful stream saves its state only as the rows pass through.
             rows.write.save(format="noop", mode="append")
             return
-        with self._folder.new_version(batch) as folder:
+        with self._batches.new_version(batch) as folder:
             write_folder(rows.withColumn("_batch", F.lit(batch).cast("long")), folder)
 
     def schema(self) -> StructType | None:
         """The columns of the newest batch; None before the first."""
-        return self._folder.read().schema if self._folder.versions() else None
+        parts = self._parts()
+        return read_folder(self.spark, parts[max(parts)]).schema if parts else None
 
     def read(self) -> DataFrame:
         """The rows of all batches with their ``_batch``. Old rows read null in columns that came later."""
-        return self.spark.read.schema(self._folder.read().schema).parquet(*self._folder.versions().values())
+        return self._read(self._parts())
 
     def read_latest(self, keys: Sequence[str]) -> DataFrame:
         """For a log of updates: each key's newest row."""
         return latest_per_key(self.read(), keys, ["_batch"]).drop("_batch")
+
+    def fold(self, keys: Sequence[str] = ()) -> list[str]:
+        """Rewrite the batches so far as one compact folder; with ``keys``, only each key's newest row.
+
+        The stream may keep running. Returns the folders that a retention rule may now remove.
+        """
+        parts = self._parts()
+        rows = latest_per_key(self._read(parts), keys, ["_batch"]) if keys else evenly_sized(self._read(parts))
+        through = max(parts)
+        if through not in self._folded.versions():
+            with self._folded.new_version(through) as folder:
+                write_folder(rows, folder)
+        folded = [folder for batch, folder in self._batches.versions().items() if batch <= through]
+        return folded + self._folded.superseded()

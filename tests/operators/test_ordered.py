@@ -77,6 +77,17 @@ def test_without_hot_keys_the_plan_is_one_window(spark):
     assert "Join" not in plan_of(ordered_scan(rows, ["key"], ["id"], {"step": ordered.position()}))
 
 
+def test_a_following_scan_reuses_the_shuffle(events, tiny_slices):
+    groups = OrderedGroups.of(events, ["key"], ORDER)
+
+    def two_scans(scan_follows):
+        first = groups.scan(events, {"step": ordered.position()}, scan_follows=scan_follows)
+        return groups.scan(first, {"total": ordered.running_sum("step")})
+
+    assert_same_rows(two_scans(True), two_scans(False))
+    assert plan_of(two_scans(True)).count(") Exchange") < plan_of(two_scans(False)).count(") Exchange")
+
+
 def test_empty_input(events):
     assert ordered_scan(events.limit(0), ["key"], ORDER, {"step": ordered.position()}).count() == 0
     assert numbering.number_in_order(events.limit(0), ORDER, "number").count() == 0

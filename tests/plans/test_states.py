@@ -3,8 +3,11 @@ import json
 import numpy as np
 import pandas as pd
 
+from lakewright.models import sequence_encoder as network
+from lakewright.models.training import mean_loss
 from lakewright.plans.states import encoders, records, sequences, spells
 from lakewright.plans.states.expected_sql import REPEAT_OFFENDER_PREFIXES_SQL
+from lakewright.sources.scans import load_table
 from tests.support import assert_same_rows, assert_shares, query, rows_of
 
 
@@ -86,12 +89,19 @@ def test_autoencoder_rebuilds_held_out_machines(spark, data_dir, tmp_path):
     assert np.isfinite(matrix).all() and len(np.unique(matrix, axis=0)) > 0.9 * len(matrix)
     report = saved_report(tmp_path)
     assert report["train_losses"] == sorted(report["train_losses"], reverse=True)
-    assert report["held_out_loss"] < 0.6 * np.log(64)
+    # A decoder that ignored the vector could do no better than the entropy of the tokens.
+    steps = pd.read_parquet(next(tmp_path.glob("*/sequences"))).query("mask")
+    shares = [
+        (steps[name] % network.FIELD_TOKENS).value_counts(normalize=True) for name in sequences.STATE_CODES.values()
+    ]
+    assert report["held_out_loss"] < 0.9 * np.mean([-(share * np.log(share)).sum() for share in shares])
 
 
 def test_spell_encoder_finds_the_positive_of_held_out_pairs(spark, data_dir, tmp_path):
     vectors = encoders.contrastive_spell_encoder(spark, data_dir, str(tmp_path)).toArrow()
     assert_same_rows(vectors.drop(["embedding"]), query(data_dir, REPEAT_OFFENDER_PREFIXES_SQL).drop(["record_ids"]))
     np.testing.assert_allclose(np.linalg.norm(vectors["embedding"].to_pylist(), axis=1), 1, rtol=1e-5)
-    # Guessing between the positive and even a single negative would cost ln 2.
-    assert saved_report(tmp_path)["held_out_loss"] < np.log(2)
+    pairs = load_table(spark, data_dir, "contrastive_pairs").where("test_split != 'train'")
+    held_out = encoders.tokenised_pairs(pairs, records.load_states(spark, data_dir))
+    untrained = mean_loss(held_out, network.initial_weights(42), network.contrastive_loss)
+    assert saved_report(tmp_path)["held_out_loss"] < min(untrained / 2, np.log(2))

@@ -54,6 +54,7 @@ def test_bronze_table_gains_columns_between_batches(spark, tmp_path):
     assert len(list(table.glob("*.done"))) == 2
 
     forget_last_commit(table)
+    assert len(BatchLog(spark, str(table)).fold()) == 2
     (drops / "tue_1.csv").write_text("new.one,A,a,source_file\n4,5,6,7\n")
     bronze = jobs.ingest_csv_folder(spark, str(drops.parent), str(table)).drop("source_file")
     assert rows_of(bronze, "partition_name", "a", "b", "A_", "new.one", "source_file_") == [
@@ -83,4 +84,8 @@ def test_a_batch_writes_only_the_windows_that_it_corrects(spark, frame, tmp_path
         peaks.follow(stream_table(spark, arrivals), lateness="2 days").awaitTermination()
     daily = peaks.read(spark).where("window_days = 1")
     assert rows_of(daily, "window_start", "peak", "row_count") == [(date(2023, 1, 18), 9, 1), (date(2023, 1, 20), 2, 2)]
-    assert BatchLog(spark, peaks.path).read().count() == 3 * 8
+    log, before = BatchLog(spark, peaks.path), rows_of(peaks.read(spark))
+    assert log.read().count() == 3 * 8
+
+    log.fold(["key", "window_days", "window_start"])
+    assert rows_of(peaks.read(spark)) == before and log.read().count() == len(before)
