@@ -187,6 +187,7 @@ class BoostedClassifier:
 
         Boosting ends when the validation loss stalls. The area under the precision-recall curve
         on ``valid`` then decides after which tree each model stops, and which setting wins.
+        Without validation rows, the first setting is kept with all its trees.
         """
         spark = train.sparkSession
         shared_folder(spark)
@@ -196,7 +197,7 @@ class BoostedClassifier:
         weights = (finite_or(weight, 1.0) if weight else F.lit(1.0)).alias("weight")
         target = _nominal(F.col(label), "label", 2)
         rows = _training_rows(packer.for_trees(both).select("features", target, weights, "is_valid"), seed)
-        columns = {"weightCol": "weight", "validationIndicatorCol": "is_valid"}
+        columns = {"weightCol": "weight"} | ({} if valid.isEmpty() else {"validationIndicatorCol": "is_valid"})
         defaults = {"maxIter": max_trees, "seed": seed, "minInstancesPerNode": 20, "validationTol": 0.005}
 
         def trial(setting: Mapping[str, object]) -> tuple[GBTClassificationModel, int, float | None]:

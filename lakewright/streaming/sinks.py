@@ -1,5 +1,6 @@
 """Stream sinks that take each batch exactly once."""
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 def checkpoint_of(table: str) -> str:
     return f"{table}/_checkpoint"
@@ -30,18 +33,19 @@ def _start(spark: SparkSession, writer: DataStreamWriter, table: str, every: str
     """Run a batch ``every`` interval, or, without one, work off what has arrived and stop.
 
     A stream copies the session's settings when it starts, so those that the caller has left
-    open are set for just that moment.
+    open are set for just that moment, and for one stream at a time.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     wanted = STREAM_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": every is not None}
-    added = [name for name in wanted if spark.conf.get(name, None) is None]
-    try:
-        for name in added:
-            spark.conf.set(name, wanted[name])
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint_of(table))
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+    with _STARTING:
+        added = [name for name in wanted if spark.conf.get(name, None) is None]
+        try:
+            for name in added:
+                spark.conf.set(name, wanted[name])
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint_of(table))
+        finally:
+            for name in added:
+                spark.conf.unset(name)
 
 
 def stream_append(stream: DataFrame, table: str, every: str | None = None) -> StreamingQuery:

@@ -20,8 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests are many short jobs, which end before the optimising compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with summer time shows up any job that relies on the session being in UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",
