@@ -51,8 +51,9 @@ class AdaptiveSets:
         Without a threshold there are no rows.
         """
         rows = self._ranked(df).withColumn("qhat", F.lit(threshold).cast("double")).where(F.col("qhat").isNotNull())
-        chosen = F.filter("_classes", lambda _, better: (better == 0) | (F.get("_mass", better) <= F.col("qhat")))
-        rows = rows.withColumn("prediction_set", chosen).drop("_classes", "_mass")
+        with_mass_before = F.slice(F.arrays_zip("_classes", "_mass"), 1, F.size(self.scores))
+        within = F.filter(with_mass_before, lambda entry, better: (better == 0) | (entry["_mass"] <= F.col("qhat")))
+        rows = rows.withColumn("prediction_set", within["_classes"]).drop("_classes", "_mass")
         return rows.withColumn("covered", F.array_contains("prediction_set", F.col(self.label)))
 
 

@@ -18,7 +18,8 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of every table in the folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
