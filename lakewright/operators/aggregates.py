@@ -9,8 +9,7 @@ from lakewright.functions.columns import ColumnOrName, all_present, as_column, a
 from lakewright.operators.joins import join_on, lookup
 from lakewright.operators.numbering import number_in_order
 from lakewright.operators.quantiles import exact
-
-MAX_BROADCAST_VALUES = 100_000
+from lakewright.operators.salting import MAX_BROADCAST_ROWS
 
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str) -> DataFrame:
@@ -82,7 +81,7 @@ def collapse_rare(
 ) -> DataFrame:
     """Replace the values that are rare in ``fit_on`` (by default in ``df`` itself). Null stays null."""
     frequent = frequent_values(df if fit_on is None else fit_on, column, minimum).withColumn("_frequent", F.lit(True))
-    if 1 / MAX_BROADCAST_VALUES <= minimum < 1:
+    if 1 / MAX_BROADCAST_ROWS <= minimum < 1:
         # No more than 1 / minimum values can reach that share.
         frequent = F.broadcast(frequent)
     value = as_column(column)

@@ -1,7 +1,7 @@
 """Category encoders: fitted on train, then applied alike to every split.
 
 A fitted mapping grows with the number of categories, so it stays a written table. Spark
-broadcasts it only while its measured size allows.
+broadcasts it only while its measured size allows; beyond that, hot categories are salted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +17,7 @@ from lakewright.operators.checks import assert_empty, require
 from lakewright.operators.joins import lookup
 from lakewright.operators.ordered import OrderedGroups, position
 from lakewright.operators.profiling import per_column
+from lakewright.operators.salting import salted_lookup
 from lakewright.storage.filesystem import load_json, save_json
 from lakewright.storage.scratch import materialize, scratch_folder, stage
 from lakewright.storage.tables import read_folder, write_folder
@@ -76,7 +77,7 @@ class CategoryCodes:
         for column, output in outputs.items():
             codes = self.of_column(column).select(F.col("value").alias("_value"), F.col("code").alias(output))
             df = df.withColumn("_value", or_else(as_column(column).cast("string"), self.null_label))
-            df = lookup(df, codes, ["_value"], {output: self.sizes[column] + 1})
+            df = salted_lookup(df, codes, ["_value"], {output: self.sizes[column] + 1}, table_rows=self.sizes[column])
         return df.drop("_value")
 
     def embedding_shapes(self) -> dict[str, tuple[int, int]]:
@@ -144,12 +145,13 @@ def count_target_encode(
     rows = F.count("*")
     target = F.when(rows >= min_rows, _smoothed(F.sum(label), rows, _label_mean(train, label), smoothing))
     fitted = stage(values.agg(rows.alias("ce"), target.cast("float").alias("te")), "targets")
+    fitted_rows = fitted.count()
     for name in categories:
         table = fitted.where(F.col("column_name") == name).drop("column_name").toDF(
             "_value", f"{name}_ce", f"{name}_te"
         )
         zeros = {f"{name}_ce": 0, f"{name}_te": F.lit(0).cast("float")}
-        df = lookup(df.withColumn("_value", value(name)), table, ["_value"], zeros)
+        df = salted_lookup(df.withColumn("_value", value(name)), table, ["_value"], zeros, table_rows=fitted_rows)
     return df.drop("_value")
 
 
@@ -173,7 +175,7 @@ def out_of_fold_target_encode(
     all_folds = Window.partitionBy(column)
     others = cells.withColumns({name: F.sum(name).over(all_folds) - F.col(name) for name in ("other_rows", "_total")})
     encoded = _smoothed(F.col("_total"), F.col("other_rows"), _label_mean(train, label), smoothing)
-    rows = lookup(rows, others, [column, "fold"], {"other_rows": 0, "_total": 0})
+    rows = salted_lookup(rows, others, [column, "fold"], {"other_rows": 0, "_total": 0}, scatter_by=identity)
     return rows.withColumn(f"{column}_te", encoded).drop("_total")
 
 

@@ -222,10 +222,12 @@ class OrderedGroups:
         return any(cut == next_cut for cut, next_cut in zip(self.cuts, self.cuts[1:]))
 
     def _is_hot(self) -> Column:
+        if not self.keys:
+            return F.lit(True)
         return _key_hash(self.keys).isin(sorted({cut["key_hash"] for cut in self.cuts}))
 
     def slice_number(self) -> Column:
-        """How many cuts lie at or before the row, found by binary search."""
+        """For a row of a hot key, how many cuts lie at or before it, found by binary search; else 0."""
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), self.cuts_type, _EXACT_TIMES)
         point = _point(self.keys, self.order)
         strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))] or [1])
@@ -233,7 +235,7 @@ class OrderedGroups:
         def advance(passed: Column, stride: Column) -> Column:
             return F.when(F.try_element_at(cuts, passed + stride) <= point, passed + stride).otherwise(passed)
 
-        return F.aggregate(strides, F.lit(0), advance)
+        return F.when(self._is_hot(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
 
     def scan(
         self, df: DataFrame, measures: dict[str, Measure], drop_copies: bool = False, scan_follows: bool = False
@@ -245,7 +247,7 @@ class OrderedGroups:
         sliced = bool(self.cuts) or not self.keys
         partition = [*self.keys, _SLICE] if sliced else list(self.keys)
         if sliced and _SLICE not in df.columns:
-            df = df.withColumn(_SLICE, F.when(self._is_hot(), self.slice_number()).otherwise(0))
+            df = df.withColumn(_SLICE, self.slice_number())
         if drop_copies:
             # Unless copies are so many that they must shrink first, one shuffle serves both steps.
             df = df if self.has_hot_ties else df.repartition(*as_columns(partition))

@@ -18,6 +18,9 @@ def deal_out(df: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores. A large scan is left alone."""
+    """Give every core a share of a scan with few splits, whose rows may all sit in one row group.
+
+    A scan of two splits per core or more is left alone.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan

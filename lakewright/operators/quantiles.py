@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import or_else
-from lakewright.operators.joins import lookup
 from lakewright.operators.ordered import group_sum, ordered_scan, running_sum
+from lakewright.operators.salting import salted_lookup
 from lakewright.storage.scratch import materialize
 
 # Turns a group's number of values into a zero-based place among the sorted values.
@@ -77,4 +77,5 @@ def group_size_quantile(df: DataFrame, keys: Sequence[str], share: float) -> int
 def join_with_median_default(df: DataFrame, table: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Look ``value`` up by key. Rows that are not ``seen`` in the table get its median."""
     median = F.lit(table_quantile(table, value, 0.5)).cast("double")
-    return lookup(df, table, keys).withColumns({"seen": F.col(value).isNotNull(), value: or_else(value, median)})
+    joined = salted_lookup(df, table, keys)
+    return joined.withColumns({"seen": F.col(value).isNotNull(), value: or_else(value, median)})

@@ -20,6 +20,7 @@ from lakewright.operators.ordered import (
     running_sum_with_ties,
 )
 from lakewright.operators.reshape import union_all
+from lakewright.operators.salting import salted_lookup
 from lakewright.operators.sequences import collect_in_order
 from lakewright.storage.scratch import materialize
 
@@ -30,7 +31,8 @@ def salted_cumsum(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     if not groups.has_hot_ties:
         return groups.scan(df, {name: running_sum_with_ties(value)})
     instants = materialize(df.groupBy(*keys, *order).agg(F.sum(value).alias(name)))
-    return lookup(df, ordered_scan(instants, keys, order, {name: running_sum(name)}), [*keys, *order], nulls_match=True)
+    totals = ordered_scan(instants, keys, order, {name: running_sum(name)})
+    return salted_lookup(df, totals, [*keys, *order], nulls_match=True)
 
 
 def _added_up(state: DataFrame, saved: DataFrame | None, keys: Sequence[str]) -> DataFrame:

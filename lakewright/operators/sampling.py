@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.columns import ColumnOrName, mapped
 from lakewright.functions.hashing import bucket, seeded_hash, uniform
-from lakewright.operators.joins import join_on, lookup
+from lakewright.operators.joins import join_on
 from lakewright.operators.ordered import OrderedGroups, position
+from lakewright.operators.salting import salted_lookup
 from lakewright.operators.sequences import cross_spine
 
 
@@ -92,7 +93,7 @@ def group_split(
     if always_train is None:
         return df.withColumn("split", drawn)
     pinned = df.where(always_train).select(group).distinct().withColumn("split", F.lit("train"))
-    return lookup(df, pinned, [group], {"split": drawn}, nulls_match=True)
+    return salted_lookup(df, pinned, [group], {"split": drawn}, nulls_match=True)
 
 
 def curriculum_ratios(progress: Fraction) -> dict[str, Fraction]:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import ColumnOrName, all_of, as_column
 from lakewright.operators.aggregates import top_rows
 from lakewright.operators.checks import assert_empty
-from lakewright.operators.joins import join_on, lookup
-from lakewright.operators.ordered import OrderedGroups, group_size, group_sum, ordered_scan, position
+from lakewright.operators.joins import join_on
+from lakewright.operators.ordered import group_size, group_sum, ordered_scan, position
+from lakewright.operators.salting import salted_lookup
 
 FULL, INVERTED, WINDOW_SLICE = "_full", "_inverted", "_window_slice"
 
@@ -136,11 +137,13 @@ def sequence_heads(requests: DataFrame, records: DataFrame, keys: Sequence[str],
     Records equal in keys and order count once. An unknown sequence gives an empty list. Each
     sequence is gathered once, and only as far as its longest request reaches.
     """
+    numbered = ordered_scan(records, keys, order, {"_step": position()}, drop_copies=True)
+    # Cutting at the longest request of all takes the bulk of a hot sequence out before the join.
+    early = numbered.where(F.col("_step") <= requests.agg(F.max("head_length")).scalar())
     reach = requests.groupBy(*keys).agg(F.max("head_length").alias("_reach"))
-    named = join_on(records, reach, keys, nulls_match=False)
-    numbered = OrderedGroups.of(records, keys, order).scan(named, {"_step": position()}, drop_copies=True)
+    needed = join_on(early, reach, keys, nulls_match=False).where(F.col("_step") <= F.col("_reach"))
     record = F.struct(*[name for name in records.columns if name not in keys])
-    needed = numbered.where(F.col("_step") <= F.col("_reach"))
     heads = needed.groupBy(*keys).agg(collect_in_order(record, ["_step"]).alias("records"))
     length = F.least(F.greatest("head_length", F.lit(0)), F.size("records")).cast("int")
-    return lookup(requests, heads, keys, {"records": F.array()}).withColumn("records", F.slice("records", 1, length))
+    answered = salted_lookup(requests, heads, keys, {"records": F.array()})
+    return answered.withColumn("records", F.slice("records", 1, length))

@@ -62,12 +62,11 @@ def fill_series(
     """
     values = [name for name in periods.columns if name not in (*keys, "ds")]
     in_time = Window.partitionBy(*keys).orderBy("_at")
-    at, end, period = F.col("_at"), F.col("_end"), F.col("_period")
-    spans = periods.withColumns({"_at": grain.number(F.col("ds")), "_until": until}).withColumn(
-        "_end", grain.number(F.col("_until"))
-    )
-    spans = spans.withColumns(
-        {"_through": or_else(F.lead(at).over(in_time) - 1, end), "length": end - F.first(at).over(in_time) + 1}
+    at, period, end = F.col("_at"), F.col("_period"), grain.number(until)
+    spans = (
+        periods.withColumn("_at", grain.number(F.col("ds")))
+        .withColumn("_through", or_else(F.lead(at).over(in_time) - 1, end))
+        .withColumn("length", end - F.first(at).over(in_time) + 1)
     )
     rows = cross_spine(spans.where(F.col("length") >= min_length), "_period", at, F.least("_through", end))
     filled = [or_else(F.when(period == at, F.col(name)), fill).alias(name) for name in values]
@@ -104,9 +103,7 @@ def series_history(days: DataFrame, keys: Sequence[str], until: Column) -> DataF
 def scale_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``scale_factor``, the greatest absolute ``y`` before the holdout (1 if that is 0), and ``scaled``."""
     greatest = F.max(F.when(~F.col("is_holdout"), F.abs("y"))).over(Window.partitionBy(*keys))
-    with_factor = series.withColumn("scale_factor", greatest).withColumn(
-        "scale_factor", or_else(F.nullifzero("scale_factor"), 1)
-    )
+    with_factor = series.withColumn("scale_factor", F.when(greatest > 0, greatest).otherwise(1))
     return with_factor.withColumn("scaled", F.col("y") / F.col("scale_factor"))
 
 

@@ -66,7 +66,7 @@ def split_by_machine(tickets: DataFrame, seed: int = 42) -> DataFrame:
 
     A fault that a server model had only once must be seen in training, so its machine goes there.
     """
-    flagged = flag_singletons(tickets, ["fault_code", "sku_id"], "ticket_id")
+    flagged = materialize(flag_singletons(tickets, ["fault_code", "sku_id"], "ticket_id"))
     split = materialize(group_split(flagged, "node_id", SPLIT_SHARES, seed, always_train=F.col("singleton")))
     assert_disjoint(split, "node_id", "split", expected_rows=tickets.count())
     return split
@@ -127,6 +127,5 @@ def fault_first_hops(spark: SparkSession, data_dir: str, output: str | None = No
     """Write and return the lookup from each fault code to the first path of faults recorded for it."""
     tickets = dated(load_tickets(spark, data_dir)).where(all_present("fault_code") & (F.col("top_fault_hops") != ""))
     first = first_per_key(tickets, ["fault_code"], ["node_id", *TICKET_ORDER])
-    return publish(
-        first.select("fault_code", "top_fault_hops", "ticket_id"), output or scratch_folder(spark, "fault-hops")
-    )
+    hops = first.select("fault_code", "top_fault_hops", "ticket_id")
+    return publish(hops, output or scratch_folder(spark, "fault-hops"))

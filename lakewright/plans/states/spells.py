@@ -10,6 +10,7 @@ from lakewright.operators.ordered import differs_from_previous, group_size, last
 from lakewright.operators.sequences import prefixes_until, sequence_heads
 from lakewright.plans.states.records import RECORD_ORDER, load_states
 from lakewright.sources.scans import load_table
+from lakewright.storage.scratch import materialize
 
 SPELL = ("node_id", "spell_number")
 
@@ -43,7 +44,7 @@ def pair_members(pairs: DataFrame) -> DataFrame:
 
 def member_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Each pair member's ``records``: its spell's first ``sequence_length + 1``, for the query without the last."""
-    requests = pair_members(pairs).withColumn("head_length", F.col("sequence_length").cast("long") + 1)
+    requests = materialize(pair_members(pairs).withColumn("head_length", F.col("sequence_length").cast("long") + 1))
     length = F.greatest(F.size("records") - (F.col("kind") == "query").cast("int"), F.lit(0))
     return sequence_heads(requests, records, SPELL, RECORD_ORDER).withColumn("records", F.slice("records", 1, length))
 

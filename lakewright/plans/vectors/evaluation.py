@@ -8,7 +8,7 @@ from lakewright.functions.scores import info_nce, log_loss, reciprocal_rank
 from lakewright.functions.vectors import argmax, cosine, is_vector
 from lakewright.operators import metrics
 from lakewright.operators.conformal import AdaptiveSets, empirical_coverage
-from lakewright.operators.joins import join_on
+from lakewright.operators.salting import salted_join
 from lakewright.plans.states.spells import pair_members
 from lakewright.plans.vectors.search import PREFIX, load_newest_vectors
 from lakewright.sources.scans import load_table
@@ -61,7 +61,7 @@ def contrastive_metrics(spark: SparkSession, data_dir: str, temperature: float =
     """
     members = pair_members(load_table(spark, data_dir, "contrastive_pairs"))
     wanted = members.withColumn("sequence_length", F.try_add("sequence_length", (F.col("kind") != "query").cast("int")))
-    found = join_on(wanted, load_newest_vectors(spark, data_dir), PREFIX)
+    found = salted_join(wanted, load_newest_vectors(spark, data_dir), PREFIX, scatter_by=["pair_id"])
     query, positive, negative = (
         F.when(F.col("kind") == kind, F.col("embedding")) for kind in ("query", "positive", "negative")
     )

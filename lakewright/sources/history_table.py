@@ -22,7 +22,8 @@ class HistoryTable:
     def __init__(self, spark: SparkSession, path: str, columns: MergeColumns):
         self.spark = spark
         self.columns = columns
-        self._folder = VersionedFolder(spark, path)
+        # In a subfolder, so that nobody mistakes the newest merge for the whole table.
+        self._folder = VersionedFolder(spark, f"{path}/merges")
 
     def merge(self, changes: DataFrame, effective: date, only_where: Column | None = None) -> None:
         """Merge one change set (see :func:`scd2_merge`). A stopped merge leaves the table as it was."""

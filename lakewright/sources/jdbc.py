@@ -119,7 +119,7 @@ def publish_tables(
     """Load each named folder into schema ``fact`` or ``dim``, replacing what was there.
 
     Tables load side by side. One that fails is tried again and then reported, without
-    stopping the others.
+    stopping the others. The two schemas must exist, unless the database creates them itself.
     """
 
     def load(name: str) -> LoadResult:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.operators.history import versions_of_snapshots
-from lakewright.operators.joins import join_on, restrict_to
+from lakewright.operators.salting import salted_join
+from lakewright.storage.scratch import materialize
 from lakewright.streaming.sinks import BatchLog, stream_batches
 
 
@@ -33,9 +34,11 @@ class StreamedHistory:
     def merge_batch(self, batch: DataFrame, number: int) -> None:
         """Merge one batch. After a stop between its two writes, a replay makes only the missing one."""
         snapshots = self._log(batch.sparkSession, "snapshots")
-        snapshots.append(batch.select(self.row_id, *self.keys, *self.attributes, self.seen_at), number)
-        stored = snapshots.read()
-        touched = restrict_to(stored, stored.where(F.col("_batch") == number), self.keys, nulls_match=True)
+        snapshots.append(batch.select(self.row_id, *self.keys, *self.attributes, self.seen_at).distinct(), number)
+        touched = snapshots.read()
+        if number > 0:
+            keys = touched.where(F.col("_batch") == number).select(*self.keys).distinct()
+            touched = materialize(salted_join(touched, keys, self.keys, "left_semi", scatter_by=[self.row_id]))
         versions = versions_of_snapshots(touched.drop("_batch"), self.keys, self.attributes, self.seen_at, self.row_id)
         self._log(batch.sparkSession, "versions").append(versions, number)
 
@@ -46,4 +49,5 @@ class StreamedHistory:
         """One row per version: for each key, what the last batch that touched it wrote."""
         written = self._log(spark, "versions").read()
         newest = written.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
-        return join_on(written, newest, [*self.keys, "_batch"], "left_semi").drop("_batch")
+        current = salted_join(written, newest, [*self.keys, "_batch"], "left_semi", scatter_by=[self.row_id])
+        return current.drop("_batch")

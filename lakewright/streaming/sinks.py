@@ -65,7 +65,7 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._batches = VersionedFolder(spark, path)
+        self._batches = VersionedFolder(spark, f"{path}/batches")
         self._folded = VersionedFolder(spark, f"{path}/folded")
 
     def _parts(self) -> dict[int, str]:

@@ -18,10 +18,12 @@ def stream_files(
     max_bytes: int = MAX_BATCH_BYTES,
     **options: object,
 ) -> DataFrame:
-    """The rows of files as they arrive, about ``max_bytes`` per batch and at least one file."""
-    return spark.readStream.load(
-        path, file_format, schema, maxBytesPerTrigger=max_bytes, maxFileAge="36500d", **options
-    )
+    """The rows of files as they arrive, about ``max_bytes`` per batch and at least one file.
+
+    A file counts however old its modification time is. Pass ``maxFileAge`` to forget old file names instead.
+    """
+    options = {"maxBytesPerTrigger": max_bytes, "maxFileAge": "36500d", **options}
+    return spark.readStream.load(path, file_format, schema, **options)
 
 
 def stream_table(spark: SparkSession, path: str, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.operators import encoding
+from lakewright.operators import encoding, salting
 from lakewright.operators.checks import DataCheckError
 from lakewright.operators.encoding import CategoryCodes
 from lakewright.operators.scaling import Imputer, Standardiser
@@ -24,6 +24,14 @@ def test_codes_follow_code_points_and_survive_reloading(spark, values, tmp_path,
     assert codes.embedding_shapes() == {"x": (7, 4)}
 
 
+def test_large_mappings_give_the_same_codes(values, tiny_slices, monkeypatch):
+    rows = values(*["hot"] * 30, "a", None, "unseen")
+    codes = CategoryCodes.fit(values("hot", "a", None), ["x"])
+    broadcast = rows_of(codes.transform(rows, {"x": "code"}))
+    monkeypatch.setattr(salting, "MAX_BROADCAST_ROWS", 0)
+    assert rows_of(codes.transform(rows, {"x": "code"})) == broadcast
+
+
 def test_padding_code_is_refused(frame):
     with pytest.raises(DataCheckError):
         encoding.assert_no_padding_code(frame([(1, 0)], "a int, b int"), ["a", "b"])

@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from lakewright.operators import joins
 from lakewright.operators.hierarchy import expand_hierarchy, hierarchy_rollup
-from tests.support import plan_of, rows_of, settings
+from lakewright.operators.salting import salted_join, salted_lookup
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -38,6 +39,31 @@ def test_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("nulls_match", [True, False])
+def test_salting_changes_no_result(frame, tiny_slices, how, nulls_match):
+    keys = ["hot", None, "hot and unmatched"] * 40 + [f"cold {number}" for number in range(30)]
+    left = frame(list(enumerate(keys)), "id int, key string")
+    right = frame([("hot", 1), ("hot", 2), (None, 3), ("cold 7", 4), ("unused", 5)], "key string, n int")
+    salted = salted_join(left, right, ["key"], how, nulls_match, scatter_by=["id"])
+    assert "_salt" in plan_of(salted)
+    assert_same_rows(salted, joins.join_on(left, right, ["key"], how, nulls_match))
+
+
+def test_salt_parts_even_identical_rows(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(90_000, numPartitions=32).select(key.alias("key"))
+    plain_shuffle = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with settings(spark, plain_shuffle):
+        joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"])
+        sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("count")))]
+    assert sum(sizes) == 90_000 and max(sizes) < 9_000
+
+
 def test_hierarchy_has_a_row_per_path_and_ends_at_cycles(frame):
     diamond, parallel, cycles = [(1, 2), (1, 3), (2, 4), (3, 4)], [(4, 5), (4, 5)], [(5, 1), (3, 3)]
     edges = frame([(*edge, None) for edge in diamond + parallel + cycles], "parent long, child long, quantity int")

@@ -51,7 +51,7 @@ def test_bronze_table_gains_columns_between_batches(spark, tmp_path):
     (drops / "mon_1.csv").write_text("a,b\n1,2\n1,2\n")
     (drops / "mon_2.csv").write_text("b\n3\n")
     assert jobs.ingest_csv_folder(spark, str(drops.parent), str(table), max_bytes=1).count() == 3
-    assert len(list(table.glob("*.done"))) == 2
+    assert len(list(table.glob("batches/*.done"))) == 2
 
     forget_last_commit(table)
     assert len(BatchLog(spark, str(table)).fold()) == 2
