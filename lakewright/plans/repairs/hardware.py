@@ -38,11 +38,15 @@ def _cycle_report(expansion: Expansion) -> DataFrame:
 
 
 def sku_bills(components: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per SKU, the size, quantities and depth of its servers' bills, and the most ``blades`` in one rack."""
+    """Per SKU, the size, quantities and depth of its servers' bills, and the most ``blades`` in one rack.
+
+    Servers without a bill play no part.
+    """
     servers = current_servers(components).select("component_id", "sku_id").dropna()
     paths = _explode(servers, edges.select("source_id", "related_id", "quantity", "substitutes")).paths
     bills = hierarchy_rollup(paths, ["sku_id"], {"bom_quantity": "quantity", "bom_substitutes": "substitutes"})
-    mounts = join_on(edges.withColumnRenamed("related_id", "component_id"), servers, ["component_id"])
+    with_bill = paths.where(F.col("level") == 1).select(*servers.columns).distinct()
+    mounts = join_on(edges.withColumnRenamed("related_id", "component_id"), with_bill, ["component_id"])
     blades = mounts.groupBy("sku_id").agg(F.max("quantity").alias("blades"))
     return lookup(bills.withColumnRenamed("paths", "bom_rows"), blades, ["sku_id"])
 

@@ -7,11 +7,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lakewright.models.clustering import Clusters
-from lakewright.plans.repairs import actions, history, outcomes, technicians, tickets, training_sets
+from lakewright.plans.repairs import actions, hardware, history, outcomes, technicians, tickets, training_sets
 from lakewright.plans.repairs.expected_sql import BOM_SKU_ROLLUP_SQL, REPAIR_CHAIN_MERGE_SQL
 from lakewright.sources.scans import load_table
 from lakewright.storage.tables import latest_folder, read_folder
-from tests.support import assert_same_rows, assert_shares, query
+from tests.support import assert_same_rows, assert_shares, query, rows_of
 
 
 def assert_machine_split(rows: pd.DataFrame) -> pd.Series:
@@ -32,6 +32,15 @@ def test_split_keeps_machines_whole(spark, data_dir):
     assert (rows["singleton"] == assert_machine_split(rows)).all()
 
 
+def test_servers_without_a_bill_do_not_count_for_blades(frame):
+    traits = ", ".join(f"{name} string" for name in hardware.SERVER_TRAITS)
+    schema = f"component_id long, component_name string, item_class string, is_current int, sku_alias string, {traits}"
+    servers = frame([(number, "SKU-000001", "Server", 1) for number in (1, 2, 3)], schema)
+    mounts, contents = [(9, 1, 18, None), (9, 2, 26, None), (9, 3, 40, None)], [(1, 5, 2, None), (3, 3, 1, None)]
+    edges = frame(mounts + contents, "source_id long, related_id long, quantity int, substitutes int")
+    assert rows_of(hardware.sku_bills(servers, edges)) == [("SKU-000001", 1, 2, 0, 1, 18)]
+
+
 def test_training_sets_are_fitted_on_train_alone(spark, data_dir):
     sql = f"""
         SELECT c.ticket_id, chain_number, minutes, device_age_hours, fault_code::VARCHAR AS fault_code, sku_id, bom_rows
