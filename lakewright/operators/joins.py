@@ -3,7 +3,7 @@
 None of them hints at a broadcast. Spark broadcasts a side whose size it has checked, and
 otherwise shuffles. Keys are compared null-safely, which gives both sides a shuffle of their
 own even when one was just grouped by the keys. Only in that shape can adaptive execution
-split the partition of a hot key over many tasks.
+split the partition of a hot key over many tasks. ``operators.salting`` splits it explicitly.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

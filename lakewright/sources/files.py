@@ -4,6 +4,7 @@ Every parser of raw files takes this shape. It can come from a folder tree or fr
 of stored objects, in which a folder is a row without bytes.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -40,7 +41,9 @@ def stored_files(objects: DataFrame, folder: str = "", suffix: str = "") -> Data
 
 def file_text(content: ColumnOrName = "file_bytes") -> Column:
     """UTF-8 bytes as text, without a byte order mark. Broken sequences become U+FFFD."""
-    return F.ltrim(F.make_valid_utf8(as_column(content).cast("string")), F.lit("\N{BYTE ORDER MARK}"))
+    content = as_column(content)
+    start = F.when(F.startswith(content, F.lit(BOM_UTF8)), len(BOM_UTF8) + 1).otherwise(1)
+    return F.make_valid_utf8(F.substr(content, start).cast("string"))
 
 
 def changed_within(

@@ -1,5 +1,6 @@
 """Streams must give the batch result whatever the arrival order, batch borders and restarts."""
 
+import time
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -7,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakewright.plans.streams import expected_sql, jobs
-from lakewright.streaming.sinks import BatchLog
+from lakewright.streaming.sinks import STREAM_SETTINGS, BatchLog
 from lakewright.streaming.sources import stream_table
-from lakewright.streaming.stateful import StreamedChains, StreamedPeaks
+from lakewright.streaming.stateful import StreamedChains, StreamedPeaks, stream_dedupe
 from tests.support import assert_same_rows, query, rows_of
 
 
@@ -89,3 +90,18 @@ def test_a_batch_writes_only_the_windows_that_it_corrects(spark, frame, tmp_path
 
     log.fold(["key", "window_days", "window_start"])
     assert rows_of(peaks.read(spark)) == before and log.read().count() == len(before)
+
+
+def test_a_running_stream_picks_up_files_and_leaves_the_session_as_it_was(spark, frame, tmp_path):
+    arrivals, table = str(tmp_path / "records"), str(tmp_path / "table")
+    frame([(1,), (1,), (None,)], "id int").write.parquet(arrivals)
+    running = stream_dedupe(stream_table(spark, arrivals), ["id"], table, remember="1 day", every="1 second")
+    try:
+        frame([(1,), (2,), (None,)], "id int").write.parquet(arrivals, mode="append")
+        deadline = time.monotonic() + 120
+        while sum(batch["numInputRows"] for batch in running.recentProgress) < 6:
+            assert not running.awaitTermination(1) and time.monotonic() < deadline
+    finally:
+        running.stop()
+    assert rows_of(spark.read.parquet(table)) == [(None,), (1,), (2,)]
+    assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
