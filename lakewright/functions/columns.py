@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import add, and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -27,6 +27,15 @@ def as_columns(values: Iterable[ColumnOrName]) -> list[Column]:
     return [as_column(value) for value in values]
 
 
+def unused_name(df: DataFrame, wish: str) -> str:
+    """A name like ``wish`` for a helper column, which clashes with no column of ``df``."""
+    taken = {name.lower() for name in df.columns}
+    name = f"_{wish}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 

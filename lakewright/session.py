@@ -1,7 +1,8 @@
 """Session settings and small helpers for sizing and submitting Spark jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,28 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    changed = [name for name in values if before[name] != values[name]]
+    try:
+        for name in changed:
+            spark.conf.set(name, values[name])
+        yield
+    finally:
+        for name in changed:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the tasks run inside the session's own process, and so see its memory and local folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to deal work over: the shuffle partitions if the user has set them, and at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)

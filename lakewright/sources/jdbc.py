@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import as_column, quoted
 from lakewright.operators.checks import DataCheckError, require
 from lakewright.operators.profiling import MAX_SIZED_WIDTH, TEXT_LIMIT, WIDTH_MARGIN, text_columns, trim_long_strings
-from lakewright.session import concurrently
+from lakewright.session import concurrently, is_single_process
 from lakewright.storage.tables import read_table
 
 # Session setting: the JDBC address that jobs publish to unless they are given one.
@@ -38,7 +38,7 @@ class Warehouse:
         url = spark.conf.get(WAREHOUSE_URL_SETTING, None)
         if url:
             return cls(url)
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_single_process(spark):
             raise RuntimeError(f"set {WAREHOUSE_URL_SETTING} to a database that all executors can reach")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(_EMBEDDED_URL)

@@ -2,19 +2,28 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakewright.session import is_single_process, session_settings
+from lakewright.storage import filesystem
+
+Stager = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session without that setting falls back to a temporary folder.
+    Only a single-process session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lakewright-"))
     return context.getCheckpointDir()
@@ -31,12 +40,32 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Compute a frame once into a Parquet table.
 
     Unlike a checkpoint, the table has a measured size. Spark therefore broadcasts it when
     it is small, without first shuffling the other side, and uses a shuffle join when it is not.
     """
-    folder = scratch_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _written(df, scratch_folder(df.sparkSession, label))
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Stager]:
+    """Yield a :func:`stage` for tables that are needed only inside the block, and remove them after it.
+
+    Inside the block Spark also frees the shuffle files of each write as soon as it is done, so a
+    job of many steps needs the disk of its largest step, not of all. Results that outlive the
+    block must be written with :func:`stage` itself.
+    """
+    folder = scratch_folder(spark, label)
+    try:
+        with session_settings(spark, _FREE_SHUFFLES):
+            yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex[:12]}")
+    finally:
+        storage, made = filesystem.resolve(spark, folder)
+        storage.delete(made, True)

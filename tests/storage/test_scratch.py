@@ -2,7 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from lakewright.storage.scratch import scratch_folder, shared_folder
+from lakewright.storage import filesystem
+from lakewright.storage.scratch import scratch_folder, shared_folder, stage, workspace
 
 
 def test_scratch_lies_in_the_configured_folder(spark):
@@ -10,8 +11,18 @@ def test_scratch_lies_in_the_configured_folder(spark):
     assert scratch_folder(spark, "trial") != scratch_folder(spark, "trial")
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = Mock(**{"sparkContext.getCheckpointDir.return_value": None, "conf.get.return_value": None})
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with workspace(spark, "trial") as stage_here:
+        passing = stage_here(spark.range(5))
+        lasting = stage(passing.where("id > 1"))
+        files = passing.inputFiles()
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert lasting.count() == 3
