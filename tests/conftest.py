@@ -2,33 +2,38 @@
 
 import os
 from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from lakewright.operators.ordered import MIN_SLICE_ROWS_SETTING
-from lakewright.session import build_session
+from lakewright.session import build_session, session_settings
 from lakewright.sources.scans import small_frame
-from tests.support import settings
 
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+@cache
+def _session(shared_folder: Path) -> SparkSession:
+    """Built once per process, however many test trees register the fixture."""
     session = build_session(
         master="local[*]",
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": str(shared_folder),
             # A zone with summer time shows up any job that relies on the session being in UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    return _session(tmp_path_factory.getbasetemp() / "shared")
 
 
 @pytest.fixture(scope="session")
@@ -40,12 +45,14 @@ def frame(spark):
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Let even a few rows count as a hot key, so that small tests take the sliced path."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
+    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
         yield
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from lakewright.operators import joins
 from lakewright.operators.hierarchy import expand_hierarchy, hierarchy_rollup
 from lakewright.operators.salting import salted_join, salted_lookup
-from tests.support import assert_same_rows, plan_of, rows_of, settings
+from lakewright.session import session_settings
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -33,7 +34,7 @@ def test_hot_key_is_split_when_the_table_is_too_large_to_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
-    with settings(spark, scaled_down):
+    with session_settings(spark, scaled_down):
         joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(joined)
@@ -58,7 +59,7 @@ def test_salt_parts_even_identical_rows(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
     }
-    with settings(spark, plain_shuffle):
+    with session_settings(spark, plain_shuffle):
         joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"])
         sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("count")))]
     assert sum(sizes) == 90_000 and max(sizes) < 9_000

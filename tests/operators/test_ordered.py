@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lakewright.operators import numbering, ordered, quantiles
 from lakewright.operators.ordered import OrderedGroups, ordered_scan
-from tests.support import assert_same_rows, plan_of, rows_of, settings
+from lakewright.session import session_settings
+from tests.support import assert_same_rows, plan_of, rows_of
 
 ORDER = ["at", "id"]
 
@@ -64,7 +65,7 @@ def test_copies_count_once(events, tiny_slices, copies_of_one_row):
 
 def test_no_task_gets_a_hot_key_whole(spark):
     rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5_000))
-    with settings(
+    with session_settings(
         spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     ):
         numbered = ordered_scan(rows, ["key"], ["id"], {"step": ordered.position()})
@@ -103,7 +104,7 @@ def test_numbering_follows_the_order(events, tiny_slices):
 def test_shuffled_numbers_depend_on_the_seed_alone(spark, events):
     first = rows_of(numbering.number_shuffled(events, ["id"], "number", seed=1), "number", "id")
     assert [number for number, _ in first] == list(range(1, 601))
-    with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "13"}):
         found = rows_of(numbering.number_shuffled(events.repartition(5), ["id"], "number", seed=1), "number", "id")
         assert found == first
     assert rows_of(numbering.number_shuffled(events, ["id"], "number", seed=2), "number", "id") != first

@@ -7,7 +7,8 @@ import pytest
 
 from lakewright.operators.ordered import MIN_SLICE_ROWS_SETTING
 from lakewright.plans.catalog import Job, all_jobs
-from tests.support import assert_same_rows, query, settings
+from lakewright.session import session_settings
+from tests.support import assert_same_rows, query
 
 
 def expected_sql(job: Job) -> str | None:
@@ -22,7 +23,7 @@ JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 def results(request, spark, data_dir) -> dict[str, Future]:
     """The selected jobs, run side by side, with slices so small that even these tables have hot keys."""
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "20"}), ThreadPoolExecutor(4) as pool:
+    with session_settings(spark, {MIN_SLICE_ROWS_SETTING: "20"}), ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in sorted(selected)}
 
 
