@@ -10,6 +10,7 @@ from lakewright.llm.ragged import bounds_of, owners
 
 # This share of the examples is cut to a few bytes, because very short texts are too rare to learn from.
 _SHORT_SHARE = 0.1
+_LETTERS = np.array([range(ord(first), ord(first) + 26) for first in "Aa"])
 
 
 @dataclass(frozen=True)
@@ -18,6 +19,9 @@ class Training:
 
     The sample holds at most ``max_documents`` labelled documents, and of each at most
     ``max_chunks`` chunks, spread evenly over its whole text: 36 MB by default.
+
+    In ``relettered_share`` of the examples the alphabet is shuffled, so that the network cannot learn
+    the words of a few bad documents by heart. Set it to 0 where the labels are about vocabulary.
     """
 
     max_documents: int = 4000
@@ -26,6 +30,7 @@ class Training:
     documents_per_step: int = 32
     chunks_per_document: int = 4
     learning_rate: float = 0.01
+    relettered_share: float = 0.5
     seed: int = 0
 
 
@@ -41,9 +46,14 @@ def sample_chunks(data: np.ndarray, bounds: np.ndarray, max_chunks: int) -> tupl
 
 
 def _examples(
-    chunks: np.ndarray, bounds: np.ndarray, texts: np.ndarray, per_text: int, random: np.random.Generator
+    chunks: np.ndarray, bounds: np.ndarray, texts: np.ndarray, training: Training, random: np.random.Generator
 ) -> np.ndarray:
-    examples = chunks[random.integers(bounds[texts, None], bounds[texts + 1, None], (len(texts), per_text))]
+    shape = (len(texts), training.chunks_per_document)
+    examples = chunks[random.integers(bounds[texts, None], bounds[texts + 1, None], shape)]
+    for relettered in np.flatnonzero(random.random(len(texts)) < training.relettered_share):
+        symbols = np.arange(PADDING + 1)
+        symbols[_LETTERS] = random.permutation(_LETTERS, axis=1)
+        examples[relettered] = symbols[examples[relettered]]
     for short in np.flatnonzero(random.random(len(texts)) < _SHORT_SHARE):
         examples[short, :, random.integers(CHUNK_SYMBOLS) :] = PADDING
     return examples
@@ -63,7 +73,7 @@ def fit_network(chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray, trai
 
     for step in range(1, training.steps + 1) if all(map(len, classes)) else ():
         texts = np.concatenate([random.choice(members, training.documents_per_step // 2) for members in classes])
-        examples = _examples(chunks, bounds, texts, training.chunks_per_document, random)
+        examples = _examples(chunks, bounds, texts, training, random)
         rate = training.learning_rate * min(1.0, 2 * (1 - (step - 1) / training.steps))
         for name, gradient in network.gradients(examples, labels[texts])[1].arrays().items():
             means[name] += 0.1 * (gradient - means[name])
