@@ -70,38 +70,41 @@ class ChosenPaths:
         odds = self._agreement_odds()
         return next(runs for runs in count(1) if odds @ lost**runs <= 1 - self.recall)
 
-    def _children(self, walkers: DataFrame) -> DataFrame:
-        """Move sets down one level. A node has ``1 / threshold`` branches on average, so a similar pair keeps one."""
-        at_nodes = walkers.select("id", "tokens", F.explode("paths").alias("path"))
-        branches = F.floor(1 / self.threshold + uniform(self.seed, "path"))
-        position = bucket(TOKENS, self.seed, "path", "branch").cast("int")
-        child = seeded_hash(self.seed, "path", "branch", F.get("tokens", position)).alias("bucket")
-        return at_nodes.withColumn("branch", F.explode(F.sequence(F.lit(1), branches))).select("id", "tokens", child)
-
-    def _nodes(self, children: DataFrame, depth: int) -> DataFrame:
-        """The buckets with several sets, and whether each is split again."""
-        rows = F.count("*")
-        splits = rows > self.tiling.rows
-        if depth > 1:
-            # Two members stand for a crowded bucket. The first level has too many buckets to carry tokens.
-            agree = F.zip_with(F.min_by("tokens", "id"), F.max_by("tokens", "id"), lambda one, other: one == other)
-            splits &= F.size(F.array_remove(agree, False)) < self.min_agreement
-        blocks = self.tiling.blocks(rows, rows * SKETCH_BYTES)
-        nodes = children.groupBy("bucket").agg(rows.alias("rows"), blocks.alias("blocks"), splits.alias("splits"))
-        return nodes.where(F.col("rows") > 1).drop("rows")
+    def _children(self, path: Column) -> Column:
+        """A set's buckets below a node. It has ``1 / threshold`` branches on average, so a similar pair keeps one."""
+
+        def child(branch: Column) -> Column:
+            position = bucket(TOKENS, self.seed, path, branch).cast("int")
+            return seeded_hash(self.seed, path, branch, F.get("tokens", position))
+
+        return F.transform(F.sequence(F.lit(1), F.floor(1 / self.threshold + uniform(self.seed, path))), child)
+
+    def _splitting(self, nodes: DataFrame, walkers: DataFrame) -> DataFrame:
+        """The buckets to split again: crowded ones, unless the two members that stand for them are alike."""
+        crowded = nodes.where(F.col("rows") > self.tiling.rows).select("bucket", F.explode("ends").alias("id"))
+        agree = F.zip_with(F.min_by("tokens", "id"), F.max_by("tokens", "id"), lambda one, other: one == other)
+        splits = F.size(F.array_remove(agree, False)) < self.min_agreement
+        return crowded.join(walkers, "id").groupBy("bucket").agg(splits.alias("splits")).where("splits")
 
     def _split(self, items: DataFrame, runs: range, stage_here: Stager) -> list[DataFrame]:
         """Per level, the sets' places in the buckets where the ``runs`` end."""
-        walkers, leaves = items.select("id", "tokens", F.lit(np.array(runs)).alias("paths")), []
-        for depth in count(1):
-            children = self._children(walkers)
-            nodes = stage_here(self._nodes(children, depth))
-            placed = stage_here(salted_join(children.drop("tokens"), nodes, ["bucket"], scatter_by=["id"]))
-            leaves.append(placed.where(~F.col("splits")).drop("splits"))
-            if nodes.where("splits").isEmpty():
+        walkers, leaves = items.withColumn("paths", F.lit(np.array(runs))), []
+        while True:
+            below = F.flatten(F.transform("paths", self._children)).alias("buckets")
+            walkers = stage_here(walkers.select("id", "tokens", below))
+            members = walkers.select("id", F.explode("buckets").alias("bucket"))
+            ends = F.array(F.min("id"), F.max("id")).alias("ends")
+            nodes = stage_here(members.groupBy("bucket").agg(F.count("*").alias("rows"), ends).where("rows > 1"))
+            splitting = stage_here(self._splitting(nodes, walkers))
+
+            blocks = self.tiling.blocks(F.col("rows"), F.col("rows") * SKETCH_BYTES).alias("blocks")
+            fates = nodes.select("bucket", blocks).join(splitting, "bucket", "left")
+            placed = stage_here(salted_join(members, fates, ["bucket"], scatter_by=["id"]))
+            leaves.append(placed.where(F.col("splits").isNull()).drop("splits"))
+            if splitting.isEmpty():
                 return leaves
-            crowded = placed.where("splits").groupBy("id").agg(F.collect_list("bucket").alias("paths"))
-            walkers = stage_here(walkers.drop("paths").join(crowded, "id"))
+            going_on = placed.where("splits").groupBy("id").agg(F.collect_list("bucket").alias("paths"))
+            walkers = walkers.join(going_on, "id")
 
     def leaves(self, items: DataFrame, stage_here: Stager) -> DataFrame:
         """``(id, bucket, blocks)`` for the final buckets of as many runs as the recall takes."""
