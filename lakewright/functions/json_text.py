@@ -14,11 +14,16 @@ _OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 def is_json(text: ColumnOrName) -> Column:
     """Whether the whole text is valid JSON.
 
-    Spark's parser stops after the first value and ignores what follows. Here the text is
-    put in front of a marker field, which the parser reaches only if nothing is left over.
+    Spark's parser stops after the first value and ignores what follows. Here the text is put in
+    front of a marker field, which the parser reaches only if nothing is left over. It is tried as
+    a field's value and as a list's element, because no leftover fits both places.
     """
-    wrapped = F.concat(F.lit('{"text":'), as_column(text), F.lit(',"reached":true}'))
-    return or_else(F.from_json(wrapped, "reached boolean", _STRICT)["reached"], False)
+
+    def reaches_marker(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"text":{opening}'), as_column(text), F.lit(f'{closing},"reached":true}}'))
+        return or_else(F.from_json(wrapped, "reached boolean", _STRICT)["reached"], False)
+
+    return reaches_marker("", "") & reaches_marker("[", "]")
 
 
 def is_json_array(text: ColumnOrName) -> Column:

@@ -15,13 +15,13 @@ LAST_DAY = date(2099, 12, 31)
 FISCAL_YEAR_FIRST_MONTH = 7
 
 # Keys that name no day.
-SENTINEL_KEYS = {0: "<not yet occurred>", -9999: MISSING}
+MISSING_KEY = -9999
+SENTINEL_KEYS = {0: "<not yet occurred>", MISSING_KEY: MISSING}
 
 # Holidays on a fixed (month, day). One on a weekend is observed on the nearest workday.
 FIXED_HOLIDAYS = {
     "New Year's Day": (1, 1),
     "Independence Day": (7, 4),
-    "Day After Thanksgiving": (11, 26),
     "Christmas Eve": (12, 24),
     "Christmas": (12, 25),
 }
@@ -33,6 +33,7 @@ FLOATING_HOLIDAYS = {
     "Memorial Day": (5, 25, 0),
     "Labor Day": (9, 1, 0),
     "Thanksgiving": (11, 22, 3),
+    "Day After Thanksgiving": (11, 23, 4),
 }
 
 _DATE_KEY_NAME = re.compile(r"(.*(?:(?<![A-Za-z])(?:date|DATE)|Date))_?(?:key|Key|KEY)")

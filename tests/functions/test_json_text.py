@@ -6,6 +6,7 @@ from lakewright.functions import json_text
 def test_only_whole_strict_arrays_count(check):
     valid = ["[]", ' [1, {"a": [null]}, "x"] ', '[{"a":1,"a":2}]']
     invalid = ["[1", "[1] x", "[1][2]", "[1,]", "['a']", "[NaN]", '{"a":1}', '["a\nb"]', "", None]
+    invalid += ['[{"Action":"Replace"}],"x":1', '[1],"reached":true}', '[1]],"reached":true}', "[1],[2]"]
     check(json_text.is_json_array("x"), dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
 
 
@@ -28,6 +29,7 @@ def test_items_become_one_text(check):
             "plain\t",
         ): 'z: é a: {"b":[1,true]} n: null plain',
         ('{"cut": "of', "[1]", '{"a": 1} tail'): '{"cut": "of [1] {"a": 1} tail',
+        ('{"a":1},"b":2',): '{"a":1},"b":2',
         ("{}",): "",
         ("-", None): "-",
         (): "-",

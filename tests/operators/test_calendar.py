@@ -40,10 +40,13 @@ def test_holidays_are_observed_on_workdays(dimension):
         holiday.USLaborDay,
         holiday.USThanksgivingDay,
     ]
-    for name, (month, day) in calendar.FIXED_HOLIDAYS.items():
-        rules.append(holiday.Holiday(name, month=month, day=day, observance=holiday.nearest_workday))
+    friday = [holiday.USThanksgivingDay.offset, pd.offsets.Day()]
+    rules.append(holiday.Holiday("Day After Thanksgiving", month=11, day=1, offset=friday))
+    for month, day in [(1, 1), (7, 4), (12, 24), (12, 25)]:
+        rules.append(holiday.Holiday("Fixed", month=month, day=day, observance=holiday.nearest_workday))
     expected = {day for rule in rules for day in rule.dates(calendar.FIRST_DAY, calendar.LAST_DAY)}
     assert set(dimension["day"][dimension["is_holiday"] == 1]) == expected
+    assert list(dimension.loc[[20221125, 20231124, 20231127], "is_holiday"]) == [1, 1, 0]
 
 
 def test_office_week_one_holds_new_years_day(dimension):
