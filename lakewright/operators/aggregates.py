@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import ColumnOrName, all_present, as_column, as_columns, number, or_else
-from lakewright.operators.joins import join_on, lookup
+from lakewright.operators.joins import lookup
 from lakewright.operators.numbering import number_in_order
 from lakewright.operators.quantiles import exact
-from lakewright.operators.salting import MAX_BROADCAST_ROWS
+from lakewright.operators.salting import MAX_BROADCAST_ROWS, salted_lookup
 
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str) -> DataFrame:
@@ -92,4 +92,5 @@ def collapse_rare(
 def first_seen_order(df: DataFrame, column: str, order: str, name: str) -> DataFrame:
     """Number the values of a column from 0 in the order of their first appearance."""
     firsts = df.groupBy(column).agg(F.min(order).alias("_first"))
-    return join_on(df, number_in_order(firsts, ["_first", column], name, first=0).drop("_first"), [column], "left")
+    numbers = number_in_order(firsts, ["_first", column], name, first=0).drop("_first")
+    return salted_lookup(df, numbers, [column], nulls_match=True, scatter_by=[order], table_rows=firsts.count())

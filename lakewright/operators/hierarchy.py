@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import or_else
-from lakewright.operators.joins import join_on
 from lakewright.operators.reshape import union_all
+from lakewright.operators.salting import salted_join
 from lakewright.storage.scratch import stage
 
 
@@ -25,11 +25,13 @@ def expand_hierarchy(roots: DataFrame, edges: DataFrame, root: str, parent: str,
     Shared children and parallel edges make separate paths. A path never visits a node twice,
     so cycles end. Each level is one join, written to the shared folder: that keeps the plan
     short, survives lost executors, and spreads a level evenly however unevenly it fanned out.
+    A child that many paths share is salted, so that no task expands it alone.
     """
     frontier = roots.withColumns({parent: F.col(root), "_visited": F.array(root)})
-    levels = []
+    levels, edge_rows = [], edges.count()
     while True:
-        steps = join_on(frontier, edges, [parent], nulls_match=False).withColumns(
+        steps = salted_join(frontier, edges, [parent], nulls_match=False, scatter_by=["_visited"], right_rows=edge_rows)
+        steps = steps.withColumns(
             {"level": F.lit(len(levels) + 1), "_cycle": F.array_contains("_visited", F.col(child))}
         )
         progress = Observation()

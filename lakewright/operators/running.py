@@ -1,14 +1,13 @@
 """Running features that look only backwards, and the saved state that lets later rows continue them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import number, or_else
 from lakewright.functions.json_text import concat_json_arrays
-from lakewright.operators.joins import lookup
 from lakewright.operators.ordered import (
     OrderedGroups,
     following,
@@ -42,6 +41,12 @@ def _added_up(state: DataFrame, saved: DataFrame | None, keys: Sequence[str]) ->
     return state.unionByName(saved).groupBy(*keys).agg(*sums)
 
 
+def _with_state(
+    df: DataFrame, saved: DataFrame, keys: Sequence[str], defaults: Mapping[str, object], scatter_by: Sequence[str]
+) -> DataFrame:
+    return salted_lookup(df, saved, keys, defaults, nulls_match=True, scatter_by=scatter_by, table_rows=saved.count())
+
+
 def count_state(df: DataFrame, keys: Sequence[str], saved: DataFrame | None = None) -> DataFrame:
     """Each key's ``saved_count`` of rows, including those of an earlier state."""
     return _added_up(df.groupBy(*keys).agg(F.count("*").alias("saved_count")), saved, keys)
@@ -51,7 +56,7 @@ def continue_count(df: DataFrame, keys: Sequence[str], name: str, saved: DataFra
     """Shift the numbering in column ``name`` past the rows that a :func:`count_state` has seen."""
     if saved is None:
         return df
-    continued = lookup(df, saved, keys, {"saved_count": 0}, nulls_match=True)
+    continued = _with_state(df, saved, keys, {"saved_count": 0}, scatter_by=[name])
     return continued.withColumn(name, F.col(name) + F.col("saved_count")).drop("saved_count")
 
 
@@ -77,7 +82,7 @@ def running_mean_before(
     rows = ordered_scan(df, keys, order, measures)
     total, count = or_else("_sum", 0.0), or_else("_count", 0)
     if saved is not None:
-        rows = lookup(rows, saved, keys, {"saved_sum": 0.0, "saved_count": 0}, nulls_match=True)
+        rows = _with_state(rows, saved, keys, {"saved_sum": 0.0, "saved_count": 0}, scatter_by=order)
         total, count = total + F.col("saved_sum"), count + F.col("saved_count")
     rows = rows.withColumns({"earlier_values": count, "mean_before": F.try_divide(total, count)})
     return rows.drop("_sum", "_count", "saved_sum", "saved_count")
@@ -129,13 +134,18 @@ def chain_events(df: DataFrame, groups: OrderedGroups, gap: timedelta) -> DataFr
     return numbered.withColumn("chained", joins_previous | joins_next).drop("_before", "_after")
 
 
-def merge_chains(df: DataFrame, keys: Sequence[str], order: Sequence[str], json_column: str, name: str) -> DataFrame:
-    """One row per chain: its last row, its ``chain_size``, and all its JSON arrays joined as ``name``."""
+def joined_json_arrays(json_column: str, order: Sequence[str]) -> Column:
+    """Aggregate a group's JSON arrays into one, in ``order``. That is one cell, however large the group."""
+    return concat_json_arrays(collect_in_order(json_column, order))
+
+
+def merge_chains(df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """One row per chain: its last row, its ``chain_size``, and the named aggregates over all its rows."""
     chain = [*keys, "chain_number"]
     others = [column for column in df.columns if column not in chain]
     merged = df.groupBy(*chain).agg(
         F.max_by(F.struct(*others), F.struct(*order)).alias("last"),
         F.count("*").alias("chain_size"),
-        concat_json_arrays(collect_in_order(json_column, order)).alias(name),
+        *[total.alias(name) for name, total in totals.items()],
     )
-    return merged.select(*chain, "last.*", "chain_size", name)
+    return merged.select(*chain, "last.*", "chain_size", *totals)

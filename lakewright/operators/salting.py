@@ -5,14 +5,14 @@ so well that it splits them too little. Here a hot key's rows get as many salts
 slices, and its rows on the right are repeated once per salt. Other keys are left as they are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import or_else
 from lakewright.functions.hashing import uniform
-from lakewright.operators.joins import join_on, lookup
+from lakewright.operators.joins import join_on
 from lakewright.operators.ordered import OrderedGroups
 
 # A table of up to this many short rows is broadcast, so that its keys need no salt.
@@ -26,12 +26,16 @@ def salted_join(
     how: str = "inner",
     nulls_match: bool = True,
     scatter_by: Sequence[str] = (),
+    right_rows: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti :func:`join_on`. ``left`` is read twice more to find its hot keys.
 
     A row's salt follows from its input partition and its ``scatter_by`` columns. That parts
-    even identical rows, and stays the same when a task is retried.
+    even identical rows, and stays the same when a task is retried. If ``right_rows`` shows the
+    right side, whose rows must then be short, to be small, it is broadcast instead.
     """
+    if right_rows is not None and right_rows <= MAX_BROADCAST_ROWS:
+        return join_on(left, F.broadcast(right), keys, how, nulls_match)
     scattered = left.withColumn("_scatter", uniform(0, F.spark_partition_id(), *scatter_by))
     groups = OrderedGroups.of(scattered, keys, ["_scatter"], left.count())
     if not groups.cuts:
@@ -54,8 +58,13 @@ def salted_lookup(
     scatter_by: Sequence[str] = (),
     table_rows: int | None = None,
 ) -> DataFrame:
-    """A :func:`lookup` that salts hot keys, unless ``table_rows`` shows the table to be small."""
-    if table_rows is not None and table_rows <= MAX_BROADCAST_ROWS:
-        return lookup(df, table, keys, defaults, nulls_match)
-    joined = salted_join(df, table, keys, "left", nulls_match, scatter_by)
+    """A ``joins.lookup`` that salts hot keys, unless ``table_rows`` shows the table to be small."""
+    joined = salted_join(df, table, keys, "left", nulls_match, scatter_by, table_rows)
     return joined.withColumns({name: or_else(name, value) for name, value in (defaults or {}).items()})
+
+
+def join_chain(df: DataFrame, steps: Iterable[tuple[DataFrame, Sequence[str]]], scatter_by: Sequence[str]) -> DataFrame:
+    """Enrich rows from several stored ``(table, keys)`` lookups in turn."""
+    for table, keys in steps:
+        df = salted_lookup(df, table, keys, scatter_by=scatter_by, table_rows=table.count())
+    return df

@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.operators import joins
+from lakewright.operators import joins, salting
+from lakewright.operators.aggregates import first_seen_order
 from lakewright.operators.hierarchy import expand_hierarchy, hierarchy_rollup
-from lakewright.operators.salting import salted_join, salted_lookup
+from lakewright.operators.running import continue_count, count_state
+from lakewright.operators.salting import join_chain, salted_join, salted_lookup
 from lakewright.session import session_settings
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -65,7 +67,31 @@ def test_salt_parts_even_identical_rows(spark):
     assert sum(sizes) == 90_000 and max(sizes) < 9_000
 
 
-def test_hierarchy_has_a_row_per_path_and_ends_at_cycles(frame):
+@pytest.mark.parametrize(
+    "step",
+    [
+        lambda rows: continue_count(rows, ["key"], "id", count_state(rows, ["key"])),
+        lambda rows: join_chain(rows, [(count_state(rows, ["key"]), ["key"])], scatter_by=["id"]),
+        lambda rows: first_seen_order(rows, "key", "id", "place"),
+    ],
+    ids=["saved state", "lookups", "first seen"],
+)
+def test_no_task_gets_a_whole_hot_key_without_broadcasts(spark, monkeypatch, step):
+    monkeypatch.setattr(salting, "MAX_BROADCAST_ROWS", 0)
+    rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    plain_shuffle = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with session_settings(spark, plain_shuffle):
+        tasks = step(rows).withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+    assert len(tasks) == 60_000 and tasks.value_counts().max() < 10_000
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, salting.MAX_BROADCAST_ROWS])
+def test_hierarchy_has_a_row_per_path_and_ends_at_cycles(frame, tiny_slices, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(salting, "MAX_BROADCAST_ROWS", broadcast_rows)
     diamond, parallel, cycles = [(1, 2), (1, 3), (2, 4), (3, 4)], [(4, 5), (4, 5)], [(5, 1), (3, 3)]
     edges = frame([(*edge, None) for edge in diamond + parallel + cycles], "parent long, child long, quantity int")
     paths, cycle_edges = expand_hierarchy(frame([(1,), (9,)], "root long"), edges, "root", "parent", "child")

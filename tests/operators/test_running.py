@@ -60,7 +60,8 @@ def test_a_pause_of_exactly_the_gap_still_chains(frame, tiny_slices):
         "key int, at timestamp_ntz, id int, steps string",
     )
     chained = running.chain_events(rows, OrderedGroups.of(rows, ["key"], ["at", "id"]), day)
-    merged = running.merge_chains(chained, ["key"], ["at", "id"], "steps", "all_steps")
+    all_steps = running.joined_json_arrays("steps", ["at", "id"])
+    merged = running.merge_chains(chained, ["key"], ["at", "id"], {"all_steps": all_steps})
     assert rows_of(merged, "chain_number", "chain_size", "id", "chained", "all_steps") == [
         (1, 3, 2, True, "[0,1,2]"),
         (2, 1, 3, False, "[3]"),
