@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from lakewright.plans.catalog import all_jobs
 from lakewright.session import build_session
-from lakewright.storage.tables import publish
+from lakewright.storage.published import publish
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.columns import as_columns
 from lakewright.sources.scans import scan_parquet, table_path
+from lakewright.storage.published import publish
 from lakewright.storage.scratch import scratch_folder
 from lakewright.storage.sinks import evenly_sized
-from lakewright.storage.tables import latest_folder, publish
 
 HISTORY_COLUMNS = ("record_id", "node_id", "from_ts", "from_state", "to_state", "fault_code")
 
@@ -24,7 +24,7 @@ def extract_by_year(
     rows_per_file: int = 1_000_000,
 ) -> DataFrame:
     """Write the chosen rows and columns in one folder per ``year_number``, and return them as read back."""
-    rows = scan_parquet(spark, latest_folder(spark, table), where=where)
+    rows = scan_parquet(spark, table, where=where)
     chosen = rows.select(*as_columns(columns), F.year(time_column).alias("year_number"))
     return publish(evenly_sized(chosen, ["year_number"]), output, ["year_number"], rows_per_file)
 

@@ -15,8 +15,8 @@ from lakewright.session import side_by_side
 from lakewright.sources.files import read_files, stored_files
 from lakewright.sources.json_files import discover_json_schema, parse_documents
 from lakewright.sources.scans import load_table
+from lakewright.storage.published import publish
 from lakewright.storage.scratch import materialize, scratch_folder
-from lakewright.storage.tables import publish
 
 PAGE_SIZE = 200
 

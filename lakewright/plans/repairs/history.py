@@ -17,7 +17,7 @@ from lakewright.operators.ordered import OrderedGroups, position, previous
 from lakewright.plans.repairs.tickets import TICKET_ORDER, dated, load_tickets
 from lakewright.session import side_by_side
 from lakewright.storage.scratch import scratch_folder
-from lakewright.storage.tables import publish, read_table
+from lakewright.storage.tables import VersionedFolder
 
 MACHINE_FAULT = ("node_id", "fault_code")
 
@@ -55,9 +55,10 @@ def device_state(tickets: DataFrame, saved: DataFrame | None = None) -> DataFram
 
 def _continue(tickets: DataFrame, state: str, resume: bool, features: Step, next_state: Step) -> DataFrame:
     spark = tickets.sparkSession
-    saved = read_table(spark, state) if resume else None
+    states = VersionedFolder(spark, state)
+    saved = states.read() if resume else None
     rows, _ = side_by_side(
-        spark, lambda: features(tickets, saved=saved), lambda: publish(next_state(tickets, saved=saved), state)
+        spark, lambda: features(tickets, saved=saved), lambda: states.publish(next_state(tickets, saved=saved))
     )
     return rows
 

@@ -13,8 +13,8 @@ from lakewright.models.text_encoder import Encoder, hashed_word_encoder, text_co
 from lakewright.operators.aggregates import worker_profile
 from lakewright.operators.quantiles import join_with_median_default
 from lakewright.plans.repairs.tickets import dated, load_tickets
+from lakewright.storage.published import publish
 from lakewright.storage.scratch import scratch_folder
-from lakewright.storage.tables import publish
 
 # How many tokens of a phrase the default encoder pools.
 PHRASE_TOKENS = 55

@@ -12,6 +12,7 @@ from lakewright.operators.reshape import union_all
 from lakewright.operators.scaling import Imputer, Standardiser
 from lakewright.plans.runs.table import FEATURE_PREFIX, features_among, in_split, load_runs
 from lakewright.storage.filesystem import save_json
+from lakewright.storage.published import PublishedTable
 from lakewright.storage.scratch import scratch_folder
 from lakewright.storage.sinks import evenly_sized
 from lakewright.storage.tables import VersionedFolder, write_folder
@@ -75,17 +76,17 @@ def impute_standardise(spark: SparkSession, data_dir: str, output: str | None =
     return imputer.transform(runs).select("run_id", *scaled)
 
 
-def publish_scaled(splits: Sequence[DataFrame], columns: Sequence[str], table: VersionedFolder) -> DataFrame:
+def publish_scaled(splits: Sequence[DataFrame], columns: Sequence[str], output: str) -> DataFrame:
     """Standardise the splits by the first one and publish them as one table, with ``_scaler.json`` inside.
 
     A column that a split lacks is null there. The files come out compact, so no second pass is needed.
     """
     scaler = Standardiser.fit(splits[0], columns, sample_deviation=True)
-    with table.new_version() as folder:
-        scaled = write_folder(evenly_sized(scaler.transform(union_all(splits, allow_missing=True), "float")), folder)
+    table = PublishedTable(splits[0].sparkSession, output)
+    with table.replacing() as folder:
+        write_folder(evenly_sized(scaler.transform(union_all(splits, allow_missing=True), "float")), folder)
         scaler.save(table.spark, f"{folder}/_scaler.json")
-    table.prune()
-    return scaled
+    return table.read()
 
 
 def feature_scaling_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,5 +94,5 @@ def feature_scaling_publish(spark: SparkSession, data_dir: str, output: str | No
     runs = load_runs(spark, data_dir)
     features = features_among(numeric_columns(runs))
     runs = runs.select("run_id", "test_split", "syndrome", "test_name", *features)
-    table = VersionedFolder(spark, output or scratch_folder(spark, "scaled-runs"))
-    return publish_scaled([runs.where(in_split("train")), runs.where(~in_split("train"))], features, table)
+    splits = [runs.where(in_split("train")), runs.where(~in_split("train"))]
+    return publish_scaled(splits, features, output or scratch_folder(spark, "scaled-runs"))

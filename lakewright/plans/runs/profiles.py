@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakewright.operators import profiling
 from lakewright.plans.runs.table import features_among, in_split, load_runs
+from lakewright.storage.published import publish
 from lakewright.storage.scratch import materialize, scratch_folder
-from lakewright.storage.tables import publish
 
 
 def schema_discovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,75 +1,80 @@
-"""Rewrite a Parquet table of many small files as few large ones, without a shuffle."""
+"""Rewrite the fragmented folders of a Parquet table as few large files, in place."""
 
-import math
+from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from lakewright.functions.columns import as_columns
 from lakewright.operators.checks import require
-from lakewright.session import concurrently
 from lakewright.sources.scans import small_frame
-from lakewright.storage import filesystem
-from lakewright.storage.tables import VersionedFolder, read_folder, save_schema
+from lakewright.storage.published import PublishedTable
+from lakewright.storage.scratch import stage
+from lakewright.storage.sinks import write_parquet
+from lakewright.storage.tables import read_folder
 
 TARGET_FILE_BYTES = 128 * 2**20
+# One write takes this many folders at most, which bounds the list that is held and broadcast.
+FOLDERS_PER_WRITE = 10_000
 
 
 class Compaction(NamedTuple):
     """``report`` counts the files per partition folder. ``superseded`` lists what is left to remove."""
 
-    table: VersionedFolder
     report: DataFrame
     superseded: list[str]
 
 
-def _partition_folders(spark: SparkSession, root: str) -> tuple[list[str], list[Row]]:
-    """The partition columns, and each partition ``folder`` with its number of ``files`` and ``bytes``."""
-    files = spark.read.load(root, "binaryFile")
-    storage, path = filesystem.resolve(spark, root)
-    below_root = F.substr("path", F.lit(len(storage.makeQualified(path).toString()) + 2))
-    folders = files.groupBy(F.regexp_replace(below_root, r"/?[^/]*\z", "").alias("folder"))
-    sizes = folders.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
-    return files.drop("path", "modificationTime", "length", "content").columns, sizes.collect()
+def _parent(path: Column | str) -> Column:
+    return F.regexp_replace(path, r"/?[^/]*\z", "")
 
 
-def compact(table: VersionedFolder, target_bytes: int = TARGET_FILE_BYTES, source: str | None = None) -> Compaction:
-    """Publish the newest version of ``table`` (or the folder ``source``) again, in large files.
+def _folders(files: DataFrame, root: str) -> DataFrame:
+    """Each ``folder`` below the root, with its ``location`` as scans spell it, its ``files`` and ``bytes``."""
+    folder = _parent(F.substr("path", F.lit(len(root) + 2))).alias("folder")
+    located = files.select(folder, _parent("_metadata.file_path").alias("location"), "length")
+    return located.groupBy("folder", "location").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
-    Each partition folder is read and coalesced on its own. The new version replaces the old
-    only after its row count is checked, so a stopped run changes nothing and can be repeated.
-    Superseded versions are removed if the same ``table`` object wrote them, and listed otherwise.
+
+def _rewrite(table: PublishedTable, folders: list[Row], stored: StructType, partition_by: list[str]) -> None:
+    """Write each folder's rows as its ``wanted`` number of files, and swap those in if no row was lost."""
+    spark, names = table.spark, [row.folder for row in folders]
+    # As text, the partition values keep their spelling.
+    schema = StructType([*stored, *(StructField(name, StringType()) for name in partition_by)])
+    rows = spark.read.schema(schema).option("basePath", table.path).parquet(*(f"{table.path}/{name}" for name in names))
+    wanted = small_frame(spark, [(row.location, row.wanted) for row in folders], "_location string, _wanted long")
+
+    # Runs of neighbouring rows stay together, which keeps the files as compressible as they were.
+    run = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 8))
+    dealt = rows.withColumns({"_location": _parent("_metadata.file_path"), "_run": run})
+    dealt = dealt.join(F.broadcast(wanted), "_location")
+    files = sum(row.wanted for row in folders)
+    task = F.pmod(F.hash("_location") + F.pmod("_run", "_wanted"), F.lit(files)).cast("int")
+    with table.replacing(names if partition_by else None) as new:
+        write_parquet(dealt.repartitionById(files, task).select(*as_columns(schema.names)), new, partition_by)
+        require(spark.read.schema(schema).parquet(new).count() == rows.count(), f"{table.path} would lose rows")
+
+
+def compact_files(spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    """Bring every partition folder down to its bytes divided by ``target_bytes``, rounded up, in files.
+
+    Folders that are compact already stay untouched. New files replace the old only after their
+    rows are counted, and a stopped run can be repeated. The old files leave the table. They are
+    removed if this run had published them, and otherwise kept in the ``superseded`` folders.
     """
-    spark = table.spark
-    old = source or table.latest()
-    rows = read_folder(spark, old, merge_schemas=True)
-    partition_columns, before = _partition_folders(spark, old)
-    stored_schema = StructType([field for field in rows.schema if field.name not in partition_columns])
-
-    with table.new_version() as new:
-
-        def rewrite(part: Row) -> None:
-            files = min(part.files, math.ceil(part.bytes / target_bytes))
-            part_rows = spark.read.schema(stored_schema).parquet(f"{old}/{part.folder}")
-            part_rows.coalesce(files).write.parquet(f"{new}/{part.folder}")
-
-        concurrently(spark, rewrite, before, threads=32)
-        save_schema(spark, new, rows.schema)
-        require(read_folder(spark, new).count() == rows.count(), f"compacting {old} changed its row count")
-
-    table.prune()
-    after = {part.folder: part.files for part in _partition_folders(spark, new)[1]}
-    counts = [(part.folder, part.bytes, part.files, after[part.folder]) for part in before]
-    report = small_frame(spark, counts, "folder string, bytes_before long, files_before long, files_after long")
-    return Compaction(table, report, table.superseded() + ([source] if source else []))
-
-
-def compact_files(
-    spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES, into: str | None = None
-) -> Compaction:
-    """Compact a published table in place, or plain Parquet files into ``into`` (``<folder>_compacted``)."""
-    table = VersionedFolder(spark, folder)
-    if into is None and table.versions():
-        return compact(table, target_bytes)
-    return compact(VersionedFolder(spark, into or f"{table.path}_compacted"), target_bytes, table.latest())
+    table = PublishedTable(spark, folder)
+    table.recover()
+    files = spark.read.load(table.path, "binaryFile")
+    partition_by = files.drop("path", "modificationTime", "length", "content").columns
+    stored = read_folder(spark, table.path, merge_schemas=True).drop(*partition_by).schema
+    before = stage(_folders(files, table.path).withColumn("wanted", F.ceil(F.col("bytes") / target_bytes)), "folders")
+
+    fragmented = before.where(F.col("files") > F.col("wanted")).toLocalIterator()
+    while folders := list(islice(fragmented, FOLDERS_PER_WRITE)):
+        _rewrite(table, folders, stored, partition_by)
+
+    after = _folders(spark.read.load(table.path, "binaryFile"), table.path).select("folder", "files")
+    report = before.select("folder", "bytes", "files").join(after, "folder")
+    return Compaction(stage(report.toDF("folder", "bytes_before", "files_before", "files_after")), table.superseded())

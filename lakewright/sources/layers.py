@@ -10,8 +10,8 @@ from lakewright.operators.history import VERSION_COLUMNS, scd2_history
 from lakewright.operators.numbering import assign_surrogate_keys
 from lakewright.session import concurrently
 from lakewright.sources.scans import SCANS, with_source_file
-from lakewright.storage.sinks import write_parquet
-from lakewright.storage.tables import VersionedFolder, publish
+from lakewright.storage.published import PublishedTable, publish
+from lakewright.storage.tables import write_folder
 
 AUDIT_COLUMNS = ("created_date", "updated_date")
 ENVIRONMENTS = ("dev", "test", "prod")
@@ -43,8 +43,8 @@ def clone_table(table: DataFrame, targets: Sequence[str]) -> None:
     rows = table.count() if targets else 0
 
     def copy_to(target: str) -> None:
-        with VersionedFolder(spark, target).new_version() as folder:
-            write_parquet(table, folder)
+        with PublishedTable(spark, target).replacing() as folder:
+            write_folder(table, folder)
             copy = spark.read.parquet(folder)
             require(copy.dtypes == table.dtypes and copy.count() == rows, f"the copy in {target} differs")
 

@@ -20,20 +20,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(target)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist or is a file."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path, with its scheme."""
+    storage, target = resolve(spark, path)
+    return storage.makeQualified(target).toString()
+
+
+def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names directly inside a folder that start with ``prefix``; none if there is no such folder."""
     storage, path = resolve(spark, folder)
     if not storage.isDirectory(path):
         return []
-    return sorted(status.getPath().getName() for status in storage.listStatus(path))
+    names = (status.getPath().getName() for status in storage.listStatus(path))
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How much a file or folder tree holds."""
+    storage, target = resolve(spark, path)
+    summary = storage.getContentSummary(target)
+    return summary.getFileCount(), summary.getLength()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
     storage, path = resolve(spark, source)
-    if not storage.rename(path, resolve(spark, target)[1]):
+    destination = resolve(spark, target)[1]
+    if not (storage.mkdirs(destination.getParent()) and storage.rename(path, destination)):
         raise OSError(f"could not rename {source} to {target}")
 
 
+def remove(spark: SparkSession, made: str) -> None:
+    """Delete a file or folder. Callers pass only what they made in this run."""
+    storage, target = resolve(spark, made)
+    storage.delete(target, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. One that exists is never overwritten."""
     storage, target = resolve(spark, path)

@@ -67,5 +67,4 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Stager]:
         with session_settings(spark, _FREE_SHUFFLES):
             yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex[:12]}")
     finally:
-        storage, made = filesystem.resolve(spark, folder)
-        storage.delete(made, True)
+        filesystem.remove(spark, folder)

@@ -1,9 +1,8 @@
-"""Outputs that are replaced in one step.
+"""Parquet folders with a recorded schema, and versioned folders for models, state and logs.
 
-Spark's overwrite mode deletes a folder before it writes, so a job that stops halfway leaves
-nothing to read. Here every write goes to a new numbered subfolder and counts once a marker
-file stands beside it. Readers follow the newest marker. That needs no rename, which suits
-object stores. An output has one writer at a time.
+A versioned output is a numbered subfolder that counts once a marker file stands beside it.
+Readers follow the newest marker, so its many parts change together, and earlier versions stay
+readable. An output has one writer at a time. For tables that other tools open, see ``published``.
 """
 
 import re
@@ -42,12 +41,11 @@ def read_folder(spark: SparkSession, folder: str, merge_schemas: bool = False) -
 
 
 class VersionedFolder:
-    """A table, export or saved model whose newest complete version is its content."""
+    """A saved model, export or state whose newest complete version is its content."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._made: list[str] = []
 
     def versions(self) -> dict[int, str]:
         """The folders of the complete versions by number, oldest first."""
@@ -68,7 +66,6 @@ class VersionedFolder:
         folder = f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:12]}"
         yield folder
         filesystem.write_bytes(self.spark, f"{folder}.done", b"")
-        self._made.append(folder)
 
     def publish(self, df: DataFrame, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:
         """Replace the rows and schema with those of ``df``, and return them as read back."""
@@ -79,24 +76,6 @@ class VersionedFolder:
         """The versions that a retention rule may remove."""
         return list(self.versions().values())[:-1]
 
-    def prune(self) -> None:
-        """Remove the superseded versions that this object wrote. Those of other runs stay."""
-        while len(self._made) > 1:
-            folder = self._made.pop(0)
-            for path in (f"{folder}.done", folder):
-                storage, made = filesystem.resolve(self.spark, path)
-                storage.delete(made, True)
-
-
-def publish(df: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:
-    """Replace the table at ``path`` in one step, and return its rows as read back."""
-    return VersionedFolder(df.sparkSession, path).publish(df, partition_by, rows_per_file)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a published table, or a plain Parquet file or folder."""
-    return VersionedFolder(spark, path).read()
-
 
 def latest_folder(spark: SparkSession, path: str) -> str:
     """The folder that holds the newest version of a saved model or export."""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lakewright.operators.scaling import Standardiser
 from lakewright.plans.runs import classifiers, encodings, profiles
 from lakewright.plans.runs.table import load_runs
-from lakewright.storage.tables import VersionedFolder, latest_folder, read_folder, read_table
+from lakewright.storage.published import read_table
+from lakewright.storage.tables import latest_folder, read_folder
 from tests.support import assert_shares, query, rows_of
 
 
@@ -42,13 +43,12 @@ def test_narrowed_table_has_the_chosen_types_and_masks(spark, tiny_data, tmp_pat
 
 
 def test_publishing_again_replaces_rows_and_schema(spark, frame, tmp_path):
-    table = VersionedFolder(spark, str(tmp_path))
-    encodings.publish_scaled([frame([(9.0,)], "old double")], ["old"], table)
+    encodings.publish_scaled([frame([(9.0,)], "old double")], ["old"], str(tmp_path))
     splits = [frame([(1.0, "a"), (3.0, "b"), (5.0, "c")], "x double, note string"), frame([(7.0,)], "x double")]
-    scaled = encodings.publish_scaled(splits, ["x"], table)
-    assert rows_of(table.read()) == [(-1.0, "a"), (0.0, "b"), (1.0, "c"), (2.0, None)]
+    scaled = encodings.publish_scaled(splits, ["x"], str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(-1.0, "a"), (0.0, "b"), (1.0, "c"), (2.0, None)]
     assert len(list(tmp_path.rglob("*.parquet"))) == 1
-    restored = Standardiser.load(spark, f"{table.latest()}/_scaler.json").inverse(scaled, whole_numbers=True)
+    restored = Standardiser.load(spark, f"{tmp_path}/_scaler.json").inverse(scaled, whole_numbers=True)
     assert rows_of(restored, "x") == [(1.0,), (3.0,), (5.0,), (7.0,)]
 
 

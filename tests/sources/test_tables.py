@@ -1,14 +1,13 @@
 import json
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakewright.sources import scans
-from lakewright.sources.compaction import compact, compact_files
+from lakewright.sources import compaction, scans
+from lakewright.sources.compaction import compact_files
 from lakewright.sources.layers import ENVIRONMENTS, Source, land_layers
 from lakewright.sources.vector_export import export_vector_documents
-from lakewright.storage.tables import VersionedFolder, publish, read_table
+from lakewright.storage.published import publish, read_table
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
@@ -24,42 +23,32 @@ def test_csv_scan_reads_quoted_fields(spark, tmp_path):
     assert rows_of(scans.scan_csv(spark, str(tmp_path), "n int, note string")) == [(1, 'a, "b"')]
 
 
-def test_failed_write_leaves_the_previous_version(spark, tmp_path):
-    publish(spark.range(2), str(tmp_path))
-    with pytest.raises(PySparkException):
-        publish(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), str(tmp_path))
-    assert rows_of(read_table(spark, str(tmp_path))) == [(0,), (1,)]
-
-
-def test_partition_columns_keep_their_type_even_without_rows(spark, frame, tmp_path):
-    for rows in ([(1, "007")], []):
-        publish(frame(rows, "n int, code string"), str(tmp_path), partition_by=["code"])
-        assert rows_of(read_table(spark, str(tmp_path))) == rows
-
-
 @pytest.fixture
 def fragments(spark):
-    return spark.range(6_000, numPartitions=6).withColumn("part", (F.col("id") % 2).cast("int"))
-
-
-def test_compaction_removes_only_what_its_own_run_wrote(spark, fragments, tmp_path):
-    publish(spark.range(1, numPartitions=1), str(tmp_path))
-    table = VersionedFolder(spark, str(tmp_path))
-    of_another_run = table.latest()
-    table.publish(fragments, partition_by=["part"])
-    result = compact(table)
-    assert rows_of(result.report.drop("bytes_before")) == [("part=0", 6, 1), ("part=1", 6, 1)]
-    assert result.superseded == [of_another_run] and len(list(tmp_path.rglob("*.parquet"))) == 3
-    assert_same_rows(table.read(), fragments)
-
-
-def test_plain_folder_is_compacted_to_the_target_size_beside_itself(spark, fragments, tmp_path):
-    fragments.write.parquet(str(tmp_path / "plain"))
-    size = sum(path.stat().st_size for path in tmp_path.glob("plain/*.parquet"))
-    for _ in range(2):
-        result = compact_files(spark, str(tmp_path / "plain"), target_bytes=size // 3 + 1)
-        assert rows_of(result.report) == [("", size, 6, 3)] and str(tmp_path / "plain") in result.superseded
-        assert_same_rows(result.table.read(), spark.read.parquet(str(tmp_path / "plain")))
+    return spark.range(6_000, numPartitions=6).withColumn("part", F.when(F.col("id") % 2 == 0, "007").otherwise("a b%"))
+
+
+@pytest.mark.parametrize("folders_per_write", [1, 100])
+def test_compaction_rewrites_only_fragmented_folders(spark, fragments, tmp_path, monkeypatch, folders_per_write):
+    monkeypatch.setattr(compaction, "FOLDERS_PER_WRITE", folders_per_write)
+    rows = fragments.withColumn("part", F.when(F.col("id") > 0, F.col("part")))
+    publish(rows, str(tmp_path), partition_by=["part"])
+    [compact_already] = tmp_path.glob("part=__*/*.parquet")
+    result = compact_files(spark, str(tmp_path))
+    assert rows_of(result.report, "files_before", "files_after") == [(1, 1), (6, 1), (6, 1)]
+    assert result.superseded == [] and len(list(tmp_path.rglob("*.parquet"))) == 3 and compact_already.exists()
+    assert_same_rows(spark.read.parquet(str(tmp_path)), rows)
+
+
+def test_files_of_another_writer_leave_the_table_but_are_kept(spark, fragments, tmp_path):
+    folder = tmp_path / "plain"
+    fragments.write.parquet(str(folder))
+    size = sum(path.stat().st_size for path in folder.glob("*.parquet"))
+    result = compact_files(spark, str(folder), target_bytes=size // 3 + 1)
+    assert rows_of(result.report) == [("", size, 6, 3)] and len(list(folder.glob("*.parquet"))) == 3
+    assert_same_rows(spark.read.parquet(str(folder)), fragments)
+    [superseded] = result.superseded
+    assert_same_rows(spark.read.parquet(f"{superseded}/old"), fragments)
 
 
 @pytest.fixture

@@ -1,6 +1,6 @@
 from lakewright import __main__ as command_line
 from lakewright.plans.catalog import all_jobs
-from lakewright.storage.tables import read_table
+from lakewright.storage.published import read_table
 from tests.support import assert_same_rows
 
 
