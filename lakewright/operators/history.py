@@ -86,17 +86,52 @@ class MergeColumns:
         return [name for name in changes.columns if name not in (*self.keys, *self.housekeeping)]
 
 
-def _opened(changes: DataFrame, columns: MergeColumns, day: Column, last_key: int) -> DataFrame:
-    keyed = assign_surrogate_keys(changes, columns.keys, columns.surrogate_key, last_key)
-    return keyed.withColumns(version_columns(day, F.lit(None).cast("int")))
+def comparable_rows(
+    current: DataFrame, changes: DataFrame, keys: Sequence[str], effective: date, only_where: Column | None = None
+) -> DataFrame:
+    """The current rows that a change set names, with ``_may_change``.
+
+    The condition is a filter on the scan. Of the rows outside it only the keys are read, so
+    that they are not taken for new ones. A small change set is broadcast, and nothing is shuffled.
+    """
+    is_open = F.col("effective_date") <= date_key(F.lit(effective))
+    rows = current.withColumn("_may_change", is_open)
+    if only_where is not None:
+        closed = current.where(~or_else(only_where, False)).select(*as_columns(keys), F.lit(False).alias("_may_change"))
+        rows = union_all([rows.where(only_where), closed], allow_missing=True)
+    return join_on(rows, changes.select(*as_columns(keys)), keys, "left_semi")
+
+
+def effective_changes(
+    current: DataFrame | None, changes: DataFrame, columns: MergeColumns, effective: date, only_where: Column | None
+) -> DataFrame:
+    """The changes that insert or update a key, computed once. A change set that holds a key twice is refused."""
+    if current is None:
+        assert_unique(changes, columns.keys)
+        return changes
+    present = comparable_rows(apply_drift(current, changes.schema), changes, columns.keys, effective, only_where)
+    classified = pending_changes(present, changes, columns.keys, columns.attributes(changes), F.col("_may_change"))
+    changed = classified.where(F.col("change_kind") != "unchanged").drop("change_kind", "changed_columns")
+    steps = lambda: materialize(changed), lambda: assert_unique(changes, columns.keys)
+    return side_by_side(changes.sparkSession, *steps)[0]
+
+
+def apply_changes(
+    current: DataFrame | None, changed: DataFrame, columns: MergeColumns, effective: date, last_key: int
+) -> DataFrame:
+    """The ``current`` rows, expired where their key has ``changed``, and a new version for every change."""
+    keys, day = columns.keys, date_key(F.lit(effective))
+    opened = assign_surrogate_keys(changed, keys, columns.surrogate_key, last_key)
+    opened = opened.withColumns(version_columns(day, F.lit(None).cast("int")))
+    if current is None:
+        return opened
+    carried = lookup(current, changed.select(*as_columns(keys), day.alias("_expires")), keys, nulls_match=True)
+    carried = carried.withColumns(version_columns(F.col("effective_date"), F.col("_expires"))).drop("_expires")
+    return union_all([carried, opened], allow_missing=True)
 
 
 def scd2_merge(
-    target: DataFrame | None,
-    changes: DataFrame,
-    columns: MergeColumns,
-    effective: date,
-    only_where: Column | None = None,
+    target: DataFrame, changes: DataFrame, columns: MergeColumns, effective: date, only_where: Column | None = None
 ) -> DataFrame:
     """The table after one change set: new keys inserted, changed ones expired and replaced.
 
@@ -104,26 +139,7 @@ def scd2_merge(
     target. Current rows outside ``only_where`` stay as they are. So do those that are newer
     than ``effective``, which makes replaying an old load harmless.
     """
-    keys, day = columns.keys, date_key(F.lit(effective))
-    if target is None:
-        assert_unique(changes, keys)
-        return _opened(changes, columns, day, last_key=0)
-
-    target = apply_drift(target, changes.schema)
-    current = target.where(F.col("current_version") == 1)
-    is_open = (F.col("effective_date") <= day) & (F.lit(True) if only_where is None else only_where)
-    # A small change set is broadcast here, and the rest of the table is never shuffled.
-    touched = join_on(current, changes.select(*as_columns(keys)), keys, "left_semi")
-    classified = pending_changes(touched, changes, keys, columns.attributes(changes), may_change=is_open)
-    changed, last_key, _ = side_by_side(
-        changes.sparkSession,
-        lambda: materialize(classified.where(F.col("change_kind") != "unchanged").drop("changed_columns")),
-        lambda: target.agg(F.max(as_column(columns.surrogate_key))).first()[0] or 0,
-        lambda: assert_unique(changes, keys),
-    )
-
-    replaced = changed.where(F.col("change_kind") == "update").select(*as_columns(keys), day.alias("_expires"))
-    carried = lookup(current, replaced, keys, nulls_match=True)
-    carried = carried.withColumns(version_columns(F.col("effective_date"), F.col("_expires"))).drop("_expires")
-    opened = _opened(changed.drop("change_kind"), columns, day, last_key)
-    return union_all([target.where(F.col("current_version") == 0), carried, opened], allow_missing=True)
+    current, expired = (target.where(F.col("current_version") == flag) for flag in (1, 0))
+    changed = effective_changes(current, changes, columns, effective, only_where)
+    last_key = target.agg(F.max(as_column(columns.surrogate_key))).first()[0] or 0
+    return union_all([expired, apply_changes(current, changed, columns, effective, last_key)], allow_missing=True)

@@ -2,44 +2,93 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakewright.operators.history import MergeColumns, scd2_merge
+from lakewright.functions.columns import as_column
+from lakewright.functions.hashing import bucket
+from lakewright.operators.history import MergeColumns, apply_changes, effective_changes
+from lakewright.operators.reshape import schema_drift
+from lakewright.session import task_count
 from lakewright.storage import filesystem
-from lakewright.storage.tables import VersionedFolder, read_folder
+from lakewright.storage.sinks import write_parquet
+from lakewright.storage.tables import VersionedFolder
 
-_EXPIRED, _CURRENT = "current_version=0", "current_version=1"
+# The folder number of the rows that a merge expires, beside those of the key buckets.
+_EXPIRED = -1
 
 
 class HistoryTable:
-    """Each merge writes the current rows and the rows that it expires, as one new version.
+    """The current rows lie in ``buckets`` folders by a hash of their key.
 
-    Rows that expired earlier stay where they were written, so the cost of a merge does not
-    grow with the length of the history.
+    A merge reads the buckets that its change set names, and writes those in which a row changes,
+    with the rows that it expires, as one new version. All other files stay where they are. The
+    number of buckets is fixed by the first merge; by default it is that of the session's tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: MergeColumns):
+    def __init__(self, spark: SparkSession, path: str, columns: MergeColumns, buckets: int | None = None):
         self.spark = spark
         self.columns = columns
+        self._buckets = buckets or task_count(spark)
         # In a subfolder, so that nobody mistakes the newest merge for the whole table.
         self._folder = VersionedFolder(spark, f"{path}/merges")
 
+    def _state(self) -> dict:
+        """The schema, the last surrogate key, and the folders of each bucket and of the expired rows."""
+        if not self._folder.versions():
+            return {"buckets": self._buckets, "schema": None, "last_key": 0, "current": {}, "expired": []}
+        return filesystem.load_json(self.spark, f"{self._folder.latest()}/_state.json")
+
+    def _read(self, state: dict, parts: list[str]) -> DataFrame | None:
+        if state["schema"] is None:
+            return None
+        paths = [f"{self._folder.path}/{part}" for part in parts]
+        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*paths)
+
+    def _current(self, state: dict, buckets: list[int]) -> DataFrame | None:
+        return self._read(state, [part for number in buckets if (part := state["current"].get(str(number)))])
+
     def merge(self, changes: DataFrame, effective: date, only_where: Column | None = None) -> None:
-        """Merge one change set (see :func:`scd2_merge`). A stopped merge leaves the table as it was."""
-        current = self._folder.read().where(F.col("current_version") == 1) if self._folder.versions() else None
-        self._folder.publish(scd2_merge(current, changes, self.columns, effective, only_where), ["current_version"])
+        """Merge one change set (see ``operators.history.scd2_merge``). A stopped merge leaves the table as it was."""
+        state = self._state()
+        home = bucket(state["buckets"], "history", *self.columns.keys)
+
+        def homes(rows: DataFrame) -> list[int]:
+            return rows.agg(F.collect_set(home)).first()[0] if state["current"] else []
+
+        named = self._current(state, homes(changes))
+        changed = effective_changes(named, changes, self.columns, effective, only_where)
+        touched = homes(changed)
+        if state["current"] and not touched and not schema_drift(changes.schema, named.schema).added:
+            return
+
+        rows = apply_changes(self._current(state, touched), changed, self.columns, effective, state["last_key"])
+        written = Observation()
+        observed = rows.observe(written, F.max(as_column(self.columns.surrogate_key)).alias("last_key"))
+        part = F.when(F.col("current_version") == 1, home).otherwise(_EXPIRED)
+        with self._folder.new_version() as folder:
+            write_parquet(observed.withColumn("_part", part), folder, ["_part"])
+            version, names = folder.rpartition("/")[2], filesystem.child_names(self.spark, folder, prefix="_part=")
+            state["current"] |= {name.removeprefix("_part="): f"{version}/{name}" for name in names}
+            state["expired"] += filter(None, [state["current"].pop(str(_EXPIRED), None)])
+            state["last_key"] = max(state["last_key"], written.get.get("last_key") or 0)
+            filesystem.save_json(self.spark, f"{folder}/_state.json", state | {"schema": rows.schema.jsonValue()})
 
     def read(self) -> DataFrame:
         """All versions of all keys. Old rows read null in columns that were added later."""
-        *earlier, newest = self._folder.versions().values()
-        rows = read_folder(self.spark, newest)
-        expired = [path for folder in earlier if filesystem.exists(self.spark, path := f"{folder}/{_EXPIRED}")]
-        if not expired:
-            return rows
-        history = self.spark.read.schema(rows.drop("current_version").schema).parquet(*expired)
-        return rows.unionByName(history.withColumn("current_version", F.lit(0).cast("tinyint")))
+        state = self._state()
+        if state["schema"] is None:
+            raise FileNotFoundError(f"nothing has been merged into {self._folder.path} yet")
+        return self._read(state, [*state["current"].values(), *state["expired"]])
 
     def superseded(self) -> list[str]:
-        """The folders that a retention rule may remove: the rows that were current in earlier versions."""
-        return [f"{folder}/{_CURRENT}" for folder in self._folder.superseded()]
+        """The folders that a retention rule may remove: the buckets that a later merge has written again."""
+        state = self._state()
+        in_use = {f"{self._folder.path}/{part}" for part in [*state["current"].values(), *state["expired"]]}
+        return [
+            f"{folder}/{name}"
+            for folder in self._folder.superseded()
+            for name in filesystem.child_names(self.spark, folder, prefix="_part=")
+            if f"{folder}/{name}" not in in_use
+        ]

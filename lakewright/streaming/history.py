@@ -7,19 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakewright.functions.columns import or_else
+from lakewright.functions.hashing import bucket
+from lakewright.operators.aggregates import latest_per_key
 from lakewright.operators.history import versions_of_snapshots
+from lakewright.operators.joins import join_on
 from lakewright.operators.salting import salted_join
 from lakewright.storage.scratch import materialize
 from lakewright.streaming.sinks import BatchLog, stream_batches
 
+# Snapshot files are sorted by so many key buckets, so that a scan can skip the others.
+KEY_BUCKETS = 4096
+# The current versions are rewritten as one folder after this many batches.
+FOLD_EVERY = 16
+
 
 @dataclass(frozen=True)
 class StreamedHistory:
     """The table at ``path``, whose snapshots are ordered by ``seen_at`` and then by their ``row_id``.
 
-    A late snapshot can split a version, and turn a snapshot that had changed nothing into the
-    start of another. So all snapshots are kept, and a batch rewrites the versions of the keys
-    that it touches, and no others.
+    Snapshots that come in order are compared with their key's current version alone. A late one
+    can split a version, and turn a snapshot that had changed nothing into the start of another.
+    So all snapshots are kept, and a key with a late one is rebuilt from its own.
     """
 
     path: str
@@ -28,26 +37,70 @@ class StreamedHistory:
     seen_at: str
     row_id: str
 
-    def _log(self, spark: SparkSession, name: str) -> BatchLog:
-        return BatchLog(spark, f"{self.path}/{name}")
+    def _logs(self, spark: SparkSession) -> list[BatchLog]:
+        """All snapshots, the versions that have ended, and the current ones.
+
+        A current version also holds its key's ``_last`` snapshot, and the batch ``_since`` which
+        the key's ended versions are valid.
+        """
+        return [BatchLog(spark, f"{self.path}/{name}") for name in ("snapshots", "ended", "current")]
+
+    def _touched_keys(self, fresh: DataFrame, current: BatchLog, number: int) -> DataFrame:
+        """Per key of a batch: ``_last``, ``_since``, whether it is ``_late``, and else the ``_head`` to go on from."""
+        order = F.struct(self.seen_at, self.row_id)
+        arrived = fresh.groupBy(*self.keys).agg(F.min(order).alias("_first"), F.max(order).alias("_newest"))
+        no_heads = fresh.limit(0).withColumns({"_last": order, "_since": F.lit(0), "_batch": F.lit(0)})
+        heads = no_heads if current.last_batch() is None else join_on(current.read(), arrived, self.keys, "left_semi")
+        heads = latest_per_key(heads, self.keys, ["_batch"])
+        heads = heads.select(*self.keys, F.struct(*fresh.columns).alias("_head"), "_last", "_since")
+        in_order = F.col("_first") > F.col("_last")
+        return join_on(arrived, heads, self.keys, "left").select(
+            *self.keys,
+            F.greatest("_last", "_newest").alias("_last"),
+            F.when(in_order, F.col("_since")).otherwise(number).alias("_since"),
+            or_else(~in_order, False).alias("_late"),
+            F.when(in_order, F.col("_head")).alias("_head"),
+        )
 
     def merge_batch(self, batch: DataFrame, number: int) -> None:
-        """Merge one batch. After a stop between its two writes, a replay makes only the missing one."""
-        snapshots = self._log(batch.sparkSession, "snapshots")
-        snapshots.append(batch.select(self.row_id, *self.keys, *self.attributes, self.seen_at).distinct(), number)
-        touched = snapshots.read()
-        if number > 0:
-            keys = touched.where(F.col("_batch") == number).select(*self.keys).distinct()
-            touched = materialize(salted_join(touched, keys, self.keys, "left_semi", scatter_by=[self.row_id]))
-        versions = versions_of_snapshots(touched.drop("_batch"), self.keys, self.attributes, self.seen_at, self.row_id)
-        self._log(batch.sparkSession, "versions").append(versions, number)
+        """Merge one batch. After a stop between its writes, a replay makes only the missing ones."""
+        snapshots, ended, current = self._logs(batch.sparkSession)
+        if current.has(number):
+            return
+        home = bucket(KEY_BUCKETS, "history", *self.keys)
+        fresh = materialize(batch.select(self.row_id, *self.keys, *self.attributes, self.seen_at).distinct())
+        touched = materialize(self._touched_keys(fresh, current, number))
+
+        rows, late = fresh.unionByName(touched.dropna(subset="_head").select("_head.*")), touched.where("_late")
+        if late_buckets := late.agg(F.collect_set(home)).first()[0]:
+            earlier = snapshots.read().where(F.col("_bucket").isin(late_buckets)).select(*fresh.columns)
+            earlier = salted_join(earlier, late.select(*self.keys), self.keys, "left_semi", scatter_by=[self.row_id])
+            rows = materialize(rows.unionByName(earlier))
+        versions = materialize(versions_of_snapshots(rows, self.keys, self.attributes, self.seen_at, self.row_id))
+
+        is_current, marks = F.col("current_version") == 1, touched.select(*self.keys, "_last", "_since")
+        snapshots.append(fresh.withColumn("_bucket", home).sortWithinPartitions("_bucket"), number)
+        ended.append(versions.where(~is_current), number)
+        current.append(join_on(versions.where(is_current), marks, self.keys), number)
+        self._fold(batch.sparkSession, number + 1)
+
+    def _fold(self, spark: SparkSession, batches: int) -> None:
+        """The logs that only grow are rewritten whenever the batches have doubled, which costs linear time in all."""
+        snapshots, ended, current = self._logs(spark)
+        if batches % FOLD_EVERY == 0:
+            current.fold(self.keys)
+            if (batches // FOLD_EVERY).bit_count() == 1:
+                snapshots.fold(sort_by=["_bucket"])
+                ended.fold()
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         return stream_batches(stream, self.merge_batch, self.path, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """One row per version: for each key, what the last batch that touched it wrote."""
-        written = self._log(spark, "versions").read()
-        newest = written.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
-        current = salted_join(written, newest, [*self.keys, "_batch"], "left_semi", scatter_by=[self.row_id])
-        return current.drop("_batch")
+        """One row per version, as of the last batch that was merged completely."""
+        _, ended, current = self._logs(spark)
+        heads = latest_per_key(current.read(), self.keys, ["_batch"])
+        valid = heads.select(*self.keys, "_since", F.col("_batch").alias("_until"))
+        earlier = salted_join(ended.read(), valid, self.keys, scatter_by=[self.row_id])
+        earlier = earlier.where(F.col("_batch").between(F.col("_since"), F.col("_until"))).drop("_until")
+        return heads.drop("_last").unionByName(earlier).drop("_since", "_batch")

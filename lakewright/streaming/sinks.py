@@ -79,8 +79,14 @@ class BatchLog:
             raise FileNotFoundError(f"no batch has reached {self._batches.path} yet")
         return self.spark.read.schema(read_folder(self.spark, parts[max(parts)]).schema).parquet(*parts.values())
 
+    def last_batch(self) -> int | None:
+        return max(self._parts(), default=None)
+
+    def has(self, batch: int) -> bool:
+        return batch <= max(self._parts(), default=-1)
+
     def append(self, rows: DataFrame, batch: int) -> None:
-        if batch <= max(self._parts(), default=-1):
+        if self.has(batch):
             # A stateful stream saves its state only as the rows pass through.
             rows.write.save(format="noop", mode="append")
             return
@@ -100,13 +106,14 @@ class BatchLog:
         """For a log of updates: each key's newest row."""
         return latest_per_key(self.read(), keys, ["_batch"]).drop("_batch")
 
-    def fold(self, keys: Sequence[str] = ()) -> list[str]:
+    def fold(self, keys: Sequence[str] = (), sort_by: Sequence[str] = ()) -> list[str]:
         """Rewrite the batches so far as one compact folder; with ``keys``, only each key's newest row.
 
         The stream may keep running. Returns the folders that a retention rule may now remove.
         """
         parts = self._parts()
-        rows = latest_per_key(self._read(parts), keys, ["_batch"]) if keys else evenly_sized(self._read(parts))
+        rows = latest_per_key(self._read(parts), keys, ["_batch"]) if keys else evenly_sized(self._read(parts), sort_by)
+        rows = rows.sortWithinPartitions(*sort_by) if sort_by else rows
         through = max(parts)
         if through not in self._folded.versions():
             with self._folded.new_version(through) as folder:

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakewright.functions.columns import all_present, or_else
 from lakewright.functions.times import seconds_between, utc_time
-from lakewright.storage.tables import publish
+from lakewright.operators.checks import require
+from lakewright.storage.published import publish
 from lakewright.streaming.sinks import BatchLog, checkpoint_of, stream_append, stream_batches
 
 # A lateness that no row can exceed.
@@ -82,7 +83,10 @@ class StreamedChains:
     def publish_open(self, spark: SparkSession) -> DataFrame:
         """Write the chains that are still open, from the stream's state, and return them with the closed ones."""
         state = spark.read.format("statestore").load(checkpoint_of(f"{self.path}/closed"))
-        still_open = state.select("value.*").drop("session_window").toDF(self.key, *self._totals())
+        buffers = state.select("value.*").drop("session_window")
+        expected = [self.key, "min", "max", "count", "sum"]
+        require(buffers.columns == expected, f"the stream's state holds {buffers.columns} instead of {expected}")
+        still_open = buffers.toDF(self.key, *self._totals())
         closed = spark.read.schema(still_open.schema).parquet(f"{self.path}/closed")
         return closed.unionByName(publish(still_open, f"{self.path}/open"))
 

@@ -4,9 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakewright.operators.checks import DataCheckError
-from lakewright.operators.history import OPEN_END, VERSION_COLUMNS, MergeColumns, pending_changes, scd2_history
+from lakewright.operators.history import (
+    OPEN_END,
+    VERSION_COLUMNS,
+    MergeColumns,
+    comparable_rows,
+    pending_changes,
+    scd2_history,
+    scd2_merge,
+)
 from lakewright.sources.history_table import HistoryTable
-from tests.support import rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 SCHEMA = "name string, size int, batch string"
 FIRST_LOAD = [("a", 1, "x"), ("b", None, "x"), (None, 3, "x")]
@@ -86,3 +94,19 @@ def test_repeated_keys_and_changed_types_are_refused(table, frame, rows, schema)
     with pytest.raises(DataCheckError):
         table.merge(frame(rows, schema), date(2023, 1, 2))
     assert versions(table) == before
+
+
+def test_the_skip_condition_reaches_the_scan(table, frame):
+    plan = plan_of(comparable_rows(table.read(), frame(FIRST_LOAD, SCHEMA), ["name"], date.max, F.col("size") > 2))
+    assert "GreaterThan(size,2)" in plan and "ReadSchema: struct<name:string,size:int>" in plan
+
+
+def test_a_load_of_one_key_rewrites_one_bucket(spark, tmp_path):
+    columns = MergeColumns(["id"], "key")
+    table = HistoryTable(spark, str(tmp_path), columns, buckets=10)
+    table.merge(spark.range(200).withColumn("size", F.lit(1)), date(2023, 1, 1))
+    before, change = table.read(), spark.range(1).withColumn("size", F.lit(2))
+    table.merge(change, date(2023, 1, 2))
+    replaced = set(before.inputFiles()) - set(table.read().inputFiles())
+    assert len({path.rpartition("/")[0] for path in replaced}) == len(table.superseded()) == 1
+    assert_same_rows(table.read(), scd2_merge(before, change, columns, date(2023, 1, 2)))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakewright.plans.streams import expected_sql, jobs
+from lakewright.streaming import history
 from lakewright.streaming.sinks import STREAM_SETTINGS, BatchLog
 from lakewright.streaming.sources import stream_table
 from lakewright.streaming.stateful import StreamedChains, StreamedPeaks, stream_dedupe
@@ -46,6 +47,24 @@ def test_shuffled_arrival_with_restarts_and_a_replay(spark, tiny_data, tmp_path,
     assert_same_rows(result, query(tiny_data, sql))
 
 
+def test_only_late_snapshots_make_a_batch_read_the_earlier_ones(spark, frame, tmp_path, monkeypatch):
+    table = history.StreamedHistory(str(tmp_path), ["key"], ["state"], "day", "id")
+    reads, read = [], BatchLog.read
+    monkeypatch.setattr(history, "FOLD_EVERY", 2)
+    monkeypatch.setattr(BatchLog, "read", lambda log: reads.append(rows := read(log)) or rows)
+    for number, (day, state, is_late) in enumerate([(1, "a", False), (3, "a", False), (2, "b", True), (4, "c", False)]):
+        reads.clear()
+        batch = frame([(day, None, state, date(2023, 1, day))], "id int, key int, state string, day date")
+        table.merge_batch(batch, number)
+        assert any("/snapshots/" in path for rows in reads for path in rows.inputFiles()) == is_late
+    assert rows_of(table.read(spark), "id", "state", "expiration_date") == [
+        (1, "a", 20230102),
+        (2, "b", 20230103),
+        (3, "a", 20230104),
+        (4, "c", 20991231),
+    ]
+
+
 def test_bronze_table_gains_columns_between_batches(spark, tmp_path):
     drops, table = tmp_path / "drops/site", tmp_path / "bronze"
     drops.mkdir(parents=True)
