@@ -25,8 +25,8 @@ from lakewright.sources.scans import small_frame
 from lakewright.storage.filesystem import load_json, save_json
 from lakewright.storage.scratch import materialize, shared_folder
 
-# Trees tell this many categories of a column apart; the rarer ones share the last.
-TREE_CATEGORIES = 8
+# Into how many ranges trees cut a number, unless a text feature has more categories than that.
+NUMBER_BINS = 32
 
 
 def _nominal(column: Column, name: str, values: int) -> Column:
@@ -60,11 +60,24 @@ class FeaturePacker:
         packed = assemble_arrays(self.codes.transform(df, coded), list(coded.values()), self.numbers)
         return packed.drop(*coded.values())
 
+    @property
+    def category_counts(self) -> list[int]:
+        return [max(self.codes.sizes[name], 2) for name in self.texts]
+
+    @property
+    def bins(self) -> int:
+        """The ``maxBins`` with which trees tell all categories apart."""
+        return max([NUMBER_BINS, *self.category_counts])
+
     def for_trees(self, df: DataFrame) -> DataFrame:
-        """Add ``features``: both lists as one vector, in which the codes are marked as categories."""
-        categories = F.transform("x_cat", lambda code: F.least(code, F.lit(TREE_CATEGORIES)) - 1)
+        """Add ``features``: both lists as one vector, in which the codes are marked as categories.
+
+        Every train value is a category of its own. An unseen one is treated like the rarest.
+        """
+        counts = self.category_counts
+        categories = F.zip_with("x_cat", F.lit(counts).cast("array<int>"), lambda code, last: F.least(code, last) - 1)
         attributes = {
-            "nominal": [{"idx": index, "num_vals": TREE_CATEGORIES} for index in range(len(self.texts))],
+            "nominal": [{"idx": index, "num_vals": count} for index, count in enumerate(counts)],
             "numeric": [{"idx": len(self.texts) + index} for index in range(len(self.numbers))],
         }
         present = {kind: entries for kind, entries in attributes.items() if entries}
@@ -86,19 +99,22 @@ def rank_features(
     depth: int = 5,
     seed: int = 42,
     best: int = 50,
+    min_leaf_rows: int = 50,
+    bins: int = 12,
 ) -> DataFrame:
     """The ``best`` numeric features by their share of a class-weighted forest's impurity decrease.
 
     That share flatters noise with many distinct values, the more so when rare classes weigh
-    much. Coarse bins and leaves of at least a sixtieth of the rows hold it back.
+    much. Few ``bins`` per feature and leaves of ``min_leaf_rows`` hold it back, at the price of
+    causes that fewer rows show.
     """
     vector = array_to_vector(F.array(*[finite_or(name, 0.0) for name in features])).alias("features")
     weighted = index_and_weigh_classes(train, train, label)
     rows = _training_rows(weighted.select(vector, "label_index", "class_weight"), seed)
-    count, last_class = rows.agg(F.count("*"), F.max("label_index")).first()
+    last_class = rows.agg(F.max("label_index")).first()[0]
     shares = []
     if last_class:
-        coarse = {"maxBins": 12, "minInstancesPerNode": count // 60 + 1}
+        coarse = {"maxBins": bins, "minInstancesPerNode": min_leaf_rows}
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, weightCol="class_weight", **coarse)
         labelled = rows.select("*", _nominal(F.col("label_index"), "label", last_class + 1))
         shares = forest.fit(labelled).featureImportances.toArray()
@@ -131,9 +147,8 @@ class ForestClassifier:
         coded = packer.codes.transform(packer.for_trees(train), {label: "_class"})
         target = _nominal(F.col("_class") - 1, "label", packer.codes.sizes[label])
         rows = _training_rows(coded.select("features", target), seed)
-        forest = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="0.6", minInstancesPerNode=10
-        )
+        splits = {"maxBins": packer.bins, "featureSubsetStrategy": "0.6", "minInstancesPerNode": 10}
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **splits)
         forest.fit(rows).save(f"{folder}/forest")
 
     @classmethod
@@ -180,13 +195,13 @@ class BoostedClassifier:
         folder: str,
         settings: Sequence[Mapping[str, object]] = BOOSTING_SETTINGS,
         weight: str | None = None,
-        max_trees: int = 12,
+        max_trees: int = 500,
         seed: int = 42,
     ) -> DataFrame:
         """Train every setting side by side, save the best, and return each one's validation score.
 
-        Boosting ends when the validation loss stalls. The area under the precision-recall curve
-        on ``valid`` then decides after which tree each model stops, and which setting wins.
+        Boosting ends when the validation loss stalls, or after ``max_trees``. The area under the
+        precision-recall curve on ``valid`` then decides after which tree each model stops, and which wins.
         Without validation rows, the first setting is kept with all its trees.
         """
         spark = train.sparkSession
@@ -201,7 +216,7 @@ class BoostedClassifier:
         defaults = {"maxIter": max_trees, "seed": seed, "minInstancesPerNode": 20, "validationTol": 0.005}
 
         def trial(setting: Mapping[str, object]) -> tuple[GBTClassificationModel, int, float | None]:
-            model = GBTClassifier(**{**defaults, **setting, **columns}).fit(rows)
+            model = GBTClassifier(**{"maxBins": packer.bins, **defaults, **setting, **columns}).fit(rows)
             staged = _with_stage_probabilities(rows.where("is_valid"), model).select("label", F.posexplode("stages"))
             areas = curve_areas(staged, ["pos"], "label", "col").dropna(subset="pr_area")
             best = areas.orderBy(F.desc("pr_area"), "pos").first()

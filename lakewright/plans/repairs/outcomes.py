@@ -1,7 +1,9 @@
 """How long repairs hold: what predicts it, and whether time spent on them does."""
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +14,13 @@ from lakewright.operators.checks import require
 from lakewright.operators.kendall import kendall_tau_b
 from lakewright.operators.metrics import regression_errors
 from lakewright.operators.partitioning import spread
+from lakewright.operators.salting import salted_lookup
 from lakewright.operators.sampling import group_split
 from lakewright.plans.repairs.tickets import load_tickets
 from lakewright.session import side_by_side
 from lakewright.storage.filesystem import save_json
 from lakewright.storage.scratch import materialize, scratch_folder
-from lakewright.storage.tables import VersionedFolder, write_folder
-
-# Terms are hashed into this many weights, so the model's size does not depend on the data.
-HASHED_TERMS = 2**15
+from lakewright.storage.tables import VersionedFolder, read_folder, write_folder
 
 
 def repair_terms() -> Column:
@@ -37,19 +37,46 @@ def repair_terms() -> Column:
         )
 
     steps = or_else(parse_json_array("repair_actions", "struct<Action: string, Component: string>"), F.array())
-    machine = F.array(*[term(name, F.col(name)) for name in ("fault_code", "sku_id")])
-    return F.concat(machine, F.flatten(F.transform(steps, action_terms)))
+    return F.concat(F.array(term("fault", F.col("fault_code"))), F.flatten(F.transform(steps, action_terms)))
 
 
-def fit_outcome_model(train: DataFrame, prior_rows: float = 10.0) -> PipelineModel:
-    """Ridge regression of ``label`` on ``terms``. A term needs about ``prior_rows`` rows to earn half its weight."""
-    rows, spread = train.agg(F.count("*"), F.stddev("label")).first()
-    require(rows > 0, "there are no labelled rows to train on")
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
-    ridge = LinearRegression(
-        regParam=prior_rows * (spread or 0.0) / rows, standardization=False, maxIter=15, solver="l-bfgs"
-    )
-    return Pipeline(stages=[hashing, ridge]).fit(train)
+@dataclass(frozen=True)
+class OutcomeModel:
+    """A ridge regression with a weight for every fault and action term, and an effect per SKU.
+
+    SKUs grow with the fleet, so theirs is a table: the smoothed mean of what the regression leaves.
+    """
+
+    regression: PipelineModel
+    sku_effects: DataFrame
+
+    @staticmethod
+    def fit(train: DataFrame, folder: str, prior_rows: float = 10.0) -> None:
+        """Learn ``label`` from ``terms`` and ``sku_id``. Each needs about ``prior_rows`` to earn half its weight."""
+        rows, deviation = train.agg(F.count("*"), F.stddev("label")).first()
+        require(rows > 0, "there are no labelled rows to train on")
+        indexing = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1, binary=True)
+        ridge = LinearRegression(
+            regParam=prior_rows * (deviation or 0.0) / rows, standardization=False, maxIter=15, solver="l-bfgs"
+        )
+        regression = Pipeline(stages=[indexing, ridge]).fit(train)
+        effect = (F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + prior_rows)).alias("sku_effect")
+        side_by_side(
+            train.sparkSession,
+            lambda: regression.save(f"{folder}/model"),
+            lambda: write_folder(regression.transform(train).groupBy("sku_id").agg(effect), f"{folder}/sku_effects"),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "OutcomeModel":
+        return cls(PipelineModel.load(f"{folder}/model"), read_folder(spark, f"{folder}/sku_effects"))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``. An unseen term or SKU adds nothing."""
+        options = {"nulls_match": True, "scatter_by": ["ticket_id"], "table_rows": self.sku_effects.count()}
+        with_effects = salted_lookup(rows, self.sku_effects, ["sku_id"], {"sku_effect": 0}, **options)
+        scored = self.regression.transform(with_effects)
+        return scored.withColumn("prediction", F.col("prediction") + F.col("sku_effect")).drop("features", "sku_effect")
 
 
 def _test_report(test: DataFrame) -> dict[str, float | None]:
@@ -65,19 +92,16 @@ def repair_outcome_regression(spark: SparkSession, data_dir: str, output: str |
         "ticket_id",
         "node_id",
         "split",
+        "sku_id",
         log1p_label("minutes_in_production").alias("label"),
         repair_terms().alias("terms"),
     )
     rows = materialize(rows)
-    model = fit_outcome_model(rows.where(F.col("split") == "train"))
-    scored = model.transform(rows).drop("terms", "features").withColumn("predicted_minutes", expm1_label("prediction"))
     with VersionedFolder(spark, output or scratch_folder(spark, "outcome-model")).new_version() as folder:
-        scores = write_folder(scored, f"{folder}/scores")
-        side_by_side(
-            spark,
-            lambda: model.save(f"{folder}/model"),
-            lambda: save_json(spark, f"{folder}/report.json", _test_report(scores.where(F.col("split") == "test"))),
-        )
+        OutcomeModel.fit(rows.where(F.col("split") == "train"), folder)
+        scored = OutcomeModel.load(spark, folder).predict(rows).drop("terms", "sku_id")
+        scores = write_folder(scored.withColumn("predicted_minutes", expm1_label("prediction")), f"{folder}/scores")
+        save_json(spark, f"{folder}/report.json", _test_report(scores.where(F.col("split") == "test")))
     return scores
 
 

@@ -21,21 +21,30 @@ def _labelled(runs: DataFrame, split: str, label: str) -> DataFrame:
     return runs.where(in_split(split) & all_present(label))
 
 
-def forest_feature_ranking(spark: SparkSession, data_dir: str, trees: int = 50) -> DataFrame:
-    """The numeric settings by how much they say about the syndrome, to choose a feature set."""
+def forest_feature_ranking(
+    spark: SparkSession, data_dir: str, trees: int = 50, min_leaf_rows: int = 50, bins: int = 12
+) -> DataFrame:
+    """The numeric settings by how much they say about the syndrome, to choose a feature set.
+
+    A cause must show in ``min_leaf_rows`` runs to be found, and each setting is cut into ``bins`` ranges.
+    """
     train = _labelled(load_runs(spark, data_dir), "train", "syndrome")
-    return rank_features(train, features_among(numeric_columns(train)), "syndrome", trees)
+    features = features_among(numeric_columns(train))
+    return rank_features(train, features, "syndrome", trees, min_leaf_rows=min_leaf_rows, bins=bins)
 
 
 def boosted_failure_scores(
-    spark: SparkSession, data_dir: str, output: str | None = None, weight: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, weight: str | None = None, max_trees: int = 500
 ) -> DataFrame:
-    """Each held-out run's chance of failing. Saves the best model, every setting's score and a report on test."""
+    """Each held-out run's chance of failing. Saves the best model, every setting's score and a report on test.
+
+    The validation runs decide when boosting stops; ``max_trees`` is only its upper end.
+    """
     runs = load_runs(spark, data_dir)
     train, valid = (_labelled(runs, split, "failed") for split in ("train", "valid"))
     with VersionedFolder(spark, output or scratch_folder(spark, "boosted")).new_version() as folder:
         trials = BoostedClassifier.tune(
-            train, valid, features_among(runs.columns), "failed", f"{folder}/model", weight=weight
+            train, valid, features_among(runs.columns), "failed", f"{folder}/model", weight=weight, max_trees=max_trees
         )
         scored = BoostedClassifier.load(spark, f"{folder}/model").score(runs.where(in_split("test")))
         scores = write_folder(scored.select("run_id", "failed", "probability", "predicted"), f"{folder}/scores")

@@ -36,6 +36,16 @@ def test_forest_uses_categories_and_scores_odd_rows(spark, frame, train, tmp_pat
     assert len(guesses) == 3 and set(guesses) <= {("hot",), ("slow",), ("fast",)}
 
 
+def test_a_rare_category_alone_can_decide_the_label(spark, frame, tmp_path):
+    rows = [(f"mode {rank}", int(rank == 20)) for rank in range(1, 41) for _ in range(70 - rank)]
+    train = frame(rows, "mode string, failed int").withColumn("kind", F.col("failed").cast("string"))
+    ForestClassifier.train(train, ["mode"], "kind", str(tmp_path / "forest"), trees=2, depth=2)
+    forest = ForestClassifier.load(spark, str(tmp_path / "forest"), "kind")
+    assert forest.predict(train, "guess").where("guess != kind").count() == 0
+    BoostedClassifier.tune(train, train, ["mode"], "failed", str(tmp_path / "boosted"), [{"maxDepth": 1}], max_trees=2)
+    assert BoostedClassifier.load(spark, str(tmp_path / "boosted")).score(train).where("predicted != failed").isEmpty()
+
+
 def test_row_weights_decide_between_conflicting_labels(spark, train, tmp_path):
     heavy_opposite = train.withColumns({"failed": 1 - F.col("failed"), "trust": F.lit(9.0)})
     both = train.withColumn("trust", F.lit(1.0)).union(heavy_opposite)
