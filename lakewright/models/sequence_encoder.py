@@ -1,8 +1,8 @@
 """A small network that turns a sequence of categorical records into one vector, and two ways to train it.
 
-A sequence is a list of steps, and a step is a list of token numbers below ``TOKENS``. The
-network adds up the embeddings of a step's tokens and place, squashes the sum, takes the mean
-over the steps and projects it. Its size is fixed, whatever the number of categories.
+A sequence is a list of steps, and a step is a list of category codes, one per field. The network
+adds the embeddings of a step's codes to a signal of its place, squashes the sum, takes the mean
+over the steps and projects it. Every category has a row of its own, and places have no limit.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,39 +14,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import ColumnOrName, as_column
-from lakewright.functions.hashing import bucket
-from lakewright.models.arrays import to_lists
+from lakewright.models.arrays import to_lists, to_matrix
 from lakewright.models.training import Weights
 
-FIELD_TOKENS = 64
-TOKENS = 16 * FIELD_TOKENS
-PLACES = 128
 WIDTH = 32
 
 
-def code_tokens(code_columns: Sequence[str]) -> Column:
-    """A step from category codes. Each field has its own run of tokens, which many codes wrap around."""
-    return F.array(*[(field * FIELD_TOKENS + F.col(name) % FIELD_TOKENS) for field, name in enumerate(code_columns)])
+def initial_weights(table_rows: Sequence[int], seed: int, decoded_fields: int = 0) -> Weights:
+    """Random weights for fields with so many codes each, and a decoder for the first ``decoded_fields``."""
+    shapes = {f"table_{field}": (rows, WIDTH) for field, rows in enumerate(table_rows)}
+    shapes |= {f"decoder_{field}": (WIDTH, table_rows[field]) for field in range(decoded_fields)}
+    shapes["projection"] = (WIDTH, WIDTH)
+    random = np.random.default_rng(seed)
+    return {name: random.normal(0, WIDTH**-0.5, shape).astype(np.float32) for name, shape in shapes.items()}
 
 
-def hashed_tokens(values: Sequence[ColumnOrName]) -> Column:
-    """A step from raw values, hashed into the tokens."""
-    return F.array(*[bucket(TOKENS, field, value).cast("int") for field, value in enumerate(values)])
+def _place_signal(places: np.ndarray) -> np.ndarray:
+    """Sines and cosines of the places, at wavelengths from six steps to tens of thousands."""
+    angles = places[:, None] * np.geomspace(1, 1e-4, WIDTH // 2)
+    return (np.hstack([np.sin(angles), np.cos(angles)]) * WIDTH**-0.5).astype(np.float32)
 
 
-def initial_weights(seed: int, decoded_fields: int = 0) -> Weights:
-    """Random weights of the encoder, and of a decoder if it is to rebuild ``decoded_fields`` tokens a step."""
-    shapes = {"tokens": (TOKENS, WIDTH), "places": (PLACES, WIDTH), "projection": (WIDTH, WIDTH)}
-    if decoded_fields:
-        shapes |= {"decoder_places": (PLACES, WIDTH), "decoder": (WIDTH, decoded_fields * FIELD_TOKENS)}
-    random = np.random.default_rng(seed)
-    return {name: random.normal(0, WIDTH**-0.5, shape).astype(np.float32) for name, shape in shapes.items()}
+def _states(weights: Weights, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    embedded = sum(weights[f"table_{field}"][column] for field, column in enumerate(codes.T))
+    return np.tanh(embedded + _place_signal(places))
 
 
 class _Steps(NamedTuple):
     """The steps of some non-empty sequences, one after another."""
 
-    tokens: np.ndarray
+    codes: np.ndarray
     places: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
@@ -55,7 +52,7 @@ class _Steps(NamedTuple):
     def of(cls, sequences: pa.Array) -> "_Steps":
         lengths = sequences.value_lengths().to_numpy()
         starts = np.cumsum(lengths) - lengths
-        places = np.minimum(np.arange(lengths.sum()) - np.repeat(starts, lengths), PLACES - 1)
+        places = np.arange(lengths.sum()) - np.repeat(starts, lengths)
         return cls(sequences.flatten().flatten().to_numpy().reshape(len(places), -1), places, starts, lengths)
 
 
@@ -67,36 +64,37 @@ def _scatter(rows: np.ndarray, gradients: np.ndarray, size: int) -> np.ndarray:
 
 def _encode(weights: Weights, steps: _Steps) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
     """One vector per sequence, and the function that carries their gradient back to the weights."""
-    states = np.tanh(weights["tokens"][steps.tokens].sum(axis=1) + weights["places"][steps.places])
+    states = _states(weights, steps.codes, steps.places)
     shares = (1 / steps.lengths[:, None]).astype(states.dtype)
     pooled = np.add.reduceat(states, steps.starts) * shares
 
     def backward(gradient: np.ndarray) -> Weights:
         per_step = np.repeat(gradient @ weights["projection"].T * shares, steps.lengths, axis=0) * (1 - states**2)
-        return {
-            "projection": pooled.T @ gradient,
-            "places": _scatter(steps.places, per_step, PLACES),
-            "tokens": sum(_scatter(field, per_step, TOKENS) for field in steps.tokens.T),
-        }
+        tables = {f"table_{field}": column for field, column in enumerate(steps.codes.T)}
+        at_tables = {name: _scatter(column, per_step, len(weights[name])) for name, column in tables.items()}
+        return {"projection": pooled.T @ gradient, **at_tables}
 
     return pooled @ weights["projection"], backward
 
 
 def reconstruction_loss(weights: Weights, batch: pa.RecordBatch) -> tuple[float, Weights]:
-    """Autoencoder objective: rebuild the :func:`code_tokens` of all ``steps`` from the vector and their place."""
+    """Autoencoder objective: rebuild the codes of ``steps`` from the vector and their place. Sequences weigh alike."""
     steps = _Steps.of(batch["steps"])
     vectors, backward = _encode(weights, steps)
-    hidden = np.tanh(np.repeat(vectors, steps.lengths, axis=0) + weights["decoder_places"][steps.places])
-    logits = (hidden @ weights["decoder"]).reshape(-1, FIELD_TOKENS)
-    error = np.exp(logits - logits.max(axis=1, keepdims=True))
-    error /= error.sum(axis=1, keepdims=True)
-    truth = np.arange(len(logits)), steps.tokens.ravel() % FIELD_TOKENS
-    loss = -np.log(error[truth] + 1e-30).mean()
-    error[truth] -= 1
-    error = error.reshape(len(hidden), -1) / len(logits)
-    per_step = error @ weights["decoder"].T * (1 - hidden**2)
-    decoder = {"decoder": hidden.T @ error, "decoder_places": _scatter(steps.places, per_step, PLACES)}
-    return float(loss), backward(np.add.reduceat(per_step, steps.starts)) | decoder
+    hidden = np.tanh(np.repeat(vectors, steps.lengths, axis=0) + _place_signal(steps.places))
+    decoded = {name: codes for field, codes in enumerate(steps.codes.T) if (name := f"decoder_{field}") in weights}
+    shares = np.repeat(1 / (steps.lengths * len(vectors) * len(decoded)), steps.lengths).astype(hidden.dtype)
+
+    loss, at_hidden, at_decoders = 0.0, 0.0, {}
+    for name, codes in decoded.items():
+        logits, truth = hidden @ weights[name], (np.arange(len(codes)), codes)
+        error = np.exp(logits - logits.max(axis=1, keepdims=True))
+        error /= error.sum(axis=1, keepdims=True)
+        loss -= shares @ np.log(error[truth] + 1e-30)
+        error[truth] -= 1
+        error *= shares[:, None]
+        at_hidden, at_decoders[name] = at_hidden + error @ weights[name].T, hidden.T @ error
+    return float(loss), backward(np.add.reduceat(at_hidden * (1 - hidden**2), steps.starts)) | at_decoders
 
 
 def contrastive_loss(weights: Weights, batch: pa.RecordBatch, temperature: float = 0.2) -> tuple[float, Weights]:
@@ -126,3 +124,13 @@ def sequence_vector(steps: ColumnOrName, weights: Weights, batch_size: int = 512
         return to_lists(np.concatenate([_encode(weights, _Steps.of(batch))[0] for batch in batches], dtype=np.float32))
 
     return embed(as_column(steps))
+
+
+def step_vector(codes: ColumnOrName, place: ColumnOrName, weights: Weights) -> Column:
+    """One step's vector, by its place from 0. The mean over a sequence of any length is that sequence's vector."""
+
+    @F.arrow_udf("array<float>")
+    def embed(steps: pa.Array, places: pa.Array) -> pa.Array:
+        return to_lists(_states(weights, to_matrix(steps).astype(int), places.to_numpy()) @ weights["projection"])
+
+    return embed(as_column(codes), as_column(place))

@@ -1,80 +1,90 @@
-"""Data-parallel training of small networks by model averaging.
+"""Data-parallel training of small networks with summed gradients.
 
-In an epoch, every partition trains its own copy of the weights on its rows, and Spark averages
-the copies. An epoch is one ordinary job, so a lost executor costs only its own tasks.
+A step is one ordinary job: every partition computes the gradient of its share of a batch, and
+Spark adds up the weights that were touched. The model is therefore the same however the rows are
+partitioned, and a lost executor costs only its own tasks.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.session import task_count
+from lakewright.functions.hashing import bucket
+from lakewright.storage.scratch import scratch_folder
+from lakewright.storage.tables import write_folder
 
 Weights = dict[str, np.ndarray]
 
-# (weights, a batch of examples) -> the batch's mean loss and its gradient for each weight.
+# (weights, some examples) -> their mean loss and its gradient for each weight.
 Objective = Callable[[Weights, pa.RecordBatch], tuple[float, Weights]]
 
-# A copy of the model learns next to nothing from fewer examples than this.
-MIN_EXAMPLES_PER_COPY = 64
+_EXAMPLES_AT_ONCE = 128
 
 
-def copies_for(spark: SparkSession, examples: int) -> int:
-    """Over how many partitions to deal an epoch's examples."""
-    return max(1, min(task_count(spark), examples // MIN_EXAMPLES_PER_COPY))
+def hashed_batches(examples: DataFrame, identity: Sequence[str], count: int, seed: int) -> list[DataFrame]:
+    """Deal the examples into batches that only ``identity`` and ``seed`` decide, each in a folder of its own."""
+    dealt = examples.withColumn("_batch", bucket(count, f"batch {seed}", *identity))
+    stored = write_folder(dealt, scratch_folder(examples.sparkSession, "batches"), ["_batch"])
+    return [stored.where(F.col("_batch") == number).drop("_batch") for number in range(count)]
 
 
 def _flat(weights: Weights) -> np.ndarray:
-    return np.concatenate([weights[name].ravel() for name in sorted(weights)])
+    return np.concatenate([weights[name].ravel() for name in sorted(weights)], dtype=np.float64)
 
 
 def _shaped(flat: np.ndarray, like: Weights) -> Weights:
     names = sorted(like)
     parts = np.split(flat, np.cumsum([like[name].size for name in names])[:-1])
-    return {name: part.reshape(like[name].shape) for name, part in zip(names, parts)}
-
-
-def _batches(chunks: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    return (chunk.slice(at, size) for chunk in chunks for at in range(0, chunk.num_rows, size))
-
-
-def train_epoch(
-    examples: DataFrame, weights: Weights, objective: Objective, learning_rate: float = 0.02, batch_size: int = 16
-) -> tuple[Weights, float | None]:
-    """One pass of Adam over the examples: the new weights and the mean loss (None without examples)."""
-    start = examples.sparkSession.sparkContext.broadcast(weights)
-
-    def train_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = _flat(start.value)
-        mean, square = np.zeros_like(values), np.zeros_like(values)
-        rows, total_loss = 0, 0.0
-        for step, batch in enumerate(_batches(chunks, batch_size), 1):
-            loss, gradients = objective(_shaped(values, start.value), batch)
-            gradient = _flat(gradients)
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            values -= learning_rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-            rows, total_loss = rows + batch.num_rows, total_loss + loss * batch.num_rows
-        if rows:
-            # The loss travels as one more weight, so that the same average covers it.
-            result = np.append(values.astype(np.float64), total_loss / rows)
-            yield pa.record_batch({"slot": np.arange(len(result)), "value": result, "rows": np.full(len(result), rows)})
-
-    copies = examples.mapInArrow(train_partition, "slot long, value double, rows long")
-    average = copies.groupBy("slot").agg((F.sum(F.col("value") * F.col("rows")) / F.sum("rows")).alias("value"))
-    values = average.toArrow().sort_by("slot")["value"].to_numpy()
-    start.unpersist()
-    return (_shaped(values[:-1].astype(np.float32), weights), float(values[-1])) if len(values) else (weights, None)
-
-
-def mean_loss(examples: DataFrame, weights: Weights, objective: Objective, batch_size: int = 256) -> float | None:
-    """The loss of fixed weights over the examples; None if there are none."""
+    return {name: part.reshape(like[name].shape).astype(like[name].dtype) for name, part in zip(names, parts)}
+
+
+def _loss_and_gradient(examples: DataFrame, weights: Weights, objective: Objective) -> tuple[float, np.ndarray] | None:
+    """The means over all examples; None if there are none."""
+    shared, slots = examples.sparkSession.sparkContext.broadcast(weights), 2 + sum(map(np.size, weights.values()))
 
-    def losses(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(chunks, batch_size):
-            yield pa.record_batch({"loss": [objective(weights, batch)[0] * batch.num_rows], "rows": [batch.num_rows]})
+    def add_up(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The row count and the loss travel as two more weights, so that the same sum covers them.
+        sums = np.zeros(slots)
+        for chunk in chunks:
+            for at in range(0, chunk.num_rows, _EXAMPLES_AT_ONCE):
+                some = chunk.slice(at, _EXAMPLES_AT_ONCE)
+                loss, gradients = objective(shared.value, some)
+                sums += some.num_rows * np.append([1, loss], _flat(gradients))
+        yield pa.record_batch({"slot": np.flatnonzero(sums), "value": sums[sums != 0]})
 
-    return examples.mapInArrow(losses, "loss double, rows long").agg(F.sum("loss") / F.sum("rows")).first()[0]
+    touched = examples.mapInArrow(add_up, "slot long, value double").groupBy("slot").agg(F.sum("value")).toArrow()
+    shared.unpersist()
+    sums = np.bincount(touched[0].to_numpy(), touched[1].to_numpy(), slots)
+    return (float(sums[1] / sums[0]), sums[2:] / sums[0]) if sums[0] else None
+
+
+def mean_loss(examples: DataFrame, weights: Weights, objective: Objective) -> float | None:
+    """The loss of fixed weights over the examples; None if there are none."""
+    return (_loss_and_gradient(examples, weights, objective) or [None])[0]
+
+
+class Trainer:
+    """Adam on ``weights``, one step per batch."""
+
+    def __init__(self, weights: Weights, objective: Objective, learning_rate: float = 0.08):
+        self.weights, self.objective, self.learning_rate = weights, objective, learning_rate
+        self._steps, self._mean, self._square = 0, 0.0, 0.0
+
+    def _step(self, gradient: np.ndarray) -> None:
+        self._steps += 1
+        self._mean += 0.3 * (gradient - self._mean)
+        self._square += 0.01 * (gradient**2 - self._square)
+        direction = self._mean / (1 - 0.7**self._steps) / (np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-6)
+        self.weights = _shaped(_flat(self.weights) - self.learning_rate * direction, self.weights)
+
+    def epoch(self, batches: Iterable[DataFrame]) -> float | None:
+        """Learn from the batches in turn, and return the mean of their losses; None without examples."""
+        losses = []
+        for batch in batches:
+            if found := _loss_and_gradient(batch, self.weights, self.objective):
+                losses.append(found[0])
+                self._step(found[1])
+        return float(np.mean(losses)) if losses else None

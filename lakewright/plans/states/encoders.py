@@ -1,15 +1,19 @@
 """Learn vectors for machines and spells from their state sequences."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.functions.text import array_to_text
 from lakewright.functions.vectors import l2_normalise
 from lakewright.models import sequence_encoder as network
-from lakewright.models.training import Weights, copies_for, mean_loss, train_epoch
-from lakewright.operators.sampling import curriculum_sample, shuffle_rows
+from lakewright.models.training import Trainer, Weights, hashed_batches, mean_loss
+from lakewright.operators.aggregates import collapse_rare
+from lakewright.operators.encoding import CategoryCodes
+from lakewright.operators.sampling import curriculum_sample
 from lakewright.operators.sequences import collect_sequences
-from lakewright.plans.states.records import load_states
-from lakewright.plans.states.sequences import STATE_CODES, write_padded_sequences
+from lakewright.operators.vectors import vector_mean
+from lakewright.plans.states.records import RARE_FAULT_SHARE, load_states
+from lakewright.plans.states.sequences import STATE_CODES, encode_state_steps
 from lakewright.plans.states.spells import SPELL, member_records, offender_prefixes, spell_records
 from lakewright.session import side_by_side
 from lakewright.sources.scans import load_table
@@ -17,92 +21,121 @@ from lakewright.storage.filesystem import save_arrays, save_json
 from lakewright.storage.scratch import materialize, scratch_folder, stage
 from lakewright.storage.tables import VersionedFolder, write_folder
 
+SPELL_FIELDS = ("from_state", "to_state", "fault_code", "repeat_offender", "sku_id", "cluster_type", "duration_class")
+
 
 def _save_model(spark: SparkSession, folder: str, weights: Weights, report: dict) -> None:
     save_arrays(spark, f"{folder}/weights.npz", weights)
     save_json(spark, f"{folder}/report.json", report)
 
 
+def untrained_weights(codes: CategoryCodes, seed: int, decoded_fields: int = 0) -> Weights:
+    """Random weights with a table row for every one of the codes."""
+    return network.initial_weights([rows for rows, _ in codes.embedding_shapes().values()], seed, decoded_fields)
+
+
+def embed_machines(states: DataFrame, folder: str, epochs: int = 4, batches: int = 5, seed: int = 42) -> DataFrame:
+    """Train an autoencoder on the state log, save it in ``folder``, and return each machine's ``embedding``.
+
+    It reads each record's states, SKU, cluster type and list of faults. It learns from sequences
+    of a bounded length, in ``epochs`` times ``batches`` steps, and then embeds all of every history.
+    """
+    spark, coded = states.sparkSession, STATE_CODES | {"fault_list": "fault_list_code"}
+    faults = states.withColumn("fault_list", array_to_text("repeated_fault_codes"))
+    faults = collapse_rare(faults, "fault_list", RARE_FAULT_SHARE)
+    encoded, codes, length = encode_state_steps(faults, f"{folder}/codes", coded, seed=seed)
+    steps = materialize(encoded.withColumn("codes", F.array(*coded.values())).drop("record_id", *coded.values()))
+
+    heads = collect_sequences(steps.where(F.col("step") <= length), ["node_id", "split"], ["step"], {"steps": "codes"})
+    is_train = F.col("split") == "train"
+    trainer = Trainer(untrained_weights(codes, seed, len(STATE_CODES)), network.reconstruction_loss)
+    dealt = hashed_batches(heads.where(is_train), ["node_id"], batches, seed)
+    losses = [trainer.epoch(dealt) for _ in range(epochs)]
+
+    each = steps.withColumn("embedding", network.step_vector("codes", F.col("step") - 1, trainer.weights))
+    vectors = vector_mean(each, ["node_id", "split", "sequence_length"], "embedding").select(
+        "node_id", "split", F.col("sequence_length").cast("int"), F.col("embedding").cast("array<float>")
+    )
+    test_loss, written = side_by_side(
+        spark,
+        lambda: mean_loss(heads.where(~is_train), trainer.weights, network.reconstruction_loss),
+        lambda: write_folder(vectors, f"{folder}/vectors"),
+    )
+    _save_model(spark, folder, trainer.weights, {"train_losses": losses, "held_out_loss": test_loss})
+    return written
+
+
 def state_sequence_autoencoder(
-    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 4, seed: int = 42
+    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 4, batches: int = 5, seed: int = 42
 ) -> DataFrame:
     """One vector per machine, from which its state sequence can be rebuilt, to find machines with like histories.
 
     The weights are saved with the loss of every epoch and the loss on held-out machines.
     """
     with VersionedFolder(spark, output or scratch_folder(spark, "autoencoder")).new_version() as folder:
-        real_steps = write_padded_sequences(load_states(spark, data_dir), folder, seed=seed).where("mask")
-        steps = {"steps": network.code_tokens(list(STATE_CODES.values()))}
-        machines = collect_sequences(real_steps, ["node_id", "split"], ["step"], steps)
-        copies = copies_for(spark, real_steps.where(F.col("step") == 1).count())
-        machines = materialize(shuffle_rows(machines, ["node_id"], seed, copies))
-        is_train = F.col("split") == "train"
-
-        weights, losses = network.initial_weights(seed, decoded_fields=len(STATE_CODES)), []
-        for _ in range(epochs):
-            weights, loss = train_epoch(machines.where(is_train), weights, network.reconstruction_loss)
-            losses.append(loss)
-        vectors = machines.withColumn("embedding", network.sequence_vector("steps", weights)).drop("steps")
-        test_loss, written = side_by_side(
-            spark,
-            lambda: mean_loss(machines.where(~is_train), weights, network.reconstruction_loss),
-            lambda: write_folder(vectors, f"{folder}/vectors"),
-        )
-        _save_model(spark, folder, weights, {"train_losses": losses, "held_out_loss": test_loss})
-    return written
+        return embed_machines(load_states(spark, data_dir), folder, epochs, batches, seed)
 
 
-def _record_tokens() -> Column:
-    duration = F.floor(F.log2(F.greatest("duration_minutes", F.lit(1))))
-    fields = ["from_state", "to_state", "fault_code", "repeat_offender", "sku_id", "cluster_type", duration]
-    return network.hashed_tokens(fields).alias("tokens")
+def encode_records(states: DataFrame, folder: str | None = None) -> tuple[DataFrame, CategoryCodes]:
+    """The records with ``tokens``, a code for each of their ``SPELL_FIELDS``, and the codes as saved in ``folder``."""
+    records = states.withColumn("duration_class", F.floor(F.log2(F.greatest("duration_minutes", F.lit(1)))))
+    codes, coded = CategoryCodes.fit(records, SPELL_FIELDS, folder), {name: f"_{name}" for name in SPELL_FIELDS}
+    return codes.transform(records, coded).withColumn("tokens", F.array(*coded.values())), codes
 
 
-def tokenised_pairs(pairs: DataFrame, states: DataFrame) -> DataFrame:
+def tokenised_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Per pair with a query, a positive and a negative that are not empty: the token sequences of its ``members``."""
-    members = member_records(pairs, spell_records(states, _record_tokens())).where(F.size("records") > 0)
+    members = member_records(pairs, spell_records(records, "tokens")).where(F.size("records") > 0)
     lists = {"kinds": "kind", "members": F.col("records.tokens")}
     examples = collect_sequences(members, ["pair_id", "test_split"], ["member_number"], lists)
     is_complete = (F.col("kinds")[0] == "query") & (F.size("members") > 2)
     return examples.where(is_complete).select("pair_id", "test_split", "members")
 
 
-def contrastive_spell_encoder(
-    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 5, seed: int = 42
+def embed_spells(
+    pairs: DataFrame, states: DataFrame, folder: str, epochs: int = 5, batches: int = 3, seed: int = 42
 ) -> DataFrame:
-    """Unit vectors of the repeat offender prefixes, to match a running spell against known bad ones.
-
-    The encoder learns to place a spell near its own continuation and away from other spells,
-    on pairs that get harder with each epoch. It is saved with its train and held-out losses.
-    """
-    pairs, states = load_table(spark, data_dir, "contrastive_pairs"), load_states(spark, data_dir)
-    is_train = F.col("test_split") == "train"
+    """Train an encoder on the pairs, save it in ``folder``, and return the vectors of the repeat offender prefixes."""
+    spark, is_train = states.sparkSession, F.col("test_split") == "train"
+    records, codes = encode_records(states, f"{folder}/codes")
+    records = stage(spell_records(records, "repeat_offender", "fault_code", "tokens"), "records")
     examples, draws = side_by_side(
         spark,
-        lambda: stage(tokenised_pairs(pairs, states), "examples"),
-        lambda: stage(curriculum_sample(pairs.where(is_train), "curriculum", "pair_id", epochs, seed), "draws"),
+        lambda: stage(tokenised_pairs(pairs, records), "examples"),
+        lambda: curriculum_sample(pairs.where(is_train), "curriculum", "pair_id", epochs, seed),
     )
-    weights, losses = network.initial_weights(seed), []
-    copies = copies_for(spark, draws.count() // epochs)
-    for epoch in range(1, epochs + 1):
-        drawn = draws.where(F.col("epoch") == epoch).join(examples, "pair_id")
-        shuffled = shuffle_rows(drawn, ["epoch", "curriculum", "draw_number"], seed, copies)
-        weights, loss = train_epoch(shuffled.select("members"), weights, network.contrastive_loss)
-        losses.append(loss)
-
-    prefixes = offender_prefixes(spell_records(states, "repeat_offender", "fault_code", _record_tokens()))
-    vectors = prefixes.withColumn("embedding", network.sequence_vector(F.col("records.tokens"), weights)).select(
+    dealt = hashed_batches(draws.join(examples, "pair_id"), ["epoch", "curriculum", "draw_number"], batches, seed)
+    trainer = Trainer(untrained_weights(codes, seed), network.contrastive_loss)
+    losses = [
+        trainer.epoch(batch.where(F.col("epoch") == epoch).select("members") for batch in dealt)
+        for epoch in range(1, epochs + 1)
+    ]
+
+    embedding = network.sequence_vector(F.col("records.tokens"), trainer.weights)
+    vectors = offender_prefixes(records).withColumn("embedding", embedding).select(
         *SPELL,
         "stage",
         "sequence_length",
         F.element_at("records", -1)["fault_code"].alias("fault_code"),
         l2_normalise("embedding").cast("array<float>").alias("embedding"),
     )
-    with VersionedFolder(spark, output or scratch_folder(spark, "spell-encoder")).new_version() as folder:
-        test_loss, written = side_by_side(
-            spark,
-            lambda: mean_loss(examples.where(~is_train), weights, network.contrastive_loss),
-            lambda: write_folder(vectors, f"{folder}/vectors"),
-        )
-        _save_model(spark, folder, weights, {"train_losses": losses, "held_out_loss": test_loss})
+    test_loss, written = side_by_side(
+        spark,
+        lambda: mean_loss(examples.where(~is_train), trainer.weights, network.contrastive_loss),
+        lambda: write_folder(vectors, f"{folder}/vectors"),
+    )
+    _save_model(spark, folder, trainer.weights, {"train_losses": losses, "held_out_loss": test_loss})
     return written
+
+
+def contrastive_spell_encoder(
+    spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 5, batches: int = 3, seed: int = 42
+) -> DataFrame:
+    """Unit vectors of the repeat offender prefixes, to match a running spell against known bad ones.
+
+    The encoder learns to place a spell near its own continuation and away from other spells,
+    on pairs that get harder with each epoch. It is saved with its train and held-out losses.
+    """
+    pairs, states = load_table(spark, data_dir, "contrastive_pairs"), load_states(spark, data_dir)
+    with VersionedFolder(spark, output or scratch_folder(spark, "spell-encoder")).new_version() as folder:
+        return embed_spells(pairs, states, folder, epochs, batches, seed)

@@ -18,6 +18,9 @@ RECORD_ORDER = ("from_ts", "record_id")
 # What the hardware log holds when there is nothing to say.
 LOG_FILLER = "Sentinel Value"
 
+# A list of faults that a smaller share of the records has counts as "Other".
+RARE_FAULT_SHARE = 0.0001
+
 
 def load_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state log. Rows with the same ``record_id`` are copies."""
@@ -37,7 +40,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_cardinalities(load_states(spark, data_dir))
 
 
-def rare_fault_lists(spark: SparkSession, data_dir: str, min_share: float = 0.0001) -> DataFrame:
+def rare_fault_lists(spark: SparkSession, data_dir: str, min_share: float = RARE_FAULT_SHARE) -> DataFrame:
     """Each record's list of faults as one category, with the rare lists folded into ``Other``."""
     lists = load_states(spark, data_dir).select("record_id", array_to_text("repeated_fault_codes").alias("fault_list"))
     return collapse_rare(materialize(lists.distinct()), "fault_list", min_share)

@@ -1,5 +1,8 @@
 """Each machine's state history as an encoded sequence of fixed length."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,23 +20,38 @@ from lakewright.storage.tables import VersionedFolder, write_folder
 STATE_CODES = {"from_state": "from_code", "to_state": "to_code", "sku_id": "sku_code", "cluster_type": "cluster_code"}
 
 
-def write_padded_sequences(states: DataFrame, folder: str, length_quantile: float = 0.95, seed: int = 42) -> DataFrame:
-    """Write and return the ``sequences``, in a folder per split, and save their ``codes`` beside them.
+class StateSteps(NamedTuple):
+    """Every record with its machine's ``split``, its ``step`` and its codes; the fitted codes; a training length."""
+
+    rows: DataFrame
+    codes: CategoryCodes
+    length: int
+
+
+def encode_state_steps(
+    states: DataFrame, folder: str, coded: Mapping[str, str], length_quantile: float = 0.95, seed: int = 42
+) -> StateSteps:
+    """Number each machine's records and encode the ``coded`` columns by codes that are saved in ``folder``.
 
     The length is the given quantile of the train machines' record counts, so that a few very
     long histories do not make all the others mostly padding.
     """
-    known = states.where(all_present("node_id")).select("node_id", *RECORD_ORDER, *STATE_CODES)
+    known = states.where(all_present("node_id")).select("node_id", *RECORD_ORDER, *coded)
     records = group_split(known, "node_id", {"train": 0.9, "test": 0.1}, seed)
     train = records.where(F.col("split") == "train")
     measures = {"step": position(), "sequence_length": group_size()}
     codes, length, steps = side_by_side(
         states.sparkSession,
-        lambda: CategoryCodes.fit(train, list(STATE_CODES), f"{folder}/codes"),
+        lambda: CategoryCodes.fit(train, list(coded), folder),
         lambda: group_size_quantile(train.select("node_id", "record_id").distinct(), ["node_id"], length_quantile),
         lambda: ordered_scan(records, ["node_id"], RECORD_ORDER, measures, drop_copies=True),
     )
-    encoded = codes.transform(steps, STATE_CODES).drop("from_ts", *STATE_CODES)
+    return StateSteps(codes.transform(steps, coded).drop("from_ts", *coded), codes, length)
+
+
+def write_padded_sequences(states: DataFrame, folder: str, length_quantile: float = 0.95, seed: int = 42) -> DataFrame:
+    """Write and return the ``sequences``, in a folder per split, and save their ``codes`` beside them."""
+    encoded, _, length = encode_state_steps(states, f"{folder}/codes", STATE_CODES, length_quantile, seed)
     padded = pad_sequences(encoded, length, carried=["node_id", "split"], fills=dict.fromkeys(STATE_CODES.values(), 0))
     written = write_folder(padded, f"{folder}/sequences", partition_by=["split"])
     assert_padded(written, ["node_id"], length)

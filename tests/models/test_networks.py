@@ -4,7 +4,7 @@ import pytest
 
 from lakewright.models import sequence_encoder as network
 from lakewright.models.text_encoder import embed_text, hashed_word_encoder
-from lakewright.models.training import mean_loss, train_epoch
+from lakewright.models.training import Trainer, hashed_batches, mean_loss
 from tests.support import rows_of
 
 SEQUENCES = [[[1, 65], [2, 66], [1, 67]], [[3, 65]], [[2, 68], [2, 68]], [[4, 66]]]
@@ -19,7 +19,7 @@ SEQUENCES = [[[1, 65], [2, 66], [1, 67]], [[3, 65]], [[2, 68], [2, 68]], [[4, 66
 )
 def test_gradients_match_finite_differences(objective, fields, batch):
     batch, random = pa.record_batch(batch), np.random.default_rng(0)
-    weights = {name: values.astype(float) for name, values in network.initial_weights(0, fields).items()}
+    weights = {name: values.astype(float) for name, values in network.initial_weights([5, 70], 0, fields).items()}
     gradients = objective(weights, batch)[1]
     for name, values in weights.items():
         step = random.normal(0, 1e-6, values.shape)
@@ -27,16 +27,28 @@ def test_gradients_match_finite_differences(objective, fields, batch):
         assert (above - below) / 2 == pytest.approx((gradients[name] * step).sum(), rel=1e-4)
 
 
-def test_averaged_training_finds_the_common_optimum(spark):
+def test_summed_gradients_find_the_common_optimum(spark):
     def squared_distance(weights, batch):
-        gaps = weights["centre"] - batch["id"].to_numpy() % 5
+        gaps = weights["centre"] - batch["id"].to_numpy() // 1600
         return float((gaps**2).mean()), {"centre": 2 * gaps.mean(keepdims=True)}
 
-    examples, start = spark.range(8_000, numPartitions=4), {"centre": np.zeros(1, np.float32)}
-    weights, _ = train_epoch(examples, start, squared_distance, learning_rate=0.1)
-    assert weights["centre"] == pytest.approx([2], abs=0.05)
-    assert mean_loss(examples, weights, squared_distance) == pytest.approx(2, abs=0.01)
-    assert train_epoch(examples.limit(0), start, squared_distance) == (start, None)
+    examples = spark.range(8_000, numPartitions=4)
+    trainer = Trainer({"centre": np.zeros(1, np.float32)}, squared_distance, learning_rate=0.3)
+    trainer.epoch([examples] * 20)
+    assert trainer.epoch([examples.limit(0)]) is None
+    assert trainer.weights["centre"] == pytest.approx([2], abs=0.05)
+    assert mean_loss(examples, trainer.weights, squared_distance) == pytest.approx(2, abs=0.01)
+
+
+def test_partitioning_does_not_change_the_model(frame):
+    random = np.random.default_rng(1)
+    rows = [(number, random.integers(9, size=(random.integers(1, 7), 2)).tolist()) for number in range(300)]
+    examples, losses = frame(rows, "id int, steps array<array<int>>"), []
+    for partitions in (4, 32):
+        trainer = Trainer(network.initial_weights([9, 9], 0, decoded_fields=2), network.reconstruction_loss)
+        trainer.epoch(hashed_batches(examples.where("id >= 50").repartition(partitions), ["id"], 3, seed=0))
+        losses.append(mean_loss(examples.where("id < 50"), trainer.weights, network.reconstruction_loss))
+    assert losses[0] == pytest.approx(losses[1], rel=1e-4)
 
 
 def test_word_encoder_pools_words_whatever_their_case_and_neighbours():

@@ -89,19 +89,33 @@ def test_autoencoder_rebuilds_held_out_machines(spark, data_dir, tmp_path):
     assert np.isfinite(matrix).all() and len(np.unique(matrix, axis=0)) > 0.9 * len(matrix)
     report = saved_report(tmp_path)
     assert report["train_losses"] == sorted(report["train_losses"], reverse=True)
-    # A decoder that ignored the vector could do no better than the entropy of the tokens.
-    steps = pd.read_parquet(next(tmp_path.glob("*/sequences"))).query("mask")
-    shares = [
-        (steps[name] % network.FIELD_TOKENS).value_counts(normalize=True) for name in sequences.STATE_CODES.values()
-    ]
+    # A decoder that ignored the vector could do no better than the entropy of the values.
+    steps = query(data_dir, "FROM node_states WHERE node_id IS NOT NULL").to_pandas()
+    shares = [steps[name].value_counts(normalize=True, dropna=False) for name in sequences.STATE_CODES]
     assert report["held_out_loss"] < 0.9 * np.mean([-(share * np.log(share)).sum() for share in shares])
 
 
+def test_every_category_fault_and_late_record_moves_a_machines_vector(frame, tmp_path):
+    def history(node: str, sku: int = 0, length: int = 2, last_state: str = "Ready", faults: list | None = None):
+        states = ["Ready"] * (length - 1) + [last_state]
+        return [(node, step, step, "Ready", state, f"SKU-{sku}", "web", faults) for step, state in enumerate(states)]
+
+    machines = [history(f"model {sku} {copy}", sku) for sku in range(70) for copy in range(4)]
+    machines += [history("faulty", faults=[7]), history("long", length=200), history("longer", 0, 200, "Broken")]
+    machines += [history(f"broken {copy}", last_state="Broken") for copy in range(4)]
+    columns = "from_state string, to_state string, sku_id string, cluster_type string, repeated_fault_codes array<int>"
+    states = frame(sum(machines, []), f"node_id string, record_id int, from_ts int, {columns}")
+    vectors = np.array(rows_of(encoders.embed_machines(states, str(tmp_path), epochs=1, batches=1), "embedding"))[:, 0]
+    is_alike = np.linalg.norm(vectors[:, None] - vectors, axis=2) < 1e-4
+    assert len(np.unique(is_alike, axis=0)) == 70 + 4
+
+
 def test_spell_encoder_finds_the_positive_of_held_out_pairs(spark, data_dir, tmp_path):
     vectors = encoders.contrastive_spell_encoder(spark, data_dir, str(tmp_path)).toArrow()
     assert_same_rows(vectors.drop(["embedding"]), query(data_dir, REPEAT_OFFENDER_PREFIXES_SQL).drop(["record_ids"]))
     np.testing.assert_allclose(np.linalg.norm(vectors["embedding"].to_pylist(), axis=1), 1, rtol=1e-5)
     pairs = load_table(spark, data_dir, "contrastive_pairs").where("test_split != 'train'")
-    held_out = encoders.tokenised_pairs(pairs, records.load_states(spark, data_dir))
-    untrained = mean_loss(held_out, network.initial_weights(42), network.contrastive_loss)
+    encoded, codes = encoders.encode_records(records.load_states(spark, data_dir))
+    held_out = encoders.tokenised_pairs(pairs, encoded)
+    untrained = mean_loss(held_out, encoders.untrained_weights(codes, 42), network.contrastive_loss)
     assert saved_report(tmp_path)["held_out_loss"] < min(untrained / 2, np.log(2))
