@@ -60,15 +60,19 @@ class ProductQuantiser:
 
         return codes_of(as_column(vector))
 
+    def encode_bytes(self, vector: ColumnOrName) -> Column:
+        """The codes as signed bytes, for storage. :meth:`decode` takes either form."""
+        return F.transform(self.encode(vector), lambda code: ((code + 128) % 256 - 128).cast("tinyint"))
+
     def decode(self, codes: ColumnOrName) -> Column:
         """The named codebook entries, joined to a vector."""
         codebooks = self.codebooks
 
         @F.arrow_udf("array<float>")
         def vector_of(batch: pa.Array) -> pa.Array:
-            return to_lists(
-                np.hstack([book[column] for book, column in zip(codebooks, to_matrix(batch).astype(int).T)])
-            )
+            numbers = to_matrix(batch).astype(int)
+            columns = np.where(numbers < 0, numbers + 256, numbers).T
+            return to_lists(np.hstack([book[column] for book, column in zip(codebooks, columns)]))
 
         return vector_of(as_column(codes))
 

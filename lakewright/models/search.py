@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +57,18 @@ def _match_block(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: in
     return tuple(map(np.concatenate, zip(*parts)))
 
 
+def _match_leaves(queries: pa.Table, candidates: pa.Table, k: int, skip_self: bool) -> Matches:
+    """Match each query only with the candidates whose ``leaf`` is among its ``leaves``."""
+    asks = pa.table({"leaf": pc.list_flatten(queries["leaves"]), "row": pc.list_parent_indices(queries["leaves"])})
+    asks, candidates = asks.sort_by("leaf"), candidates.sort_by("leaf")
+    wanted, offered, askers = asks["leaf"].to_numpy(), candidates["leaf"].to_numpy(), queries.select(["id", "vector"])
+    parts = []
+    for leaf in np.intersect1d(wanted, offered):
+        asking, members = (slice(*np.searchsorted(leaves, [leaf, leaf + 1])) for leaves in (wanted, offered))
+        parts.append(_match_block(askers.take(asks["row"][asking]), candidates[members], k, skip_self))
+    return _best_per_query(parts, k)
+
+
 def _as_table(matches: Matches) -> pa.Table:
     return pa.table(list(matches), names=["id", "neighbour_id", "score"])
 
@@ -70,16 +83,18 @@ def search_cells(queries: DataFrame, candidates: DataFrame, k: int, skip_self: b
 
     Both sides have a ``cell`` and that cell's numbers of ``query_blocks`` and ``candidate_blocks``.
     A group is one block of each, so a crowded cell makes more groups and never a larger one.
+    Queries that have ``leaves`` meet only the candidates of such a ``leaf``.
     """
+    match_group = _match_leaves if "leaves" in queries.columns else _match_block
 
     def in_blocks(df: DataFrame, own: str, other: str) -> DataFrame:
         df = df.withColumn(own, bucket(F.col(f"{own}s"), own, "id").cast("int"))
         df = df.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s").cast("int") - 1)))
         group = ["cell", "query_block", "candidate_block"]
-        return df.select(*group, "id", "vector").repartition(task_count(df.sparkSession), *group).groupBy(*group)
+        return df.drop(f"{own}s", f"{other}s").repartition(task_count(df.sparkSession), *group).groupBy(*group)
 
     def match(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _as_table(_match_block(asking, offered, k, skip_self))
+        return _as_table(match_group(asking, offered, k, skip_self))
 
     groups = in_blocks(queries, "query_block", "candidate_block").cogroup(
         in_blocks(candidates, "candidate_block", "query_block")

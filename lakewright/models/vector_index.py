@@ -1,8 +1,11 @@
-"""An inverted-file index for approximate inner-product search.
+"""A two-level inverted-file index for approximate inner-product search.
 
-Vectors are filed under their nearest k-means centre. A query searches only the cells whose
-centres score best against it. How many cells that must be is measured when the index is
-built, against an exact search for some of its own vectors.
+Vectors are filed in leaves of a fixed size, and leaves in regions, each a folder of its own. A
+query picks its best regions by their centres, then the best leaves in those, and is compared with
+these leaves' vectors only. How many of both that must be is measured when the index is built.
+
+Only the regions' centres are broadcast. There are as many as the square root of the leaves: some
+180,000 for a trillion vectors. The leaves' centres are a table like the entries.
 """
 
 import math
@@ -14,104 +17,169 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.functions.hashing import uniform
+from lakewright.functions.hashing import seeded_hash
 from lakewright.models import search
 from lakewright.models.arrays import to_lists, to_matrix
-from lakewright.models.centres import fit_centres, in_steps
-from lakewright.operators.ordered import ordered_scan, position
-from lakewright.storage.filesystem import load_arrays, save_arrays
+from lakewright.models.centres import fit_centres
+from lakewright.models.leaves import best_regions, home_region, places_among, region_of, with_leaves
+from lakewright.models.quantiser import ProductQuantiser
+from lakewright.operators.aggregates import top_rows
+from lakewright.operators.salting import salted_join
+from lakewright.session import side_by_side
+from lakewright.sources.scans import small_frame
+from lakewright.storage.filesystem import exists, load_arrays, save_arrays
 from lakewright.storage.scratch import materialize
+from lakewright.storage.sinks import evenly_sized
 from lakewright.storage.tables import read_folder, write_folder
 
-# Bounds the centres and the per-cell counts, which are broadcast.
-MAX_CELLS = 65_536
 
-# About how many vectors are searched exactly to choose the number of probes.
-TRIAL_QUERIES = 400
+@dataclass(frozen=True)
+class IndexSettings:
+    """The index is tuned to find the share ``recall`` of ``k`` true neighbours.
+
+    That is measured by an exact search for ``trial_queries`` of its own vectors. With ``code_bytes``,
+    an entry keeps that many product-quantised bytes of its offset from its region, and no vector.
+    """
+
+    k: int = 10
+    recall: float = 0.95
+    leaf_size: int = 32
+    trial_queries: int = 400
+    code_bytes: int | None = None
+    seed: int = 42
 
 
-def _home_cells(points: np.ndarray, centres: np.ndarray) -> pa.Array:
-    halves = (centres**2).sum(axis=1) / 2
-    runs = [(run @ centres.T - halves).argmax(axis=1) for run in in_steps(points, centres)]
-    return pa.array(np.concatenate(runs), pa.int32())
+def _shifted(vector: Column, centres: Broadcast, sign: int) -> Column:
+    """A vector plus or minus the centre of its ``region``."""
 
+    @F.arrow_udf("array<double>")
+    def shift(vectors: pa.Array, regions: pa.Array) -> pa.Array:
+        return to_lists(to_matrix(vectors) + sign * centres.value[regions.to_numpy()])
 
-def _best_cells(points: np.ndarray, centres: np.ndarray, probes: int) -> pa.Array:
-    runs = [np.argpartition(-run @ centres.T, probes - 1, axis=1)[:, :probes] for run in in_steps(points, centres)]
-    return to_lists(np.concatenate(runs).astype(np.int32))
+    return shift(vector, "region")
 
 
-def _probes_needed(entries: DataFrame, trial: DataFrame, centres: Broadcast, k: int, recall: float) -> int:
-    """How many cells the ``trial`` queries must search to meet the share ``recall`` of their true neighbours."""
+def _true_pairs(vectors: DataFrame, placed: DataFrame, settings: IndexSettings) -> pa.Table:
+    """Trial queries, each with the region and the leaf's centre of a true neighbour. Copies count once."""
+    trial = materialize(vectors.orderBy(seeded_hash(settings.seed, "id")).limit(settings.trial_queries))
+    candidates = placed.withColumn("id", F.xxhash64("vector"))
+    truth = search.topk_exact(trial, candidates, settings.k + 1, "inner_product")
+    wanted = F.broadcast(truth.join(F.broadcast(trial.withColumnRenamed("vector", "query")), "id").drop("id"))
+    pairs = F.broadcast(candidates.select(F.col("id").alias("neighbour_id"), "leaf").join(wanted, "neighbour_id"))
+    located = placed.dropna().select("leaf", "centre").join(pairs, "leaf")
+    return located.select("query", region_of(F.col("leaf")).alias("region"), "centre").toArrow()
 
-    @F.arrow_udf("long")
-    def cell_rank(vectors: pa.Array, cells: pa.Array) -> pa.Array:
-        all_scores = (centres.value @ query for query in to_matrix(vectors))
-        return pa.array([(scores >= scores[cell]).sum() for scores, cell in zip(all_scores, cells.to_numpy())])
 
-    truth = search.topk_exact(trial, entries.where(F.col("copy_number") <= k + 1), k, "inner_product", skip_self=True)
-    wanted = F.broadcast(truth.join(F.broadcast(trial.select("id", "vector")), "id"))
-    located = entries.select(F.col("id").alias("neighbour_id"), "cell").join(wanted, "neighbour_id")
-    ranks = located.select(cell_rank("vector", "cell").alias("rank"))
-    return ranks.agg(F.ceil(F.percentile("rank", recall))).first()[0] or len(centres.value)
+def _probes_needed(pairs: pa.Table, centres: np.ndarray, leaves: DataFrame, recall: float) -> np.ndarray:
+    """How many regions and leaves to search. The regions may miss a quarter of what may be missed in all."""
+    if not pairs.num_rows:
+        return np.zeros(2, int)
+    queries = to_matrix(pairs["query"])
+    all_scores = (centres @ query for query in queries)
+    regions = [(scores >= scores[region]).sum() for scores, region in zip(all_scores, pairs["region"].to_numpy())]
+    places = places_among(leaves, queries, (queries * to_matrix(pairs["centre"])).sum(axis=1))
+    missed = (1 - recall) / 4
+    return np.ceil([np.quantile(regions, 1 - missed), np.quantile(places, 1 - 3 * missed)]).astype(int)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``centres``, how many cells to probe, and the ``entries``: each ``id`` and ``vector`` with its ``cell``."""
+    """The regions' ``centres`` and ``sizes`` (leaves, entries), the ``probes`` (regions, leaves), and both tables."""
 
     centres: np.ndarray
-    probes: int
+    sizes: np.ndarray
+    probes: np.ndarray
+    leaves: DataFrame
     entries: DataFrame
+    quantiser: ProductQuantiser | None
 
     @classmethod
-    def build(cls, vectors: DataFrame, folder: str, k: int = 10, recall: float = 0.97, seed: int = 42) -> None:
-        """Index all vectors in ``folder``, tuned to find the share ``recall`` of ``k`` true neighbours."""
+    def build(cls, vectors: DataFrame, folder: str, settings: IndexSettings = IndexSettings()) -> None:
+        """Index every ``id`` and ``vector`` in ``folder``. Copies shape the index as one vector."""
         spark = vectors.sparkSession
-        # Of equal vectors only the lowest ids can be neighbours; numbering them lets a search skip the rest.
-        numbered = materialize(ordered_scan(vectors, ["vector"], ["id"], {"copy_number": position()}))
-        is_first = F.col("copy_number") == 1
-        rows, distinct = numbered.agg(F.count("*"), F.count_if(is_first)).first()
-        cells = min(math.isqrt(distinct), MAX_CELLS)
-        centres = np.empty((0, 0))
-        if rows:
-            centres = fit_centres(numbered.where(is_first), "vector", cells, seed, iterations=6)
+        vectors = vectors.select(F.col("id").cast("long"), "vector")
+        distinct = materialize(vectors.select("vector").distinct())
+        regions = math.ceil(math.sqrt(distinct.count() / settings.leaf_size))
+        centres = fit_centres(distinct, "vector", regions, settings.seed, iterations=5) if regions else np.empty((0, 0))
         shared = spark.sparkContext.broadcast(centres)
-
-        @F.arrow_udf("int")
-        def cell_of(batch: pa.Array) -> pa.Array:
-            return _home_cells(to_matrix(batch), shared.value)
-
-        filed = numbered.withColumn("cell", cell_of("vector")).sortWithinPartitions("cell")
-        entries = write_folder(filed, f"{folder}/entries")
-        trial = entries.where(uniform(seed, "id") * rows < TRIAL_QUERIES)
-        probes = _probes_needed(entries, trial, shared, k, recall)
-        save_arrays(spark, f"{folder}/centres.npz", {"centres": centres, "probes": np.array(probes)})
+        in_regions = distinct.withColumn("region", home_region("vector", shared))
+        placed = materialize(with_leaves(in_regions, settings.leaf_size, settings.seed))
+
+        def write(rows: DataFrame, name: str) -> tuple[DataFrame, np.ndarray]:
+            written = write_folder(evenly_sized(rows, ["region"]), f"{folder}/{name}", ["region"])
+            counts = written.groupBy("region").count().toArrow()
+            return written, np.bincount(counts[0].to_numpy(), counts[1].to_numpy(), len(centres)).astype(int)
+
+        def entries() -> DataFrame:
+            kept = placed.drop("centre").withColumn("region", region_of(F.col("leaf")))
+            if settings.code_bytes and regions:
+                offsets = materialize(kept.withColumn("offset", _shifted(F.col("vector"), shared, -1)))
+                quantiser = ProductQuantiser.fit(offsets, "offset", centres.shape[1], settings.code_bytes)
+                quantiser.save(spark, f"{folder}/codebooks.npz")
+                kept = offsets.withColumn("codes", quantiser.encode_bytes("offset")).drop("offset")
+            filed = salted_join(vectors, kept, ["vector"], scatter_by=["id"])
+            return filed.drop("vector") if "codes" in filed.columns else filed
+
+        leaf_rows = placed.dropna().select(F.col("leaf").alias("id"), F.col("centre").alias("vector"))
+        (leaves, leaf_counts), (_, entry_counts), pairs = side_by_side(
+            spark,
+            lambda: write(leaf_rows.withColumn("region", region_of(F.col("id"))), "leaves"),
+            lambda: write(entries(), "entries"),
+            lambda: _true_pairs(vectors, placed, settings),
+        )
+        probes = _probes_needed(pairs, centres, leaves, settings.recall)
+        sizes = np.transpose([leaf_counts, entry_counts])
+        save_arrays(spark, f"{folder}/regions.npz", {"centres": centres, "sizes": sizes, "probes": probes})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
-        saved = load_arrays(spark, f"{folder}/centres.npz")
-        return cls(saved["centres"], int(saved["probes"]), read_folder(spark, f"{folder}/entries"))
-
-    def _cells_to_probe(self, probes: int) -> Column:
-        shared = self.entries.sparkSession.sparkContext.broadcast(self.centres)
-
-        @F.arrow_udf("array<int>")
-        def best_cells(batch: pa.Array) -> pa.Array:
-            return _best_cells(to_matrix(batch), shared.value, probes)
-
-        return best_cells("vector") if probes else F.array().cast("array<int>")
-
-    def search(self, queries: DataFrame, k: int = 10, skip_self: bool = False, probes: int | None = None) -> DataFrame:
-        """Each query's ``k`` best neighbours, with their true inner product as ``score``."""
-        probes = min(probes or self.probes, len(self.centres))
-        cells = self._cells_to_probe(probes).alias("cell")
-        routed = materialize(queries.select(F.col("id").cast("long"), "vector", cells))
-        asking = routed.withColumn("cell", F.explode("cell"))
-        offered = self.entries.where(F.col("copy_number") <= k + skip_self).withColumn("id", F.col("id").cast("long"))
-
-        def blocks(side: DataFrame, name: str) -> DataFrame:
-            return side.groupBy("cell").agg(F.ceil(F.count("*") / search.BLOCK_ROWS).alias(name))
-
-        grid = F.broadcast(blocks(asking, "query_blocks").join(blocks(offered, "candidate_blocks"), "cell"))
-        return search.search_cells(asking.join(grid, "cell"), offered.join(grid, "cell"), k, skip_self)
+        codebooks = f"{folder}/codebooks.npz"
+        return cls(
+            **load_arrays(spark, f"{folder}/regions.npz"),
+            leaves=read_folder(spark, f"{folder}/leaves"),
+            entries=read_folder(spark, f"{folder}/entries"),
+            quantiser=ProductQuantiser.load(spark, codebooks) if exists(spark, codebooks) else None,
+        )
+
+    def _in_blocks(self, asking: DataFrame, offered: DataFrame, asked: dict[int, int], level: int) -> list[DataFrame]:
+        """Both sides with their region as ``cell``, and its numbers of blocks by the saved sizes."""
+        blocks = [
+            (region, *(math.ceil(max(rows, 1) / search.BLOCK_ROWS) for rows in (queries, self.sizes[region, level])))
+            for region, queries in asked.items()
+        ]
+        grid = F.broadcast(small_frame(asking.sparkSession, blocks, "cell int, query_blocks int, candidate_blocks int"))
+        return [side.withColumnRenamed("region", "cell").join(grid, "cell") for side in (asking, offered)]
+
+    def _probe(self, queries: DataFrame, probes: tuple[int, int] | None) -> tuple[DataFrame, dict[int, int]]:
+        regions, leaves = map(int, self.probes if probes is None else probes)
+        shared = queries.sparkSession.sparkContext.broadcast(self.centres)
+        best = best_regions("vector", shared, min(regions, len(self.centres))).alias("regions")
+        routed = materialize(queries.select(F.col("id").cast("long"), "vector", best))
+        asking = routed.select("id", "vector", F.explode("regions").alias("region"))
+        asked = dict(asking.groupBy("region").count().collect())
+
+        offered = self.leaves.where(F.col("region").isin(list(asked)))
+        chosen = search.search_cells(*self._in_blocks(asking, offered, asked, level=0), max(leaves, 1), skip_self=False)
+        per_query = chosen.groupBy("id").agg(F.collect_list("neighbour_id").alias("leaves"))
+        return routed.drop("regions").join(per_query, "id"), asked
+
+    def probed_leaves(self, queries: DataFrame) -> DataFrame:
+        """The queries, each with the ``leaves`` that a search compares it with."""
+        return self._probe(queries, None)[0]
+
+    def search(
+        self, queries: DataFrame, k: int = 10, skip_self: bool = False, probes: tuple[int, int] | None = None
+    ) -> DataFrame:
+        """Each query's ``k`` best neighbours. Only the folders of the probed regions are read.
+
+        ``score`` is the inner product with the neighbour's vector, or with what its codes make of it.
+        """
+        probing, asked = self._probe(queries, probes)
+        asking = probing.withColumn("region", F.explode(F.array_distinct(F.transform("leaves", region_of))))
+        offered = self.entries.where(F.col("region").isin(list(asked)))
+        # Of equal entries only the lowest ids can be neighbours.
+        offered = top_rows(offered, offered.drop("id").columns, ["id"], k + skip_self, "copy").drop("copy")
+        if self.quantiser:
+            shared = queries.sparkSession.sparkContext.broadcast(self.centres)
+            offered = offered.withColumn("vector", _shifted(self.quantiser.decode("codes"), shared, 1)).drop("codes")
+        return search.search_cells(*self._in_blocks(asking, offered, asked, level=1), k, skip_self)

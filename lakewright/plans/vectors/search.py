@@ -7,7 +7,7 @@ from lakewright.functions.columns import all_present
 from lakewright.functions.vectors import is_nonzero, is_vector
 from lakewright.models.quantiser import ProductQuantiser
 from lakewright.models.search import topk_exact
-from lakewright.models.vector_index import VectorIndex
+from lakewright.models.vector_index import IndexSettings, VectorIndex
 from lakewright.operators.aggregates import latest_per_key
 from lakewright.operators.vectors import pool_sequence_embeddings, vector_mean
 from lakewright.plans.states.spells import SPELL
@@ -44,12 +44,27 @@ def vector_topk_exact(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return best.withColumn("id", F.col("id").cast("int")).toDF("query_class", "neighbour_rank", "vector_id", "cosine")
 
 
-def vector_index_search(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10) -> DataFrame:
-    """Build and store an approximate index, then find every spell's nearest neighbours with the stored one."""
-    vectors = _searchable(spark, data_dir).select("id", "vector")
+def _search_own_index(vectors: DataFrame, output: str | None, settings: IndexSettings) -> DataFrame:
+    spark = vectors.sparkSession
     with VersionedFolder(spark, output or scratch_folder(spark, "vector-index")).new_version() as folder:
-        VectorIndex.build(vectors, folder, k)
-    return VectorIndex.load(spark, folder).search(vectors, k, skip_self=True).withColumnRenamed("id", "vector_id")
+        VectorIndex.build(vectors, folder, settings)
+    found = VectorIndex.load(spark, folder).search(vectors, settings.k, skip_self=True)
+    return found.withColumnRenamed("id", "vector_id")
+
+
+def vector_index_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: IndexSettings = IndexSettings()
+) -> DataFrame:
+    """Build and store an approximate index, then find every spell's nearest neighbours with the stored one."""
+    return _search_own_index(_searchable(spark, data_dir), output, settings)
+
+
+def compressed_vector_search(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: IndexSettings = IndexSettings(code_bytes=8)
+) -> DataFrame:
+    """Find every spell's nearest neighbours with a stored index of eight bytes per vector, which holds no vectors."""
+    found = _search_own_index(_searchable(spark, data_dir), output, settings)
+    return found.withColumnRenamed("score", "estimated_score")
 
 
 def vector_quantisation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

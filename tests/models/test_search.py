@@ -1,10 +1,12 @@
+import re
+
 import numpy as np
 import pytest
 
 from lakewright.models import search
 from lakewright.models.clustering import Clusters
-from lakewright.models.vector_index import VectorIndex
-from tests.support import rows_of
+from lakewright.models.vector_index import IndexSettings, VectorIndex
+from tests.support import plan_of, rows_of
 
 SCHEMA = "id long, vector array<float>"
 
@@ -37,19 +39,27 @@ def test_exact_search_with_broadcast_and_in_blocks(frame, points, monkeypatch, b
 
 def test_index_answers_new_queries(spark, frame, points, monkeypatch, tmp_path):
     monkeypatch.setattr(search, "BLOCK_ROWS", 20)
-    VectorIndex.build(frame(list(enumerate(points)), SCHEMA), str(tmp_path), k=5)
+    VectorIndex.build(frame(list(enumerate(points)), SCHEMA), str(tmp_path), IndexSettings(k=5, leaf_size=8))
     index = VectorIndex.load(spark, str(tmp_path))
     asked = np.random.default_rng(5).normal(size=(80, 12)).astype(np.float32)
     queries, truth = frame(list(enumerate(asked)), SCHEMA), true_neighbours(asked, points, 5)
     found = set(rows_of(index.search(queries, 5), "id", "neighbour_id"))
     assert np.mean([(query, neighbour) in found for query, _, neighbour in truth]) >= 0.9
-    assert rows_of(index.search(queries, 5, probes=len(index.centres)).drop("score")) == truth
+    assert rows_of(index.search(queries, 5, probes=(len(index.centres), index.leaves.count())).drop("score")) == truth
+
+
+def test_one_query_reads_only_the_folders_of_its_regions(spark, frame, tmp_path):
+    vectors = np.repeat(np.eye(12), 40, axis=0) + np.random.default_rng(7).normal(0, 0.01, (480, 12))
+    VectorIndex.build(frame(list(enumerate(vectors.tolist())), SCHEMA), str(tmp_path), IndexSettings(leaf_size=16))
+    found = VectorIndex.load(spark, str(tmp_path)).search(frame([(0, vectors[0].tolist())], SCHEMA), probes=(1, 3))
+    assert re.search(r"PartitionFilters: \[.*\(region#\d+ = \d+\)", plan_of(found))
+    assert found.count() == found.where("neighbour_id < 40").count() == 10
 
 
-@pytest.mark.parametrize("size", [0, 1, 3])
-def test_tiny_index_returns_all_other_vectors(spark, frame, points, tmp_path, size):
+@pytest.mark.parametrize("size, code_bytes", [(0, None), (1, None), (3, None), (0, 4), (3, 4)])
+def test_tiny_index_returns_all_other_vectors(spark, frame, points, tmp_path, size, code_bytes):
     vectors = frame(list(enumerate(points[:size])), SCHEMA)
-    VectorIndex.build(vectors, str(tmp_path))
+    VectorIndex.build(vectors, str(tmp_path), IndexSettings(code_bytes=code_bytes))
     assert VectorIndex.load(spark, str(tmp_path)).search(vectors, skip_self=True).count() == size * max(size - 1, 0)
 
 

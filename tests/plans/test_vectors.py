@@ -1,7 +1,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from lakewright.functions.vectors import is_nonzero
 from lakewright.models.quantiser import ProductQuantiser
+from lakewright.models.vector_index import VectorIndex
 from lakewright.plans.vectors import search
 from lakewright.storage.tables import latest_folder, read_folder
 from tests.support import query, rows_of
@@ -28,6 +30,34 @@ def test_index_finds_nine_in_ten_true_neighbours(spark, data_dir):
     assert (found["score"] >= tenth_best[asked] - 1e-12).sum() >= 0.9 * 10 * len(ids)
 
 
+def test_a_larger_index_compares_a_smaller_share_of_its_vectors(spark, small_data, large_data, tmp_path):
+    shares = []
+    for data_dir, folder in [(small_data, str(tmp_path / "small")), (large_data, str(tmp_path / "large"))]:
+        vectors = search.load_vectors(spark, data_dir).select("vector_id", "embedding").toDF("id", "vector")
+        VectorIndex.build(vectors.where(is_nonzero("vector")), folder)
+        index = VectorIndex.load(spark, folder)
+        probed = index.probed_leaves(vectors.orderBy("id").limit(100)).select(F.explode("leaves").alias("leaf"))
+        shares.append(probed.join(index.entries, "leaf").count() / 100 / index.entries.count())
+    assert shares[1] < 0.8 * shares[0]
+
+
+def test_compressed_index_holds_no_vectors_and_stays_close_to_the_best(spark, data_dir, tmp_path):
+    ids, vectors = stored_vectors(data_dir, "(list_min(embedding) <> 0 OR list_max(embedding) <> 0)")
+    found = search.compressed_vector_search(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    true = scores[np.searchsorted(ids, found["vector_id"]), np.searchsorted(ids, found["neighbour_id"])]
+    best = np.sort(scores, axis=1)[:, -10:].sum()
+    assert true.sum() >= 0.93 * best and np.abs(true - found["estimated_score"]).sum() <= 0.1 * best
+    ranked = found.sort_values(["estimated_score", "neighbour_id"], ascending=[False, True])
+    assert (ranked["neighbour_rank"] == ranked.groupby("vector_id").cumcount() + 1).all()
+    assert not found.duplicated(["vector_id", "neighbour_id"]).any() and found["neighbour_rank"].max() == 10
+
+    entries = VectorIndex.load(spark, latest_folder(spark, str(tmp_path))).entries
+    assert dict(entries.dtypes) == {"id": "bigint", "leaf": "bigint", "region": "int", "codes": "array<tinyint>"}
+    assert rows_of(entries.select("id", F.size("codes"))) == [(vector_id, 8) for vector_id in ids]
+
+
 def test_quantised_vectors_stay_close_and_searchable(spark, frame, data_dir, tmp_path):
     ids, vectors = stored_vectors(data_dir)
     rows = search.vector_quantisation(spark, data_dir, str(tmp_path)).toArrow().sort_by("vector_id")
