@@ -221,6 +221,11 @@ class OrderedGroups:
         """Whether rows that are equal in keys and order, which no cut can part, fill a slice."""
         return any(cut == next_cut for cut, next_cut in zip(self.cuts, self.cuts[1:]))
 
+    @property
+    def partition(self) -> list[str]:
+        """The columns by which a scan deals out the rows: the keys, and the slice where there are cuts."""
+        return [*self.keys, _SLICE] if self.cuts or not self.keys else list(self.keys)
+
     def _is_hot(self) -> Column:
         if not self.keys:
             return F.lit(True)
@@ -237,6 +242,11 @@ class OrderedGroups:
 
         return F.when(self._is_hot(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
 
+    def deal(self, df: DataFrame) -> DataFrame:
+        """Make the shuffle of a scan over all tasks, for rows that are much work for their bytes."""
+        sliced = df.withColumn(_SLICE, self.slice_number()) if _SLICE in self.partition else df
+        return sliced.repartition(task_count(df.sparkSession), *as_columns(self.partition))
+
     def scan(
         self, df: DataFrame, measures: dict[str, Measure], drop_copies: bool = False, scan_follows: bool = False
     ) -> DataFrame:
@@ -244,9 +254,8 @@ class OrderedGroups:
 
         With ``scan_follows`` the rows keep their slices, so the next scan of these groups needs no shuffle.
         """
-        sliced = bool(self.cuts) or not self.keys
-        partition = [*self.keys, _SLICE] if sliced else list(self.keys)
-        if sliced and _SLICE not in df.columns:
+        partition = self.partition
+        if _SLICE in partition and _SLICE not in df.columns:
             df = df.withColumn(_SLICE, self.slice_number())
         if drop_copies:
             # Unless copies are so many that they must shrink first, one shuffle serves both steps.

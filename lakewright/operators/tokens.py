@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.columns import or_else
 from lakewright.functions.text import split_tokens
-from lakewright.operators.ordered import group_sum, ordered_scan, running_sum
+from lakewright.operators.ordered import Frames, OrderedGroups, running_sum
 from lakewright.operators.partitioning import spread
 from lakewright.operators.profiling import per_column
 from lakewright.operators.quantiles import Place, order_statistics, rounded_place
 from lakewright.operators.sequences import collect_in_order
 from lakewright.session import side_by_side
-from lakewright.storage.scratch import materialize, stage
 
 # Turns a text column into a list of tokens. It may be a built-in expression or a pandas UDF.
 Tokeniser = Callable[[Column], Column]
@@ -117,27 +116,44 @@ def pack_tokens(
 ) -> DataFrame:
     """Concatenate each shard's tokens in ``order`` and cut them into equal blocks, dropping the remainder.
 
-    A running token count tells every document which blocks it feeds. It is computed on the
-    counts alone, and no group is ever larger than one block. ``order`` must be unique. Tokens
-    must not hold spaces, because they are shuffled as text, at a third of the size of a list.
+    The text is shuffled once, by shard and, for a hot shard, by slice. A running token count tells
+    every document which blocks it feeds, and blocks are built where their slice lies. Only those
+    across a slice border are exchanged again. ``order`` must be unique. Tokens must not hold spaces,
+    because they are shuffled as text, at a third of the size of a list.
     Returns the shard, ``block_number`` from 0, ``first_<order>`` and ``tokens``.
     """
-    documents = spread(df.select(shard, order, text))
-    sizes = materialize(documents.select(shard, order, F.size(tokenise(F.col(text))).alias("_size")))
-    placed = ordered_scan(sizes, [shard], [order], {"_end": running_sum("_size"), "_shard_size": group_sum("_size")})
+    groups = OrderedGroups.of(df, [shard], [order])
+    tokenised = spread(df.select(shard, order, text)).withColumn("_tokens", tokenise(F.col(text)))
+    sized = tokenised.select(shard, order, F.size("_tokens").alias("_size"), F.concat_ws(" ", "_tokens").alias("_text"))
+    dealt = groups.deal(sized)
+    placed = groups.scan(dealt, {"_end": running_sum("_size")}, scan_follows=True).where(F.col("_size") > 0)
+
     start, end = F.col("_end") - F.col("_size"), F.col("_end")
-    first_block = F.floor(start / block_size)
-    last_block = F.least(F.ceil(end / block_size), F.floor(F.col("_shard_size") / block_size)) - 1
-    feeding = stage(placed.where((start < end) & (first_block <= last_block)), "offsets")
+    first_block, last_block = F.floor(start / block_size), F.floor((end - 1) / block_size)
+    own_slice = Frames(groups.partition, [order]).whole
+    inner = {"_inner_first": F.ceil(F.min(start).over(own_slice) / block_size)}
+    placed = placed.withColumns(inner | {"_inner_last": F.floor(F.max(end).over(own_slice) / block_size) - 1})
+
+    def is_inner(block: Column) -> Column:
+        return block.between(F.col("_inner_first"), F.col("_inner_last"))
 
     def piece(block: Column) -> Column:
         low, high = F.greatest(block * block_size, start), F.least((block + 1) * block_size, end)
         tokens = F.slice("_tokens", (low - start + 1).cast("int"), (high - low).cast("int"))
         return F.struct(block.alias("block_number"), F.concat_ws(" ", tokens).alias("piece"))
 
-    tokenised = documents.drop(shard).join(feeding, order).withColumn("_tokens", tokenise(F.col(text)))
-    pieces = tokenised.select(shard, order, F.inline(F.transform(F.sequence(first_block, last_block), piece)))
-    return pieces.groupBy(shard, "block_number").agg(
-        F.min(order).alias(f"first_{order}"),
-        F.split(F.concat_ws(" ", collect_in_order("piece", [order])), " ").alias("tokens"),
-    )
+    def pieces(documents: DataFrame) -> DataFrame:
+        cut = F.inline(F.transform(F.sequence(first_block, last_block), piece))
+        return documents.withColumn("_tokens", F.split("_text", " ")).select("*", cut)
+
+    def blocks(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        tokens = F.split(F.concat_ws(" ", collect_in_order("piece", [order])), " ").alias("tokens")
+        built = parts.groupBy(*keys, "block_number").agg(F.min(order).alias(f"first_{order}"), tokens)
+        return built.select(shard, "block_number", f"first_{order}", "tokens")
+
+    within = blocks(pieces(placed).where(is_inner(F.col("block_number"))), groups.partition)
+    if not groups.cuts:
+        return within
+    at_borders = pieces(placed.where(~is_inner(first_block) | ~is_inner(last_block)))
+    across = blocks(at_borders.where(~is_inner(F.col("block_number"))), [shard])
+    return within.unionByName(across.where(F.size("tokens") == block_size))

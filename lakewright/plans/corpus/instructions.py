@@ -9,6 +9,7 @@ from lakewright.functions.columns import all_present
 from lakewright.functions.prompts import PLAIN_STYLE
 from lakewright.functions.text import split_tokens
 from lakewright.operators import sampling
+from lakewright.operators.denoising import SpanCorruption
 from lakewright.operators.numbering import number_shuffled
 from lakewright.operators.partitioning import spread
 from lakewright.operators.reshape import union_all
@@ -111,3 +112,17 @@ def seq2seq_tokenise(
 def token_block_packing(spark: SparkSession, data_dir: str, block_size: int = BLOCK_TOKENS) -> DataFrame:
     """Each source's documents as one run of equal token blocks, so that pretraining wastes nothing on padding."""
     return pack_tokens(load_table(spark, data_dir, "documents"), "source", "doc_id", "text", block_size)
+
+
+def span_corruption(
+    spark: SparkSession,
+    data_dir: str,
+    input_length: int = 512,
+    hidden_share: float = 0.15,
+    mean_span: float = 3,
+    seed: int = 42,
+) -> DataFrame:
+    """Denoising examples for pretraining: packed blocks with random spans hidden, and those spans as the target."""
+    corruption = SpanCorruption.for_inputs(input_length, hidden_share, mean_span)
+    blocks = token_block_packing(spark, data_dir, corruption.block_length).drop("first_doc_id")
+    return corruption.apply(blocks, "tokens", ["source", "block_number"], seed)

@@ -1,6 +1,9 @@
 import pandas as pd
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lakewright.operators.denoising import SpanCorruption
 from lakewright.operators.tokens import Seq2SeqEncoding, pack_tokens
 from tests.support import rows_of
 
@@ -36,3 +39,13 @@ def test_own_tokeniser_with_a_small_vocabulary(frame):
         ([1, 0, 0, 0], [1, 0, 0, 0], [-100]),
         ([3, 3, 3, 2], [1, 1, 1, 1], [2]),
     ]
+
+
+def test_lengths_follow_from_the_settings_and_other_blocks_are_refused(frame):
+    assert SpanCorruption.for_inputs() == SpanCorruption(568, 85, 28)
+    small = SpanCorruption.for_inputs(9, hidden_share=0.4, mean_span=2)
+    blocks = frame([(number, list("abcdefghij")) for number in range(200)], "id int, tokens array<string>")
+    # Six kept tokens can be cut in two in five ways, and four hidden ones in three.
+    assert small.apply(blocks, "tokens", ["id"], seed=1).drop("id").distinct().count() == 15
+    with pytest.raises(PySparkException, match="does not have"):
+        small.apply(blocks.withColumn("tokens", F.concat("tokens", "tokens")), "tokens", ["id"], seed=1).collect()
