@@ -1,7 +1,5 @@
-"""A phrase-table model that writes notes as JSON. Spark fits it, so generation needs no download."""
+"""A baseline that writes notes as JSON by looking their phrases up in a table. It is no language model."""
 
-import json
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,24 +8,33 @@ from pyspark.sql import functions as F
 from lakewright.functions.json_text import parse_json_array
 from lakewright.functions.text import ascii_words
 from lakewright.operators.aggregates import first_per_key
-from lakewright.operators.joins import join_on
-from lakewright.storage.scratch import materialize
+from lakewright.operators.joins import join_on, lookup
+from lakewright.operators.salting import salted_lookup
+from lakewright.storage.scratch import materialize, stage
 
-# Bounds the table that every task holds.
-MAX_ENTRIES = 20_000
+_READING = "struct<free: int, objects: array<array<struct<key: string, value: string>>>>"
 
 
-def _phrases(words: Column) -> Column:
-    """The distinct words and pairs of neighbouring words."""
-    pairs = F.transform(words, lambda word, index: F.concat_ws(" ", word, F.get(words, index + 1)))
-    return F.array_union(words, pairs)
+def _pairs(words: Column) -> Column:
+    """Each word with the one after it; null for the last."""
+    return F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1)))
+
+
+def _read_on(reading: Column, hit: Column) -> Column:
+    """Take a phrase unless a longer one has covered its place. A key that comes again opens the next object."""
+    objects, field = reading["objects"], F.array(F.struct(hit["key"].alias("key"), hit["value"].alias("value")))
+    last = F.try_element_at(objects, F.lit(-1))
+    extended = F.array_append(F.slice(objects, 1, F.size(objects) - 1), F.concat(last, field))
+    grown = F.when(~F.array_contains(last["key"], hit["key"]), extended).otherwise(F.array_append(objects, field))
+    taken = F.struct(hit["place"] + 2 - hit["is_single"], grown).cast(_READING)
+    return F.when(hit["place"] < reading["free"], reading).otherwise(taken)
 
 
 @dataclass(frozen=True)
 class PhraseModel:
-    """For each known phrase, the JSON key and value that it stands for."""
+    """For each known ``phrase``, the JSON ``key`` and ``value`` that it stands for."""
 
-    table: dict[str, list[str]]
+    table: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, notes: str, answer: str) -> "PhraseModel":
@@ -35,7 +42,8 @@ class PhraseModel:
         objects = parse_json_array(answer, "map<string,string>")
         fields = F.array_distinct(F.flatten(F.transform(objects, F.map_entries)))
         words = examples.select(ascii_words(notes).alias("words"), fields.alias("fields")).dropna()
-        rows = materialize(words.select(_phrases(F.col("words")).alias("phrases"), "fields"))
+        phrases = F.array_compact(F.array_union("words", _pairs(F.col("words"))))
+        rows = materialize(words.select(phrases.alias("phrases"), "fields"))
         by_phrase = rows.select(F.explode("phrases").alias("phrase"), "fields")
         phrase_rows = by_phrase.groupBy("phrase").agg(F.count("*").alias("phrase_rows"))
         field_rows = rows.select(F.inline("fields")).groupBy("key", "value").agg(F.count("*").alias("field_rows"))
@@ -45,21 +53,17 @@ class PhraseModel:
         dice = 2 * F.col("count") / (F.col("phrase_rows") + F.col("field_rows"))
         is_spelled_out = F.col("phrase") == F.array_join(ascii_words("value"), " ")
         best = first_per_key(pairs, ["key", "value"], [is_spelled_out.desc(), dice.desc(), "phrase"])
-        entries = best.orderBy(F.desc("count"), "key", "value").take(MAX_ENTRIES)
-        return cls({entry.phrase: [entry.key, entry.value] for entry in reversed(entries)})
+        meanings = first_per_key(best, ["phrase"], [F.desc("count"), "key", "value"])
+        return cls(stage(meanings.select("phrase", "key", "value"), "phrases"))
+
+    def describe(self, df: DataFrame, row_id: str, notes: str, output: str) -> DataFrame:
+        """Add the JSON that the longest known phrases spell from left to right. ``row_id`` must be unique."""
+        words = df.select(row_id, ascii_words(notes).alias("words"))
+        kinds = words.select(row_id, F.posexplode(F.array(_pairs(F.col("words")), "words")).alias("is_single", "all"))
+        phrases = kinds.select(row_id, "is_single", F.posexplode("all").alias("place", "phrase")).dropna()
+        hits = salted_lookup(phrases, self.table, ["phrase"], scatter_by=[row_id], table_rows=self.table.count())
 
-    def describe(self, notes: str) -> str:
-        """Read the longest known phrases from left to right; a key that comes again opens the next object."""
-        words = re.findall("[a-z0-9]+", notes.lower())
-        objects: list[dict[str, str]] = []
-        is_taken = False
-        for word, following in zip(words, [*words[1:], ""]):
-            pair = f"{word} {following}"
-            entry = None if is_taken else self.table.get(pair) or self.table.get(word)
-            is_taken = not is_taken and pair in self.table
-            if entry:
-                key, value = entry
-                if not objects or key in objects[-1]:
-                    objects.append({})
-                objects[-1][key] = value
-        return json.dumps(objects, separators=(",", ":"), ensure_ascii=False)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "is_single", "key", "value")))
+        reading = F.aggregate(in_order, F.struct(F.lit(0), F.array()).cast(_READING), _read_on)
+        described = F.to_json(F.transform(reading["objects"], F.map_from_entries)).alias(output)
+        return lookup(df, hits.dropna(subset="key").groupBy(row_id).agg(described), [row_id], {output: "[]"})

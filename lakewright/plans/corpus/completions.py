@@ -1,56 +1,53 @@
 """Run a language model over ticket prompts, and score model answers against the recorded ones."""
 
-import json
 from collections.abc import Callable
-from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewright.functions.columns import all_present
+from lakewright.functions.columns import all_present, or_else
+from lakewright.functions.json_text import parse_json_array
 from lakewright.functions.prompts import INSTRUCT_MARKERS, TAG_MARKERS, AnswerMarkers, ChatStyle
 from lakewright.functions.scores import exact_match, shared_items
 from lakewright.models.inference import Model, batch_infer
 from lakewright.models.phrase_model import PhraseModel
+from lakewright.operators.joins import lookup
 from lakewright.operators.metrics import rouge1
 from lakewright.operators.partitioning import deal_out
 from lakewright.plans.corpus.ticket_notes import (
     ACCURACY,
     ANSWER_HEADINGS,
-    DATA_HEADING,
-    NOTES_HEADING,
     PREDICTION,
+    TOP_SCORE,
     load_revisions,
+    resolved_notes,
     ticket_prompts,
     top_scored_pairs,
 )
 from lakewright.storage.filesystem import save_json
-from lakewright.storage.scratch import scratch_folder
-from lakewright.storage.tables import VersionedFolder, publish, write_folder
+from lakewright.storage.published import publish
+from lakewright.storage.scratch import materialize, scratch_folder
+from lakewright.storage.tables import VersionedFolder, write_folder
 
 
-def phrase_generator(model: PhraseModel, style: ChatStyle = ChatStyle()) -> Model:
-    """Answer both tasks' prompts as a fine-tuned model would, with a phrase table."""
+def _canonical(json_text: str) -> Column:
+    """A JSON list of flat objects in a form that ignores spacing and key order; null for any other text."""
+    objects = parse_json_array(json_text, "map<string,string>")
+    return F.transform(objects, lambda fields: F.sort_array(F.map_entries(fields)))
 
-    def parsed(text: str) -> object:
-        try:
-            return json.loads(text)
-        except ValueError:
-            return None
 
-    def reply(prompt: str) -> str:
-        question = prompt.partition(NOTES_HEADING)[2].rpartition(style.closer)[0]
-        notes, asks_for_score, recorded = question.partition(DATA_HEADING)
-        described = model.describe(notes)
-        if asks_for_score:
-            return ANSWER_HEADINGS[ACCURACY] + str(int(parsed(recorded) == parsed(described)))
-        return ANSWER_HEADINGS[PREDICTION] + described
+def baseline_answers(revisions: DataFrame) -> DataFrame:
+    """Both tasks answered by a phrase table that is fitted on the best-scored notes.
 
-    def generate(batch: pd.DataFrame) -> list[str]:
-        return [reply(prompt) for prompt in batch["prompt"]]
-
-    return generate
+    ``used_in_fitting`` marks the tickets with such notes, which say nothing about unseen ones.
+    """
+    model = PhraseModel.fit(top_scored_pairs(revisions), "notes", "answer")
+    described = model.describe(materialize(resolved_notes(revisions)), "ticket_id", "notes", "described")
+    agrees = or_else(_canonical("described") == _canonical("answer"), False).cast("int").cast("string")
+    tasks = F.explode(F.create_map(F.lit(PREDICTION), "described", F.lit(ACCURACY), agrees)).alias("task", "prediction")
+    best = revisions.where(F.col("review_score") == TOP_SCORE)
+    fitted = best.select("ticket_id", F.lit(True).alias("used_in_fitting")).distinct()
+    return lookup(described, fitted, ["ticket_id"], {"used_in_fitting": False}).select("*", tasks)
 
 
 def generate_answers(
@@ -67,14 +64,19 @@ def ticket_json_generation(
 ) -> DataFrame:
     """Write and return a model's JSON for every resolved ticket's notes, and its verdict on the recorded JSON.
 
-    Pass ``load_model`` to use a fine-tuned language model. Without one, a phrase table is
-    fitted on the best-scored notes and takes its place.
+    Pass ``load_model`` to run a fine-tuned language model over the prompts. Without one, the
+    :func:`baseline_answers` are written, as the mark that such a model has to beat. ``model`` says
+    which it was. Notes and recorded answers are taken whole.
     """
     revisions = load_revisions(spark, data_dir)
     if load_model is None:
-        load_model = partial(phrase_generator, PhraseModel.fit(top_scored_pairs(revisions), "notes", "answer"))
-    predictions = generate_answers(deal_out(ticket_prompts(revisions), ["ticket_id", "task"]), load_model)
-    return publish(predictions.drop("prompt"), output or scratch_folder(spark, "predictions"))
+        answers = baseline_answers(revisions).withColumn("model", F.lit("phrase_baseline"))
+    else:
+        prompts = deal_out(ticket_prompts(revisions, answer_characters=None), ["ticket_id", "task"])
+        labels = {"model": F.lit("language_model"), "used_in_fitting": F.lit(None).cast("boolean")}
+        answers = generate_answers(prompts, load_model).withColumns(labels)
+    columns = ["ticket_id", "task", "rev", "notes", "answer", "prediction", "model", "used_in_fitting"]
+    return publish(answers.select(*columns), output or scratch_folder(spark, "predictions"))
 
 
 def model_answers(revisions: DataFrame) -> DataFrame:

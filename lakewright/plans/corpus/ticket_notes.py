@@ -25,9 +25,10 @@ from lakewright.operators.reshape import keep_rows
 from lakewright.operators.sampling import random_split
 from lakewright.session import concurrently
 from lakewright.sources.scans import load_table
+from lakewright.storage.published import publish
 from lakewright.storage.scratch import materialize, scratch_folder
 from lakewright.storage.sinks import write_jsonl
-from lakewright.storage.tables import VersionedFolder, publish
+from lakewright.storage.tables import VersionedFolder
 
 TOP_SCORE = 5
 ANSWER_CHARACTERS = 256
@@ -71,16 +72,22 @@ def stack_tasks(
     return rows.select("*", F.inline(F.array(*tasks)))
 
 
-def ticket_prompts(revisions: DataFrame, style: ChatStyle = ChatStyle()) -> DataFrame:
-    """A ``prompt`` per task for the latest revision that resolved a ticket and put its machine back to work."""
+def resolved_notes(revisions: DataFrame) -> DataFrame:
+    """Clean ``notes`` and ``answer`` of the latest revision that resolved a ticket and put its machine back to work."""
     resolved = keep_rows(revisions, equals={"ticket_state": "Resolved", "device_state": "Production"})
     latest = latest_per_key(resolved.where(F.col("resolution_details") != ""), ["ticket_id"], ["rev"])
-    texts = {
-        "notes": clean_notes("resolution_details"),
-        "answer": clip_text(or_else("resolutions_json", ""), ANSWER_CHARACTERS),
-    }
+    notes, answer = clean_notes("resolution_details"), or_else("resolutions_json", "")
+    return latest.select("ticket_id", "rev", notes.alias("notes"), answer.alias("answer"))
+
+
+def ticket_prompts(
+    revisions: DataFrame, style: ChatStyle = ChatStyle(), answer_characters: int | None = ANSWER_CHARACTERS
+) -> DataFrame:
+    """A ``prompt`` per task for the :func:`resolved_notes`, whose answers are cut to ``answer_characters``."""
+    texts = resolved_notes(revisions)
+    texts = texts.withColumn("answer", clip_text("answer", answer_characters)) if answer_characters else texts
     prompt = style.render("messages", ask_assistant=True).alias("prompt")
-    return stack_tasks(latest.withColumns(texts)).select("ticket_id", "task", "rev", "notes", "answer", prompt)
+    return stack_tasks(texts).select("ticket_id", "task", "rev", "notes", "answer", prompt)
 
 
 def write_daily_prompts(revisions: DataFrame, output: str, experiment: str, now: datetime, days: int = 14) -> DataFrame:

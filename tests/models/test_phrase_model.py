@@ -1,4 +1,5 @@
 from lakewright.models.phrase_model import PhraseModel
+from tests.support import rows_of
 
 
 def test_new_combinations_of_known_phrases_are_written(frame):
@@ -13,5 +14,6 @@ def test_new_combinations_of_known_phrases_are_written(frame):
     ]
     model = PhraseModel.fit(frame(examples, "notes string, answer string"), "notes", "answer")
     expected = '[{"Do":"Wipe","Part":"Fan Tray"},{"Do":"Swap","Part":"Fan"}]'
-    assert model.describe("Wiped fan tray, then swapped fan") == expected
-    assert model.describe("") == model.describe("nothing known") == "[]"
+    cases = {"Wiped fan tray, then swapped fan": expected, "": "[]", "nothing known": "[]", None: "[]"}
+    notes = frame(list(enumerate(cases)), "id int, notes string")
+    assert dict(rows_of(model.describe(notes, "id", "notes", "json"), "notes", "json")) == cases

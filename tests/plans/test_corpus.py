@@ -1,12 +1,13 @@
 import json
 from datetime import datetime
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from lakewright.functions.prompts import ChatStyle
 from lakewright.plans.corpus import completions, instructions, ticket_notes
-from lakewright.plans.corpus.expected_sql import RENDERED_CHATS_SQL, RENDERED_NOTES_SQL
+from lakewright.plans.corpus.expected_sql import RENDERED_CHATS_SQL, RENDERED_NOTES_SQL, TOKEN_BLOCK_PACKING_SQL
 from tests.support import assert_same_rows, assert_shares, query, rows_of
 
 
@@ -74,7 +75,7 @@ def test_chat_corpus_is_written_in_shuffled_order(spark, data_dir, tmp_path):
     corpus = ticket_notes.chat_task_corpus(spark, data_dir, str(tmp_path)).orderBy("task", "ticket_id").toArrow()
     assert_same_rows(corpus.drop(["shuffle_position"]), query(data_dir, RENDERED_CHATS_SQL))
     assert_shuffled(corpus["shuffle_position"].to_pylist())
-    on_disk = query(data_dir, f"SELECT shuffle_position FROM '{tmp_path}/*/*.parquet'")["shuffle_position"].to_pylist()
+    on_disk = query(data_dir, f"SELECT shuffle_position FROM '{tmp_path}/*.parquet'")["shuffle_position"].to_pylist()
     assert on_disk == sorted(on_disk)
 
 
@@ -96,9 +97,46 @@ def test_default_model_writes_the_json_of_unseen_notes(spark, data_dir):
           AND ticket_id NOT IN (SELECT ticket_id FROM ticket_revisions WHERE review_score = 5)
     """
     held_out = rows[rows["task"] == "JSON Prediction"].merge(query(data_dir, sql).to_pandas())
+    assert not held_out["used_in_fitting"].any() and rows["used_in_fitting"].any()
     assert len(held_out) > 100 and (held_out["prediction"] == held_out["truth"]).mean() > 0.8
 
 
+def test_the_baseline_judges_long_answers_whole(frame):
+    # The notes and answers are made up for the test.
+    step = {"Do": "Swap", "Part": "Fan"}
+    long = json.dumps([dict(reversed(step.items()))] * 30)
+    rows = [(1, "swap fan", json.dumps([step]), 5), (2, "Swap fan. " * 30, long, 1), (3, "Swap fan. " * 29, long, 1)]
+    revisions = frame(rows, "ticket_id int, resolution_details string, resolutions_json string, review_score int")
+    revisions = revisions.selectExpr("*", "1 AS rev", "'Resolved' AS ticket_state", "'Production' AS device_state")
+    verdicts = completions.baseline_answers(revisions).where("task = 'JSON Accuracy'")
+    assert len(long) > ticket_notes.ANSWER_CHARACTERS
+    assert rows_of(verdicts, "ticket_id", "prediction") == [(1, "1"), (2, "1"), (3, "0")]
+
+
+def test_own_model_gets_whole_prompts(spark, tiny_data):
+    def load_model():
+        return lambda batch: batch["prompt"].str.len().astype(str)
+
+    rows = completions.ticket_json_generation(spark, tiny_data, load_model=load_model).where("task = 'JSON Accuracy'")
+    assert rows_of(rows.select("model").distinct()) == [("language_model",)]
+    assert rows.where("int(prediction) < length(notes) + length(answer)").isEmpty()
+
+
+def test_corrupted_spans_restore_their_blocks_and_are_cut_evenly(spark, data_dir):
+    packed = rows_of(query(data_dir, TOKEN_BLOCK_PACKING_SQL), "source", "block_number", "tokens")
+    blocks = {(source, number): tokens for source, number, tokens in packed}
+    examples = rows_of(instructions.span_corruption(spark, data_dir))
+    markers, kept, hidden = [f"<extra_id_{span}>" for span in range(28)], [], []
+    for source, number, inputs, targets in examples:
+        assert (len(inputs), len(targets), inputs[-1], targets[-1]) == (512, 114, "</s>", "</s>")
+        kept += [inputs[start + 1 : stop] for start, stop in pairwise([-1, *map(inputs.index, markers)])]
+        hidden += [targets[start + 1 : stop] for start, stop in pairwise([*map(targets.index, markers), 113])]
+        assert sum(map(list.__add__, kept[-28:], hidden[-28:]), []) == blocks.pop((source, number))
+    assert not blocks and all(kept) and all(hidden)
+    for runs, share in [(kept, 27 / 482), (hidden, 27 / 84)]:
+        assert np.mean([len(run) == 1 for run in runs]) == pytest.approx(share, abs=0.4 / len(examples) ** 0.5)
+
+
 def test_own_model_may_echo_its_prompt(frame):
     # The prompt and the model's reply are made up for the test.
     prompts = frame([(f"<|user|>\nnotes</s>\n{ChatStyle().openers['assistant']}",)], "prompt string")
