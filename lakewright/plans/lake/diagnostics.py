@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakewright.operators.reshape import union_all
 from lakewright.sources.archives import Extraction, read_zip_member, zip_listing
-from lakewright.sources.csv_files import csv_field
+from lakewright.sources.csv_files import csv_field, typed_field
 from lakewright.sources.files import read_files, stored_files
 from lakewright.sources.scans import load_table
 
@@ -33,13 +33,12 @@ def extract_from_folder(
 def server_info(archives: DataFrame) -> Extraction:
     """The parts list in each archive, a row per line."""
     lines, failures = read_zip_member(archives, SERVER_INFO, "csv")
-    slot = csv_field("slot")
     rows = lines.select(
         "file_path",
         "line_number",
         csv_field("serial").alias("serial_number"),
         csv_field("component").alias("component"),
-        F.when(slot.rlike(r"\A-?\d+\z"), slot.try_cast("int")).alias("slot"),
+        typed_field("slot", "int").alias("slot"),
         csv_field("firmware").alias("firmware"),
     )
     return Extraction(rows, failures)

@@ -83,3 +83,18 @@ SELECT *, (row_number() OVER (PARTITION BY file_path, metric_name ORDER BY measu
        AS recency
 FROM data_points
 """
+
+HIGH_WATER_MARKS_SQL = """
+SELECT 'node_states' AS table_name, 'record_id' AS column_name, max(record_id)::VARCHAR AS high_water_mark
+FROM node_states
+UNION ALL SELECT 'node_states', 'from_ts', max(from_ts)::VARCHAR FROM node_states
+UNION ALL SELECT 'node_snapshots', 'snapshot_id', max(snapshot_id)::VARCHAR FROM node_snapshots
+UNION ALL SELECT 'node_snapshots', 'load_date', max(load_date)::VARCHAR FROM node_snapshots
+UNION ALL SELECT 'repair_tickets', 'ticket_id', max(ticket_id)::VARCHAR FROM repair_tickets
+UNION ALL SELECT 'license_usage', 'usage_date', max(usage_date)::VARCHAR FROM license_usage
+"""
+
+USAGE_CSV_HANDOVER_SQL = """
+SELECT feature_name, usage_date, max(feature_peak) AS peak, count(DISTINCT user_id) AS users
+FROM license_usage GROUP BY ALL
+"""

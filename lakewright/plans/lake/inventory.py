@@ -3,10 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.operators.profiling import column_max, per_column
+from lakewright.operators.reshape import union_all
 from lakewright.sources.csv_files import header_drift
 from lakewright.sources.files import changed_within, stored_files
 from lakewright.sources.scans import load_table
 
+# The columns that only rise as rows arrive.
+ARRIVAL_COLUMNS = {
+    "node_states": ("record_id", "from_ts"),
+    "node_snapshots": ("snapshot_id", "load_date"),
+    "repair_tickets": ("ticket_id",),
+    "license_usage": ("usage_date",),
+}
+
 
 def csv_drops(objects: DataFrame) -> DataFrame:
     """The CSV files that test rigs drop."""
@@ -25,3 +35,14 @@ def recent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the CSV drops with its type, flagged if it appeared after the first file."""
     return header_drift(csv_drops(load_table(spark, data_dir, "lake_files")))
+
+
+def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest id and time of each fed table, as text: where its next incremental load starts."""
+
+    def marks(table: str) -> DataFrame:
+        greatest = column_max(load_table(spark, data_dir, table).select(*ARRIVAL_COLUMNS[table]))
+        cells = per_column(greatest.columns, lambda name: {"high_water_mark": F.col(name).cast("string")})
+        return greatest.select(F.lit(table).alias("table_name"), F.inline(cells))
+
+    return union_all(map(marks, ARRIVAL_COLUMNS))

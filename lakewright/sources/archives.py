@@ -1,19 +1,20 @@
 """Zip archives. Executors open them in Arrow batches; a broken one is reported and never stops a job."""
 
 import io
+import json
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewright.sources.csv_chunks import CHUNK_BYTES, Chunk, csv_chunks, unpack_files
 from lakewright.sources.csv_files import csv_records, has_csv_records
 from lakewright.sources.files import file_text
 from lakewright.sources.json_files import parse_documents
 
-# A Spark cell holds less than 2 GB. A larger member is reported instead of failing its task.
+# A Spark cell holds less than 2 GB. CSV members are cut into chunks; any other that is larger stops the job.
 MAX_MEMBER_BYTES = 2**31 - 2**20
 
 
@@ -24,61 +25,50 @@ class Extraction(NamedTuple):
     failures: DataFrame
 
 
-def _inspect(archives: DataFrame, look: Callable[[zipfile.ZipFile], tuple[str, object]], result: str) -> DataFrame:
-    """One row per archive: ``file_path``, and the ``status`` and result that ``look`` gives."""
-
-    def open_one(content: bytes) -> tuple[str, object]:
-        try:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                return look(archive)
-        except MemoryError:
-            raise
-        except Exception:
-            # Damage surfaces as many unrelated errors, from the directory parser or any codec.
-            return "unreadable", None
-
-    def open_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(path, *open_one(content)) for path, content in batch.itertuples(index=False)]
-            yield pd.DataFrame(rows, columns=["file_path", "status", "result"])
-
-    schema = f"file_path string, status string, result {result}"
-    return archives.select("file_path", "file_bytes").mapInPandas(open_all, schema)
-
-
 def zip_listing(archives: DataFrame) -> DataFrame:
     """One row per entry, numbered from 1; an ``empty`` or ``unreadable`` archive gives one row numbered 0."""
 
-    def names(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
-        stored = [entry.orig_filename for entry in archive.infolist()]
-        return "ok" if stored else "empty", stored
+    def names(content: bytes) -> Iterator[Chunk]:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            stored = [entry.orig_filename for entry in archive.infolist()]
+        yield "ok" if stored else "empty", 0, json.dumps(stored).encode()
 
-    entries = _inspect(archives, names, "array<string>").select("*", F.posexplode_outer("result"))
+    entries = unpack_files(archives, names).select("*", F.posexplode_outer(F.from_json(file_text(), "array<string>")))
     number = F.coalesce(F.col("pos") + 1, F.lit(0))
     return entries.select("file_path", number.alias("member_number"), F.col("col").alias("member_name"), "status")
 
 
-def first_member(archives: DataFrame, name_part: str) -> DataFrame:
-    """Per archive, the ``file_bytes`` of its first member whose name holds ``name_part``, and a ``status``."""
-
-    def content(archive: zipfile.ZipFile) -> tuple[str, bytes | None]:
-        entry = next((entry for entry in archive.infolist() if name_part in entry.orig_filename), None)
-        if entry is None:
-            return "no such member", None
-        if entry.file_size > MAX_MEMBER_BYTES:
-            return "member too large", None
-        return "ok", archive.read(entry)
-
-    return _inspect(archives, content, "binary").withColumnRenamed("result", "file_bytes")
+def first_member(archives: DataFrame, name_part: str, csv_chunk_bytes: int | None = None) -> DataFrame:
+    """Per archive, the ``file_bytes`` of its first member whose name holds ``name_part``, and a ``status``.
 
+    With ``csv_chunk_bytes`` the member is streamed line by line, and gives a row per chunk.
+    """
 
-def read_zip_member(archives: DataFrame, name_part: str, member_format: str, schema: str | None = None) -> Extraction:
+    def member(content: bytes) -> Iterator[Chunk]:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            entry = next((entry for entry in archive.infolist() if name_part in entry.orig_filename), None)
+            if entry is None:
+                yield "no such member", 0, None
+            elif csv_chunk_bytes:
+                yield from csv_chunks(lambda: archive.open(entry), csv_chunk_bytes)
+            elif entry.file_size > MAX_MEMBER_BYTES:
+                raise MemoryError(f"{entry.orig_filename} has {entry.file_size} bytes, too many for one document")
+            else:
+                yield "ok", 0, archive.read(entry)
+
+    members = unpack_files(archives, member)
+    return members if csv_chunk_bytes else members.drop("lines_before")
+
+
+def read_zip_member(
+    archives: DataFrame, name_part: str, member_format: str, schema: str | None = None, chunk_bytes: int = CHUNK_BYTES
+) -> Extraction:
     """Read the same member out of every archive, stamped with the archive's ``file_path``.
 
-    ``csv`` gives a row per data line (see :func:`csv_records`), ``json`` a ``document`` of the
-    given ``schema`` and ``text`` a ``text`` per archive.
+    ``csv`` gives a row per data line (see :func:`csv_records`), however large the member. ``json``
+    gives a ``document`` of the given ``schema`` and ``text`` a ``text`` per archive.
     """
-    members = first_member(archives, name_part)
+    members = first_member(archives, name_part, chunk_bytes if member_format == "csv" else None)
     if member_format == "csv":
         rows = csv_records(members)
         checked, is_usable, problem = members, has_csv_records(), "no data lines"

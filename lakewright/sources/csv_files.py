@@ -4,12 +4,17 @@ Spark's CSV reader applies one schema to all files by position. When files add,
 reorder columns, values have to go by each file's header instead.
 """
 
+import gzip
+import io
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.functions.columns import MISSING, or_else
 from lakewright.functions.text import matches, trim_white_space
 from lakewright.operators.partitioning import spread
+from lakewright.sources.csv_chunks import CHUNK_BYTES, Chunk, csv_chunks, unpack_files
 from lakewright.sources.files import file_text
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
@@ -42,15 +47,30 @@ def csv_header() -> Column:
     return _split_fields(F.regexp_extract(file_text(), rf"\A(?:[^\S\r\n]*+[\r\n])*+({_LINE})", 1))
 
 
+def decompressed(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """CSV files with those that end in ``.gz`` unpacked, in chunks. A damaged one is left out."""
+
+    def unpack(content: bytes) -> Iterator[Chunk]:
+        return csv_chunks(lambda: gzip.GzipFile(fileobj=io.BytesIO(content)), chunk_bytes)
+
+    is_packed = F.col("file_path").endswith(".gz")
+    unpacked = unpack_files(files.where(is_packed), unpack).where(F.col("status") == "ok").drop("status")
+    return unpacked.union(files.where(~is_packed).select("file_path", F.lit(0), "file_bytes"))
+
+
 def csv_records(files: DataFrame) -> DataFrame:
-    """One row per non-blank data line, with its ``line_number`` from 1. Read its values with :func:`csv_field`."""
+    """One row per non-blank data line, with its ``line_number`` from 1. Read its values with :func:`csv_field`.
+
+    The lines of a chunk are numbered on from its ``lines_before``.
+    """
+    before = F.col("lines_before") if "lines_before" in files.columns else 0
     return (
         files.withColumn("_lines", _non_blank_lines())
         .withColumn("header", _split_fields(F.get("_lines", 0)))
         .select("*", F.posexplode_outer("_lines").alias("line_number", "_line"))
         .where(F.col("line_number") > 0)
-        .withColumn("fields", _split_fields(F.col("_line")))
-        .drop("file_bytes", "_lines", "_line")
+        .withColumns({"line_number": F.col("line_number") + before, "fields": _split_fields(F.col("_line"))})
+        .drop("file_bytes", "lines_before", "_lines", "_line")
     )
 
 
@@ -60,6 +80,13 @@ def csv_field(name: str | Column) -> Column:
     return F.nullif(F.get("fields", place - 1), F.lit(""))
 
 
+def typed_field(name: str, kind: str) -> Column:
+    """A :func:`csv_field` as a Spark type, or null. A whole number is an optional minus and ASCII digits only."""
+    text = csv_field(name)
+    is_whole = kind in ("tinyint", "smallint", "int", "bigint")
+    return (F.when(text.rlike(r"\A-?\d+\z"), text) if is_whole else text).try_cast(kind)
+
+
 def _widest_type(values: Column) -> Column:
     """The place in ``_VALUE_TYPES`` of the first type that fits all real values; null if there are none."""
 

@@ -37,9 +37,14 @@ def scan_json(
     return spark.read.json(path, schema=schema, multiLine=multi_line)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files that share one header. Without a schema, all columns are text."""
-    return spark.read.csv(path, schema=schema, header=True, escape='"', enforceSchema=False)
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read CSV files that share one header. Without a schema, all columns are text.
+
+    ``multi_line`` allows line ends inside quoted fields, at the price of one task per file.
+    """
+    return spark.read.csv(path, schema=schema, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
 
 
 SCANS = {"parquet": scan_parquet, "json": scan_json, "csv": scan_csv}

@@ -1,6 +1,7 @@
 """Raw-file jobs against Python's own CSV, JSON and zip readers."""
 
 import csv
+import gzip
 import io
 import json
 import re
@@ -11,9 +12,9 @@ from datetime import datetime
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from lakewright.plans.lake import diagnostics, extracts, inventory, monitoring, workitems
+from lakewright.plans.lake import diagnostics, exports, extracts, inventory, monitoring, workitems
 from lakewright.plans.streams.jobs import RESULT_HEADERS, bronze_csv_stream
-from lakewright.storage.tables import read_table
+from lakewright.storage.published import read_table
 from tests.support import in_order, query, rows_of
 
 
@@ -39,6 +40,15 @@ def records(content):
     return csv.DictReader(io.StringIO(content.decode()))
 
 
+def test_compressed_exports(spark, data_dir):
+    expected = [
+        (path, line["rack"] or None, int(line["watts"]) if line["watts"] else None)
+        for path, content in files(data_dir, "raw/exports/%.csv.gz").items()
+        for line in records(gzip.decompress(content))
+    ]
+    assert expected and rows_of(exports.csv_export_load(spark, data_dir)) == in_order(expected)
+
+
 def test_archive_members(spark, data_dir):
     expected = []
     for path, archive in archives(data_dir).items():
@@ -154,7 +164,7 @@ def test_metric_folder_keeps_metrics_without_points(spark, tmp_path):
 def test_extract_has_a_folder_per_year_and_limited_files(spark, tiny_data, tmp_path):
     table = f"{tiny_data}/node_states.parquet"
     rows = extracts.extract_by_year(spark, table, "fault_code > 0", ["record_id"], "from_ts", str(tmp_path), 100)
-    written = list(tmp_path.glob("*/*/*.parquet"))
+    written = list(tmp_path.glob("*/*.parquet"))
     assert {path.parent.name for path in written} == {"year_number=2022", "year_number=2023"}
     assert max(pq.read_metadata(path).num_rows for path in written) == 100
     assert rows.count() == query(tiny_data, "FROM node_states WHERE fault_code > 0").num_rows

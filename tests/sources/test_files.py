@@ -1,14 +1,18 @@
 """The files in these tests, the damaged ones included, are made up for them."""
 
+import gzip
 import io
 import os
 import zipfile
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 
 from lakewright.functions.text import file_name
 from lakewright.plans.lake.diagnostics import extract_from_folder, list_archive_folder
+from lakewright.plans.lake.exports import load_csv_folder
+from lakewright.sources import archives
 from lakewright.sources.csv_files import csv_field, csv_header, csv_records
 from lakewright.sources.listing import list_files
 from tests.support import rows_of
@@ -84,3 +88,30 @@ def test_members_in_each_format(spark, archive_folder):
 
     rows, failures = extract_from_folder(spark, archive_folder, "r.json", "text")
     assert by_name(rows, "text") == [("good.zip", '{"n": 3}'), ("poor.zip", "{")]
+
+
+def test_a_large_csv_member_is_streamed_and_a_large_document_refused(frame, monkeypatch):
+    text = '\N{BYTE ORDER MARK}\n"n",note\r\n' + '1,"two\n\nlines, ""quoted"""\n\n \n2,5" disk\r3,é\n' * 20
+    with zipfile.ZipFile(buffer := io.BytesIO(), "w") as archive:
+        archive.writestr("info.csv", text)
+    files = frame([("a.zip", buffer.getvalue())], "file_path string, file_bytes binary")
+    whole = rows_of(archives.read_zip_member(files, "info", "csv").rows)
+    streamed = archives.read_zip_member(files, "info", "csv", chunk_bytes=10)
+    assert len(whole) == 60 and rows_of(streamed.rows) == whole and streamed.failures.isEmpty()
+    assert archives.first_member(files, "info", csv_chunk_bytes=10).count() > 30
+
+    monkeypatch.setattr(archives, "MAX_MEMBER_BYTES", 100)
+    with pytest.raises(PySparkException, match="too many for one document"):
+        archives.read_zip_member(files, "info", "text").rows.collect()
+
+
+def test_plain_and_compressed_exports_become_one_typed_table(spark, tmp_path):
+    drops = tmp_path / "drops" / "site"
+    drops.mkdir(parents=True)
+    packed = gzip.compress(b'watts,other,rack\n-5,x," A,1"\n-5,x," A,1"\n\n+5,x,b\n3000000000,x,\n7\n')
+    contents = {"a.csv.gz": packed, "cut.csv.gz": packed[:-4], "bare.csv.gz": gzip.compress(b"rack\n")}
+    for name, content in (contents | {"b.csv": b"rack\nc"}).items():
+        (drops / name).write_bytes(content)
+    load_csv_folder(spark, str(drops.parent), {"rack": "string", "watts": "int"}, str(tmp_path / "table"))
+    rows = rows_of(spark.read.parquet(str(tmp_path / "table")), "rack", "watts")
+    assert rows == [(None, None), (None, 7), (" A,1", -5), (" A,1", -5), ("b", None), ("c", None)]
