@@ -194,3 +194,8 @@ SELECT a.sku_id, count(*) FILTER (a.ticket_id = b.ticket_id) AS tickets,
            AS tau_b
 FROM points a JOIN points b USING (sku_id) GROUP BY a.sku_id
 """
+
+MACHINES_NEVER_REPAIRED_SQL = """
+SELECT node_id, sku_id, lifecycle, snapshot_ts AS last_seen FROM node_snapshots ANTI JOIN repair_tickets USING (node_id)
+QUALIFY row_number() OVER (PARTITION BY node_id ORDER BY snapshot_ts DESC, snapshot_id DESC) = 1
+"""

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewright.functions.text import extract_code
-from lakewright.operators.aggregates import first_per_key
+from lakewright.operators.aggregates import first_per_key, latest_per_key
 from lakewright.operators.hierarchy import Expansion, expand_hierarchy, hierarchy_rollup
-from lakewright.operators.joins import join_on, lookup, restrict_to
+from lakewright.operators.joins import exclude, join_on, lookup, restrict_to
 from lakewright.operators.profiling import null_sentinels
 from lakewright.operators.reshape import keep_rows
 from lakewright.sources.scans import load_table
+from lakewright.storage.published import publish
 from lakewright.storage.scratch import scratch_folder
-from lakewright.storage.tables import publish
 
 SKU_PATTERN = "SKU-[0-9]{6}"
 SERVER_TRAITS = ("business_group", "target_workload", "air_flow", "weight_kg")
@@ -62,6 +62,14 @@ def server_sku_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return restrict_to(servers, load_table(spark, data_dir, "repair_tickets"), ["sku_id"])
 
 
+def machines_never_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines of the inventory without any ticket, as last seen: the healthy side of a reliability study."""
+    snapshots = load_table(spark, data_dir, "node_snapshots")
+    machines = latest_per_key(snapshots, ["node_id"], ["snapshot_ts", "snapshot_id"])
+    healthy = exclude(machines, load_table(spark, data_dir, "repair_tickets"), ["node_id"])
+    return healthy.select("node_id", "sku_id", "lifecycle", F.col("snapshot_ts").alias("last_seen"))
+
+
 def bom_explosion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Everything that each current server contains, a row per path. The edges that close a cycle go to ``output``."""
     expansion = _explode_catalog(spark, data_dir)

@@ -15,12 +15,12 @@ from lakewright.operators.aggregates import entropy_by, first_per_key, flag_sing
 from lakewright.operators.checks import assert_disjoint
 from lakewright.operators.ordered import OrderedGroups
 from lakewright.operators.reshape import keep_rows
-from lakewright.operators.running import chain_events, merge_chains
+from lakewright.operators.running import chain_events, joined_json_arrays, merge_chains
 from lakewright.operators.sampling import group_split
 from lakewright.operators.sequences import augment_sequences, collect_sequences
 from lakewright.sources.scans import load_table
+from lakewright.storage.published import publish
 from lakewright.storage.scratch import materialize, scratch_folder
-from lakewright.storage.tables import publish
 
 TICKET_ORDER = ("created_at", "ticket_id")
 ACTION_VECTOR_SIZE = 24
@@ -40,10 +40,11 @@ def load_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "repair_tickets")
 
 
-def merge_repairs(tickets: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def merge_repairs(tickets: DataFrame, carried: Sequence[str] = (), with_actions: bool = False) -> DataFrame:
     """One row per chain of part replacements on a machine, with the ``carried`` columns of its last ticket.
 
     A repair that was filed under several ids counts once. Chains whose outcome is unknown are dropped.
+    ``with_actions`` adds all ``actions`` of a chain as one JSON text, which grows with the chain.
     """
     same_repair = ["node_id", "fault_code", "minutes_in_production", "repair_actions"]
     replacements = dated(keep_rows(tickets, contains={"repair_actions": "Replace"}))
@@ -51,10 +52,11 @@ def merge_repairs(tickets: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     valid = replacements.where(is_json_array("repair_actions"))
     repairs = valid.select(*same_repair, *TICKET_ORDER, "first_seen", "root_caused", "censored", *carried)
     chained = chain_events(first_per_key(repairs, same_repair, TICKET_ORDER), groups, CHAIN_GAP).drop("chained")
-    chains = merge_chains(chained, ["node_id"], TICKET_ORDER, "repair_actions", "actions")
+    totals = {"severe": F.max(contains_any_flag("repair_actions", SEVERE_PARTS))}
+    totals |= {"actions": joined_json_arrays("repair_actions", TICKET_ORDER)} if with_actions else {}
+    chains = merge_chains(chained, ["node_id"], TICKET_ORDER, totals)
     derived = {
         "minutes": or_else("minutes_in_production", 0),
-        "severe": contains_any_flag("actions", SEVERE_PARTS),
         "root_caused": bool_text_to_int("root_caused"),
         "device_age_hours": hours_between("first_seen", "created_at"),
     }
@@ -74,7 +76,7 @@ def split_by_machine(tickets: DataFrame, seed: int = 42) -> DataFrame:
 
 def repair_chain_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repairs that follow each other within 24 hours as one row, since only the last shows whether they held."""
-    return merge_repairs(load_tickets(spark, data_dir)).select(
+    return merge_repairs(load_tickets(spark, data_dir), with_actions=True).select(
         "ticket_id",
         "node_id",
         "chain_number",

@@ -5,22 +5,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewright.models.clustering import Clusters
 from lakewright.operators.aggregates import entropy_by
 from lakewright.operators.encoding import CategoryCodes, assert_no_padding_code
-from lakewright.operators.joins import join_chain
 from lakewright.operators.profiling import null_report
+from lakewright.operators.salting import join_chain
 from lakewright.operators.scaling import Imputer, Standardiser
 from lakewright.operators.sequences import augment_sequences
-from lakewright.plans.repairs.actions import mean_action_vector, with_action_vectors
+from lakewright.plans.repairs.actions import distinct_actions, mean_action_vector, with_action_vectors
 from lakewright.plans.repairs.hardware import sku_bills, sku_traits
 from lakewright.plans.repairs.history import device_history, device_state
+from lakewright.plans.repairs.precedents import Precedents
 from lakewright.plans.repairs.technicians import profile_technicians
-from lakewright.plans.repairs.tickets import TICKET_ORDER, merge_repairs, split_by_machine
-from lakewright.session import side_by_side
+from lakewright.plans.repairs.tickets import SPLIT_SHARES, TICKET_ORDER, merge_repairs, split_by_machine
+from lakewright.session import concurrently, side_by_side
 from lakewright.sources.scans import load_table
 from lakewright.storage.filesystem import load_json, save_json
+from lakewright.storage.published import PublishedTable
 from lakewright.storage.scratch import materialize, scratch_folder
-from lakewright.storage.tables import VersionedFolder, latest_folder, read_folder, write_folder
+from lakewright.storage.tables import read_folder, write_folder
 
 CODED = {"fault_code": "fault_index", "sku_id": "sku_index", "target_workload": "workload_index"}
 SCALED = {"age_z": "device_age_hours", "bom_rows_z": "bom_rows", "hours_since_repair_z": "hours_since_repair"}
@@ -42,6 +45,8 @@ class FittedFeatures:
     fill_vector: list[float] | None
     sku_entropy: DataFrame
     technicians: DataFrame
+    action_clusters: Clusters
+    precedents: Precedents
 
     @staticmethod
     def fit(train: DataFrame, folder: str) -> None:
@@ -56,6 +61,8 @@ class FittedFeatures:
         side_by_side(
             spark,
             fit_numbers,
+            lambda: Clusters.fit(distinct_actions(train), "action_vector").save(spark, f"{folder}/clusters.npz"),
+            lambda: Precedents.fit(train, f"{folder}/precedents"),
             lambda: CategoryCodes.fit(train, list(CODED), f"{folder}/codes"),
             lambda: save_json(spark, f"{folder}/fill_vector.json", mean_action_vector(train)),
             lambda: write_folder(entropy, f"{folder}/sku_entropy"),
@@ -72,25 +79,32 @@ class FittedFeatures:
             fill_vector=load_json(spark, f"{folder}/fill_vector.json"),
             sku_entropy=read_folder(spark, f"{folder}/sku_entropy"),
             technicians=read_folder(spark, f"{folder}/technicians"),
+            action_clusters=Clusters.load(spark, f"{folder}/clusters.npz"),
+            precedents=Precedents.load(spark, f"{folder}/precedents"),
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        rows = join_chain(rows, [(self.sku_entropy, ["sku_id"]), (self.technicians, ["technician"])])
+        tables = [(self.sku_entropy, ["sku_id"]), (self.technicians, ["technician"])]
+        rows = join_chain(rows.join(self.precedents.of(rows), "ticket_id"), tables, ["ticket_id"])
         rows = self.scaler.transform(self.imputer.transform(_unscaled(rows)))
         rows = with_action_vectors(self.codes.transform(rows, CODED), self.fill_vector)
-        return rows.withColumn("label", F.log1p("minutes"))
+        rows = self.action_clusters.assign(rows, "action_vector")
+        # A vector that stands in for a missing one says nothing about the kind of repair.
+        cluster = F.when(F.col("imputed"), self.action_clusters.noise_label).otherwise(F.col("cluster_label"))
+        label = F.when(F.col("minutes") >= 0, F.log1p("minutes"))
+        return rows.withColumns({"action_cluster": cluster, "label": label}).drop("cluster_label", "is_noise")
 
 
 def build_training_sets(
     tickets: DataFrame, components: DataFrame, edges: DataFrame, output: str, augment: bool = False, seed: int = 42
 ) -> DataFrame:
-    """Write and return the ``sets``, in a folder per split, beside the fitted ``state`` and a ``null_report``.
+    """Write and return the sets: plain Parquet in ``train``, ``valid`` and ``test`` under ``output``.
 
-    ``augment`` also writes reversed and sliced copies of the train sequences. All of it becomes
-    the newest version of ``output`` together, and only if the checks pass.
+    The fitted ``state`` and a ``null_report`` lie beside them, and with ``augment`` the ``augmented``
+    copies of the train sequences. All of it replaces an earlier run together, and only if the checks pass.
     """
     spark = tickets.sparkSession
-    with VersionedFolder(spark, output).new_version() as folder:
+    with PublishedTable(spark, output).replacing() as folder:
 
         def describe_skus() -> DataFrame:
             skus = sku_traits(components).join(sku_bills(components, edges), "sku_id", "left")
@@ -102,32 +116,27 @@ def build_training_sets(
             return split_by_machine(device_history(repairs), seed)
 
         skus, repairs = side_by_side(spark, describe_skus, split_repairs)
-        rows = join_chain(repairs, [(skus, ["sku_id"])])
+        rows = materialize(join_chain(repairs, [(skus, ["sku_id"])], ["ticket_id"]))
         is_train = F.col("split") == "train"
         FittedFeatures.fit(rows.where(is_train), f"{folder}/state")
-        sets = write_folder(FittedFeatures.load(spark, f"{folder}/state").transform(rows), f"{folder}/sets", ["split"])
+        sets = materialize(FittedFeatures.load(spark, f"{folder}/state").transform(rows))
+        assert_no_padding_code(sets, list(CODED.values()))
 
-        side_by_side(
-            spark,
-            lambda: assert_no_padding_code(sets, list(CODED.values())),
-            lambda: write_folder(null_report(sets, "split"), f"{folder}/null_report"),
-        )
+        tables = {split: sets.where(F.col("split") == split) for split in SPLIT_SHARES}
+        tables["null_report"] = null_report(sets, "split")
         if augment:
-            write_folder(
-                augment_sequences(sets.where(is_train), "node_id", TICKET_ORDER, "minutes"), f"{folder}/augmented"
-            )
-    return sets
+            tables["augmented"] = augment_sequences(tables["train"], "node_id", TICKET_ORDER, "minutes")
+        concurrently(spark, lambda name: write_folder(tables[name], f"{folder}/{name}"), tables)
+    return spark.read.schema(sets.schema).parquet(*(f"{output}/{split}" for split in SPLIT_SHARES))
 
 
 def transform_new_tickets(tickets: DataFrame, trained: str, continue_history: bool = True) -> DataFrame:
     """Give later tickets the same features, from the state that :func:`build_training_sets` saved in ``trained``."""
-    spark = tickets.sparkSession
-    state = f"{latest_folder(spark, trained)}/state"
+    spark, state = tickets.sparkSession, f"{trained}/state"
     earlier = read_folder(spark, f"{state}/machines") if continue_history else None
     repairs = device_history(materialize(merge_repairs(tickets, _CARRIED)), earlier)
-    return FittedFeatures.load(spark, state).transform(
-        join_chain(repairs, [(read_folder(spark, f"{state}/skus"), ["sku_id"])])
-    )
+    rows = join_chain(repairs, [(read_folder(spark, f"{state}/skus"), ["sku_id"])], ["ticket_id"])
+    return FittedFeatures.load(spark, state).transform(materialize(rows))
 
 
 def repair_training_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -7,10 +8,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lakewright.models.clustering import Clusters
-from lakewright.plans.repairs import actions, hardware, history, outcomes, technicians, tickets, training_sets
+from lakewright.plans.repairs import actions, faults, hardware, history, outcomes, technicians, tickets, training_sets
 from lakewright.plans.repairs.expected_sql import BOM_SKU_ROLLUP_SQL, REPAIR_CHAIN_MERGE_SQL
 from lakewright.sources.scans import load_table
-from lakewright.storage.tables import latest_folder, read_folder
+from lakewright.storage.tables import latest_folder
 from tests.support import assert_same_rows, assert_shares, query, rows_of
 
 
@@ -74,7 +75,20 @@ def test_saved_state_transforms_tickets_like_the_training_run(spark, tiny_data,
     again = training_sets.transform_new_tickets(tables[0], str(tmp_path), continue_history=False)
     assert_same_rows(again, sets.drop("split", "singleton"))
 
-    augmented = read_folder(spark, f"{latest_folder(spark, str(tmp_path))}/augmented").toArrow()
+    rows = pd.concat(pd.read_parquet(tmp_path / split) for split in ("train", "valid", "test"))
+    train = rows[rows["split"] == "train"].sort_values(["created_at", "ticket_id"])
+    assert len(rows) == sets.count() and "actions" not in rows and rows["action_cluster"].nunique() > 2
+    for row in rows.itertuples():
+        earlier = train[[moment < (row.created_at, row.ticket_id) for moment in zip(train.created_at, train.ticket_id)]]
+        alike = earlier[(earlier["sku_id"] == row.sku_id) & (earlier["fault_code"] == row.fault_code)]
+        uses = Counter(alike["repair_actions"][::-1]).most_common(1)
+        assert [(row.usual_actions, row.times_used)] == (uses or [(None, 0)])
+        pace = earlier["ticket_agility"][earlier["technician"] == row.technician].mean()
+        assert row.technician_mean_before == pytest.approx(pace, nan_ok=True)
+        practice = ((train["technician"] == row.technician) & (train["node_id"] == row.node_id)).sum()
+        assert row.repairs_on_node == (practice or train.groupby(["technician", "node_id"]).size().median())
+
+    augmented = spark.read.parquet(str(tmp_path / "augmented")).toArrow()
     assert set(augmented["split"].to_pylist()) == {"train"}
     assert set(augmented["sequence_type"].to_pylist()) == {"_full", "_inverted", "_window_slice"}
 
@@ -133,6 +147,21 @@ def test_outcome_model_beats_the_mean_on_held_out_machines(spark, large_data, tm
     assert len(PipelineModel.load(f"{latest_folder(spark, str(tmp_path))}/model").stages) == 2
 
 
+def test_text_classifier_beats_the_commonest_fault_on_held_out_machines(spark, large_data, tmp_path):
+    inputs = ["fault_component", "technician_focus", "sku_id", "ticket_agility"]
+    source = query(large_data, f"SELECT ticket_id, {', '.join(inputs)} FROM repair_tickets").to_pandas()
+    rows = faults.ticket_text_classifier(spark, large_data, str(tmp_path)).toArrow().to_pandas().merge(source)
+    assert len(rows) == len(source) and rows.groupby("node_id")["split"].nunique().max() == 1
+    assert_shares(rows.groupby("node_id")["split"].first(), {"train": 0.8, "test": 0.2})
+    assert rows.groupby(inputs, dropna=False)["predicted_code"].nunique().max() == 1
+
+    train, test = (rows[rows["split"] == name].dropna(subset="fault_code") for name in ("train", "test"))
+    accuracy = (test["predicted_code"] == test["fault_code"]).mean()
+    assert rows["predicted_code"].isin(train["fault_code"]).all()
+    assert accuracy >= (test["fault_code"] == train["fault_code"].mode()[0]).mean() + 0.25
+    assert json.loads((tmp_path / "_report.json").read_text())["accuracy"] == pytest.approx(accuracy)
+
+
 def test_similarity_follows_shared_words(spark, data_dir):
     rows = technicians.text_pair_similarity(spark, data_dir).toArrow().to_pandas()
     texts = rows[["fault_component", "technician_focus"]]
