@@ -97,3 +97,36 @@ FROM node_snapshots
 LEFT JOIN days i ON i.date_key = install_date_key
 LEFT JOIN days r ON r.date_key = retire_date_key
 """
+
+DATE_DIMENSION_SQL = """
+WITH days AS (
+    SELECT strftime(d, '%Y%m%d')::INT AS date_key, d::DATE AS d, strftime(d, '%Y%m%d') AS date_string, d AS labelled
+    FROM generate_series(DATE '2013-01-01', DATE '2099-12-31', INTERVAL 1 DAY) AS series(d)
+    UNION ALL VALUES (0, DATE '2099-12-31', '<not yet occurred>', DATE '2099-01-01'),
+                     (-9999, DATE '2099-12-31', '<missing>', DATE '2099-01-01')
+), holidays AS (
+    SELECT d + CASE isodow(d) WHEN 6 THEN -1 WHEN 7 THEN 1 ELSE 0 END AS d FROM days
+    WHERE strftime(d, '%m%d') IN ('0101', '0704', '1224', '1225')
+    UNION SELECT d FROM days
+    WHERE isodow(d) = 1 AND ((month(d), (day(d) + 6) // 7) IN ((1, 3), (2, 3), (9, 1)) OR month(d) = 5 AND day(d) > 24)
+    UNION SELECT unnest([d, d + 1]) FROM days WHERE isodow(d) = 4 AND month(d) = 11 AND (day(d) + 6) // 7 = 4
+), installs AS (
+    SELECT coalesce(date_key, -9999) AS date_key, count(DISTINCT node_id) AS nodes
+    FROM node_snapshots LEFT JOIN days ON date_key = install_date_key GROUP BY 1
+)
+SELECT date_key, d AS calendar_date, date_string, isoyear(d)::INT AS iso_year, week(d)::INT AS iso_week,
+       isodow(d)::INT AS iso_weekday, year(d)::INT AS calendar_year, quarter(d)::INT AS calendar_quarter,
+       month(d)::INT AS month_number, day(d)::INT AS day_of_month, dayofyear(d)::INT AS day_of_year,
+       day(last_day(d))::INT AS days_in_month, dayname(d) AS day_name, monthname(labelled) AS month_name,
+       strftime(labelled, '%b-%Y') AS month_year, strftime(date_trunc('week', d), '%Y%m%d')::INT AS monday_key,
+       strftime(d, '%W')::INT AS american_week,
+       (date_diff('day', date_trunc('week', date_trunc('year', d + 7 - iso_weekday)), d) // 7 + 1)::INT AS outlook_week,
+       (isodow(d) > 5)::INT AS is_weekend, (d IN (FROM holidays))::INT AS is_holiday,
+       (year(d) + (month(d) > 6)::INT)::INT AS fiscal_year, ((quarter(d) + 1) % 4 + 1)::INT AS fiscal_quarter,
+       printf('Q%dFY%02d', fiscal_quarter, fiscal_year % 100) AS fiscal_label,
+       printf('%dww%d.%d', iso_year % 100, iso_week, iso_weekday) AS work_week,
+       printf('%dww%d.%d', calendar_year % 100, american_week, iso_weekday) AS american_work_week,
+       date_diff('month', DATE '2013-01-01', labelled)::INT AS month_order,
+       date_diff('quarter', DATE '2013-01-01', d)::INT AS fiscal_order, coalesce(nodes, 0) AS installed_nodes
+FROM days LEFT JOIN installs USING (date_key)
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lakewright.forecasting.per_series import ModelGrid
 from lakewright.plans.usage import forecasts, series
 from lakewright.plans.usage.expected_sql import DAILY_USAGE_SERIES_SQL, MONTHLY_SCALED_SERIES_SQL
-from lakewright.storage.tables import read_table
+from lakewright.plans.warehouse.expected_sql import DATE_DIMENSION_SQL
+from lakewright.storage.published import read_table
 from tests.support import assert_same_rows, query, rows_of
 
 
@@ -100,14 +101,15 @@ def test_sampled_quantiles_are_close_to_the_exact_distribution(spark, data_dir):
                 assert low <= found[f"q{percent}"] <= high
 
 
-def test_fiscal_quarters_hold_every_used_day(spark, data_dir):
-    sql = """
-        SELECT feature_name, 'Q' || quarter(shifted) || 'FY' || strftime(shifted, '%y') AS fiscal_year_quarter,
-               count(DISTINCT usage_date) FILTER (feature_peak IS NOT NULL) AS days_used, max(feature_peak) AS peak
-        FROM (SELECT *, usage_date + INTERVAL 6 MONTH AS shifted FROM license_usage) GROUP BY ALL
+def test_fiscal_quarters_tell_workdays_from_days_off(spark, data_dir):
+    sql = f"""
+        SELECT feature_name, fiscal_label AS fiscal_year_quarter, fiscal_order AS fiscal_quarter_order,
+               count(DISTINCT usage_date) FILTER (feature_peak IS NOT NULL) AS days_used,
+               max(feature_peak) FILTER (is_weekend + is_holiday = 0) AS workday_peak,
+               max(feature_peak) FILTER (is_weekend + is_holiday > 0) AS day_off_peak
+        FROM license_usage JOIN ({DATE_DIMENSION_SQL}) ON usage_date = calendar_date GROUP BY ALL
     """
-    peaks = series.fiscal_usage_peaks(spark, data_dir).withColumn("peak", F.greatest("workday_peak", "day_off_peak"))
-    assert_same_rows(peaks.select("feature_name", "fiscal_year_quarter", "days_used", "peak"), query(data_dir, sql))
+    assert_same_rows(series.fiscal_usage_peaks(spark, data_dir).drop("peak_work_week"), query(data_dir, sql))
 
 
 def test_all_projects_at_once_equal_one_at_a_time(spark, data_dir, tmp_path):
