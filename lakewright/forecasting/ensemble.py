@@ -3,18 +3,22 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.columns import all_present, sum_of
+from lakewright.functions.columns import all_present, or_else, sum_of
+from lakewright.models.arrays import to_lists, to_matrix
 
 
-def _least_squares(rows: np.ndarray, forecasts: int) -> np.ndarray:
-    """Weights for rows of base forecasts followed by the actual; equal ones if the best are not unique."""
-    table = np.array(list(rows), dtype=float).reshape(-1, forecasts + 1)
-    weights, _, rank, _ = np.linalg.lstsq(table[:, :-1], table[:, -1], rcond=1e-12)
-    return weights if rank == forecasts else np.full(forecasts, 1 / forecasts)
+def _solve(equations: np.ndarray) -> np.ndarray:
+    """The weights for a stack of normal equations, each with its right side last; equal ones if not unique."""
+    gram, right = equations[..., :-1], equations[..., -1:]
+    count = gram.shape[1]
+    unique = np.linalg.matrix_rank(gram, rtol=1e-13, hermitian=True) == count
+    weights = np.full((len(gram), count), 1 / count)
+    weights[unique] = np.linalg.solve(gram[unique], right[unique])[..., 0]
+    return weights
 
 
 def ensemble(series: DataFrame, keys: Sequence[str], forecasts: Sequence[str], is_fitting: Column) -> DataFrame:
@@ -23,16 +27,16 @@ def ensemble(series: DataFrame, keys: Sequence[str], forecasts: Sequence[str], i
     Those get a ``weight_<forecast>`` per base forecast, and ``prediction``, the weighted sum.
     """
 
-    @F.pandas_udf("array<double>")
-    def solve(blocks: pd.Series) -> pd.Series:
-        return blocks.map(lambda rows: _least_squares(rows, len(forecasts)))
+    @F.arrow_udf("array<double>")
+    def solve(sums: pa.Array) -> pa.Array:
+        return to_lists(_solve(to_matrix(sums).reshape(len(sums), len(forecasts), -1)))
 
-    equation = F.when(is_fitting & all_present(*forecasts, "y"), F.array(*forecasts, "y").cast("array<double>"))
+    usable = is_fitting & all_present(*forecasts, "y")
+    products = [F.col(one).cast("double") * F.col(other) for one in forecasts for other in (*forecasts, "y")]
+    sums = F.array(*[or_else(F.sum(F.when(usable, product)), 0.0) for product in products])
     period = F.when(~is_fitting, F.struct(*[name for name in series.columns if name not in keys]))
-    gathered = series.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(equation)).alias("block"), F.collect_list(period).alias("periods")
-    )
-    rows = gathered.withColumn("_weights", solve("block")).select(*keys, "_weights", F.inline("periods"))
+    gathered = series.groupBy(*keys).agg(sums.alias("sums"), F.collect_list(period).alias("periods"))
+    rows = gathered.withColumn("_weights", solve("sums")).select(*keys, "_weights", F.inline("periods"))
     weights = {f"weight_{name}": F.col("_weights")[index] for index, name in enumerate(forecasts)}
     prediction = sum_of(weight * F.col(name) for weight, name in zip(weights.values(), forecasts))
     return rows.withColumns({**weights, "prediction": prediction}).drop("_weights")

@@ -83,7 +83,7 @@ def croston(history: np.ndarray, season: int, horizon: int) -> np.ndarray:
     return np.full(horizon, weights @ history[busy] / (weights @ np.diff(busy, prepend=-1)))
 
 
-def arima(history: np.ndarray, season: int, horizon: int) -> np.ndarray:
+def autoregression(history: np.ndarray, season: int, horizon: int) -> np.ndarray:
     """Seasonal autoregression by least squares, on the changes if the level wanders."""
     differenced = np.diff(history).var() < 0.1 * history.var()
     values = np.diff(history) if differenced else history
@@ -100,7 +100,9 @@ def arima(history: np.ndarray, season: int, horizon: int) -> np.ndarray:
 
 
 SOLVERS: dict[str, Solver] = {
-    "arima": arima,
+    # Among the candidates for selection it stands for the ARIMA family, though it has no moving-average term.
+    "arima": autoregression,
+    "autoregression": autoregression,
     "croston": croston,
     "drift": drift,
     "ets": ets,

@@ -35,8 +35,9 @@ from lakewright.plans.usage.series import (
     peak_series,
     stabilised_months,
 )
+from lakewright.storage.published import publish, read_table
 from lakewright.storage.scratch import materialize, scratch_folder
-from lakewright.storage.tables import VersionedFolder, publish, read_table, write_folder
+from lakewright.storage.tables import VersionedFolder, write_folder
 
 HORIZON_DAYS = 90
 FORECAST_COLUMNS = ("ds", "prediction", "low_80", "high_80", "actual", "absolute_error", "month_end", "model")
@@ -157,7 +158,7 @@ def monthly_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     months = stabilised_months(load_usage(spark, data_dir), min_months=18).select("*", scales.alias("boxcox", "fitted"))
     months, keys = materialize(months), [*FEATURE, "boxcox"]
     packed = pack_series(months.where(~F.col("is_holdout")).withColumn("y", F.col("fitted")), keys)
-    solvers = solvers_named("arima", "croston", "drift", "ets", "naive", "theta")
+    solvers = solvers_named("autoregression", "croston", "drift", "ets", "naive", "theta")
     forecasts = forecast_with_each(packed, keys, solvers, season=2, horizon=HOLDOUT_MONTHS, grain=MONTH)
     restored = F.when(F.col("boxcox"), inverse_boxcox("prediction")).otherwise(F.col("prediction"))
     scored = forecasts.join(months, [*keys, "ds"]).withColumn("prediction", finite_or(restored, None))

@@ -25,9 +25,9 @@ def test_solvers_keep_a_constant_series(name):
     np.testing.assert_allclose(solvers.SOLVERS[name](np.full(200, 4.0), 7, 3), 4)
 
 
-def test_trend_is_continued_by_drift_and_arima():
+def test_trend_is_continued_by_drift_and_autoregression():
     line = np.arange(200.0)
-    for solver in (solvers.drift, solvers.arima):
+    for solver in (solvers.drift, solvers.autoregression):
         np.testing.assert_allclose(solver(line, 7, 2), [200, 201])
 
 
