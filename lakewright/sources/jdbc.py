@@ -1,8 +1,9 @@
 """Load tables into a SQL warehouse and read them back, over parallel JDBC connections."""
 
 from collections.abc import Collection, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from lakewright.functions.columns import as_column, quoted
 from lakewright.operators.checks import DataCheckError, require
 from lakewright.operators.profiling import MAX_SIZED_WIDTH, TEXT_LIMIT, WIDTH_MARGIN, text_columns, trim_long_strings
 from lakewright.session import concurrently, is_single_process
-from lakewright.storage.tables import read_table
+from lakewright.storage.published import read_table
 
 # Session setting: the JDBC address that jobs publish to unless they are given one.
 WAREHOUSE_URL_SETTING = "spark.lakewright.warehouse.url"
@@ -82,11 +83,37 @@ def jdbc_write(df: DataFrame, warehouse: Warehouse, table: str, mode: str = "app
     df.write.save(format="jdbc", mode=mode, batchsize=10_000, **warehouse.jdbc_options(table), **options)
 
 
+def _swap_in(spark: SparkSession, warehouse: Warehouse, staged: str, table: str) -> None:
+    """Give a loaded table the place of the live one, in one transaction where the database allows it."""
+    jvm = spark._jvm
+    jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+    settings = {name: str(value) for name, value in warehouse.jdbc_options(table).items()}
+    options = jdbc.JdbcOptionsInWrite(jvm.PythonUtils.toScalaMap(settings))
+    dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(warehouse.url)
+
+    def identifier(name: str, database: Any) -> Any:
+        """The dialect quotes a name, so it must be in the case in which the database keeps unquoted ones."""
+        name = name.upper() if database.storesUpperCaseIdentifiers() else name
+        *schema, own = (name.lower() if database.storesLowerCaseIdentifiers() else name).split(".")
+        namespace = jvm.java.util.ArrayList(schema).toArray(spark.sparkContext._gateway.new_array(jvm.String, 0))
+        return jvm.org.apache.spark.sql.connector.catalog.Identifier.of(namespace, own)
+
+    with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+        steps = [dialect.dropTable(table)] if jdbc.JdbcUtils.tableExists(connection, options) else []
+        steps.append(dialect.renameTable(*(identifier(name, connection.getMetaData()) for name in (staged, table))))
+        connection.setAutoCommit(False)
+        with closing(connection.createStatement()) as statement:
+            for step in steps:
+                statement.executeUpdate(step)
+        connection.commit()
+
+
 def replace_table(df: DataFrame, warehouse: Warehouse, table: str) -> int:
     """Recreate a table with text columns as wide as its data needs, and return its row count.
 
-    Widths are measured in bytes, which is enough whatever unit the database counts in. The
-    rows are counted afterwards, because a task that is retried after its commit inserts twice.
+    Widths are measured in bytes, which is enough whatever unit the database counts in. The rows
+    go to a staging table and are counted there, because a task that is retried after its commit
+    inserts twice. Until then the live table stays as it is.
     """
     df = trim_long_strings(df, TEXT_LIMIT)
     texts = text_columns(df)
@@ -98,9 +125,11 @@ def replace_table(df: DataFrame, warehouse: Warehouse, table: str) -> int:
         if (longest or 0) + WIDTH_MARGIN < MAX_SIZED_WIDTH and (filled == rows or warehouse.takes_null_in_sized_text)
     ]
     options = {"createTableColumnTypes": ", ".join(types)} if types else {}
-    jdbc_write(df, warehouse, table, "overwrite", **options)
-    loaded = jdbc_read(df.sparkSession, warehouse, query=f"SELECT SUM(CAST(1 AS BIGINT)) AS loaded FROM {table}")
-    require((loaded.first()[0] or 0) == rows, f"{table} does not hold the {rows} rows that were sent")
+    staged = f"{table}_staging"
+    jdbc_write(df, warehouse, staged, "overwrite", **options)
+    loaded = jdbc_read(df.sparkSession, warehouse, query=f"SELECT SUM(CAST(1 AS BIGINT)) AS loaded FROM {staged}")
+    require((loaded.first()[0] or 0) == rows, f"{staged} does not hold the {rows} rows that were sent")
+    _swap_in(df.sparkSession, warehouse, staged, table)
     return rows
 
 

@@ -2,8 +2,12 @@
 
 from datetime import datetime
 
+import pytest
+
+from lakewright.operators.checks import DataCheckError
+from lakewright.sources import jdbc
 from lakewright.sources.jdbc import Warehouse, jdbc_read, jdbc_write, publish_tables
-from lakewright.storage.tables import publish
+from lakewright.storage.published import publish
 from tests.support import rows_of
 
 
@@ -28,3 +32,12 @@ def test_append_truncate_and_read_a_query_in_ranges(spark):
     jdbc_write(spark.range(50, 100), warehouse, "fact.numbers")
     rows = jdbc_read(spark, warehouse, query='SELECT * FROM fact.numbers WHERE "id" >= 10', partition_column="id")
     assert rows_of(rows) == [(number,) for number in range(10, 100)] and rows.rdd.getNumPartitions() == 8
+
+
+def test_a_load_that_loses_rows_leaves_the_live_table(spark, monkeypatch):
+    warehouse = Warehouse.of_session(spark)
+    jdbc.replace_table(spark.range(3), warehouse, "fact.live")
+    monkeypatch.setattr(jdbc, "jdbc_write", lambda df, *arguments: jdbc_write(df.limit(1), *arguments))
+    with pytest.raises(DataCheckError):
+        jdbc.replace_table(spark.range(9), warehouse, "fact.live")
+    assert rows_of(jdbc_read(spark, warehouse, "fact.live")) == [(0,), (1,), (2,)]
