@@ -95,7 +95,8 @@ def _swap_in(spark: SparkSession, warehouse: Warehouse, staged: str, table: str)
         """The dialect quotes a name, so it must be in the case in which the database keeps unquoted ones."""
         name = name.upper() if database.storesUpperCaseIdentifiers() else name
         *schema, own = (name.lower() if database.storesLowerCaseIdentifiers() else name).split(".")
-        namespace = jvm.java.util.ArrayList(schema).toArray(spark.sparkContext._gateway.new_array(jvm.String, 0))
+        namespace = spark.sparkContext._gateway.new_array(jvm.String, len(schema))
+        namespace[:] = schema
         return jvm.org.apache.spark.sql.connector.catalog.Identifier.of(namespace, own)
 
     with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
