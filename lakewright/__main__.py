@@ -2,15 +2,15 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from lakewright.plans.catalog import all_jobs
+from lakewright.plans.catalog import Job, all_jobs
 from lakewright.session import build_session
 from lakewright.storage.published import publish
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="lakewright", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and what they do")

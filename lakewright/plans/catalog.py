@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,12 +13,17 @@ from lakewright import plans
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of ``(spark, data_dir)`` in this package, apart from the ``load_*`` readers."""
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions of ``(spark, data_dir)``, apart from the ``load_*`` readers."""
     jobs = {}
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_data and function.__module__ == found.name and not name.startswith(("_", "load_")):
-                jobs[name] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if takes_data and function.__module__ == module.__name__ and not name.startswith(("_", "load_")):
+            jobs[name] = function
     return jobs
+
+
+def all_jobs() -> dict[str, Job]:
+    """The jobs of all modules in this package."""
+    names = [found.name for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")]
+    return {name: job for module in map(importlib.import_module, names) for name, job in jobs_of(module).items()}
