@@ -74,6 +74,22 @@ def test_encoding_is_the_likeliest_and_decodes_to_the_text(model, library, best_
         assert total == pytest.approx(best_score(f" {text}"))
 
 
+def test_a_unigram_model_gives_the_ids_of_sentencepiece_itself(model, library, tmp_path):
+    # The model is made up for the test: the same pieces and scores, declared as a unigram model.
+    proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    proto.ParseFromString(library.serialized_model_proto())
+    proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
+    for piece, score in zip(proto.pieces, model.scores):
+        piece.score = score
+    (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
+
+    texts = [f"{made_up_text(6, seed)}.\n𝔘" for seed in range(300)]
+    ours = UnigramModel.from_file(str(tmp_path / "unigram.model")).encode_array(pa.array(texts)).to_pylist()
+    theirs = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model")).encode(texts)
+    # The same pieces in another order tie, as in "a" + "aa".
+    assert list(map(sorted, ours)) == list(map(sorted, theirs))
+
+
 def test_scores_are_kept_and_ranks_become_probabilities():
     assert log_scores(np.array([-1.5, -0.25])).tolist() == [-1.5, -0.25]
     assert np.exp(log_scores(np.array([-1e9, 0.0, -7.0]))) == pytest.approx(np.array([2, 6, 3]) / 11)
