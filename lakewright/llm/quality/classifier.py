@@ -54,7 +54,8 @@ class QualityClassifier:
         """
         key = as_column(id_column).alias("id")
         texts = docs.select(key, as_column(text_column).alias("text"))
-        sample = _labelled_sample(texts, labels.select(key, as_column(label_column).alias("label")), training)
+        marks = labels.select(key, as_column(label_column).try_cast("double").alias("label"))
+        sample = _labelled_sample(texts, marks, training)
         data, bounds = byte_view(sample["chunks"].combine_chunks())
         chunks = data.view(np.int16).reshape(-1, CHUNK_SYMBOLS)
         return cls(fit_network(chunks, bounds // (2 * CHUNK_SYMBOLS), sample["label"].to_numpy(), training))

@@ -100,8 +100,8 @@ class ByteNetwork:
         logits = []
         for cell in range(0, first_cells[-1] + 1, _CELLS_AT_ONCE):
             peaks = self._cell_peaks(symbols[cell * CELL_BYTES : (cell + _CELLS_AT_ONCE + 2) * CELL_BYTES])
-            logits.append(self._judge_chunks(np.maximum(peaks[:-1], peaks[1:]))[2])
-        sums = np.add.reduceat(np.concatenate(logits)[first_cells], chunk_bounds[:-1], dtype=np.float64)
+            logits.append(self._judge_chunks(np.maximum(peaks[:-1], peaks[1:], dtype=np.float64))[2])
+        sums = np.add.reduceat(np.concatenate(logits)[first_cells], chunk_bounds[:-1])
         return sigmoid(sums / np.diff(chunk_bounds))
 
     def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> tuple[float, "ByteNetwork"]:

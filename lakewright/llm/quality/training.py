@@ -10,6 +10,9 @@ from lakewright.llm.ragged import bounds_of, owners
 
 # This share of the examples is cut to a few bytes, because very short texts are too rare to learn from.
 _SHORT_SHARE = 0.1
+# Weights end as whole multiples of one over this. Their products then add up without rounding,
+# so a text's score is the same to the last bit whatever is scored beside it.
+_WEIGHT_STEPS = 256
 _LETTERS = np.array([range(ord(first), ord(first) + 26) for first in "Aa"])
 
 
@@ -80,5 +83,7 @@ def fit_network(chunks: np.ndarray, bounds: np.ndarray, labels: np.ndarray, trai
             squares[name] += 0.01 * (gradient**2 - squares[name])
             weights[name] -= rate * means[name] / (1 - 0.9**step) / (np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-8)
 
+    for array in weights.values():
+        array[:] = np.round(array * _WEIGHT_STEPS) / _WEIGHT_STEPS
     weights["output_bias"] += np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
     return network

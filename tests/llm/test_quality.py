@@ -82,6 +82,7 @@ def test_held_out_documents_are_told_apart(spark, data_dir, texts):
     scores = jobs.quality_scores(spark, data_dir).toArrow().to_pandas().set_index("doc_id").sort_index()
     assert scores["held_out"].to_dict() == {doc_id: zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in texts}
     assert scores["score"].between(0, 1).all() and (scores["predicted"] == (scores["score"] >= 0.5)).all()
+    assert scores["score"].groupby(texts).nunique().max() == 1
     labels = query(data_dir, "FROM labels WHERE quality IS NOT NULL").to_pandas().join(scores, "doc_id")
     held_out = labels[labels["held_out"]]
     assert (held_out["predicted"] == held_out["quality"]).groupby(held_out["quality"]).mean().min() >= 0.85
