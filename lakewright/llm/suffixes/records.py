@@ -20,8 +20,9 @@ RANGE_BYTES = 4
 _PLACE_BITS = 16
 _WINDOWS_AT_ONCE = (1 << _PLACE_BITS) - 256
 
-# A document is its id and a variant, which tells apart different texts under one id.
-ORIGIN = np.dtype([("id", "<i8"), ("variant", "<i8"), ("place", "<i4")])
+# A document is its id and a variant, which tells apart different texts under one id. In periodic
+# text one suffix stands for its equals that follow closely, the last of them ``stretch`` bytes on.
+ORIGIN = np.dtype([("id", "<i8"), ("variant", "<i8"), ("place", "<i4"), ("stretch", "<i4")])
 SPAN = np.dtype([("id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("end", "<i4")])
 
 
@@ -90,11 +91,11 @@ class Suffixes:
         return self.keys[:, :RANGE_BYTES].view(">u4").ravel().astype(np.int64)
 
     def spans(self, rows: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """The stretches of their documents from ``before`` the anchors of ``rows`` to ``after`` them."""
+        """The parts of their documents from ``before`` the anchors of ``rows`` to ``after`` them."""
         origins = self.origins.take(rows)
         spans = np.empty(len(rows), SPAN)
         spans["id"], spans["variant"] = origins["id"], origins["variant"]
-        spans["start"], spans["end"] = origins["place"] - before, origins["place"] + after
+        spans["start"], spans["end"] = origins["place"] - before, origins["place"] + origins["stretch"] + after
         return spans
 
 

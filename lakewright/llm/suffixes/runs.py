@@ -33,18 +33,28 @@ def sort_suffixes(suffixes: Suffixes) -> Run:
 def settle_copies(run: Run, layout: Layout) -> tuple[Run, np.ndarray]:
     """Of equal keys, keep those of the smallest document; the others are repeats, returned as spans.
 
-    A passage in a third of all documents therefore travels once per run.
+    A passage in a third of all documents therefore travels once per run. So does a long row of
+    one character or word: equal keys whose windows touch are folded into the first.
     """
-    ids = run.suffixes.origins["id"]
-    copies = np.append(np.flatnonzero(run.shared < layout.width), len(ids))
+    origins, is_copy = run.suffixes.origins, run.shared == layout.width
+    copies = np.append(np.flatnonzero(~is_copy), len(origins))
     copy = owners(copies)
-    repeats = ids > np.minimum.reduceat(ids, copies[:-1])[copy]
-    gone, kept = np.flatnonzero(repeats), np.flatnonzero(~repeats)
+    repeats = origins["id"] > np.minimum.reduceat(origins["id"], copies[:-1])[copy]
+    gone = np.flatnonzero(repeats)
+    left, right = layout.lengths(run.suffixes.keys)
+    spans = run.suffixes.spans(gone, left[gone], right[gone])
+
+    last_place = origins["place"] + origins["stretch"]
+    gap = origins["place"] - np.roll(last_place, 1)
+    folds = run_bounds(origins["id"], origins["variant"], np.cumsum(~is_copy | (gap < 0) | (gap > layout.length)))
+    stays = ~repeats[folds[:-1]]
+    firsts, lasts = folds[:-1][stays], folds[1:][stays] - 1
+    kept = run.suffixes.take(firsts)
+    kept.origins["stretch"] = last_place[lasts] - kept.origins["place"]
 
     shared = np.full(len(kept), layout.width)
-    shared[run_bounds(copy[kept])[:-1]] = run.shared[copies[:-1]]
-    left, right = layout.lengths(run.suffixes.keys)
-    return Run(run.suffixes.take(kept), shared), run.suffixes.spans(gone, left[gone], right[gone])
+    shared[run_bounds(copy[firsts])[:-1]] = run.shared[copies[:-1]]
+    return Run(kept, shared), spans
 
 
 def _sent(heads: np.ndarray, layout: Layout) -> np.ndarray:

@@ -56,8 +56,8 @@ def test_merging_never_reads_a_known_prefix():
 def test_front_coded_runs_hold_every_repeat_of_a_small_alphabet(length, alphabet):
     random, layout = np.random.default_rng(length), Layout(length)
     texts = ["".join(alphabet[at] for at in random.integers(len(alphabet), size=size)) for size in range(0, 400, 11)]
-    masks, coded = [np.zeros(len(text), dtype=bool) for text in texts], []
-    settled = []
+    texts += [text[:size] * 6 for text in texts[-3:] for size in (1, 2, length - 1, length, length + 1, 2 * length)]
+    masks, coded, settled = [np.zeros(len(text), dtype=bool) for text in texts], [], []
     for block in blocks_of(texts, SuffixCutter(layout, 1, NO_SEEDS), 150):
         run, copies = settle_copies(sort_suffixes(block), layout)
         coded.extend(front_code(run, np.array([0, len(run.shared)]), layout))
@@ -67,6 +67,12 @@ def test_front_coded_runs_hold_every_repeat_of_a_small_alphabet(length, alphabet
     assert list(map(runs_of, masks)) == list(map(runs_of, repeated_masks(enumerate(texts), length).values()))
 
 
+@pytest.mark.parametrize("period", ["a", "ab ", PASSAGE[:30]])
+def test_periodic_text_leaves_a_few_suffixes_per_run(period):
+    [block] = blocks_of([period * 5000], SuffixCutter(Layout(50), 1, NO_SEEDS), 10**6)
+    assert len(block) > 4900 and len(settle_copies(sort_suffixes(block), Layout(50))[0].suffixes) < 20
+
+
 def test_a_hot_seed_is_dealt_over_all_ranges():
     texts = [f"{PASSAGE[:45]}{made_up_text(2, seed)}" for seed in range(800)]
     plain = SuffixCutter(Layout(50), 8, NO_SEEDS)
