@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakewright.functions.hashing import bucket
 from lakewright.models.arrays import to_lists, to_matrix
 from lakewright.models.centres import in_steps
+from lakewright.session import task_count
 
 # A task clusters at most about this many vectors. A larger region is parted at random first.
 _VECTORS_PER_PART = 65_536
@@ -71,7 +72,8 @@ def with_leaves(vectors: DataFrame, leaf_size: int, seed: int, iterations: int =
     parts = F.broadcast(vectors.groupBy("region").agg(F.ceil(F.count("*") / _VECTORS_PER_PART).alias("parts")))
     parted = vectors.join(parts, "region").withColumn("part", bucket(F.col("parts"), seed, "vector"))
     schema = f"vector {dict(vectors.dtypes)['vector']}, leaf long, centre array<double>"
-    return parted.groupBy("region", "part").applyInArrow(cluster, schema)
+    dealt = parted.repartition(task_count(vectors.sparkSession), "region", "part")
+    return dealt.groupBy("region", "part").applyInArrow(cluster, schema)
 
 
 def places_among(centres: DataFrame, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:

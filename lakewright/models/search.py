@@ -28,6 +28,8 @@ _SCORES_PER_STEP = 2_000_000
 _MATCH_SCHEMA = "id long, neighbour_id long, score double"
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Rows of the queries, each with the range of candidates that they meet.
+Parts = list[tuple[np.ndarray, slice]]
 _NO_MATCHES: Matches = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 
@@ -38,35 +40,56 @@ def _best_per_query(parts: list[Matches], k: int) -> Matches:
     return query[kept], neighbour[kept], score[kept]
 
 
-def _match_block(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int, skip_self: bool) -> Matches:
-    if not queries.num_rows or not candidates.num_rows:
+def _match_parts(
+    queries: pa.Table, candidates: pa.Table | pa.RecordBatch, parts: Parts, k: int, skip_self: bool
+) -> Matches:
+    """Each query's best ``k`` among the candidates that it meets in any of the parts."""
+    if not parts or not queries.num_rows or not candidates.num_rows:
         return _NO_MATCHES
-    asked, offered = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
-    query_ids, candidate_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    depth, longest = min(k + skip_self, len(offered)), np.linalg.norm(offered, axis=1).max()
-    parts = []
-    for rows in np.array_split(np.arange(len(asked)), len(asked) * len(offered) // _SCORES_PER_STEP + 1):
-        scores = asked[rows] @ offered.T
-        # A blocked product rounds equal pairs differently, so it only draws up a shortlist,
-        # which is scored again in a fixed order. Ties then go to the lower id.
-        slack = 1e-12 * longest * np.linalg.norm(asked[rows], axis=1)
-        row, column = np.nonzero(scores >= (np.partition(scores, -depth, axis=1)[:, -depth] - slack)[:, None])
-        found = query_ids[rows[row]], candidate_ids[column], (asked[rows[row]] * offered[column]).sum(axis=1)
-        allowed = (found[0] != found[1]) | (not skip_self)
-        parts.append(_best_per_query([tuple(values[allowed] for values in found)], k))
-    return tuple(map(np.concatenate, zip(*parts)))
+    asked, offered, depth = to_matrix(queries["vector"]), to_matrix(candidates["vector"]), k + skip_self
+    # A blocked product rounds equal pairs differently, so it only draws up a shortlist,
+    # which is scored again in a fixed order. Ties then go to the lower id.
+    slack = 1e-12 * np.linalg.norm(offered, axis=1).max() * np.linalg.norm(asked, axis=1)
+    best, shortlist = np.full((len(asked), depth), -np.inf), []
+    for rows, members in parts:
+        scores = asked[rows] @ offered[members].T
+        best[rows] = np.partition(np.hstack([best[rows], scores]), -depth, axis=1)[:, -depth:]
+        row, column = np.nonzero(scores >= (best[rows, 0] - slack[rows])[:, None])
+        shortlist.append((rows[row], members.start + column, scores[row, column]))
+
+    row, column, rough = map(np.concatenate, zip(*shortlist))
+    query_ids, candidate_ids = queries["id"].to_numpy()[row], candidates["id"].to_numpy()[column]
+    kept = np.flatnonzero((rough >= best[row, 0] - slack[row]) & ((query_ids != candidate_ids) | (not skip_self)))
+    steps = np.array_split(kept, kept.size * asked.shape[1] // _SCORES_PER_STEP + 1)
+    exact = np.concatenate([(asked[row[step]] * offered[column[step]]).sum(axis=1) for step in steps])
+    return _best_per_query([(query_ids[kept], candidate_ids[kept], exact)], k)
+
+
+def _in_steps(rows: np.ndarray, members: slice) -> Parts:
+    steps = len(rows) * (members.stop - members.start) // _SCORES_PER_STEP + 1
+    return [(step, members) for step in np.array_split(rows, steps)]
+
+
+def _match_block(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int, skip_self: bool) -> Matches:
+    """Match every query with every candidate, so few at a time that even all ties fit in memory."""
+    steps = _in_steps(np.arange(queries.num_rows), slice(0, candidates.num_rows))
+    found = [
+        _match_parts(queries.take(rows), candidates, [(np.arange(len(rows)), members)], k, skip_self)
+        for rows, members in steps
+    ]
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _match_leaves(queries: pa.Table, candidates: pa.Table, k: int, skip_self: bool) -> Matches:
     """Match each query only with the candidates whose ``leaf`` is among its ``leaves``."""
     asks = pa.table({"leaf": pc.list_flatten(queries["leaves"]), "row": pc.list_parent_indices(queries["leaves"])})
     asks, candidates = asks.sort_by("leaf"), candidates.sort_by("leaf")
-    wanted, offered, askers = asks["leaf"].to_numpy(), candidates["leaf"].to_numpy(), queries.select(["id", "vector"])
+    wanted, askers, offered = asks["leaf"].to_numpy(), asks["row"].to_numpy(), candidates["leaf"].to_numpy()
     parts = []
     for leaf in np.intersect1d(wanted, offered):
         asking, members = (slice(*np.searchsorted(leaves, [leaf, leaf + 1])) for leaves in (wanted, offered))
-        parts.append(_match_block(askers.take(asks["row"][asking]), candidates[members], k, skip_self))
-    return _best_per_query(parts, k)
+        parts += _in_steps(askers[asking], members)
+    return _match_parts(queries, candidates, parts, k, skip_self)
 
 
 def _as_table(matches: Matches) -> pa.Table:

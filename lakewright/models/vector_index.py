@@ -32,6 +32,9 @@ from lakewright.storage.scratch import materialize
 from lakewright.storage.sinks import evenly_sized
 from lakewright.storage.tables import read_folder, write_folder
 
+# For deciding whether a table of vectors is small enough to broadcast.
+_NUMBERS_PER_SHORT_ROW = 32
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -99,16 +102,17 @@ class VectorIndex:
         spark = vectors.sparkSession
         vectors = vectors.select(F.col("id").cast("long"), "vector")
         distinct = materialize(vectors.select("vector").distinct())
-        regions = math.ceil(math.sqrt(distinct.count() / settings.leaf_size))
+        count = distinct.count()
+        regions = math.ceil(math.sqrt(count / settings.leaf_size))
         centres = fit_centres(distinct, "vector", regions, settings.seed, iterations=5) if regions else np.empty((0, 0))
         shared = spark.sparkContext.broadcast(centres)
         in_regions = distinct.withColumn("region", home_region("vector", shared))
         placed = materialize(with_leaves(in_regions, settings.leaf_size, settings.seed))
 
-        def write(rows: DataFrame, name: str) -> tuple[DataFrame, np.ndarray]:
+        def write(rows: DataFrame, name: str) -> np.ndarray:
             written = write_folder(evenly_sized(rows, ["region"]), f"{folder}/{name}", ["region"])
             counts = written.groupBy("region").count().toArrow()
-            return written, np.bincount(counts[0].to_numpy(), counts[1].to_numpy(), len(centres)).astype(int)
+            return np.bincount(counts[0].to_numpy(), counts[1].to_numpy(), len(centres)).astype(int)
 
         def entries() -> DataFrame:
             kept = placed.drop("centre").withColumn("region", region_of(F.col("leaf")))
@@ -117,18 +121,18 @@ class VectorIndex:
                 quantiser = ProductQuantiser.fit(offsets, "offset", centres.shape[1], settings.code_bytes)
                 quantiser.save(spark, f"{folder}/codebooks.npz")
                 kept = offsets.withColumn("codes", quantiser.encode_bytes("offset")).drop("offset")
-            filed = salted_join(vectors, kept, ["vector"], scatter_by=["id"])
+            short_rows = count * math.ceil(centres.shape[1] / _NUMBERS_PER_SHORT_ROW)
+            filed = salted_join(vectors, kept, ["vector"], scatter_by=["id"], right_rows=short_rows)
             return filed.drop("vector") if "codes" in filed.columns else filed
 
         leaf_rows = placed.dropna().select(F.col("leaf").alias("id"), F.col("centre").alias("vector"))
-        (leaves, leaf_counts), (_, entry_counts), pairs = side_by_side(
+        *counts, probes = side_by_side(
             spark,
             lambda: write(leaf_rows.withColumn("region", region_of(F.col("id"))), "leaves"),
             lambda: write(entries(), "entries"),
-            lambda: _true_pairs(vectors, placed, settings),
+            lambda: _probes_needed(_true_pairs(vectors, placed, settings), centres, leaf_rows, settings.recall),
         )
-        probes = _probes_needed(pairs, centres, leaves, settings.recall)
-        sizes = np.transpose([leaf_counts, entry_counts])
+        sizes = np.transpose(counts)
         save_arrays(spark, f"{folder}/regions.npz", {"centres": centres, "sizes": sizes, "probes": probes})
 
     @classmethod
