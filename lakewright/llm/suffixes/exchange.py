@@ -51,6 +51,14 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
     return merged
 
 
+def round_strides(range_count: int, fan_out: int) -> list[int]:
+    """For each round of the exchange, how many ranges one run spans."""
+    strides = [1]
+    while strides[0] * fan_out < range_count:
+        strides.insert(0, strides[0] * fan_out)
+    return strides
+
+
 @dataclass(frozen=True)
 class SuffixSort:
     """One sort of a corpus, with ``block_size`` suffixes in memory at a time."""
@@ -61,9 +69,7 @@ class SuffixSort:
 
     def repeats(self, documents: DataFrame) -> DataFrame:
         """Spans ``(id, variant, start, end)`` that together cover exactly the repeated windows."""
-        strides = [1]
-        while strides[0] * self.fan_out < self.cutter.range_count:
-            strides.insert(0, strides[0] * self.fan_out)
+        strides = round_strides(self.cutter.range_count, self.fan_out)
         # A retried task must form the same blocks, whatever order its rows arrive in.
         runs = documents.sortWithinPartitions("id", "variant").mapInArrow(
             lambda batches: self._sorted_runs(batches, strides[0]), _RUN_SCHEMA

@@ -123,12 +123,15 @@ class SuffixCutter:
     """Cuts documents into suffixes, and deals these over ``range_count`` ranges.
 
     A seed in ``hot_seeds`` would overfill its range. Windows that pick one are each a suffix of
-    their own, anchored at their start and dealt by all their bytes.
+    their own, anchored at their start and dealt by all their bytes. With several
+    ``passes``, each has ranges of its own, and only the suffixes of ``this_pass`` are kept.
     """
 
     layout: Layout
     range_count: int
     hot_seeds: np.ndarray
+    passes: int = 1
+    this_pass: int = 0
 
     def cut(self, data: np.ndarray, bounds: np.ndarray, documents: np.ndarray) -> Iterator[Suffixes]:
         """The suffixes of texts that lie end to end, a bounded number at a time."""
@@ -177,7 +180,8 @@ class SuffixCutter:
 
         deal = hashes[anchor]
         deal[: len(single)] = context[: len(single), reach:] @ mix(np.arange(length))
-        keys[:, :RANGE_BYTES].view(">u4")[:, 0] = mix(deal) % np.uint64(self.range_count)
+        in_pass, in_range = np.divmod(mix(deal) % np.uint64(self.passes * self.range_count), self.range_count)
+        keys[:, :RANGE_BYTES].view(">u4")[:, 0] = in_range
         origins = documents.take(first_document + owner[low])
         origins["place"] = anchor - near_bounds[owner[low]]
-        return Suffixes(keys, origins)
+        return Suffixes(keys, origins).take(np.flatnonzero(in_pass == self.this_pass))

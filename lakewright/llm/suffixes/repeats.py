@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from lakewright.functions.columns import ColumnOrName, as_column, as_columns, unused_name
 from lakewright.functions.hashing import uniform
 from lakewright.llm.ragged import to_ragged_lists
-from lakewright.llm.suffixes.exchange import SuffixSort, merge_spans, suffix_blocks
+from lakewright.llm.suffixes.exchange import SuffixSort, merge_spans, round_strides, suffix_blocks
 from lakewright.llm.suffixes.records import SPAN, Layout, SuffixCutter
 from lakewright.llm.suffixes.runs import settle_copies, sort_suffixes
+from lakewright.operators.reshape import union_all
 from lakewright.session import task_count
 from lakewright.storage.scratch import stage, workspace
 
@@ -63,6 +64,28 @@ def _maximal_spans(lists: pa.Array) -> pa.Array:
     return to_ragged_lists(merged, np.searchsorted(spans["id"], np.arange(len(lists) + 1)))
 
 
+def _find_spans(documents: DataFrame, size: int, layout: Layout, block_size: int, fan_out: int) -> DataFrame:
+    """``(id, variant, spans)`` of the documents with repeats, whose texts have ``size`` bytes in all.
+
+    Every round of the exchange holds its suffixes on disk. The ranges are therefore sorted in as
+    many passes as there are rounds, so that the disk per byte of text is the same at any size.
+    """
+    tasks, maximal = task_count(documents.sparkSession), F.arrow_udf(_maximal_spans, SPANS_TYPE)
+    blocks = math.ceil(2 * max(size, 1) / (layout.reach + 2) / block_size)
+    passes = len(round_strides(blocks, fan_out))
+    range_count, hot_seeds = tasks * math.ceil(blocks / passes / tasks), _hot_seeds(documents, layout, block_size)
+
+    def per_document(rows: DataFrame, spans: Column) -> DataFrame:
+        return rows.repartition("id", "variant").groupBy("id", "variant").agg(maximal(spans).alias("spans"))
+
+    with workspace(documents.sparkSession, "repeats") as stage_here:
+        found = []
+        for this_pass in range(passes):
+            sort = SuffixSort(SuffixCutter(layout, range_count, hot_seeds, passes, this_pass), block_size, fan_out)
+            found.append(stage_here(per_document(sort.repeats(documents), F.collect_list(F.struct("start", "end")))))
+        return stage(per_document(union_all(found), F.flatten(F.collect_list("spans"))), "repeats")
+
+
 def with_repeated_spans(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -80,22 +103,15 @@ def with_repeated_spans(
     """
     if fan_out < 2:
         raise ValueError("fan_out must be at least 2")
-    spark, layout = docs.sparkSession, Layout(min_bytes)
+    layout = Layout(min_bytes)
     key, text = as_column(id_column).cast("long"), as_column(text_column)
     size, rows, ids = docs.agg(F.sum(F.octet_length(text)), F.count(key), F.count_distinct(key)).first()
     # Where ids are unique, a constant variant costs nothing in the exchange.
     variant = F.xxhash64(text) if ids < rows else F.lit(0).cast("long")
     documents = docs.select(key.alias("id"), variant.alias("variant"), text.alias("text")).dropna()
 
-    tasks = task_count(spark)
-    suffixes = 2 * (size or 1) / (layout.reach + 2)
-    range_count = tasks * math.ceil(suffixes / block_size / tasks)
     found_id, found_variant, found = (unused_name(docs, name) for name in ("id", "variant", "spans"))
-    with workspace(spark, "repeats"):
-        cutter = SuffixCutter(layout, range_count, _hot_seeds(documents, layout, block_size))
-        pieces = SuffixSort(cutter, block_size, fan_out).repeats(documents).repartition("id", "variant")
-        spans = F.arrow_udf(_maximal_spans, SPANS_TYPE)(F.collect_list(F.struct("start", "end")))
-        repeats = stage(pieces.groupBy("id", "variant").agg(spans).toDF(found_id, found_variant, found), "repeats")
+    repeats = _find_spans(documents, size or 0, layout, block_size, fan_out).toDF(found_id, found_variant, found)
 
     # Rows without an id find nothing, so they may go to any task.
     scattered = F.coalesce(key, F.xxhash64(text))
