@@ -2,7 +2,7 @@
 
 Junk goes first, then all but one of each group of near duplicates, then the passages that an
 earlier document holds. What is left is tokenised and packed. Every stage takes the session, the
-documents that the stage before kept, and the data folder.
+documents that the stage before kept, and ``sf_dir``, the folder of the tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +16,15 @@ from lakewright.sources.scans import load_table
 from lakewright.storage.scratch import stage, workspace
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the folder's quality labels rejects.
 
     A null text is judged like an empty one. Without labels, every document stays.
     """
-    return fit_quality_classifier(spark, docs, data_dir).keep_good(spread(docs))
+    return fit_quality_classifier(spark, docs, sf_dir).keep_good(spread(docs))
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a five-word Jaccard similarity of 0.8 or more, keep the one with the least id.
 
     Rows with the same id become one. Texts without words and rows without an id stay.
@@ -32,7 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     return drop_near_duplicates(spread(docs))
 
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages of 50 bytes or more that a document with a smaller id holds, and update ``n_chars``.
 
     A document that consists of nothing else goes. Null and empty texts and rows without an id stay.
@@ -41,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return cut.withColumn("n_chars", F.coalesce(F.char_length("text"), "n_chars")) if "n_chars" in cut.columns else cut
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens, and return their pieces. A null text is an empty document."""
     return pack_for_training(spread(docs))
 
@@ -54,11 +54,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = load_table(spark, sf_dir, "documents")
     *cleaning, (last_name, last_step) = STAGES
     with workspace(spark, "corpus") as stage_here:
         for _, step in cleaning:
-            docs = stage_here(step(spark, docs, data_dir))
-        return stage(last_step(spark, docs, data_dir), last_name)
+            docs = stage_here(step(spark, docs, sf_dir))
+        return stage(last_step(spark, docs, sf_dir), last_name)
