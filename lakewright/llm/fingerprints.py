@@ -5,6 +5,9 @@ follow the content, and an insertion changes only the chunks around it. The chun
 ending is harder before the average size and easier after it, which keeps sizes close together
 (Xia and others, "FastCDC", 2016). A fingerprint is the set of a text's chunks, each as a digest
 with its length.
+
+Both functions are column expressions over texts of any length. They work row by row, so repeated
+rows get equal results, other columns play no part, and an empty table stays empty.
 """
 
 from collections.abc import Iterator

@@ -70,7 +70,10 @@ class QualityClassifier:
         return F.arrow_udf(probabilities, "double")(as_column(text))
 
     def keep_good(self, docs: DataFrame, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
-        """The rows that score ``threshold`` or more, with all their columns."""
+        """The rows that score ``threshold`` or more, with all their columns and no new one.
+
+        Equal texts get equal scores, so repeated rows stay or go together. An empty table stays empty.
+        """
         return docs.where(self.score(text_column) >= threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
