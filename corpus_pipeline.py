@@ -3,6 +3,9 @@
 Junk goes first, then all but one of each group of near duplicates, then the passages that an
 earlier document holds. What is left is tokenised and packed. Every stage takes the session, the
 documents that the stage before kept, and ``sf_dir``, the folder of the tables.
+
+All stages take texts of any length and empty tables. The first three pass every column on, whatever
+its name; the last reads ``doc_id`` and ``text`` only.
 """
 
 from pyspark.sql import DataFrame, SparkSession
