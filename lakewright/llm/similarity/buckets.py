@@ -17,8 +17,8 @@ from lakewright.functions.hashing import bucket as draw_block
 from lakewright.llm.ragged import bounds_of, list_view, portions
 from lakewright.llm.similarity.batches import group_bounds, whole_groups
 from lakewright.llm.similarity.components import least_reachable
+from lakewright.llm.similarity.joins import join_counted
 from lakewright.llm.similarity.sets import Sets
-from lakewright.operators.salting import salted_join
 from lakewright.session import task_count
 from lakewright.storage.scratch import Stager
 
@@ -45,8 +45,8 @@ def shared_buckets(memberships: DataFrame, tiling: Tiling, stage: Stager) -> Dat
     """Of ``(id, bucket, size)`` rows, those whose bucket holds another too, as ``(id, bucket, blocks)``."""
     totals = memberships.groupBy("bucket").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
     blocks = tiling.blocks(F.col("rows"), F.col("size")).alias("blocks")
-    shared = stage(totals.where(F.col("rows") > 1).select("bucket", blocks))
-    return salted_join(memberships.select("id", "bucket"), shared, ["bucket"], scatter_by=["id"])
+    shared = stage(totals.where(F.col("rows") > 1).select("bucket", "rows", blocks))
+    return join_counted(memberships.select("id", "bucket"), shared, "bucket", "rows")
 
 
 def _unseen_tiles(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -20,9 +20,9 @@ from lakewright.functions.columns import as_column
 from lakewright.functions.hashing import bucket, seeded_hash, uniform
 from lakewright.llm.similarity.buckets import Tiling, compare_in_buckets, shared_buckets
 from lakewright.llm.similarity.classes import Copies, keep_one_per_class, with_payloads
+from lakewright.llm.similarity.joins import join_counted
 from lakewright.llm.similarity.shingles import EMBEDDING_TYPE, SKETCH_BYTES, TOKENS, by_jaccard, by_sketch, embed
 from lakewright.operators.reshape import union_all
-from lakewright.operators.salting import salted_join
 from lakewright.storage.scratch import Stager, stage, workspace
 
 # The first runs are enough for paths of this depth, so that a second batch is seldom needed.
@@ -98,11 +98,12 @@ class ChosenPaths:
             splitting = stage_here(self._splitting(nodes, walkers))
 
             blocks = self.tiling.blocks(F.col("rows"), F.col("rows") * SKETCH_BYTES).alias("blocks")
-            fates = nodes.select("bucket", blocks).join(splitting, "bucket", "left")
-            placed = stage_here(salted_join(members, fates, ["bucket"], scatter_by=["id"]))
-            leaves.append(placed.where(F.col("splits").isNull()).drop("splits"))
+            fates = nodes.select("bucket", "rows", blocks).join(splitting, "bucket", "left")
+            placed = join_counted(members, fates, "bucket", "rows")
             if splitting.isEmpty():
-                return leaves
+                return [*leaves, placed.drop("splits")]
+            placed = stage_here(placed)
+            leaves.append(placed.where(F.col("splits").isNull()).drop("splits"))
             going_on = placed.where("splits").groupBy("id").agg(F.collect_list("bucket").alias("paths"))
             walkers = walkers.join(going_on, "id")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.columns import ColumnOrName, as_column, or_else, unused_name
 from lakewright.llm.similarity.components import connected_components
-from lakewright.operators.salting import salted_join
+from lakewright.llm.similarity.joins import join_counted
 from lakewright.storage.scratch import Stager
 
 
@@ -35,10 +35,13 @@ class Copies:
         groups = self.representatives().join(links, "id", "left").join(components, "id", "left")
         groups = groups.select(
             "digest",
+            "weight",
             (F.col("weight") - 1 + or_else("links", 0)).alias("n_links"),
             F.coalesce("parent", "id").alias("component_id"),
         )
-        members = salted_join(self.members, groups.where(F.col("n_links") > 0), ["digest"], "left", scatter_by=["id"])
+        has_digest, linked = F.col("digest").isNotNull(), stage(groups.where(F.col("n_links") > 0))
+        members = join_counted(self.members.where(has_digest), linked, "digest", "weight", "left")
+        members = members.unionByName(self.members.where(~has_digest), allowMissingColumns=True)
         component = F.coalesce("component_id", "id")
         return members.select(
             "id",

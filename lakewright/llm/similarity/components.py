@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewright.llm.similarity.batches import whole_groups
-from lakewright.operators.salting import salted_join
+from lakewright.llm.similarity.joins import join_counted
 from lakewright.storage.scratch import Stager
 
 _EDGES_AT_ONCE = 1_000_000
@@ -49,8 +49,8 @@ def connected_components(edges: DataFrame, stage: Stager) -> DataFrame:
         forest = stage(dealt.mapInArrow(_contract, "id long, parent long").distinct())
         ends = forest.unionByName(forest.select(F.col("parent").alias("id")), allowMissingColumns=True)
         nodes = ends.groupBy("id").agg(F.min("parent").alias("least"), F.count("*").alias("edges"))
-        unsettled = stage(nodes.where(F.col("least").isNotNull() & (F.col("edges") > 1)).select("id", "least"))
+        unsettled = stage(nodes.where(F.col("least").isNotNull() & (F.col("edges") > 1)))
         if unsettled.isEmpty():
             return forest
-        shortcuts = salted_join(forest, unsettled.toDF("parent", "least"), ["parent"], "left", scatter_by=["id"])
+        shortcuts = join_counted(forest, unsettled.withColumnRenamed("id", "parent"), "parent", "edges", "left")
         edges = shortcuts.select("id", F.coalesce("least", "parent").alias("parent"))

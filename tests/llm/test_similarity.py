@@ -4,6 +4,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lakewright.llm import jobs
 from lakewright.llm.ragged import bounds_of
@@ -11,6 +12,7 @@ from lakewright.llm.similarity import e8, sets
 from lakewright.llm.similarity.buckets import Tiling
 from lakewright.llm.similarity.chosen_path import ChosenPaths, drop_near_duplicates, jaccard_classes
 from lakewright.llm.similarity.components import connected_components
+from lakewright.llm.similarity.joins import join_counted
 from lakewright.llm.similarity.lattice import LatticeTables, cosine_classes, drop_near_vectors
 from lakewright.llm.similarity.shingles import embed
 from lakewright.session import session_settings
@@ -47,7 +49,7 @@ def test_overlaps_equal_set_intersections(monkeypatch):
     np.testing.assert_array_equal(packed.overlaps(slice(1, 3), slice(3, 7)), expected[1:3, 3:])
 
 
-def test_components_of_chains_and_stars_spread_over_many_tasks(spark, frame, tiny_slices):
+def test_components_of_chains_and_stars_spread_over_many_tasks(spark, frame):
     chain = np.random.default_rng(0).permutation(60).tolist()
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 200)), (300, 301), (300, 301)]
     edges = frame([(max(link), min(link)) for link in links], "id long, parent long")
@@ -56,6 +58,14 @@ def test_components_of_chains_and_stars_spread_over_many_tasks(spark, frame, tin
     assert found == [(node, least) for node, _, least, kept in classes_of(set(sum(links, ())), links) if not kept]
 
 
+def test_a_counted_join_spreads_its_hot_key(spark):
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    table = rows.groupBy("key").count().withColumn("total", F.col("count"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_counted(rows, table, "key", "count").withColumn("task", F.spark_partition_id()).toPandas()
+    assert joined["total"].sum() == 10_000**2 + 20_000 and joined["task"].value_counts().max() < 6_000
+
+
 def test_decoding_finds_the_nearest_lattice_point():
     points = np.random.default_rng(0).normal(0, 3, (2000, 8))
     nearest = e8.decode(points)
@@ -95,7 +105,7 @@ def test_vector_links_are_true_and_nearly_all_found(frame):
     assert sum(row[1] for row in found) >= 0.95 * 600
 
 
-def test_crowded_cells_copies_and_odd_vectors(frame, tiny_slices):
+def test_crowded_cells_copies_and_odd_vectors(frame):
     random = np.random.default_rng(4)
     centre, chain = np.repeat(unit(random.normal(size=(1, 16))), 40, axis=0), np.zeros((8, 16))
     chain[:, 0], chain[:, 1] = np.cos(np.arange(8) / 6), np.sin(np.arange(8) / 6)
@@ -114,11 +124,12 @@ def test_dropping_vectors_keeps_all_columns(frame):
     assert cosine_classes(frame([], VECTORS)).count() == 0
 
 
-def test_embedding_classes_equal_brute_force(spark, small_data):
-    table = query(small_data, "FROM embeddings ORDER BY vec_id")
-    ids, vectors = table["vec_id"].to_pylist(), np.array(table["embedding"].to_pylist())
-    expected = classes_of(ids, [(ids[one], ids[other]) for one, other in cosine_links(vectors)])
-    assert rows_of(jobs.embedding_near_duplicates(spark, small_data)) == expected
+def test_embedding_classes_equal_brute_force(spark, data_dir):
+    embeddings = dict(rows_of(query(data_dir, "SELECT vec_id, embedding FROM embeddings")))
+    ids = [vec_id for vec_id, vector in embeddings.items() if vector]
+    links = cosine_links(np.array([embeddings[vec_id] for vec_id in ids]))
+    expected = classes_of(embeddings, [(ids[one], ids[other]) for one, other in links])
+    assert rows_of(jobs.embedding_near_duplicates(spark, data_dir)) == expected
 
 
 def test_tokens_agree_as_often_as_the_similarity_says():
@@ -155,7 +166,7 @@ def test_text_classes_equal_brute_force_with_crowded_buckets_and_odd_rows(frame)
 def test_dropping_texts_keeps_all_columns(frame):
     text = made_up_text(50, 0)
     rows = [(2, text, 1, 1), *[(1, f"{text} more", 2, 2)] * 2, (3, None, 3, 3), (None, text, 4, 4)]
-    docs = frame(rows, "id long, payload string, kept int, _rank int")
+    docs = frame([*rows, (1, None, 5, 5)], "id long, payload string, kept int, _rank int")
     assert rows_of(drop_near_duplicates(docs, "id", "payload")) == [rows[4], rows[1], rows[3]]
     assert jaccard_classes(frame([], TEXTS)).count() == 0
 
