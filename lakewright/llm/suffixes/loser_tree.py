@@ -13,7 +13,6 @@ each with a tree of its own, and all trees play their games together as array op
 from itertools import pairwise
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from lakewright.llm.ragged import bounds_of
 
@@ -39,7 +38,7 @@ def _lane_cuts(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per lane border and run, the row at which the run is cut. Row numbers part equal keys."""
     count, runs = len(keys), len(bounds) - 1
     numbered = as_strings(np.hstack([keys, np.arange(count, dtype=">u4").view(np.uint8).reshape(count, 4)]))
-    lanes = count // max(2 * runs, _MIN_LANE_KEYS)
+    lanes = count // max(runs // 2, _MIN_LANE_KEYS)
     sample = np.sort(numbered[np.random.default_rng(0).integers(count, size=lanes * _SAMPLES_PER_LANE)])
     splitters = sample[_SAMPLES_PER_LANE::_SAMPLES_PER_LANE]
     inner = [first + np.searchsorted(numbered[first:stop], splitters) for first, stop in pairwise(bounds)]
@@ -51,7 +50,8 @@ class _Forest:
 
     def __init__(self, keys: np.ndarray, starts: np.ndarray, stops: np.ndarray):
         self.width = keys.shape[1]
-        self.bytes_from = sliding_window_view(np.pad(keys.ravel(), (0, self.width)), self.width)
+        # A key's worth of bytes from every place, as overlapping items that are gathered with one copy each.
+        self.bytes_from = np.ndarray(keys.size + 1, f"V{self.width}", np.pad(keys, ((0, 1), (0, 0))), strides=(1,))
         lanes, runs = starts.shape
         self.leaves = 1 << (runs - 1).bit_length()
 
@@ -72,7 +72,8 @@ class _Forest:
         tied = np.flatnonzero((one_known == other_known) & (one_known != _ENDED))
         if len(tied):
             skip = one_known[tied]
-            ours, theirs = (self.bytes_from[side[tied] * self.width + skip] for side in (one, other))
+            rests = self.bytes_from[np.array([one[tied], other[tied]]) * self.width + skip]
+            ours, theirs = rests.view(np.uint8).reshape(2, -1, self.width)
             more = common_prefixes(ours, theirs)
             loser_known[tied] = np.minimum(skip + more, self.width)
             decisive = np.arange(len(tied)), np.minimum(more, self.width - 1)
