@@ -27,7 +27,7 @@ from lakewright.llm.ragged import (
     to_binaries,
     to_ragged_lists,
 )
-from lakewright.llm.tokens import WORD_POOL_BYTES, encode_by_word
+from lakewright.llm.tokens import WORD_POOL_BYTES, WordEncoder
 
 # SentencePiece's white-space marker, its text for an unknown id, and how far an unknown
 # character scores below the rarest piece.
@@ -118,7 +118,7 @@ class UnigramModel:
         raw = texts.cast(pa.binary())
         spaced = pc.if_else(pc.equal(raw, b""), raw, pc.binary_replace_slice(raw, 0, 0, " "))
         pools = text_portions(spaced, WORD_POOL_BYTES)
-        encoded = [encode_by_word(pool, self._word_starts, self._encode_words) for pool in pools]
+        encoded = list(map(WordEncoder(self._word_starts, self._encode_words), pools))
         ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
         return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 

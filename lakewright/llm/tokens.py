@@ -1,10 +1,10 @@
-"""Token ids from a ``tokenizers`` file. Each distinct word of a batch is encoded only once."""
+"""Token ids from a ``tokenizers`` file. Each distinct word of a task is encoded only once."""
 
 import json
 import os
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +19,13 @@ from lakewright.llm.ragged import bounds_of, byte_view, text_portions, to_binari
 
 Encode = Callable[[pa.Array], pa.ListArray]
 
-# Words are shared among this many bytes of text. More saves work and costs memory.
-WORD_POOL_BYTES = 12 << 20
+# So many bytes of text are cut into words at a time, and so many bytes of words and ids are remembered.
+WORD_POOL_BYTES = 8 << 20
+_MEMORY_BYTES = 32 << 20
+
+# A byte-level vocabulary spells the printable bytes as themselves, and the others as U+0100 onwards.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 def tokenizer_path(name: str) -> str:
@@ -30,33 +35,50 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_by_word(texts: pa.Array, word_starts: Callable[[np.ndarray], np.ndarray], encode: Encode) -> pa.ListArray:
-    """Cut texts into words, encode the distinct ones, and put each text's ids together.
+class WordEncoder:
+    """Cuts texts into words, encodes those that it has not seen, and puts each text's ids together.
 
     ``word_starts`` marks, from the second byte on, the places that no token can span.
-    ``encode`` takes words as binaries. A null text has no ids.
+    ``encode_words`` takes words as binaries. A null text has no ids.
     """
-    data, bounds = byte_view(texts)
-    starts = np.ones(len(data) + 1, dtype=bool)
-    starts[1:-1] = word_starts(data)
-    starts[bounds] = True
-    cuts = np.flatnonzero(starts)
-    words = to_binaries(data, cuts).dictionary_encode()
-    encoded = [encode(portion) for portion in text_portions(words.dictionary)]
-    ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(words.indices)
-    return to_ragged_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
+
+    def __init__(self, word_starts: Callable[[np.ndarray], np.ndarray], encode_words: Encode):
+        self._word_starts, self._encode_words = word_starts, encode_words
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        rows = pc.fill_null(pc.index_in(distinct, self._words), -1).to_numpy().copy()
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, text_portions(new))])
+        if self._words.nbytes + ids.nbytes <= _MEMORY_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(rows)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        data, bounds = byte_view(texts)
+        starts = np.ones(len(data) + 1, dtype=bool)
+        starts[1:-1] = self._word_starts(data)
+        starts[bounds] = True
+        cuts = np.flatnonzero(starts)
+        words = to_binaries(data, cuts).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return to_ragged_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
 
 def _byte_level_word_starts(data: np.ndarray) -> np.ndarray:
     """Places where the byte-level split pattern always cuts.
 
-    These lie between an ASCII letter and any other ASCII character, and before a space that no
-    white space follows. The lead bytes C2, E1, E2 and E3 may begin Unicode white space.
+    These lie between an ASCII letter and any other ASCII character, and before a space or around
+    a line end that no white space follows. The lead bytes C2, E1, E2 and E3 may begin Unicode white space.
     """
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     starts = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     after = data[2:]
-    starts[:-1] |= (data[1:-1] == 0x20) & (after > 0x20) & (after != 0xC2) & (after - np.uint8(0xE1) > 2)
+    before_ink = (after > 0x20) & (after != 0xC2) & (after - np.uint8(0xE1) > 2)
+    space, line_end = ((data[1:-1] == byte) & before_ink for byte in b" \n")
+    starts[:-1] |= space | line_end
+    starts[1:] |= line_end
     return starts
 
 
@@ -94,14 +116,23 @@ class TextTokenizer:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def encode(words: pa.Array) -> pa.ListArray:
-            texts = (word.decode(errors="replace") for word in words.to_pylist())
-            ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-            return to_ragged_lists(np.fromiter(chain.from_iterable(ids), np.int32), bounds_of(list(map(len, ids))))
-
-        word_starts = _byte_level_word_starts if self.byte_level else _no_word_starts
-        return lambda texts: encode_by_word(texts, word_starts, encode)
+        tokenize = tokenizer.model.tokenize
+
+        def ids_of(word: bytes) -> list[int]:
+            text = word.decode(errors="replace")
+            if self.byte_level and text.removeprefix(" ").isalpha():
+                # The split pattern leaves a run of letters whole, and the model alone is three times as fast.
+                return [token.id for token in tokenize(charmap_decode(word, "strict", _BYTE_SPELLING)[0])]
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        def encode_words(words: pa.Array) -> pa.ListArray:
+            ids, bounds = [], [0]
+            for word in words.to_numpy(zero_copy_only=False):
+                ids += ids_of(word)
+                bounds.append(len(ids))
+            return to_ragged_lists(np.array(ids, np.int32), np.array(bounds))
+
+        return WordEncoder(_byte_level_word_starts if self.byte_level else _no_word_starts, encode_words)
 
     def count(self, text: ColumnOrName) -> Column:
         """The number of tokens in a text; 0 for null."""

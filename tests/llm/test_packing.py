@@ -30,12 +30,17 @@ def encode(request, tokenizer):
     return replace(tokenizer, byte_level=request.param).load()
 
 
-@settings(max_examples=150, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, database=None)
 @given(texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encode, plain_ids, texts):
     assert encode(pa.array(texts, pa.string())).to_pylist() == list(map(plain_ids, texts))
 
 
+def test_whatever_python_calls_a_letter_the_split_pattern_does_too(tokenizer):
+    letters = "".join(filter(str.isalpha, map(chr, range(0x110000))))
+    assert len(Tokenizer.from_str(tokenizer.definition).pre_tokenizer.pre_tokenize_str(letters)) == 1
+
+
 def packed(sizes: list[int], packer: SumOfSquaresPacker) -> list[list[Piece]]:
     documents = [Piece(doc_id, size, 0, np.arange(size)) for doc_id, size in enumerate(sizes)]
     return [*(window for document in documents for window in packer.add(document)), *packer.close()]
