@@ -168,4 +168,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each of the :func:`jaccard_classes`, with all its columns. Rows with a null id stay."""
     classes = jaccard_classes(docs, id_column, text_column, paths)
-    return keep_one_per_class(docs, classes, id_column, _digest(as_column(text_column)))
+    text = as_column(text_column)
+    return keep_one_per_class(docs, classes, id_column, F.when(text.rlike(r"\S"), _digest(text)))

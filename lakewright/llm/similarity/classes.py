@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakewright.functions.columns import ColumnOrName, as_column, or_else, unused_name
+from lakewright.functions.columns import as_column, or_else, unused_name
 from lakewright.llm.similarity.components import connected_components
 from lakewright.llm.similarity.joins import join_counted
 from lakewright.storage.scratch import Stager
@@ -56,9 +56,9 @@ def with_payloads(representatives: DataFrame, rows: DataFrame) -> DataFrame:
     return representatives.join(rows, ["id", "digest"]).dropDuplicates(["id", "digest"])
 
 
-def keep_one_per_class(df: DataFrame, classes: DataFrame, id_column: str, digest: ColumnOrName) -> DataFrame:
-    """The rows of ``df`` that ``classes`` keeps, one per id, and those without an id."""
+def keep_one_per_class(df: DataFrame, classes: DataFrame, id_column: str, digest: Column) -> DataFrame:
+    """The rows of ``df`` that ``classes`` keeps, per id the one with the least digest, and those without an id."""
     key, rank = as_column(id_column), unused_name(df, "rank")
     named = df.where(key.isNotNull()).join(classes.where("kept").select(key), id_column, "left_semi")
-    ranked = named.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(as_column(digest))))
+    ranked = named.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(digest.asc_nulls_last())))
     return df.where(key.isNull()).unionByName(ranked.where(F.col(rank) == 1).drop(rank))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakewright.functions.columns import ColumnOrName, as_column
-from lakewright.llm.ragged import bounds_of, byte_view, text_portions, to_binaries, to_ragged_lists
+from lakewright.llm.ragged import byte_view, text_portions, to_binaries, to_ragged_lists
 
 Encode = Callable[[pa.Array], pa.ListArray]
 
