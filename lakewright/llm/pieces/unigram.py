@@ -2,9 +2,14 @@
 
 A text gets a leading space, spaces stand for the white-space marker, and a character that is no
 piece falls back to its UTF-8 bytes. Nothing is normalised, and a marker that occurs in the text
-itself is spelled in bytes, so decoding restores every text exactly.
+itself is spelled in bytes, so decoding restores every text exactly. Of equally likely
+encodings, the one that ends with the longer piece wins.
+
+``encode`` and ``decode`` are column expressions. Repeated rows get equal results, other columns play
+no part, and an empty table stays empty.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +23,8 @@ from lakewright.functions.columns import ColumnOrName, as_column
 from lakewright.llm.pieces.double_array import DoubleArrayTrie
 from lakewright.llm.pieces.viterbi import best_path
 from lakewright.llm.ragged import (
-    bounds_of,
     byte_view,
+    list_bounds,
     owners,
     portions,
     ranges,
@@ -27,7 +32,7 @@ from lakewright.llm.ragged import (
     to_binaries,
     to_ragged_lists,
 )
-from lakewright.llm.tokens import WORD_POOL_BYTES, WordEncoder
+from lakewright.llm.tokens import WordEncoder
 
 # SentencePiece's white-space marker, its text for an unknown id, and how far an unknown
 # character scores below the rarest piece.
@@ -35,7 +40,8 @@ SPACE_MARKER = "▁"
 UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
-_IDS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 4 << 20
+_IDS_AT_ONCE = 1 << 18
 
 
 def log_scores(scores: np.ndarray) -> np.ndarray:
@@ -113,31 +119,30 @@ class UnigramModel:
         ids = np.concatenate([self.byte_ids[data[spelled]], piece])[path]
         return to_ragged_lists(ids, np.searchsorted(start[path], bounds))
 
-    def encode_array(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. Null stays null, and an empty text has none."""
-        raw = texts.cast(pa.binary())
-        spaced = pc.if_else(pc.equal(raw, b""), raw, pc.binary_replace_slice(raw, 0, 0, " "))
-        pools = text_portions(spaced, WORD_POOL_BYTES)
-        encoded = list(map(WordEncoder(self._word_starts, self._encode_words), pools))
-        ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
-        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
-
-    def decode_array(self, lists: pa.Array) -> pa.Array:
-        """The bytes that each list of ids spells, without the leading space. Null stays null."""
-        bounds = bounds_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-        decoded = []
-        for rows in portions(bounds, _IDS_AT_ONCE):
-            ids = pc.fill_null(pc.list_flatten(lists[rows]), self.unknown_id).to_numpy()
-            known = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
-            data, piece_bounds = byte_view(self.surfaces.take(known))
-            decoded.append(to_binaries(data, piece_bounds[bounds[rows.start : rows.stop + 1] - bounds[rows.start]]))
-        texts = pa.chunked_array(decoded, pa.binary()).combine_chunks()
+    def encode_arrays(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of each text, a bounded number at a time. Null stays null, and an empty text has none."""
+        encode = WordEncoder(self._word_starts, self._encode_words)
+        for batch in batches:
+            for texts in text_portions(batch.cast(pa.binary()), _BYTES_AT_ONCE):
+                ids = encode(pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
+                yield pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+
+    def _spelled(self, lists: pa.Array) -> pa.Array:
+        ids = pc.fill_null(pc.list_flatten(lists), self.unknown_id).to_numpy()
+        known = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
+        data, piece_bounds = byte_view(self.surfaces.take(known))
+        texts = to_binaries(data, piece_bounds[list_bounds(lists)])
         texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
         return pc.if_else(lists.is_valid(), texts, None)
 
+    def decode_arrays(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """The bytes that each list of ids spells, without the leading space. Null stays null."""
+        for lists in batches:
+            yield from (self._spelled(lists[rows]) for rows in portions(list_bounds(lists), _IDS_AT_ONCE))
+
     def encode(self, text: ColumnOrName) -> Column:
         """The piece ids of a text of any length. Null stays null, and an empty text has none."""
-        return F.arrow_udf(self.encode_array, "array<int>")(as_column(text))
+        return F.arrow_udf(self.encode_arrays, "array<int>")(as_column(text))
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text that ids spell.
@@ -145,4 +150,4 @@ class UnigramModel:
         Control ids spell nothing. Null ids and those outside the model count as unknown, and bytes
         that form no character become U+FFFD. A null list stays null.
         """
-        return F.make_valid_utf8(F.arrow_udf(self.decode_array, "binary")(as_column(ids)).cast("string"))
+        return F.make_valid_utf8(F.arrow_udf(self.decode_arrays, "binary")(as_column(ids)).cast("string"))

@@ -60,10 +60,14 @@ def text_portions(texts: pa.Array, size: int = CACHE_BYTES) -> Iterator[pa.Array
     return (texts[portion] for portion in portions(byte_view(texts)[1], size))
 
 
+def list_bounds(lists: pa.Array) -> np.ndarray:
+    """The bounds of lists. Null is empty."""
+    return bounds_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+
+
 def list_view(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of lists of numbers. Null is empty."""
-    lengths = pc.fill_null(pc.list_value_length(lists), 0)
-    return pc.list_flatten(lists).to_numpy(zero_copy_only=False), bounds_of(lengths.to_numpy())
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False), list_bounds(lists)
 
 
 def to_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

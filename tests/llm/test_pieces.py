@@ -66,8 +66,9 @@ def test_the_best_path_is_not_the_greedy_one_and_ties_go_to_the_later_edge():
 @settings(max_examples=100, deadline=None, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=20).map("".join), min_size=1))
 def test_encoding_is_the_likeliest_and_decodes_to_the_text(model, library, best_score, texts):
-    encoded = model.encode_array(pa.array(texts))
-    assert [text.decode() for text in model.decode_array(encoded).to_pylist()] == texts
+    [encoded] = model.encode_arrays([pa.array(texts)])
+    [decoded] = model.decode_arrays([encoded])
+    assert [text.decode() for text in decoded.to_pylist()] == texts
     for text, ids in zip(texts, encoded.to_pylist()):
         spelled = b"".join(model.surfaces[piece].as_py() for piece in ids if library.is_byte(piece)).decode()
         total = model.scores[ids].sum() + len(spelled) * (model.scores.min() - UNKNOWN_PENALTY)
@@ -84,10 +85,10 @@ def test_a_unigram_model_gives_the_ids_of_sentencepiece_itself(model, library, t
     (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
 
     texts = [f"{made_up_text(6, seed)}.\n𝔘" for seed in range(300)]
-    ours = UnigramModel.from_file(str(tmp_path / "unigram.model")).encode_array(pa.array(texts)).to_pylist()
+    [ours] = UnigramModel.from_file(str(tmp_path / "unigram.model")).encode_arrays([pa.array(texts)])
     theirs = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model")).encode(texts)
     # The same pieces in another order tie, as in "a" + "aa".
-    assert list(map(sorted, ours)) == list(map(sorted, theirs))
+    assert list(map(sorted, ours.to_pylist())) == list(map(sorted, theirs))
 
 
 def test_scores_are_kept_and_ranks_become_probabilities():
