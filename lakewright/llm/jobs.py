@@ -77,13 +77,11 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
 def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether decoding them restores the text."""
     pieces = UnigramModel.from_file(model or tokenizer_path(PIECE_MODEL_FILE))
-    # Without a step in between, Spark would chain both functions and encode every text twice.
-    encoded = load_texts(spark, data_dir).withColumn("piece_ids", F.coalesce(pieces.encode("text"), F.array()))
-    return encoded.select(
+    return load_texts(spark, data_dir).withColumn("encoded", pieces.encode_checked("text")).select(
         "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (pieces.decode("piece_ids") == F.col("text")).alias("round_trips"),
+        F.col("encoded.ids").alias("piece_ids"),
+        F.size("encoded.ids").cast("long").alias("n_pieces"),
+        "encoded.round_trips",
     )
 
 

@@ -119,13 +119,16 @@ class UnigramModel:
         ids = np.concatenate([self.byte_ids[data[spelled]], piece])[path]
         return to_ragged_lists(ids, np.searchsorted(start[path], bounds))
 
-    def encode_arrays(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """The ids of each text, a bounded number at a time. Null stays null, and an empty text has none."""
+    def _with_ids(self, batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.Array]]:
         encode = WordEncoder(self._word_starts, self._encode_words)
         for batch in batches:
             for texts in text_portions(batch.cast(pa.binary()), _BYTES_AT_ONCE):
                 ids = encode(pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
-                yield pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+                yield texts, pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+
+    def encode_arrays(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of each text, a bounded number at a time. Null stays null, and an empty text has none."""
+        return (ids for _, ids in self._with_ids(batches))
 
     def _spelled(self, lists: pa.Array) -> pa.Array:
         ids = pc.fill_null(pc.list_flatten(lists), self.unknown_id).to_numpy()
@@ -144,6 +147,18 @@ class UnigramModel:
         """The piece ids of a text of any length. Null stays null, and an empty text has none."""
         return F.arrow_udf(self.encode_arrays, "array<int>")(as_column(text))
 
+    def encode_checked(self, text: ColumnOrName) -> Column:
+        """A struct of the ``ids`` of :meth:`encode`, and ``round_trips``: whether decoding them gives the text.
+
+        Both happen in one step, so the ids need not travel to Python again.
+        """
+
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts, ids in self._with_ids(batches):
+                yield pa.StructArray.from_arrays([ids, pc.equal(self._spelled(ids), texts)], ["ids", "round_trips"])
+
+        return F.arrow_udf(encode_and_decode, "ids array<int>, round_trips boolean")(as_column(text))
+
     def decode(self, ids: ColumnOrName) -> Column:
         """The text that ids spell.
 
