@@ -4,15 +4,18 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakewright.functions.columns import ColumnOrName, as_column
+from lakewright.operators.partitioning import deal_out
+from lakewright.sources.listing import walk
 
 _HEADERS = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
 _RECORDS = pa.schema(
@@ -42,14 +45,21 @@ def _read_headers(stream: BinaryIO) -> list[tuple[str, str]]:
     return fields
 
 
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in portions, so that a damaged length reserves no memory for bytes that are not there."""
+    block = io.BytesIO()
+    while missing := length - block.tell():
+        if not block.write(stream.read(min(missing, _BYTES_AT_ONCE))):
+            raise EOFError("the file ends inside a record")
+    return block.getvalue()
+
+
 def _read_record(stream: BinaryIO) -> dict:
     fields = _read_headers(stream)
     named = {name.lower(): value for name, value in fields}
     if not (length := named.get("content-length", "")).isdecimal():
         raise ValueError("a record has no valid Content-Length")
-    block = stream.read(int(length))
-    if len(block) < int(length):
-        raise EOFError("the file ends inside a record")
+    block = _read_block(stream, int(length))
 
     status = _STATUS_LINE.match(block) if named.get("warc-type", "").lower() in ("response", "revisit") else None
     if not status:
@@ -60,23 +70,24 @@ def _read_record(stream: BinaryIO) -> dict:
     return {"warc_headers": fields, "http_status": int(status[1]), "http_headers": headers, "payload": message.read()}
 
 
-def _read_file(content: bytes) -> Iterator[dict]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
+def _read_file(content: io.BufferedReader) -> Iterator[dict]:
+    """Damaged content ends in an error row. A failure of the storage is raised, so that the task is retried."""
+    stream = gzip.GzipFile(fileobj=content) if content.peek().startswith(_GZIP_MAGIC) else content
     try:
         while line := stream.readline():
             if line.startswith(b"WARC/"):
                 yield _read_record(stream)
             elif line.strip():
                 raise ValueError("a record does not begin with a WARC version")
-    except (ValueError, EOFError, OSError, OverflowError, zlib.error) as error:
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
         yield {"error": str(error)}
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(files: Iterable[tuple[str, BinaryIO]]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
-    for batch in batches:
-        for file, content in zip(batch["file"].to_pylist(), batch["content"]):
-            for record in _read_file(content.as_py() or b""):
+    for file, opened in files:
+        with io.BufferedReader(opened) as content:
+            for record in _read_file(content):
                 records.append({"file": file, **record})
                 size += len(record.get("payload", b"")) + 1024
                 if size >= _BYTES_AT_ONCE:
@@ -95,19 +106,11 @@ def header(headers: ColumnOrName, name: str) -> Column:
     return F.get(header_values(headers, name), 0)
 
 
-def parse_warc(files: DataFrame, content_column: str = "content", name_column: str = "path") -> DataFrame:
-    """One row per record of each file's bytes.
-
-    Responses and revisits that hold an HTTP message get its ``http_status`` and ``http_headers``,
-    and its body, as it was sent, as ``payload``. Other records have their whole block there. A broken
-    file gives its records up to the break and one row with an ``error``. Null or empty content gives none.
-    """
-
+def _with_named_fields(records: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return header("warc_headers", f"WARC-{name}")
 
-    named = files.select(as_column(name_column).cast("string"), as_column(content_column)).toDF("file", "content")
-    return named.mapInArrow(_read_files, from_arrow_schema(_RECORDS)).select(
+    return records.select(
         "file",
         field("Record-ID").alias("record_id"),
         F.lower(field("Type")).alias("warc_type"),
@@ -119,7 +122,35 @@ def parse_warc(files: DataFrame, content_column: str = "content", name_column: s
     )
 
 
+def parse_warc(files: DataFrame, content_column: str = "content", name_column: str = "path") -> DataFrame:
+    """One row per record of each file's bytes.
+
+    Responses and revisits that hold an HTTP message get its ``http_status`` and ``http_headers``,
+    and its body, as it was sent, as ``payload``. Other records have their whole block there. A broken
+    file gives its records up to the break and one row with an ``error``. Null or empty content gives none.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = (cell for batch in batches for cell in zip(batch["file"].to_pylist(), batch["content"]))
+        return _read_files((file, io.BytesIO(content.as_py() or b"")) for file, content in cells)
+
+    named = files.select(as_column(name_column).cast("string"), as_column(content_column)).toDF("file", "content")
+    return _with_named_fields(named.mapInArrow(read, from_arrow_schema(_RECORDS)))
+
+
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all ``.warc`` and ``.warc.gz`` files under a folder. A task holds one file at a time."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return parse_warc(reader.load(folder))
+    """The records of all ``.warc`` and ``.warc.gz`` files under a folder, as :func:`parse_warc` gives them.
+
+    Files may have any size: a task reads its files piece by piece, and holds a few megabytes of
+    records or one larger record. ``folder`` is an absolute path or an address that Arrow can open.
+    Files that only Spark can reach go through its ``binaryFile`` reader and :func:`parse_warc`.
+    """
+    storage, _ = fs.FileSystem.from_uri(folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = (path for batch in batches for path in batch["file_path"].to_pylist())
+        options = {"compression": None, "buffer_size": _BYTES_AT_ONCE}
+        return _read_files((path, storage.open_input_stream(path, **options)) for path in paths)
+
+    files = walk(spark, folder).select("file_path").where(F.col("file_path").rlike(r"\.warc(\.gz)?$"))
+    return _with_named_fields(deal_out(files, ["file_path"]).mapInArrow(read, from_arrow_schema(_RECORDS)))

@@ -1,10 +1,12 @@
 """All crawls here are made up for the tests, and some files are broken on purpose."""
 
 import gzip
+import io
 
+import pytest
 from pyspark.sql import functions as F
 
-from lakewright.llm.warc.records import parse_warc, read_warc
+from lakewright.llm.warc.records import _read_files, parse_warc, read_warc
 from lakewright.llm.warc.revisits import resolve_revisits
 from lakewright.llm.warc.urls import canonical_url
 from lakewright.session import session_settings
@@ -61,6 +63,27 @@ def test_plain_compressed_and_broken_files(spark, tmp_path):
     assert records.where("error IS NOT NULL").count() == 2
 
 
+def test_a_damaged_length_or_checksum_gives_an_error_row(frame):
+    good = record("a", "x", 1, 200, "", b"body")
+    endless = good + b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort" % 10**18
+    records = records_of(frame, endless, gzip.compress(endless), gzip.compress(good)[:-8] + bytes(8))
+    assert rows_of(records.select("record_id", F.isnotnull("error"))) == [(None, True)] * 3 + [("a", False)] * 3
+
+
+def test_a_large_file_is_read_piece_by_piece_and_a_storage_failure_is_raised():
+    class Interrupted(io.BytesIO):
+        def readinto(self, buffer) -> int:
+            if self.tell() > 30 << 20:
+                raise OSError("connection reset")
+            return super().readinto(buffer)
+
+    file = Interrupted(record("a", "x", 1, 200, "", bytes(1 << 20)) * 40)
+    batches = _read_files([("large.warc", file)])
+    assert next(batches).num_rows and file.tell() < 10 << 20
+    with pytest.raises(OSError, match="connection reset"):
+        list(batches)
+
+
 def test_revisits_take_the_latest_earlier_full_response_if_validators_agree(frame):
     url, tag = "http://a.test/page", 'ETag: "2"\n'
     responses = [
