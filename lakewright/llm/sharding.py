@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.columns import as_columns
 from lakewright.operators.ordered import ordered_scan, position
+from lakewright.storage.published import publish
 
 # The multiplier of the algorithm's 64-bit linear congruential generator.
 MULTIPLIER = 2862933555777941757
@@ -71,6 +72,17 @@ def assign_shards(df: DataFrame, keys: Sequence[str], shards: int, order: Sequen
     return numbered.select("row.*", "shard", (F.col("number") - 1).alias("slot"))
 
 
+def write_shards(
+    df: DataFrame, keys: Sequence[str], shards: int, output: str, order: Sequence[str] = (), rows_per_file: int = 0
+) -> DataFrame:
+    """Publish the rows of :func:`assign_shards` as Parquet, in a folder per shard, and return them as read back.
+
+    The tasks that number a shard's slices also write them, so the rows are shuffled once. A shard
+    without rows has no folder.
+    """
+    return publish(assign_shards(df, keys, shards, order), output, ["shard"], rows_per_file)
+
+
 def rows_to_move(df: DataFrame, keys: Sequence[str], shards: int, new_shards: int) -> DataFrame:
     """The rows whose shard changes with the count, with their ``shard`` and ``new_shard``."""
     both = df.withColumns({"shard": shard_of(keys, shards), "new_shard": shard_of(keys, new_shards)})

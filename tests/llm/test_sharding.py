@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lakewright.llm import jobs
-from lakewright.llm.sharding import MULTIPLIER, assign_shards, jump_hash, rows_to_move
+from lakewright.llm.sharding import MULTIPLIER, assign_shards, jump_hash, rows_to_move, write_shards
 from tests.support import plan_of, rows_of
 
 
@@ -45,6 +45,19 @@ def test_slots_are_gapless_with_null_and_hot_keys_and_clashing_columns(frame, ti
     assert assign_shards(df.limit(0), ["row"], 4).count() == 0
 
 
+def test_written_shards_hold_their_rows_and_only_lose_some_to_an_added_shard(spark, frame, tmp_path):
+    rows = [(None, "no key"), *((key, f"text {key}") for key in range(300))]
+    docs, output = frame(rows, "doc_id long, text string"), str(tmp_path / "shards")
+
+    def written(shards: int) -> list[set]:
+        assert rows_of(write_shards(docs, ["doc_id"], shards, output), "doc_id", "text") == rows
+        return [set(rows_of(spark.read.parquet(f"{output}/shard={shard}"), "doc_id")) for shard in range(shards)]
+
+    before, (*after, added) = written(3), written(4)
+    assert added and after == [members - added for members in before]
+    assert write_shards(docs.limit(0), ["doc_id"], 3, output).count() == 0
+
+
 def test_manifest_equals_a_plain_construction_and_runs_no_python(spark, data_dir, texts):
     expected, filled = [], defaultdict(int)
     for doc_id, text in texts.items():
