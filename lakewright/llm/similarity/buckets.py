@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewright.functions.hashing import bucket as draw_block
 from lakewright.llm.ragged import bounds_of, list_view, portions
 from lakewright.llm.similarity.batches import group_bounds, whole_groups
 from lakewright.llm.similarity.components import least_reachable
@@ -31,10 +30,18 @@ _BYTES_AT_ONCE = 4 << 20
 
 @dataclass(frozen=True)
 class Tiling:
-    """The expected rows and payload bytes of a block. They bound a task's memory and never change a result."""
+    """The expected rows and payload bytes of a block. They bound a task's memory and drop no pair.
+
+    A bucket of more than ``hot_blocks`` blocks is searched for cliques first, which costs about as
+    much as sending its items to so many tiles.
+    """
 
     rows: int = 1024
     size: int = 2 << 20
+    hot_blocks: int = 4
+
+    def is_hot(self) -> Column:
+        return F.col("blocks") > self.hot_blocks
 
     def blocks(self, rows: Column, size: Column) -> Column:
         """Into how many blocks a bucket with so many rows and bytes is cut."""
@@ -42,11 +49,11 @@ class Tiling:
 
 
 def shared_buckets(memberships: DataFrame, tiling: Tiling, stage: Stager) -> DataFrame:
-    """Of ``(id, bucket, size)`` rows, those whose bucket holds another too, as ``(id, bucket, blocks)``."""
+    """Of ``(id, bucket, size)`` rows, those whose bucket holds another too, with its number of ``blocks``."""
     totals = memberships.groupBy("bucket").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
     blocks = tiling.blocks(F.col("rows"), F.col("size")).alias("blocks")
     shared = stage(totals.where(F.col("rows") > 1).select("bucket", "rows", blocks))
-    return join_counted(memberships.select("id", "bucket"), shared, "bucket", "rows")
+    return join_counted(memberships, shared, "bucket", "rows")
 
 
 def _unseen_tiles(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -56,7 +63,7 @@ def _unseen_tiles(rows: pa.RecordBatch) -> pa.RecordBatch:
     first = rows["bucket"].to_numpy().copy()
     first[np.diff(bounds) > 0] = earlier[bounds[:-1][np.diff(bounds) > 0]]
     least, most = np.minimum.reduceat(first, tiles[:-1]), np.maximum.reduceat(first, tiles[:-1])
-    seen = (least == most) & (most < rows["bucket"].to_numpy()[tiles[:-1]])
+    seen = (least == most) & (most != rows["bucket"].to_numpy()[tiles[:-1]])
     return rows.filter(np.repeat(~seen, np.diff(tiles)))
 
 
@@ -86,12 +93,13 @@ def _link_tiles(rows: pa.RecordBatch, comparer: Comparer) -> pa.RecordBatch:
     return pa.record_batch({"id": ids, "bucket": rows["bucket"], "links": links, "parent": parents}).filter(links > 0)
 
 
-def compare_in_buckets(memberships: DataFrame, items: DataFrame, comparer: Comparer) -> DataFrame:
-    """Find the similar pairs among ``items`` that share one of their ``memberships``.
+def compare_in_buckets(places: DataFrame, items: DataFrame, comparer: Comparer) -> DataFrame:
+    """Find the similar pairs among ``items`` that have ``places`` in the same bucket.
 
-    Memberships are ``(id, bucket, blocks)``, and items are ``(id, weight, size, payload)``. Returns
-    ``(id, bucket, links, parent)`` for each item and tile with a link: the summed weight of the
-    item's partners there, and an item that it is connected with.
+    Items are ``(id, weight, size, payload)``. A place ``(id, bucket, block, partners)`` lets an item
+    meet the first ``partners`` blocks of its bucket. A bucket without partners holds pairs that are
+    counted already. Returns ``(id, bucket, links, parent)`` for each item and tile with a link: the
+    summed weight of the items that it links with there, and an item that it is connected with.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,18 +108,18 @@ def compare_in_buckets(memberships: DataFrame, items: DataFrame, comparer: Compa
             for some in portions(bounds_of(rows["size"].to_numpy())[tiles], _BYTES_AT_ONCE):
                 yield _link_tiles(rows[tiles[some.start] : tiles[some.stop]], comparer)
 
-    listed = memberships.repartition("id").groupBy("id")
-    listed = listed.agg(F.sort_array(F.collect_set(F.struct("bucket", "blocks"))).alias("buckets"))
+    place = F.struct((F.col("partners") > 0).alias("compared"), "bucket", "block", "partners")
+    listed = places.repartition("id").groupBy("id").agg(F.sort_array(F.collect_set(place)).alias("buckets"))
     members = listed.join(items, "id").select("*", F.posexplode("buckets").alias("place", "own"))
-    members = members.select(
+    members = members.where("own.compared").select(
         "id",
         "weight",
         "size",
         "payload",
         "own.bucket",
         F.slice("buckets.bucket", 1, F.col("place")).alias("earlier"),
-        draw_block(F.col("own.blocks"), "block", "id").cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("own.blocks") - 1)).alias("partner"),
+        "own.block",
+        F.explode(F.sequence(F.lit(0), F.col("own.partners") - 1)).alias("partner"),
     )
     tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
     dealt = members.withColumns(tile).drop("partner").repartition(task_count(items.sparkSession), *_TILE)

@@ -20,6 +20,7 @@ from lakewright.functions.columns import as_column
 from lakewright.functions.hashing import bucket, seeded_hash, uniform
 from lakewright.llm.similarity.buckets import Tiling, compare_in_buckets, shared_buckets
 from lakewright.llm.similarity.classes import Copies, keep_one_per_class, with_payloads
+from lakewright.llm.similarity.cliques import ROUNDING_MARGIN, Cliques
 from lakewright.llm.similarity.joins import join_counted
 from lakewright.llm.similarity.shingles import EMBEDDING_TYPE, SKETCH_BYTES, TOKENS, by_jaccard, by_sketch, embed
 from lakewright.operators.reshape import union_all
@@ -126,7 +127,8 @@ def jaccard_classes(
     """Link texts whose word shingles reach the Jaccard threshold, and return one row per id.
 
     The columns are the id, ``n_links`` (documents linked directly), ``component_id`` (the least id
-    that links lead to) and ``kept`` (whether that is its own). Every link is checked on whole texts.
+    that links lead to) and ``kept`` (whether that is its own). Every link is checked on whole texts,
+    directly or through the pivot of a clique.
 
     Null texts and those without words link with nothing. Rows with the same id count as one, and
     rows with a null id are left out. Other columns are ignored, and an empty table gives no rows.
@@ -150,16 +152,22 @@ def jaccard_classes(
         copies = Copies.of(embedded, stage_here)
         items = stage_here(with_payloads(copies.representatives(), embedded))
 
-        sketches = items.select("id", "weight", F.lit(SKETCH_BYTES).alias("size"), F.col("sketch").alias("payload"))
-        likely = compare_in_buckets(paths.leaves(items, stage_here), sketches, by_sketch(paths.min_agreement))
+        def texts_of(ids: DataFrame) -> DataFrame:
+            return with_payloads(items.select("id", "digest", "weight", "size").join(ids, "id", "left_semi"), rows)
+
+        sketch_size = F.lit(SKETCH_BYTES).alias("size")
+        leaves = stage_here(paths.leaves(items, stage_here)).select("*", sketch_size)
+        half_way = by_jaccard((1 + paths.threshold) / 2 + ROUNDING_MARGIN, paths.words)
+        cliques = Cliques.find(leaves, texts_of, half_way, paths.tiling, stage_here)
+
+        sketches = items.select("id", "weight", sketch_size, F.col("sketch").alias("payload"))
+        likely = compare_in_buckets(cliques.places(leaves), sketches, by_sketch(paths.min_agreement))
         # A text travels only to the buckets in which it first meets a likely partner.
         likely = stage_here(likely.select("id", "bucket").join(items.select("id", "size"), "id").distinct())
 
-        candidates = items.select("id", "digest", "weight", "size").join(likely, "id", "left_semi")
-        memberships = shared_buckets(likely, paths.tiling, stage_here)
-        texts = with_payloads(candidates, rows)
-        found = compare_in_buckets(memberships, texts, by_jaccard(paths.threshold, paths.words))
-        classes = copies.classes(stage_here(found), stage_here)
+        places = cliques.places(shared_buckets(likely, paths.tiling, stage_here))
+        found = compare_in_buckets(places, texts_of(likely), by_jaccard(paths.threshold, paths.words))
+        classes = copies.classes(stage_here(cliques.add_links(found)), stage_here)
         return stage(classes.withColumnRenamed("id", id_column), "jaccard-classes")
 
 

@@ -2,7 +2,8 @@
 
 Each table projects the unit vectors at random and decodes blocks of eight coordinates to E8
 lattice points. A vector enters its own cell and probes the neighbours whose faces it is nearest
-to. Vectors that meet in a cell are compared by their exact cosine, so no link is false.
+to. Vectors that meet in a cell are compared by their exact cosine, with each other or with the
+pivot of their clique, so no link is false.
 """
 
 import math
@@ -19,6 +20,7 @@ from lakewright.llm.ragged import list_view, mix, owners, ranges
 from lakewright.llm.similarity import e8
 from lakewright.llm.similarity.buckets import Comparer, Tiling, compare_in_buckets, shared_buckets
 from lakewright.llm.similarity.classes import Copies, keep_one_per_class, with_payloads
+from lakewright.llm.similarity.cliques import ROUNDING_MARGIN, Cliques
 from lakewright.models.arrays import to_lists
 from lakewright.operators.partitioning import deal_out
 from lakewright.storage.scratch import stage, workspace
@@ -150,8 +152,12 @@ def cosine_classes(
         items = stage_here(items.withColumns({"size": 8 * F.size("payload"), "cells": cells}))
 
         memberships = shared_buckets(items.select("id", F.explode("cells").alias("bucket"), "size"), tiling, stage_here)
-        found = stage_here(compare_in_buckets(memberships, items.drop("cells"), _by_cosine(threshold)))
-        return stage(copies.classes(found, stage_here).withColumnRenamed("id", id_column), "cosine-classes")
+        memberships, items = stage_here(memberships), items.drop("cells")
+        half_way = _by_cosine(math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN)
+        cliques = Cliques.find(memberships, lambda ids: items.join(ids, "id", "semi"), half_way, tiling, stage_here)
+        found = compare_in_buckets(cliques.places(memberships), items, _by_cosine(threshold))
+        classes = copies.classes(stage_here(cliques.add_links(found)), stage_here)
+        return stage(classes.withColumnRenamed("id", id_column), "cosine-classes")
 
 
 def drop_near_vectors(

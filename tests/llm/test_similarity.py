@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from lakewright.llm import jobs
 from lakewright.llm.ragged import bounds_of
 from lakewright.llm.similarity import e8, sets
-from lakewright.llm.similarity.buckets import Tiling
+from lakewright.llm.similarity.buckets import Tiling, shared_buckets
 from lakewright.llm.similarity.chosen_path import ChosenPaths, drop_near_duplicates, jaccard_classes
+from lakewright.llm.similarity.cliques import Cliques
 from lakewright.llm.similarity.components import connected_components
 from lakewright.llm.similarity.joins import join_counted
 from lakewright.llm.similarity.lattice import LatticeTables, cosine_classes, drop_near_vectors
-from lakewright.llm.similarity.shingles import embed
+from lakewright.llm.similarity.shingles import by_jaccard, embed
 from lakewright.session import session_settings
 from lakewright.storage.scratch import stage
 from tests.llm.support import classes_of, jaccard_links, made_up_text, made_up_words
@@ -117,6 +118,15 @@ def test_crowded_cells_copies_and_odd_vectors(frame):
     assert rows_of(cosine_classes(frame(rows, VECTORS), tiling=Tiling(rows=12))) == expected
 
 
+def test_a_flood_of_near_vectors_with_a_fringe_equals_brute_force(frame):
+    random = np.random.default_rng(5)
+    centre = np.repeat(unit(random.normal(size=(1, 8))), 40, axis=0)
+    shells = [turned(centre, cosine, random) for cosine in (0.9999, 0.999, 0.998, 0.985, 0.96)]
+    vectors = np.vstack([*shells, centre[:5], random.normal(size=(20, 8))])
+    found = cosine_classes(frame(list(enumerate(vectors)), VECTORS), recall=1 - 1e-7, tiling=Tiling(rows=16))
+    assert rows_of(found) == classes_of(range(len(vectors)), cosine_links(vectors))
+
+
 def test_dropping_vectors_keeps_all_columns(frame):
     rows = [(2, [1.0, 0.0], "a"), (1, [2.0, 0.0], "b"), (1, [2.0, 0.0], "b"), (3, None, "c"), (None, [1.0, 0.0], "d")]
     vectors = frame(rows, "id int, digest array<float>, kept string")
@@ -163,6 +173,25 @@ def test_text_classes_equal_brute_force_with_crowded_buckets_and_odd_rows(frame)
     assert rows_of(found) == classes_of(range(len(texts)), jaccard_links(dict(enumerate(texts))))
 
 
+def test_floods_of_near_texts_with_a_fringe_equal_brute_force(frame):
+    tails = [1] * 90 + [8] * 10 + [15] * 10 + [40] * 5
+    bases = [made_up_text(104, seed) for seed in (0, 1)]
+    texts = [f"{base} {made_up_text(words, seed)}" for base in bases for seed, words in enumerate(tails, 10)]
+    texts += [texts[0]] * 5
+    found = jaccard_classes(frame(list(enumerate(texts)), TEXTS), paths=ChosenPaths(tiling=Tiling(rows=16)))
+    assert rows_of(found) == classes_of(range(len(texts)), jaccard_links(dict(enumerate(texts))))
+
+
+def test_members_of_a_clique_go_only_to_tiles_with_other_items(frame):
+    base, tiling = made_up_text(100, 0), Tiling(rows=10)
+    texts = [made_up_text(100, 1), *(f"{base} {number}" for number in range(1000))]
+    items = frame([(at, 1, 1, text) for at, text in enumerate(texts)], "id long, weight long, size int, payload string")
+    together = items.select("id", F.lit(7).cast("long").alias("bucket"), "size")
+    memberships = stage(shared_buckets(together, tiling, stage))
+    places = Cliques.find(memberships, lambda _: items, by_jaccard(0.9, 5), tiling, stage).places(memberships)
+    assert rows_of(places.where("bucket = 7").groupBy("partners").count()) == [(1, 1000), (101, 1)]
+
+
 def test_dropping_texts_keeps_all_columns(frame):
     text = made_up_text(50, 0)
     rows = [(2, text, 1, 1), *[(1, f"{text} more", 2, 2)] * 2, (3, None, 3, 3), (None, text, 4, 4)]
