@@ -64,15 +64,18 @@ class ProductQuantiser:
         """The codes as signed bytes, for storage. :meth:`decode` takes either form."""
         return F.transform(self.encode(vector), lambda code: ((code + 128) % 256 - 128).cast("tinyint"))
 
+    def rebuild(self, codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """What :meth:`decode` makes of a batch of codes, as the rows of a matrix."""
+        numbers = to_matrix(codes).astype(int).reshape(-1, len(self.codebooks))
+        columns = np.where(numbers < 0, numbers + 256, numbers).T
+        return np.hstack([book[column] for book, column in zip(self.codebooks, columns)])
+
     def decode(self, codes: ColumnOrName) -> Column:
         """The named codebook entries, joined to a vector."""
-        codebooks = self.codebooks
 
         @F.arrow_udf("array<float>")
         def vector_of(batch: pa.Array) -> pa.Array:
-            numbers = to_matrix(batch).astype(int)
-            columns = np.where(numbers < 0, numbers + 256, numbers).T
-            return to_lists(np.hstack([book[column] for book, column in zip(codebooks, columns)]))
+            return to_lists(self.rebuild(batch))
 
         return vector_of(as_column(codes))
 

@@ -5,11 +5,10 @@ block of candidates as a matrix product and emits only each query's best few.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +23,14 @@ from lakewright.storage.scratch import materialize
 MAX_BROADCAST_NUMBERS = 4_000_000
 BLOCK_ROWS = 8_192
 
-_SCORES_PER_STEP = 2_000_000
-_MATCH_SCHEMA = "id long, neighbour_id long, score double"
+SCORES_PER_STEP = 2_000_000
+MATCH_SCHEMA = "id long, neighbour_id long, score double"
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Ids, and their vectors as the rows of a matrix.
+Vectors = tuple[np.ndarray, np.ndarray]
 # Rows of the queries, each with the range of candidates that they meet.
-Parts = list[tuple[np.ndarray, slice]]
+Parts = Iterable[tuple[np.ndarray, slice]]
 _NO_MATCHES: Matches = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 
@@ -40,65 +41,66 @@ def _best_per_query(parts: list[Matches], k: int) -> Matches:
     return query[kept], neighbour[kept], score[kept]
 
 
-def _match_parts(
-    queries: pa.Table, candidates: pa.Table | pa.RecordBatch, parts: Parts, k: int, skip_self: bool
-) -> Matches:
-    """Each query's best ``k`` among the candidates that it meets in any of the parts."""
-    if not parts or not queries.num_rows or not candidates.num_rows:
-        return _NO_MATCHES
-    asked, offered, depth = to_matrix(queries["vector"]), to_matrix(candidates["vector"]), k + skip_self
+def as_arrays(rows: pa.Table | pa.RecordBatch) -> Vectors:
+    return rows["id"].to_numpy(), to_matrix(rows["vector"])
+
+
+def _in_steps(parts: Parts) -> Parts:
+    for rows, members in parts:
+        if members.start < members.stop:
+            step = SCORES_PER_STEP // (members.stop - members.start) + 1
+            yield from ((rows[at : at + step], members) for at in range(0, len(rows), step))
+
+
+def match_parts(queries: Vectors, candidates: Vectors, parts: Parts, k: int, skip_self: bool) -> Matches:
+    """Each query's best ``k`` among the candidates that it meets in any of the parts. Even all ties fit in memory."""
+    (query_ids, asked), (candidate_ids, offered), depth = queries, candidates, k + skip_self
     # A blocked product rounds equal pairs differently, so it only draws up a shortlist,
     # which is scored again in a fixed order. Ties then go to the lower id.
-    slack = 1e-12 * np.linalg.norm(offered, axis=1).max() * np.linalg.norm(asked, axis=1)
-    best, shortlist = np.full((len(asked), depth), -np.inf), []
-    for rows, members in parts:
-        scores = asked[rows] @ offered[members].T
+    slack = 1e-12 * np.linalg.norm(offered, axis=1).max(initial=0) * np.linalg.norm(asked, axis=1)
+    best, needed = np.full((len(asked), depth), -np.inf), np.full(len(asked), -np.inf)
+
+    def rescored(shortlist: list[Matches]) -> Matches:
+        row, column, rough = map(np.concatenate, zip(_NO_MATCHES, *shortlist))
+        kept = np.flatnonzero(rough >= needed[row])
+        kept = kept[(query_ids[row[kept]] != candidate_ids[column[kept]]) | (not skip_self)]
+        if not kept.size:
+            return _NO_MATCHES
+        steps = np.array_split(kept, kept.size * asked.shape[1] // SCORES_PER_STEP + 1)
+        exact = np.concatenate([(asked[row[step]] * offered[column[step]]).sum(axis=1) for step in steps])
+        return query_ids[row[kept]], candidate_ids[column[kept]], exact
+
+    found, shortlist, listed = _NO_MATCHES, [], 0
+    for rows, members in _in_steps(parts):
+        scores = offered[members] @ asked.take(rows, axis=0).T
+        improved = np.flatnonzero(scores.max(axis=0) >= needed[rows])
+        if not improved.size:
+            continue
+        rows, scores = rows[improved], scores.T[improved]
         best[rows] = np.partition(np.hstack([best[rows], scores]), -depth, axis=1)[:, -depth:]
-        row, column = np.nonzero(scores >= (best[rows, 0] - slack[rows])[:, None])
+        needed[rows] = best[rows, 0] - slack[rows]
+        row, column = np.nonzero(scores >= needed[rows, None])
         shortlist.append((rows[row], members.start + column, scores[row, column]))
-
-    row, column, rough = map(np.concatenate, zip(*shortlist))
-    query_ids, candidate_ids = queries["id"].to_numpy()[row], candidates["id"].to_numpy()[column]
-    kept = np.flatnonzero((rough >= best[row, 0] - slack[row]) & ((query_ids != candidate_ids) | (not skip_self)))
-    steps = np.array_split(kept, kept.size * asked.shape[1] // _SCORES_PER_STEP + 1)
-    exact = np.concatenate([(asked[row[step]] * offered[column[step]]).sum(axis=1) for step in steps])
-    return _best_per_query([(query_ids[kept], candidate_ids[kept], exact)], k)
-
-
-def _in_steps(rows: np.ndarray, members: slice) -> Parts:
-    steps = len(rows) * (members.stop - members.start) // _SCORES_PER_STEP + 1
-    return [(step, members) for step in np.array_split(rows, steps)]
+        listed += len(row)
+        if listed > SCORES_PER_STEP:
+            found, shortlist, listed = _best_per_query([found, rescored(shortlist)], k), [], 0
+    return _best_per_query([found, rescored(shortlist)], k)
 
 
 def _match_block(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int, skip_self: bool) -> Matches:
-    """Match every query with every candidate, so few at a time that even all ties fit in memory."""
-    steps = _in_steps(np.arange(queries.num_rows), slice(0, candidates.num_rows))
-    found = [
-        _match_parts(queries.take(rows), candidates, [(np.arange(len(rows)), members)], k, skip_self)
-        for rows, members in steps
-    ]
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _match_leaves(queries: pa.Table, candidates: pa.Table, k: int, skip_self: bool) -> Matches:
-    """Match each query only with the candidates whose ``leaf`` is among its ``leaves``."""
-    asks = pa.table({"leaf": pc.list_flatten(queries["leaves"]), "row": pc.list_parent_indices(queries["leaves"])})
-    asks, candidates = asks.sort_by("leaf"), candidates.sort_by("leaf")
-    wanted, askers, offered = asks["leaf"].to_numpy(), asks["row"].to_numpy(), candidates["leaf"].to_numpy()
-    parts = []
-    for leaf in np.intersect1d(wanted, offered):
-        asking, members = (slice(*np.searchsorted(leaves, [leaf, leaf + 1])) for leaves in (wanted, offered))
-        parts += _in_steps(askers[asking], members)
-    return _match_parts(queries, candidates, parts, k, skip_self)
+    """Match every query with every candidate."""
+    everything = (np.arange(queries.num_rows), slice(0, candidates.num_rows))
+    return match_parts(as_arrays(queries), as_arrays(candidates), [everything], k, skip_self)
 
 
-def _as_table(matches: Matches) -> pa.Table:
-    return pa.table(list(matches), names=["id", "neighbour_id", "score"])
+def as_table(*matches: Matches) -> pa.Table:
+    return pa.table(list(map(np.concatenate, zip(_NO_MATCHES, *matches))), names=["id", "neighbour_id", "score"])
 
 
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    ranked = top_rows(matches, ["id"], [F.desc("score"), "neighbour_id"], k, "neighbour_rank")
-    return ranked.select("id", "neighbour_rank", "neighbour_id", "score")
+def ranked(matches: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` matches of each ``id``, with their ``neighbour_rank``."""
+    best = top_rows(matches, ["id"], [F.desc("score"), "neighbour_id"], k, "neighbour_rank")
+    return best.select("id", "neighbour_rank", "neighbour_id", "score")
 
 
 def search_cells(queries: DataFrame, candidates: DataFrame, k: int, skip_self: bool) -> DataFrame:
@@ -106,9 +108,7 @@ def search_cells(queries: DataFrame, candidates: DataFrame, k: int, skip_self: b
 
     Both sides have a ``cell`` and that cell's numbers of ``query_blocks`` and ``candidate_blocks``.
     A group is one block of each, so a crowded cell makes more groups and never a larger one.
-    Queries that have ``leaves`` meet only the candidates of such a ``leaf``.
     """
-    match_group = _match_leaves if "leaves" in queries.columns else _match_block
 
     def in_blocks(df: DataFrame, own: str, other: str) -> DataFrame:
         df = df.withColumn(own, bucket(F.col(f"{own}s"), own, "id").cast("int"))
@@ -117,12 +117,12 @@ def search_cells(queries: DataFrame, candidates: DataFrame, k: int, skip_self: b
         return df.drop(f"{own}s", f"{other}s").repartition(task_count(df.sparkSession), *group).groupBy(*group)
 
     def match(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _as_table(match_group(asking, offered, k, skip_self))
+        return as_table(_match_block(asking, offered, k, skip_self))
 
     groups = in_blocks(queries, "query_block", "candidate_block").cogroup(
         in_blocks(candidates, "candidate_block", "query_block")
     )
-    return _ranked(groups.applyInArrow(match, _MATCH_SCHEMA), k)
+    return ranked(groups.applyInArrow(match, MATCH_SCHEMA), k)
 
 
 def topk_exact(
@@ -152,6 +152,6 @@ def topk_exact(
         best = _NO_MATCHES
         for batch in batches:
             best = _best_per_query([best, _match_block(shared.value, batch, k, skip_self)], k)
-        yield from _as_table(best).to_batches()
+        yield from as_table(best).to_batches()
 
-    return _ranked(candidates.mapInArrow(scan, _MATCH_SCHEMA), k)
+    return ranked(candidates.mapInArrow(scan, MATCH_SCHEMA), k)

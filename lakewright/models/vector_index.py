@@ -22,11 +22,11 @@ from lakewright.models import search
 from lakewright.models.arrays import to_lists, to_matrix
 from lakewright.models.centres import fit_centres
 from lakewright.models.leaves import best_regions, home_region, places_among, region_of, with_leaves
+from lakewright.models.probing import Level, search_leaves, with_floors, with_probed_leaves
 from lakewright.models.quantiser import ProductQuantiser
 from lakewright.operators.aggregates import top_rows
 from lakewright.operators.salting import salted_join
 from lakewright.session import side_by_side
-from lakewright.sources.scans import small_frame
 from lakewright.storage.filesystem import exists, load_arrays, save_arrays
 from lakewright.storage.scratch import materialize
 from lakewright.storage.sinks import evenly_sized
@@ -52,12 +52,12 @@ class IndexSettings:
     seed: int = 42
 
 
-def _shifted(vector: Column, centres: Broadcast, sign: int) -> Column:
-    """A vector plus or minus the centre of its ``region``."""
+def _offset(vector: Column, centres: Broadcast) -> Column:
+    """A vector minus the centre of its ``region``."""
 
     @F.arrow_udf("array<double>")
     def shift(vectors: pa.Array, regions: pa.Array) -> pa.Array:
-        return to_lists(to_matrix(vectors) + sign * centres.value[regions.to_numpy()])
+        return to_lists(to_matrix(vectors) - centres.value[regions.to_numpy()])
 
     return shift(vector, "region")
 
@@ -117,7 +117,7 @@ class VectorIndex:
         def entries() -> DataFrame:
             kept = placed.drop("centre").withColumn("region", region_of(F.col("leaf")))
             if settings.code_bytes and regions:
-                offsets = materialize(kept.withColumn("offset", _shifted(F.col("vector"), shared, -1)))
+                offsets = materialize(kept.withColumn("offset", _offset(F.col("vector"), shared)))
                 quantiser = ProductQuantiser.fit(offsets, "offset", centres.shape[1], settings.code_bytes)
                 quantiser.save(spark, f"{folder}/codebooks.npz")
                 kept = offsets.withColumn("codes", quantiser.encode_bytes("offset")).drop("offset")
@@ -145,31 +145,22 @@ class VectorIndex:
             quantiser=ProductQuantiser.load(spark, codebooks) if exists(spark, codebooks) else None,
         )
 
-    def _in_blocks(self, asking: DataFrame, offered: DataFrame, asked: dict[int, int], level: int) -> list[DataFrame]:
-        """Both sides with their region as ``cell``, and its numbers of blocks by the saved sizes."""
-        blocks = [
-            (region, *(math.ceil(max(rows, 1) / search.BLOCK_ROWS) for rows in (queries, self.sizes[region, level])))
-            for region, queries in asked.items()
-        ]
-        grid = F.broadcast(small_frame(asking.sparkSession, blocks, "cell int, query_blocks int, candidate_blocks int"))
-        return [side.withColumnRenamed("region", "cell").join(grid, "cell") for side in (asking, offered)]
-
-    def _probe(self, queries: DataFrame, probes: tuple[int, int] | None) -> tuple[DataFrame, dict[int, int]]:
+    def _probe(self, queries: DataFrame, probes: tuple[int, int] | None) -> tuple[DataFrame, Level]:
+        """The queries with their ``regions`` and ``floor``, and the leaves of all those regions."""
         regions, leaves = map(int, self.probes if probes is None else probes)
         shared = queries.sparkSession.sparkContext.broadcast(self.centres)
         best = best_regions("vector", shared, min(regions, len(self.centres))).alias("regions")
         routed = materialize(queries.select(F.col("id").cast("long"), "vector", best))
-        asking = routed.select("id", "vector", F.explode("regions").alias("region"))
-        asked = dict(asking.groupBy("region").count().collect())
+        asked = np.sort(routed.select(F.explode("regions")).distinct().toArrow()[0].to_numpy())
 
-        offered = self.leaves.where(F.col("region").isin(list(asked)))
-        chosen = search.search_cells(*self._in_blocks(asking, offered, asked, level=0), max(leaves, 1), skip_self=False)
-        per_query = chosen.groupBy("id").agg(F.collect_list("neighbour_id").alias("leaves"))
-        return routed.drop("regions").join(per_query, "id"), asked
+        offered = self.leaves.where(F.col("region").isin(asked.tolist()))
+        offered = offered.withColumnsRenamed({"id": "leaf", "vector": "centre"})
+        level = Level(offered, asked, self.centres, self.sizes[:, 0])
+        return materialize(with_floors(routed, level, max(leaves, 1))), level
 
     def probed_leaves(self, queries: DataFrame) -> DataFrame:
         """The queries, each with the ``leaves`` that a search compares it with."""
-        return self._probe(queries, None)[0]
+        return with_probed_leaves(*self._probe(queries, None))
 
     def search(
         self, queries: DataFrame, k: int = 10, skip_self: bool = False, probes: tuple[int, int] | None = None
@@ -178,12 +169,17 @@ class VectorIndex:
 
         ``score`` is the inner product with the neighbour's vector, or with what its codes make of it.
         """
-        probing, asked = self._probe(queries, probes)
-        asking = probing.withColumn("region", F.explode(F.array_distinct(F.transform("leaves", region_of))))
-        offered = self.entries.where(F.col("region").isin(list(asked)))
+        probing, leaves = self._probe(queries, probes)
+        offered = self.entries.where(F.col("region").isin(leaves.regions.tolist()))
         # Of equal entries only the lowest ids can be neighbours.
         offered = top_rows(offered, offered.drop("id").columns, ["id"], k + skip_self, "copy").drop("copy")
-        if self.quantiser:
-            shared = queries.sparkSession.sparkContext.broadcast(self.centres)
-            offered = offered.withColumn("vector", _shifted(self.quantiser.decode("codes"), shared, 1)).drop("codes")
-        return search.search_cells(*self._in_blocks(asking, offered, asked, level=1), k, skip_self)
+        offered = offered.unionByName(leaves.rows, allowMissingColumns=True)
+        quantiser, shared = self.quantiser, queries.sparkSession.sparkContext.broadcast(self.centres)
+
+        def vectors_of(entries: pa.Table) -> np.ndarray:
+            if not quantiser:
+                return to_matrix(entries["vector"])
+            return quantiser.rebuild(entries["codes"]) + shared.value[entries["region"].to_numpy()]
+
+        filed = Level(offered, leaves.regions, self.centres, self.sizes[:, 1])
+        return search_leaves(probing, filed, vectors_of, k, skip_self)

@@ -6,7 +6,7 @@ import pytest
 from lakewright.models import search
 from lakewright.models.clustering import Clusters
 from lakewright.models.vector_index import IndexSettings, VectorIndex
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, shuffled_bytes
 
 SCHEMA = "id long, vector array<float>"
 
@@ -48,6 +48,16 @@ def test_index_answers_new_queries(spark, frame, points, monkeypatch, tmp_path):
     assert rows_of(index.search(queries, 5, probes=(len(index.centres), index.leaves.count())).drop("score")) == truth
 
 
+@pytest.mark.parametrize("code_bytes", [None, 2])
+def test_probing_more_leaves_shuffles_no_more(spark, frame, tmp_path, code_bytes):
+    vectors = frame(list(enumerate(np.random.default_rng(8).normal(size=(1_500, 12)).tolist())), SCHEMA)
+    VectorIndex.build(vectors, str(tmp_path), IndexSettings(leaf_size=4, code_bytes=code_bytes))
+    index = VectorIndex.load(spark, str(tmp_path))
+    few = shuffled_bytes(spark, lambda: index.search(vectors, probes=(2, 8)).toArrow())
+    many = shuffled_bytes(spark, lambda: index.search(vectors, probes=(20, 300)).toArrow())
+    assert 0 < many < 1.5 * few
+
+
 def test_one_query_reads_only_the_folders_of_its_regions(spark, frame, tmp_path):
     vectors = np.repeat(np.eye(12), 40, axis=0) + np.random.default_rng(7).normal(0, 0.01, (480, 12))
     VectorIndex.build(frame(list(enumerate(vectors.tolist())), SCHEMA), str(tmp_path), IndexSettings(leaf_size=16))
