@@ -3,6 +3,9 @@
 A sequence is a list of steps, and a step is a list of category codes, one per field. The network
 adds the embeddings of a step's codes to a signal of its place, squashes the sum, takes the mean
 over the steps and projects it. Every category has a row of its own, and places have no limit.
+
+The work for a step hardly depends on the number of categories: a field with many is decoded by a
+hierarchical softmax (Morin and Bengio, 2005), and its gradients name only the rows that were used.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,9 +18,13 @@ from pyspark.sql import functions as F
 
 from lakewright.functions.columns import ColumnOrName, as_column
 from lakewright.models.arrays import to_lists, to_matrix
-from lakewright.models.training import Weights
+from lakewright.models.training import Gradient, Gradients, Touched, Weights
 
 WIDTH = 32
+# A field of up to this many codes has a plain softmax and dense gradients.
+MAX_FLAT_CODES = 512
+
+_STEPS_PER_RUN = 512
 
 
 def initial_weights(table_rows: Sequence[int], seed: int, decoded_fields: int = 0) -> Weights:
@@ -31,12 +38,13 @@ def initial_weights(table_rows: Sequence[int], seed: int, decoded_fields: int =
 
 def _place_signal(places: np.ndarray) -> np.ndarray:
     """Sines and cosines of the places, at wavelengths from six steps to tens of thousands."""
-    angles = places[:, None] * np.geomspace(1, 1e-4, WIDTH // 2)
-    return (np.hstack([np.sin(angles), np.cos(angles)]) * WIDTH**-0.5).astype(np.float32)
+    distinct, own = np.unique_inverse(places)
+    angles = distinct[:, None] * np.geomspace(1, 1e-4, WIDTH // 2)
+    return (np.hstack([np.sin(angles), np.cos(angles)]) * WIDTH**-0.5).astype(np.float32).take(own, axis=0)
 
 
 def _states(weights: Weights, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    embedded = sum(weights[f"table_{field}"][column] for field, column in enumerate(codes.T))
+    embedded = sum(weights[f"table_{field}"].take(column, axis=0) for field, column in enumerate(codes.T))
     return np.tanh(embedded + _place_signal(places))
 
 
@@ -56,19 +64,25 @@ class _Steps(NamedTuple):
         return cls(sequences.flatten().flatten().to_numpy().reshape(len(places), -1), places, starts, lengths)
 
 
-def _scatter(rows: np.ndarray, gradients: np.ndarray, size: int) -> np.ndarray:
+def _scatter(rows: np.ndarray, gradients: np.ndarray, size: int) -> Gradient:
     """Sum the gradients into the rows of an embedding table that they came from."""
-    cells = (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-    return np.bincount(cells, gradients.ravel(), size * WIDTH).reshape(size, WIDTH)
+
+    def cells(of_rows: np.ndarray) -> np.ndarray:
+        return (of_rows[:, None].astype(np.int64) * WIDTH + np.arange(WIDTH)).ravel()
+
+    if size <= MAX_FLAT_CODES:
+        return np.bincount(cells(rows), gradients.ravel(), size * WIDTH).reshape(size, WIDTH)
+    used, own = np.unique_inverse(rows)
+    return Touched(cells(used), np.bincount(cells(own), gradients.ravel()))
 
 
-def _encode(weights: Weights, steps: _Steps) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
+def _encode(weights: Weights, steps: _Steps) -> tuple[np.ndarray, Callable[[np.ndarray], Gradients]]:
     """One vector per sequence, and the function that carries their gradient back to the weights."""
     states = _states(weights, steps.codes, steps.places)
     shares = (1 / steps.lengths[:, None]).astype(states.dtype)
     pooled = np.add.reduceat(states, steps.starts) * shares
 
-    def backward(gradient: np.ndarray) -> Weights:
+    def backward(gradient: np.ndarray) -> Gradients:
         per_step = np.repeat(gradient @ weights["projection"].T * shares, steps.lengths, axis=0) * (1 - states**2)
         tables = {f"table_{field}": column for field, column in enumerate(steps.codes.T)}
         at_tables = {name: _scatter(column, per_step, len(weights[name])) for name, column in tables.items()}
@@ -77,7 +91,45 @@ def _encode(weights: Weights, steps: _Steps) -> tuple[np.ndarray, Callable[[np.n
     return pooled @ weights["projection"], backward
 
 
-def reconstruction_loss(weights: Weights, batch: pa.RecordBatch) -> tuple[float, Weights]:
+def _flat_softmax(
+    decoder: np.ndarray, hidden: np.ndarray, codes: np.ndarray, shares: np.ndarray
+) -> tuple[float, np.ndarray, Gradient]:
+    """The cross entropy of the codes, weighted by ``shares``, and its gradients for ``hidden`` and ``decoder``."""
+    logits, truth = hidden @ decoder, (np.arange(len(codes)), codes)
+    error = np.exp(logits - logits.max(axis=1, keepdims=True))
+    error /= error.sum(axis=1, keepdims=True)
+    loss = -shares @ np.log(error[truth] + 1e-30)
+    error[truth] -= 1
+    error *= shares[:, None]
+    return loss, error @ decoder.T, hidden.T @ error
+
+
+def _tree_softmax(
+    decoder: np.ndarray, hidden: np.ndarray, codes: np.ndarray, shares: np.ndarray
+) -> tuple[float, np.ndarray, Gradient]:
+    """As :func:`_flat_softmax`, with the codes as the leaves of a binary tree, so that only their paths are scored.
+
+    Column ``n`` of the decoder chooses between the nodes ``2n`` and ``2n + 1``. The leaves follow the last column.
+    """
+    size, loss, at_hidden, cells, values = decoder.shape[1], 0.0, np.empty_like(hidden), [], []
+    # Close codes share most of their path, so a run of them needs few columns.
+    for run in np.array_split(np.argsort(codes), len(codes) // _STEPS_PER_RUN + 1):
+        distinct, own = np.unique_inverse(codes[run])
+        paths = (distinct[:, None] + size) >> np.arange(size.bit_length())
+        forks, places = np.unique_inverse(paths >> 1)
+        turns = np.where(paths > 1, paths % 2 * 2 - 1, 0).astype(hidden.dtype)[own]
+        states, columns, on_path = hidden[run], decoder[:, forks], (np.arange(len(run))[:, None], places[own])
+        surprise = np.logaddexp(0, -turns * (states @ columns)[on_path]) * np.abs(turns)
+        loss += shares[run] @ surprise.sum(axis=1)
+        error = np.zeros((len(run), len(forks)), hidden.dtype)
+        error[on_path] = turns * np.expm1(-surprise) * shares[run, None]
+        at_hidden[run] = error @ columns.T
+        cells.append((np.arange(WIDTH)[:, None] * size + forks).ravel())
+        values.append((states.T @ error).ravel())
+    return loss, at_hidden, Touched(np.concatenate(cells), np.concatenate(values))
+
+
+def reconstruction_loss(weights: Weights, batch: pa.RecordBatch) -> tuple[float, Gradients]:
     """Autoencoder objective: rebuild the codes of ``steps`` from the vector and their place. Sequences weigh alike."""
     steps = _Steps.of(batch["steps"])
     vectors, backward = _encode(weights, steps)
@@ -87,17 +139,13 @@ def reconstruction_loss(weights: Weights, batch: pa.RecordBatch) -> tuple[float,
 
     loss, at_hidden, at_decoders = 0.0, 0.0, {}
     for name, codes in decoded.items():
-        logits, truth = hidden @ weights[name], (np.arange(len(codes)), codes)
-        error = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        loss -= shares @ np.log(error[truth] + 1e-30)
-        error[truth] -= 1
-        error *= shares[:, None]
-        at_hidden, at_decoders[name] = at_hidden + error @ weights[name].T, hidden.T @ error
+        softmax = _flat_softmax if weights[name].shape[1] <= MAX_FLAT_CODES else _tree_softmax
+        own_loss, own_gradient, at_decoders[name] = softmax(weights[name], hidden, codes, shares)
+        loss, at_hidden = loss + own_loss, at_hidden + own_gradient
     return float(loss), backward(np.add.reduceat(at_hidden * (1 - hidden**2), steps.starts)) | at_decoders
 
 
-def contrastive_loss(weights: Weights, batch: pa.RecordBatch, temperature: float = 0.2) -> tuple[float, Weights]:
+def contrastive_loss(weights: Weights, batch: pa.RecordBatch, temperature: float = 0.2) -> tuple[float, Gradients]:
     """InfoNCE objective over each example's ``members``: a query, its positive, and then its negatives."""
     sizes = batch["members"].value_lengths().to_numpy()
     vectors, backward = _encode(weights, _Steps.of(batch["members"].flatten()))
@@ -133,4 +181,5 @@ def step_vector(codes: ColumnOrName, place: ColumnOrName, weights: Weights) -> C
     def embed(steps: pa.Array, places: pa.Array) -> pa.Array:
         return to_lists(_states(weights, to_matrix(steps).astype(int), places.to_numpy()) @ weights["projection"])
 
-    return embed(as_column(codes), as_column(place))
+    # Marked so that the optimiser never repeats the call to push a filter on its result.
+    return embed.asNondeterministic()(as_column(codes), as_column(place))

@@ -6,6 +6,7 @@ partitioned, and a lost executor costs only its own tasks.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,19 @@ from lakewright.storage.tables import write_folder
 
 Weights = dict[str, np.ndarray]
 
+
+class Touched(NamedTuple):
+    """The gradient of a large weight: ``values`` to add up at their ``cells`` of the flattened array, else zero."""
+
+    cells: np.ndarray
+    values: np.ndarray
+
+
+Gradient = np.ndarray | Touched
+Gradients = dict[str, Gradient]
+
 # (weights, some examples) -> their mean loss and its gradient for each weight.
-Objective = Callable[[Weights, pa.RecordBatch], tuple[float, Weights]]
+Objective = Callable[[Weights, pa.RecordBatch], tuple[float, Gradients]]
 
 _EXAMPLES_AT_ONCE = 128
 
@@ -35,10 +47,14 @@ def _flat(weights: Weights) -> np.ndarray:
     return np.concatenate([weights[name].ravel() for name in sorted(weights)], dtype=np.float64)
 
 
-def _shaped(flat: np.ndarray, like: Weights) -> Weights:
+def _parts(flat: np.ndarray, like: Weights) -> Weights:
+    """Each weight's stretch of ``flat``, as a view."""
     names = sorted(like)
-    parts = np.split(flat, np.cumsum([like[name].size for name in names])[:-1])
-    return {name: part.reshape(like[name].shape).astype(like[name].dtype) for name, part in zip(names, parts)}
+    return dict(zip(names, np.split(flat, np.cumsum([like[name].size for name in names])[:-1])))
+
+
+def _shaped(flat: np.ndarray, like: Weights) -> Weights:
+    return {name: part.reshape(like[name].shape).astype(like[name].dtype) for name, part in _parts(flat, like).items()}
 
 
 def _loss_and_gradient(examples: DataFrame, weights: Weights, objective: Objective) -> tuple[float, np.ndarray] | None:
@@ -48,11 +64,17 @@ def _loss_and_gradient(examples: DataFrame, weights: Weights, objective: Objecti
     def add_up(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The row count and the loss travel as two more weights, so that the same sum covers them.
         sums = np.zeros(slots)
+        parts = _parts(sums[2:], shared.value)
         for chunk in chunks:
             for at in range(0, chunk.num_rows, _EXAMPLES_AT_ONCE):
                 some = chunk.slice(at, _EXAMPLES_AT_ONCE)
                 loss, gradients = objective(shared.value, some)
-                sums += some.num_rows * np.append([1, loss], _flat(gradients))
+                sums[:2] += some.num_rows, some.num_rows * loss
+                for name, gradient in gradients.items():
+                    if isinstance(gradient, Touched):
+                        np.add.at(parts[name], gradient.cells, some.num_rows * gradient.values.astype(float))
+                    else:
+                        parts[name] += some.num_rows * gradient.ravel().astype(float)
         yield pa.record_batch({"slot": np.flatnonzero(sums), "value": sums[sums != 0]})
 
     touched = examples.mapInArrow(add_up, "slot long, value double").groupBy("slot").agg(F.sum("value")).toArrow()

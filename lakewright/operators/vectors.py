@@ -11,8 +11,14 @@ from lakewright.operators.aggregates import top_rows
 from lakewright.operators.sequences import collect_in_order
 
 
-def vector_mean(df: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
-    """Per key, the element-wise mean of its non-null vectors, under the same name."""
+def vector_mean(df: DataFrame, keys: Sequence[str], vector: str, size: int | None = None) -> DataFrame:
+    """Per key, the element-wise mean of its non-null vectors, under the same name.
+
+    Giving the ``size`` that all the vectors have spares a row per element.
+    """
+    if size:
+        mean = F.array(*[F.avg(F.col(vector)[axis]) for axis in range(size)])
+        return df.where(F.col(vector).isNotNull()).groupBy(*keys).agg(mean.alias(vector))
     elements = df.select(*keys, F.posexplode(vector).alias("_axis", "_value"))
     means = elements.groupBy(*keys, "_axis").agg(F.avg("_value").alias("_value"))
     return means.groupBy(*keys).agg(collect_in_order("_value", ["_axis"]).alias(vector))

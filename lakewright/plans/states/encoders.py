@@ -53,7 +53,7 @@ def embed_machines(states: DataFrame, folder: str, epochs: int = 4, batches: int
     losses = [trainer.epoch(dealt) for _ in range(epochs)]
 
     each = steps.withColumn("embedding", network.step_vector("codes", F.col("step") - 1, trainer.weights))
-    vectors = vector_mean(each, ["node_id", "split", "sequence_length"], "embedding").select(
+    vectors = vector_mean(each, ["node_id", "split", "sequence_length"], "embedding", network.WIDTH).select(
         "node_id", "split", F.col("sequence_length").cast("int"), F.col("embedding").cast("array<float>")
     )
     test_loss, written = side_by_side(

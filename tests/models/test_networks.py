@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -27,6 +29,39 @@ def test_gradients_match_finite_differences(objective, fields, batch):
         assert (above - below) / 2 == pytest.approx((gradients[name] * step).sum(), rel=1e-4)
 
 
+def test_a_batch_needs_little_memory_however_many_categories_there_are():
+    weights = network.initial_weights([5, 200_000], 0, decoded_fields=2)
+    batch = pa.record_batch({"steps": SEQUENCES * 10})
+    tracemalloc.start()
+    network.reconstruction_loss(weights, batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < weights["table_1"].nbytes / 4
+
+
+def test_many_categories_have_exact_probabilities_and_gradients():
+    size, random = network.MAX_FLAT_CODES + 77, np.random.default_rng(0)
+    weights = {name: values.astype(float) for name, values in network.initial_weights([size], 0, 1).items()}
+    blind = weights | {"table_0": np.zeros_like(weights["table_0"])}
+    losses = [network.reconstruction_loss(blind, pa.record_batch({"steps": [[[code]]]}))[0] for code in range(size)]
+    assert np.exp(np.negative(losses)).sum() == pytest.approx(1) and len(set(losses)) == size
+
+    batch = pa.record_batch({"steps": random.integers(size, size=(300, 4, 1)).tolist()})
+    gradients = network.reconstruction_loss(weights, batch)[1]
+    for name in ("table_0", "decoder_0"):
+        step, (cells, values) = random.normal(0, 1e-6, weights[name].shape), gradients[name]
+        moved = (weights | {name: weights[name] + sign * step} for sign in (1, -1))
+        above, below = (network.reconstruction_loss(other, batch)[0] for other in moved)
+        assert (above - below) / 2 == pytest.approx(values @ step.ravel()[cells], rel=1e-4)
+
+
+def test_a_field_of_many_categories_is_learned(frame):
+    examples = frame([([[code]] * 3,) for code in range(1_000)], "steps array<array<int>>").coalesce(2)
+    trainer = Trainer(network.initial_weights([1_000], 0, decoded_fields=1), network.reconstruction_loss)
+    trainer.epoch([examples] * 10)
+    assert mean_loss(examples, trainer.weights, network.reconstruction_loss) < np.log(1_000) / 4
+
+
 def test_summed_gradients_find_the_common_optimum(spark):
     def squared_distance(weights, batch):
         gaps = weights["centre"] - batch["id"].to_numpy() // 1600
