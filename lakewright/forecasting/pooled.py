@@ -5,11 +5,11 @@ the series' scale, and what happened up to a horizon later. One regression is fi
 those rows, so short series borrow strength from the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,7 @@ from lakewright.forecasting.backtest import forecast_rows, with_absolute_error,
 from lakewright.forecasting.per_series import SEASON_LENGTHS
 from lakewright.forecasting.solvers import seasonal_median
 from lakewright.functions.columns import sum_of
+from lakewright.models.arrays import to_lists
 from lakewright.operators.partitioning import deal_out
 from lakewright.storage.filesystem import load_json, save_json
 from lakewright.storage.scratch import materialize
@@ -27,6 +28,8 @@ MIN_HISTORY = 126
 ORIGIN_STRIDE = 45
 _LEVEL_SPANS = (14, 42, 120)
 _SMALLEST_RESIDUAL = 0.05
+# A task holds the features of about this many steps ahead at once, however many series it has.
+_STEPS_AT_ONCE = 20_000
 
 
 def _features(history: np.ndarray, horizon: int) -> np.ndarray:
@@ -49,14 +52,23 @@ def _features(history: np.ndarray, horizon: int) -> np.ndarray:
     )
 
 
+def _described(series: pa.Array, horizon: int) -> Iterator[pa.Array]:
+    """Each series' ``scale`` and flattened ``table`` of features, a few series at a time."""
+    at_once = _STEPS_AT_ONCE // horizon + 1
+    for at in range(0, len(series), at_once):
+        some = [values.values.to_numpy(zero_copy_only=False) for values in series.slice(at, at_once)]
+        scales = [np.abs(values.astype(float)).mean() or 1.0 for values in some]
+        tables = np.array([_features(values / scale, horizon).ravel() for values, scale in zip(some, scales)])
+        yield pa.StructArray.from_arrays([pa.array(scales, pa.float64()), to_lists(tables)], ["scale", "table"])
+
+
 def _feature_rows(origins: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
     """One row per origin and step ahead, with ``features`` in units of the series' ``scale``."""
 
-    @F.pandas_udf("scale double, table array<double>")
-    def describe(series: pd.Series) -> pd.DataFrame:
-        scales = [np.abs(values.astype(float)).mean() or 1.0 for values in series]
-        tables = [_features(values / scale, horizon).ravel() for values, scale in zip(series, scales)]
-        return pd.DataFrame({"scale": scales, "table": tables})
+    @F.arrow_udf("scale double, table array<double>")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for series in batches:
+            yield from _described(series, horizon)
 
     table = F.col("_described.table")
     width = (F.size(table) / horizon).cast("int")

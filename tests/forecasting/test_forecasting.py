@@ -1,10 +1,11 @@
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lakewright.forecasting import solvers
+from lakewright.forecasting import pooled, solvers
 from lakewright.forecasting.ensemble import ensemble
 from lakewright.forecasting.per_series import forecast_by_series
 from lakewright.forecasting.pooled import PooledModel
@@ -68,3 +69,12 @@ def test_ensemble_of_three_and_of_collinear_forecasts(frame):
     series = frame(rows, "key string, at int, a int, b int, c int, y int")
     collinear, exact = rows_of(ensemble(series, ["key"], ["a", "b", "c"], F.col("at") < 6).drop("at", "a", "b", "c"))
     assert exact[2:] == pytest.approx((2, -1, 3, exact[1])) and collinear[2:5] == pytest.approx([1 / 3] * 3)
+
+
+def test_features_of_a_large_batch_come_in_small_portions():
+    series = pa.array([[level] * 10 for level in range(1, 1_001)], pa.list_(pa.int32()))
+    portions = list(pooled._described(series, horizon=90))
+    assert max(portion.nbytes for portion in portions) < 2_000_000
+    scales, tables = pa.concat_arrays(portions).flatten()
+    assert scales.to_pylist() == list(range(1, 1_001))
+    np.testing.assert_array_equal(tables.flatten(), np.tile([1, 0, 0, 1, 1, 1, 1, 1, 1], 90 * 1_000))
