@@ -1,7 +1,8 @@
 """Naive Bayes over words, categories and binned numbers.
 
-The counts stay a table and are joined to the rows, so the vocabulary may grow with the data.
-Only the list of classes is held in memory.
+The counts stay a table, so the vocabulary may grow with the data, and a term lists only the classes
+that it was seen in. A bounded set of the most frequent terms is broadcast, and the others are joined
+to the rows. A row's scores for all classes exist only inside the task that picks the best.
 """
 
 import math
@@ -9,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,10 @@ from lakewright.storage.scratch import stage
 NUMBER_CUTS = {"lower": rounded_place(0.25), "median": rounded_place(0.5), "upper": rounded_place(0.75)}
 # Log odds are whole multiples of one part in this many, so that they add up alike in any order.
 _SCALE = 10**6
+# At most this many weights (24 MB) are broadcast. A term's own text counts as a few of them.
+MAX_BROADCAST_WEIGHTS = 2_000_000
+_WEIGHTS_PER_TEXT = 4
+_SCORES_PER_STEP = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,9 +56,28 @@ class Terms:
         return F.array_distinct(F.array_compact(F.concat(*words, *categories, *numbers)))
 
 
+def _likeliest(terms: pa.ListArray, joined: pa.ListArray, frequent: pa.Table, priors: np.ndarray) -> np.ndarray:
+    """The place of each row's best class, by its ``terms`` among the ``frequent`` and its ``joined`` weights."""
+    lengths = terms.value_lengths().fill_null(0).to_numpy()
+    bounds = np.append(0, np.cumsum(lengths))
+    found, best = pc.index_in(terms.flatten(), frequent["term"]), np.zeros(len(terms), np.int32)
+    starts = np.unique(np.cumsum(lengths + 1) * len(priors) // _SCORES_PER_STEP, return_index=True)[1]
+    for start, stop in zip(starts, [*starts[1:], len(terms)]):
+        scores, rows = np.tile(priors, stop - start), np.arange(stop - start) * len(priors)
+        looked_up = frequent["weights"].take(found[bounds[start] : bounds[stop]]).combine_chunks()
+        for owners, lists in ((np.repeat(rows, lengths[start:stop]), looked_up), (rows, joined[start:stop])):
+            places, weights = (field.to_numpy() for field in lists.flatten().flatten())
+            np.add.at(scores, np.repeat(owners, lists.value_lengths().fill_null(0).to_numpy()) + places, weights)
+        best[start:stop] = scores.reshape(-1, len(priors)).argmax(axis=1)
+    return best
+
+
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``weights`` has, per ``term``, its log likelihood in each of the ``classes``."""
+    """``weights`` has each ``term`` with its train ``rows`` and its ``weights``.
+
+    Those are its log likelihoods, each with its ``place`` in the ``classes``. In all other classes it weighs 0.
+    """
 
     terms: Terms
     classes: Column
@@ -85,24 +111,42 @@ class NaiveBayes:
         classes = F.array(*[F.lit(row[label]) for row in sizes]).cast(f"array<{dict(train.dtypes)[label]}>")
 
         seen = labelled.select(as_column(label).alias("label"), F.explode(terms.of_row()).alias("term"))
-        by_class = F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("counts")
-        counts = seen.groupBy("term", "label").count().groupBy("term").agg(by_class)
-
-        def evidence(value: Column, share: Column) -> Column:
-            rows = F.coalesce(F.try_element_at("counts", value), F.lit(0))
-            return F.round(_SCALE * F.log1p(rows / (prior_rows * share))).cast("long")
-
-        weights = counts.select("term", F.zip_with(classes, F.lit(shares), evidence).alias("weights"))
+        counts = seen.groupBy("term", "label").count()
+        counts = counts.withColumn("place", F.array_position(classes, F.col("label")).cast("int") - 1)
+        evidence = F.log1p(F.col("count") / (prior_rows * F.get(F.lit(shares), F.col("place"))))
+        by_class = F.collect_list(F.struct("place", F.round(_SCALE * evidence).cast("long").alias("weight")))
+        weights = counts.groupBy("term").agg(F.sum("count").alias("rows"), by_class.alias("weights"))
         priors = np.array([round(_SCALE * math.log(share)) for share in shares], np.int64)
         return cls(terms, classes, priors, stage(weights, "term-weights"))
 
+    def _frequent(self) -> tuple[Column, int]:
+        """The condition for the most frequent terms that fit a broadcast, and the size of the others in weights."""
+        level = F.floor(4 * F.log2("rows"))
+        sizes = self.weights.groupBy(level).agg(F.sum(F.size("weights") + _WEIGHTS_PER_TEXT)).collect()
+        total, left_out, least = sum(size for _, size in sizes), 0, 0
+        for own_level, size in sorted(sizes):
+            if total - left_out > MAX_BROADCAST_WEIGHTS:
+                left_out, least = left_out + size, own_level + 1
+        return level >= least, left_out
+
     def predict(self, df: DataFrame, identity: Sequence[str], output: str) -> DataFrame:
         """Add the likeliest class, the least on ties; null if none was seen. ``identity`` must be unique."""
-        terms = df.select(*as_columns(identity), F.explode(self.terms.of_row()).alias("term"))
-        known = salted_lookup(terms, self.weights, ["term"], scatter_by=identity, table_rows=self.weights.count())
-        priors = F.lit(self.priors).cast("array<long>")
-        total = F.aggregate(F.collect_list("weights"), priors, lambda sums, more: F.zip_with(sums, more, F.try_add))
-        scores = known.groupBy(*as_columns(identity)).agg(total.alias("_scores"))
-        best = F.array_position("_scores", F.array_max("_scores")).cast("int") - 1
-        scored = lookup(df, scores, identity, {"_scores": priors})
-        return scored.withColumn(output, F.get(self.classes, best)).drop("_scores")
+        if not len(self.priors):
+            return df.withColumn(output, F.get(self.classes, 0))
+        is_frequent, rare_size = self._frequent()
+        frequent, rare = (self.weights.where(side).drop("rows") for side in (is_frequent, ~is_frequent))
+        if rare_size:
+            terms = df.select(*as_columns(identity), F.explode(self.terms.of_row()).alias("term"))
+            terms = terms.join(F.broadcast(frequent.select("term")), "term", "left_anti")
+            known = salted_lookup(terms, rare, ["term"], scatter_by=identity, table_rows=rare_size)
+            joined = F.flatten(F.collect_list("weights")).alias("_joined")
+            rows = lookup(df, known.groupBy(*as_columns(identity)).agg(joined), identity)
+        else:
+            rows = df.withColumn("_joined", F.array().cast(rare.schema["weights"].dataType))
+        shared, priors = df.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks()), self.priors
+
+        @F.arrow_udf("int")
+        def best(own_terms: pa.Array, own_weights: pa.Array) -> pa.Array:
+            return pa.array(_likeliest(own_terms, own_weights, shared.value, priors))
+
+        return rows.withColumn(output, F.get(self.classes, best(self.terms.of_row(), "_joined"))).drop("_joined")

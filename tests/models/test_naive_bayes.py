@@ -1,7 +1,11 @@
 import math
 
+import numpy as np
+import pytest
+
+from lakewright.models import naive_bayes
 from lakewright.models.naive_bayes import NaiveBayes
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_bytes
 
 SCHEMA = "id int, note string, model string, hours double, fault string"
 # The tickets are made up for the tests.
@@ -25,3 +29,29 @@ def test_text_alone_is_enough(frame):
 
 def test_without_labels_nothing_is_predicted(frame):
     assert predictions(frame, TRAIN[-3:], numbers=["hours"]) == [None] * 4
+
+
+@pytest.fixture(scope="module")
+def many_classes(frame):
+    """Made-up notes of common and rare words in 200 classes, their model, and each note's likeliest class."""
+    words = [np.unique(row) for row in np.random.default_rng(0).zipf(1.3, (4_000, 5)) % 500]
+    counts = np.zeros((500, 200))
+    for at, row in enumerate(words):
+        counts[row, at % 200] += 1
+    weights = np.round(10**6 * np.log1p(counts / (5 / 200)))
+    rows = [(at, " ".join(map(str, row)), at % 200) for at, row in enumerate(words)]
+    notes = frame(rows, "id int, note string, fault int")
+    expected = [(at, weights[row].sum(axis=0).argmax()) for at, row in enumerate(words)]
+    return notes, NaiveBayes.fit(notes, "fault", ["note"]), expected
+
+
+def test_scores_of_all_classes_are_never_shuffled(spark, many_classes):
+    notes, model, expected = many_classes
+    assert shuffled_bytes(spark, lambda: model.predict(notes, ["id"], "guess").toArrow()) < 20 * len(expected)
+
+
+@pytest.mark.parametrize("limit", [0, 2_000, 10**6])
+def test_broadcast_and_joined_terms_count_alike(many_classes, monkeypatch, limit):
+    notes, model, expected = many_classes
+    monkeypatch.setattr(naive_bayes, "MAX_BROADCAST_WEIGHTS", limit)
+    assert rows_of(model.predict(notes.coalesce(1), ["id"], "guess"), "id", "guess") == expected
