@@ -1,6 +1,6 @@
 """Rewrite the fragmented folders of a Parquet table as few large files, in place."""
 
-from itertools import islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakewright.functions.columns import as_columns
 from lakewright.operators.checks import require
+from lakewright.session import session_settings
 from lakewright.sources.scans import small_frame
 from lakewright.storage.published import PublishedTable
 from lakewright.storage.scratch import stage
@@ -19,6 +20,9 @@ TARGET_FILE_BYTES = 128 * 2**20
 # One write takes this many folders at most, which bounds the list that is held and broadcast.
 FOLDERS_PER_WRITE = 10_000
 
+# Without this Spark sorts all of a task's rows by folder before it writes, though they have the same one.
+_STREAMED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 class Compaction(NamedTuple):
     """``report`` counts the files per partition folder. ``superseded`` lists what is left to remove."""
@@ -28,7 +32,7 @@ class Compaction(NamedTuple):
 
 
 def _parent(path: Column | str) -> Column:
-    return F.regexp_replace(path, r"/?[^/]*\z", "")
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
 def _folders(files: DataFrame, root: str) -> DataFrame:
@@ -39,20 +43,24 @@ def _folders(files: DataFrame, root: str) -> DataFrame:
 
 
 def _rewrite(table: PublishedTable, folders: list[Row], stored: StructType, partition_by: list[str]) -> None:
-    """Write each folder's rows as its ``wanted`` number of files, and swap those in if no row was lost."""
+    """Write each folder's rows as its ``wanted`` number of files, and swap those in if no row was lost.
+
+    Every new file has a task of its own, which streams the rows into it.
+    """
     spark, names = table.spark, [row.folder for row in folders]
     # As text, the partition values keep their spelling.
     schema = StructType([*stored, *(StructField(name, StringType()) for name in partition_by)])
     rows = spark.read.schema(schema).option("basePath", table.path).parquet(*(f"{table.path}/{name}" for name in names))
-    wanted = small_frame(spark, [(row.location, row.wanted) for row in folders], "_location string, _wanted long")
+    *firsts, files = accumulate((row.wanted for row in folders), initial=0)
+    tasks = [(row.location, first, row.wanted) for row, first in zip(folders, firsts)]
+    wanted = small_frame(spark, tasks, "_location string, _first long, _wanted long")
 
     # Runs of neighbouring rows stay together, which keeps the files as compressible as they were.
     run = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 8))
     dealt = rows.withColumns({"_location": _parent("_metadata.file_path"), "_run": run})
     dealt = dealt.join(F.broadcast(wanted), "_location")
-    files = sum(row.wanted for row in folders)
-    task = F.pmod(F.hash("_location") + F.pmod("_run", "_wanted"), F.lit(files)).cast("int")
-    with table.replacing(names if partition_by else None) as new:
+    task = (F.col("_first") + F.pmod("_run", "_wanted")).cast("int")
+    with table.replacing(names if partition_by else None) as new, session_settings(spark, _STREAMED_WRITES):
         write_parquet(dealt.repartitionById(files, task).select(*as_columns(schema.names)), new, partition_by)
         require(spark.read.schema(schema).parquet(new).count() == rows.count(), f"{table.path} would lose rows")
 

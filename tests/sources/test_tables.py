@@ -40,6 +40,14 @@ def test_compaction_rewrites_only_fragmented_folders(spark, fragments, tmp_path,
     assert_same_rows(spark.read.parquet(str(tmp_path)), rows)
 
 
+def test_every_compacted_file_has_a_task_of_its_own(spark, tmp_path):
+    rows = spark.range(240, numPartitions=2).withColumn("part", F.col("id") % 12)
+    publish(rows, str(tmp_path), partition_by=["part"])
+    compact_files(spark, str(tmp_path))
+    assert sorted(int(path.name.split("-")[1]) for path in tmp_path.rglob("*.parquet")) == list(range(12))
+    assert_same_rows(read_table(spark, str(tmp_path)), rows)
+
+
 def test_files_of_another_writer_leave_the_table_but_are_kept(spark, fragments, tmp_path):
     folder = tmp_path / "plain"
     fragments.write.parquet(str(folder))
