@@ -174,11 +174,11 @@ def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(_key_hash(keys).alias("key_hash"), *places)
 
 
-def _sample_cuts(points: DataFrame, rows: int) -> list[dict]:
+def _sample_cuts(points: DataFrame, rows: int, tasks: int) -> list[dict]:
     """Evenly spaced sample points, in order, of the keys that fill a slice or more."""
     spark = points.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slices = min(rows // min_rows, SLICES_PER_TASK * task_count(spark), MAX_SLICES)
+    slices = min(rows // min_rows, SLICES_PER_TASK * tasks, MAX_SLICES)
     if slices < 2:
         return []
     stride = min(SAMPLES_PER_SLICE, rows // slices)
@@ -203,18 +203,22 @@ class OrderedGroups:
     rows: int
     cuts: list[dict]
     cuts_type: ArrayType
+    tasks: int
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None) -> "OrderedGroups":
+    def of(
+        cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None, min_tasks: int = 0
+    ) -> "OrderedGroups":
         """Place the cuts. ``df`` may be a cheaper frame that is spread like the one to scan."""
         points = df.select(_point(keys, order).alias("point"))
-        rows = df.count() if rows is None else rows
-        return cls(tuple(keys), tuple(order), rows, _sample_cuts(points, rows), ArrayType(points.schema[0].dataType))
+        rows, tasks = df.count() if rows is None else rows, max(task_count(df.sparkSession), min_tasks)
+        cuts = _sample_cuts(points, rows, tasks)
+        return cls(tuple(keys), tuple(order), rows, cuts, ArrayType(points.schema[0].dataType), tasks)
 
     def divided_by(self, df: DataFrame, more_keys: Sequence[str]) -> "OrderedGroups":
         """The finer groups that further keys make. Parts of cold groups need no new sample."""
         keys = (*self.keys, *more_keys)
-        return OrderedGroups.of(df, keys, self.order, self.rows) if self.cuts else replace(self, keys=keys)
+        return OrderedGroups.of(df, keys, self.order, self.rows, self.tasks) if self.cuts else replace(self, keys=keys)
 
     @property
     def has_hot_ties(self) -> bool:
@@ -245,7 +249,7 @@ class OrderedGroups:
     def deal(self, df: DataFrame) -> DataFrame:
         """Make the shuffle of a scan over all tasks, for rows that are much work for their bytes."""
         sliced = df.withColumn(_SLICE, self.slice_number()) if _SLICE in self.partition else df
-        return sliced.repartition(task_count(df.sparkSession), *as_columns(self.partition))
+        return sliced.repartition(self.tasks, *as_columns(self.partition))
 
     def scan(
         self, df: DataFrame, measures: dict[str, Measure], drop_copies: bool = False, scan_follows: bool = False

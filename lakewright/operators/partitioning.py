@@ -17,10 +17,10 @@ def deal_out(df: DataFrame, identity: Sequence[str]) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), seeded_hash(0, *identity))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, min_tasks: int = 0) -> DataFrame:
     """Give every core a share of a scan with few splits, whose rows may all sit in one row group.
 
-    A scan of two splits per core or more is left alone.
+    It makes ``min_tasks`` shares at least. A scan of two splits per core or more is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
+    return scan.repartition(max(cores, min_tasks)) if scan.rdd.getNumPartitions() < 2 * cores else scan

@@ -1,5 +1,6 @@
 """Token statistics, fixed-width token ids and packed token blocks."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from lakewright.operators.profiling import per_column
 from lakewright.operators.quantiles import Place, order_statistics, rounded_place
 from lakewright.operators.sequences import collect_in_order
 from lakewright.session import side_by_side
+from lakewright.storage.scratch import materialize
 
 # Turns a text column into a list of tokens. It may be a built-in expression or a pandas UDF.
 Tokeniser = Callable[[Column], Column]
@@ -23,6 +25,10 @@ Tokeniser = Callable[[Column], Column]
 # The ids that stand for no word. Training losses skip labels of -100.
 PADDING_ID, UNKNOWN_ID, FIRST_WORD_ID, IGNORED_LABEL = 0, 1, 2, -100
 
+# Packing takes a task for about so many bytes of text, which it counts in pages.
+TEXT_BYTES_PER_TASK = 32 * 2**20
+_PAGE_BYTES = 4_096
+
 LENGTH_PLACES: Mapping[str, Place] = {
     "min_tokens": lambda size: F.lit(0),
     "median_tokens": lambda size: F.floor(size / 2),
@@ -111,6 +117,16 @@ class Seq2SeqEncoding:
         return max(1, max_bytes // (5 * (2 * self.input_width + self.target_width) + 32))
 
 
+def _sliced_by_size(df: DataFrame, shard: str, order: str, text: str) -> tuple[OrderedGroups, int]:
+    """The shards cut into slices of about equal bytes, and the number of tasks that so much text needs."""
+    sizes = materialize(df.select(shard, order, or_else(F.octet_length(text), 0).alias("_bytes")))
+    pages = (F.col("_bytes") / _PAGE_BYTES).cast("int") + 1
+    page_count, byte_count = (total or 0 for total in sizes.agg(F.sum(pages), F.sum("_bytes")).first())
+    tasks = math.ceil(byte_count / TEXT_BYTES_PER_TASK)
+    paged = sizes.select(shard, order, F.explode(F.sequence(F.lit(1), pages)).alias("_page"))
+    return OrderedGroups.of(paged, [shard], [order], page_count, tasks), tasks
+
+
 def pack_tokens(
     df: DataFrame, shard: str, order: str, text: str, block_size: int, tokenise: Tokeniser = split_tokens
 ) -> DataFrame:
@@ -120,10 +136,11 @@ def pack_tokens(
     every document which blocks it feeds, and blocks are built where their slice lies. Only those
     across a slice border are exchanged again. ``order`` must be unique. Tokens must not hold spaces,
     because they are shuffled as text, at a third of the size of a list.
+    More text makes more slices and tasks, not larger ones.
     Returns the shard, ``block_number`` from 0, ``first_<order>`` and ``tokens``.
     """
-    groups = OrderedGroups.of(df, [shard], [order])
-    tokenised = spread(df.select(shard, order, text)).withColumn("_tokens", tokenise(F.col(text)))
+    groups, tasks = _sliced_by_size(df, shard, order, text)
+    tokenised = spread(df.select(shard, order, text), tasks).withColumn("_tokens", tokenise(F.col(text)))
     sized = tokenised.select(shard, order, F.size("_tokens").alias("_size"), F.concat_ws(" ", "_tokens").alias("_text"))
     dealt = groups.deal(sized)
     placed = groups.scan(dealt, {"_end": running_sum("_size")}, scan_follows=True).where(F.col("_size") > 0)

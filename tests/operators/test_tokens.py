@@ -3,6 +3,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lakewright.operators import tokens
 from lakewright.operators.denoising import SpanCorruption
 from lakewright.operators.tokens import Seq2SeqEncoding, pack_tokens
 from tests.support import rows_of
@@ -27,6 +28,16 @@ def test_blocks_cross_documents_and_drop_the_remainder(frame, tiny_slices):
     ]
 
 
+def test_more_text_is_packed_by_more_tasks(frame, tiny_slices, monkeypatch):
+    monkeypatch.setattr(tokens, "TEXT_BYTES_PER_TASK", 2_000)
+    words = [f"w{number:05d}" for number in range(20_000)]
+    texts = [(at, "only", " ".join(words[at : at + 10])) for at in range(0, len(words), 10)]
+    blocks = pack_tokens(frame(texts, "id int, shard string, text string"), "shard", "id", "text", block_size=5)
+    _, packed, tasks = zip(*rows_of(blocks.select("block_number", "tokens", F.spark_partition_id())))
+    assert [word for block in packed for word in block] == words
+    assert len(set(tasks)) > 50 and pd.Series(tasks).value_counts(normalize=True).max() < 0.06
+
+
 def test_own_tokeniser_with_a_small_vocabulary(frame):
     @F.pandas_udf("array<string>")
     def letters(texts: pd.Series) -> pd.Series:
