@@ -54,8 +54,9 @@ def region_of(leaf: Column) -> Column:
 def with_leaves(vectors: DataFrame, leaf_size: int, seed: int, iterations: int = 8) -> DataFrame:
     """Cluster each ``region`` of distinct vectors into leaves of about ``leaf_size``.
 
-    Adds ``leaf``, and to one vector of each leaf the leaf's ``centre``.
+    Replaces ``region`` by ``leaf``, and adds to one vector of each leaf the leaf's ``centre``.
     """
+    kept = vectors.drop("region").schema
 
     def cluster(part: pa.Table) -> pa.Table:
         part = part.take(np.lexsort(to_matrix(part["vector"]).T))
@@ -66,12 +67,12 @@ def with_leaves(vectors: DataFrame, leaf_size: int, seed: int, iterations: int =
             centres = np.transpose([np.bincount(leaf, axis) / sizes for axis in points.T])
         prefix = (part["region"][0].as_py() << _PART_BITS | part["part"][0].as_py()) << _LEAF_BITS
         centre = to_lists(centres).take(pa.array(leaf, mask=firsts[leaf] != np.arange(len(leaf))))
-        return pa.table({"vector": part["vector"], "leaf": prefix + leaf, "centre": centre})
+        return pa.table({name: part[name] for name in kept.names} | {"leaf": prefix + leaf, "centre": centre})
 
     # There is a row per region, and so no more than there are shared centres.
     parts = F.broadcast(vectors.groupBy("region").agg(F.ceil(F.count("*") / _VECTORS_PER_PART).alias("parts")))
     parted = vectors.join(parts, "region").withColumn("part", bucket(F.col("parts"), seed, "vector"))
-    schema = f"vector {dict(vectors.dtypes)['vector']}, leaf long, centre array<double>"
+    schema = f"{kept.toNullable().toDDL()}, leaf long, centre array<double>"
     dealt = parted.repartition(task_count(vectors.sparkSession), "region", "part")
     return dealt.groupBy("region", "part").applyInArrow(cluster, schema)
 

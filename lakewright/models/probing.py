@@ -3,6 +3,9 @@
 Neighbouring regions form a cell of bounded size, and a query travels once to each cell that it
 asks. Its choice of leaves travels as one number, the ``floor`` that a leaf's centre must score.
 No row is made for a pair of a query and a region or leaf.
+
+A query asks more cells of a larger index. Many queries therefore travel in portions, one after
+another, so that the shuffle files that exist at once stay in proportion to the input.
 """
 
 import math
@@ -27,6 +30,8 @@ _CELL_WIDTH = 512
 _QUERIES_PER_RUN = 16_384
 # A tile reports this many evenly spaced scores of a query's best leaves.
 _MARKS = 8
+# A portion of the queries makes one visit to a cell for this many rows of input.
+_ROWS_PER_VISIT = 4
 
 
 def _cells(centres: np.ndarray, sizes: np.ndarray, regions: np.ndarray, limit: int) -> Iterator[np.ndarray]:
@@ -53,22 +58,35 @@ class Level:
     centres: np.ndarray
     sizes: np.ndarray
 
-    def meet(self, queries: DataFrame, match: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``match`` on every tile: a block of the queries that ask a cell, and a block of its leaves' rows.
+    @property
+    def _cell_rows(self) -> int:
+        return search.BLOCK_ROWS * max(_CELL_WIDTH // max(self.centres.shape[1], 32), 1)
 
-        A crowded cell makes more tiles and never a larger one. Each tile is a task.
-        """
-        spark = queries.sparkSession
-        limit = search.BLOCK_ROWS * max(_CELL_WIDTH // max(self.centres.shape[1], 32), 1)
-        cells = list(_cells(self.centres, self.sizes, self.regions, limit))
+    def _layout(self) -> tuple[list[np.ndarray], Callable[[Column], Column]]:
+        """The regions of each cell, and the function that gives a region's cell."""
+        cells = list(_cells(self.centres, self.sizes, self.regions, self._cell_rows))
         numbers = np.zeros(len(self.centres), np.int32)
         for number, regions in enumerate(cells):
             numbers[regions] = number
         by_region = F.lit(numbers)
+        return cells, lambda region: F.get(by_region, region)
 
-        def cell_of(region: Column) -> Column:
-            return F.get(by_region, region)
+    def portions(self, queries: DataFrame) -> list[DataFrame]:
+        """Part the queries by ``id``. The more cells they ask, the more portions there are, and never a larger one."""
+        _, cell_of = self._layout()
+        cells_asked = F.size(F.array_distinct(F.transform("regions", cell_of)))
+        count, visits = queries.agg(F.count("*"), F.sum(cells_asked)).first()
+        allowed = max((count + self.sizes[self.regions].sum()) / _ROWS_PER_VISIT, 2 * self._cell_rows)
+        portions = math.ceil((visits or 1) / allowed)
+        return [queries.where(bucket(portions, "portion", "id") == number) for number in range(portions)]
 
+    def meet(self, queries: DataFrame, match: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``match`` on every tile: a block of the queries that ask a cell, and a block of its leaves' rows.
+
+        A crowded cell makes more tiles and never a larger one. Each tile is a task.
+        """
+        spark, limit = queries.sparkSession, self._cell_rows
+        cells, cell_of = self._layout()
         asking = queries.withColumn("cell", F.explode(F.array_distinct(F.transform("regions", cell_of))))
         asking = asking.withColumn("regions", F.filter("regions", lambda region: cell_of(region) == F.col("cell")))
         asked = dict(asking.groupBy("cell").count().collect())

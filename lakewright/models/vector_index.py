@@ -25,10 +25,11 @@ from lakewright.models.leaves import best_regions, home_region, places_among, re
 from lakewright.models.probing import Level, search_leaves, with_floors, with_probed_leaves
 from lakewright.models.quantiser import ProductQuantiser
 from lakewright.operators.aggregates import top_rows
+from lakewright.operators.reshape import union_all
 from lakewright.operators.salting import salted_join
 from lakewright.session import side_by_side
 from lakewright.storage.filesystem import exists, load_arrays, save_arrays
-from lakewright.storage.scratch import materialize
+from lakewright.storage.scratch import Stager, checkpoints, materialize, stage, workspace
 from lakewright.storage.sinks import evenly_sized
 from lakewright.storage.tables import read_folder, write_folder
 
@@ -69,7 +70,7 @@ def _true_pairs(vectors: DataFrame, placed: DataFrame, settings: IndexSettings)
     truth = search.topk_exact(trial, candidates, settings.k + 1, "inner_product")
     wanted = F.broadcast(truth.join(F.broadcast(trial.withColumnRenamed("vector", "query")), "id").drop("id"))
     pairs = F.broadcast(candidates.select(F.col("id").alias("neighbour_id"), "leaf").join(wanted, "neighbour_id"))
-    located = placed.dropna().select("leaf", "centre").join(pairs, "leaf")
+    located = placed.select("leaf", "centre").dropna().join(pairs, "leaf")
     return located.select("query", region_of(F.col("leaf")).alias("region"), "centre").toArrow()
 
 
@@ -85,6 +86,18 @@ def _probes_needed(pairs: pa.Table, centres: np.ndarray, leaves: DataFrame, reca
     return np.ceil([np.quantile(regions, 1 - missed), np.quantile(places, 1 - 3 * missed)]).astype(int)
 
 
+def _without_spare_copies(entries: DataFrame, needed: int) -> DataFrame:
+    """Of equal entries only the ``needed`` lowest ids can be neighbours. Only regions that have more are rewritten."""
+    alike = entries.drop("id").columns
+    too_many = entries.groupBy("region", F.xxhash64(*alike)).count().where(F.col("count") > needed)
+    regions = too_many.select("region").distinct().toArrow()[0].to_pylist()
+    if not regions:
+        return entries
+    crowded = F.col("region").isin(regions)
+    lowest = top_rows(entries.where(crowded), alike, ["id"], needed, "copy").drop("copy")
+    return entries.where(~crowded).unionByName(stage(lowest, "index-copies"))
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """The regions' ``centres`` and ``sizes`` (leaves, entries), the ``probes`` (regions, leaves), and both tables."""
@@ -99,15 +112,20 @@ class VectorIndex:
     @classmethod
     def build(cls, vectors: DataFrame, folder: str, settings: IndexSettings = IndexSettings()) -> None:
         """Index every ``id`` and ``vector`` in ``folder``. Copies shape the index as one vector."""
-        spark = vectors.sparkSession
-        vectors = vectors.select(F.col("id").cast("long"), "vector")
-        distinct = materialize(vectors.select("vector").distinct())
-        count = distinct.count()
+        # The seeded k-means draws its first centres by row order, which checkpoints keep.
+        with checkpoints(vectors.sparkSession) as keep:
+            cls._build(vectors.select(F.col("id").cast("long"), "vector"), folder, settings, keep)
+
+    @staticmethod
+    def _build(vectors: DataFrame, folder: str, settings: IndexSettings, keep: Stager) -> None:
+        spark, has_copies = vectors.sparkSession, F.col("copies") > 1
+        distinct = keep(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+        count, copied = distinct.agg(F.count("*"), F.count_if(has_copies)).first()
         regions = math.ceil(math.sqrt(count / settings.leaf_size))
         centres = fit_centres(distinct, "vector", regions, settings.seed, iterations=5) if regions else np.empty((0, 0))
         shared = spark.sparkContext.broadcast(centres)
         in_regions = distinct.withColumn("region", home_region("vector", shared))
-        placed = materialize(with_leaves(in_regions, settings.leaf_size, settings.seed))
+        placed = keep(with_leaves(in_regions, settings.leaf_size, settings.seed))
 
         def write(rows: DataFrame, name: str) -> np.ndarray:
             written = write_folder(evenly_sized(rows, ["region"]), f"{folder}/{name}", ["region"])
@@ -117,15 +135,18 @@ class VectorIndex:
         def entries() -> DataFrame:
             kept = placed.drop("centre").withColumn("region", region_of(F.col("leaf")))
             if settings.code_bytes and regions:
-                offsets = materialize(kept.withColumn("offset", _offset(F.col("vector"), shared)))
+                offsets = kept.withColumn("offset", _offset(F.col("vector"), shared))
                 quantiser = ProductQuantiser.fit(offsets, "offset", centres.shape[1], settings.code_bytes)
                 quantiser.save(spark, f"{folder}/codebooks.npz")
                 kept = offsets.withColumn("codes", quantiser.encode_bytes("offset")).drop("offset")
-            short_rows = count * math.ceil(centres.shape[1] / _NUMBERS_PER_SHORT_ROW)
-            filed = salted_join(vectors, kept, ["vector"], scatter_by=["id"], right_rows=short_rows)
+            # A vector that occurs once has brought its id along. Only the others need a join to find theirs.
+            single, repeated = kept.where(~has_copies).drop("copies"), kept.where(has_copies).drop("id", "copies")
+            short_rows = copied * math.ceil(centres.shape[1] / _NUMBERS_PER_SHORT_ROW)
+            joined = salted_join(vectors, repeated, ["vector"], scatter_by=["id"], right_rows=short_rows)
+            filed = joined.unionByName(single)
             return filed.drop("vector") if "codes" in filed.columns else filed
 
-        leaf_rows = placed.dropna().select(F.col("leaf").alias("id"), F.col("centre").alias("vector"))
+        leaf_rows = placed.select(F.col("leaf").alias("id"), F.col("centre").alias("vector")).dropna()
         *counts, probes = side_by_side(
             spark,
             lambda: write(leaf_rows.withColumn("region", region_of(F.col("id"))), "leaves"),
@@ -145,22 +166,22 @@ class VectorIndex:
             quantiser=ProductQuantiser.load(spark, codebooks) if exists(spark, codebooks) else None,
         )
 
-    def _probe(self, queries: DataFrame, probes: tuple[int, int] | None) -> tuple[DataFrame, Level]:
-        """The queries with their ``regions`` and ``floor``, and the leaves of all those regions."""
-        regions, leaves = map(int, self.probes if probes is None else probes)
+    def _route(self, queries: DataFrame, regions: int, keep: Stager) -> tuple[DataFrame, Level]:
+        """The queries with their best ``regions``, and the leaves of all those regions."""
         shared = queries.sparkSession.sparkContext.broadcast(self.centres)
         best = best_regions("vector", shared, min(regions, len(self.centres))).alias("regions")
-        routed = materialize(queries.select(F.col("id").cast("long"), "vector", best))
+        routed = keep(queries.select(F.col("id").cast("long"), "vector", best))
         asked = np.sort(routed.select(F.explode("regions")).distinct().toArrow()[0].to_numpy())
 
         offered = self.leaves.where(F.col("region").isin(asked.tolist()))
         offered = offered.withColumnsRenamed({"id": "leaf", "vector": "centre"})
-        level = Level(offered, asked, self.centres, self.sizes[:, 0])
-        return materialize(with_floors(routed, level, max(leaves, 1))), level
+        return routed, Level(offered, asked, self.centres, self.sizes[:, 0])
 
     def probed_leaves(self, queries: DataFrame) -> DataFrame:
         """The queries, each with the ``leaves`` that a search compares it with."""
-        return with_probed_leaves(*self._probe(queries, None))
+        region_count, leaf_count = map(int, self.probes)
+        routed, leaves = self._route(queries, region_count, materialize)
+        return with_probed_leaves(materialize(with_floors(routed, leaves, max(leaf_count, 1))), leaves)
 
     def search(
         self, queries: DataFrame, k: int = 10, skip_self: bool = False, probes: tuple[int, int] | None = None
@@ -168,18 +189,30 @@ class VectorIndex:
         """Each query's ``k`` best neighbours. Only the folders of the probed regions are read.
 
         ``score`` is the inner product with the neighbour's vector, or with what its codes make of it.
+        Many queries are answered in portions, each of which frees its shuffle files before the next begins.
         """
-        probing, leaves = self._probe(queries, probes)
-        offered = self.entries.where(F.col("region").isin(leaves.regions.tolist()))
-        # Of equal entries only the lowest ids can be neighbours.
-        offered = top_rows(offered, offered.drop("id").columns, ["id"], k + skip_self, "copy").drop("copy")
-        offered = offered.unionByName(leaves.rows, allowMissingColumns=True)
-        quantiser, shared = self.quantiser, queries.sparkSession.sparkContext.broadcast(self.centres)
+        spark, quantiser = queries.sparkSession, self.quantiser
+        region_count, leaf_count = map(int, self.probes if probes is None else probes)
+        shared = spark.sparkContext.broadcast(self.centres)
 
         def vectors_of(entries: pa.Table) -> np.ndarray:
             if not quantiser:
                 return to_matrix(entries["vector"])
             return quantiser.rebuild(entries["codes"]) + shared.value[entries["region"].to_numpy()]
 
-        filed = Level(offered, leaves.regions, self.centres, self.sizes[:, 1])
-        return search_leaves(probing, filed, vectors_of, k, skip_self)
+        with workspace(spark, "index-search") as stage_here:
+            routed, leaves = self._route(queries, region_count, stage_here)
+            offered = self.entries.where(F.col("region").isin(leaves.regions.tolist()))
+            offered = _without_spare_copies(offered, k + skip_self).unionByName(leaves.rows, allowMissingColumns=True)
+            filed = Level(offered, leaves.regions, self.centres, self.sizes[:, 1])
+
+            def answer(portion: DataFrame, keep: Stager) -> DataFrame:
+                probing = keep(with_floors(portion, leaves, max(leaf_count, 1)))
+                return search_leaves(probing, filed, vectors_of, k, skip_self)
+
+            def written_answer(portion: DataFrame) -> DataFrame:
+                with workspace(spark, "index-portion") as stage_portion:
+                    return stage(answer(portion, stage_portion), "neighbours")
+
+            *earlier, last = filed.portions(routed)
+            return union_all([*map(written_answer, earlier), answer(last, materialize)])

@@ -68,3 +68,21 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Stager]:
             yield lambda df: _written(df, f"{folder}/{uuid.uuid4().hex[:12]}")
     finally:
         filesystem.remove(spark, folder)
+
+
+@contextmanager
+def checkpoints(spark: SparkSession) -> Iterator[Stager]:
+    """Like :func:`workspace`, but yield a :func:`materialize`, which keeps a frame's partitions and row order."""
+    made = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept = materialize(df)
+        made.append(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        return kept
+
+    try:
+        with session_settings(spark, _FREE_SHUFFLES):
+            yield keep
+    finally:
+        for folder in made:
+            filesystem.remove(spark, folder)

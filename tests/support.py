@@ -2,8 +2,10 @@
 
 import io
 import math
+import os
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import redirect_stdout
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import redirect_stdout, suppress
 from functools import cache
 from pathlib import Path
 
@@ -92,3 +94,27 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     before = so_far()
     job()
     return so_far() - before
+
+
+def peak_disk_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The most bytes of shuffle files and intermediate tables that a job was seen to hold at once."""
+    own_folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    roots = [*own_folders, spark.conf.get("spark.checkpoint.dir")]
+
+    def files() -> set[str]:
+        return {f"{folder}/{name}" for root in roots for folder, _, names in os.walk(root) for name in names}
+
+    def held() -> int:
+        total = 0
+        for file in files() - before:
+            with suppress(FileNotFoundError):
+                total += os.path.getsize(file)
+        return total
+
+    before, peak = files(), 0
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        while wait([running], timeout=0.1).not_done:
+            peak = max(peak, held())
+        running.result()
+    return max(peak, held())
