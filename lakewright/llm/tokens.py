@@ -59,6 +59,8 @@ class WordEncoder:
         data, bounds = byte_view(texts)
         starts = np.ones(len(data) + 1, dtype=bool)
         starts[1:-1] = self._word_starts(data)
+        # A cut before a text's last byte may have been judged by the first byte of the next text.
+        starts[bounds - 1] = False
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
         words = to_binaries(data, cuts).dictionary_encode()

@@ -36,6 +36,11 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encode, plain_ids, t
     assert encode(pa.array(texts, pa.string())).to_pylist() == list(map(plain_ids, texts))
 
 
+def test_white_space_that_ends_a_text_is_encoded_whatever_text_follows(encode, plain_ids):
+    texts = ["", "\n\n", "a", "b\n\n", None, "c  ", "d"]
+    assert encode(pa.array(texts, pa.string())).to_pylist() == list(map(plain_ids, texts))
+
+
 def test_whatever_python_calls_a_letter_the_split_pattern_does_too(tokenizer):
     letters = "".join(filter(str.isalpha, map(chr, range(0x110000))))
     assert len(Tokenizer.from_str(tokenizer.definition).pre_tokenizer.pre_tokenize_str(letters)) == 1
